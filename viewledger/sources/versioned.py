@@ -1,0 +1,57 @@
+"""Unpartitioned catalog tables that are rewritten whole, and so can be merged into safely.
+
+Each write goes to a new version folder, and one catalog call then points the table at it. Readers, and a
+job that stops half way, therefore always find a whole table. Older versions are left in place.
+"""
+
+import re
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from viewledger.sources.catalog import conform, declare_table, literal, quoted, read_table, table_location
+from viewledger.sources.folders import Folder
+
+
+def open_table(spark: SparkSession, table: str, columns: Mapping[str, str]) -> DataFrame:
+    """Scan a table. If the catalog lacks it, it is entered with its newest whole version on disk, or empty."""
+    if not spark.catalog.tableExists(table):
+        location = table_location(spark, table)
+        newest_first = (_folder(location, number) for number in reversed(_versions(spark, location)))
+        whole = (folder for folder in newest_first if Folder(spark, f"{folder}/_SUCCESS").exists())
+        declare_table(spark, table, columns, location=next(whole, _folder(location, 0)))
+    return read_table(spark, table)
+
+
+def replace_table(rows: DataFrame, table: str) -> None:
+    """Make ``rows``, which may be derived from the table itself, its content."""
+    spark = rows.sparkSession
+    if not spark.catalog.tableExists(table):
+        open_table(spark, table, dict(rows.dtypes))
+    location = table_location(spark, table)
+    folder = _folder(location, max(_versions(spark, location), default=0) + 1)
+    conform(rows, table).write.parquet(folder)
+    spark.sql(f"ALTER TABLE {quoted(table)} SET LOCATION {literal(folder)}")
+
+
+def merge_into(rows: DataFrame, table: str, settle: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace a table by what ``settle`` makes of its stored rows together with ``rows``."""
+    stored = open_table(rows.sparkSession, table, dict(rows.dtypes))
+    replace_table(settle(stored.unionByName(rows)), table)
+
+
+def upsert(rows: DataFrame, table: str, keys: Sequence[str]) -> None:
+    """Put ``rows``, one per key, into a table in place of its stored rows with the same ``keys``."""
+    stored = open_table(rows.sparkSession, table, dict(rows.dtypes))
+    together = stored.withColumn("_is_new", F.lit(False)).unionByName(rows.withColumn("_is_new", F.lit(True)))
+    kept = F.max_by(F.struct(*rows.drop(*keys).columns), "_is_new")
+    replace_table(together.groupBy(*keys).agg(kept.alias("_kept")).select(*keys, "_kept.*"), table)
+
+
+def _versions(spark: SparkSession, location: str) -> list[int]:
+    return [int(name[1:]) for name in Folder(spark, location).names() if re.fullmatch(r"v\d{8}", name)]
+
+
+def _folder(location: str, version: int) -> str:
+    return f"{location}/v{version:08d}"
