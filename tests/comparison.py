@@ -1,9 +1,11 @@
 """Comparing Spark results with DuckDB's and with each other."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
@@ -23,19 +25,27 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order((frame.select(*columns) if columns else frame).collect())
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """Check columns, types and rows against a DuckDB statement over the tables in ``data_dir``."""
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
+    """Check columns, types and rows against a DuckDB statement over ``data_dir``, and return the row count."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         relation = connection.sql(sql)
         expected_types = list(zip(relation.columns, map(str, relation.types)))
-        expected = in_order(relation.fetchall())
+        expected = _tally(relation.to_arrow_table())
 
     assert [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in frame.dtypes] == expected_types
-    actual = rows_of(frame)
-    differing = [pair for pair in zip(actual, expected) if not all(map(_same, *pair))]
-    assert (len(actual), differing[:3]) == (len(expected), [])
+    actual = _tally(frame.toArrow())
+    # What is left after exact matching may still differ in the last digits of doubles alone.
+    surplus, missing = in_order((actual - expected).elements()), in_order((expected - actual).elements())
+    assert len(surplus) == len(missing), f"surplus: {surplus[:5]}, missing: {missing[:5]}"
+    differing = [pair for pair in zip(surplus, missing) if not all(map(_same, *pair))]
+    assert not differing, f"actual and expected: {differing[:3]}"
+    return expected.total()
+
+
+def _tally(table: pa.Table) -> Counter:
+    return Counter(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def _same(one, other) -> bool:

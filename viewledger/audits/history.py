@@ -13,6 +13,7 @@ from viewledger.operators.snapshots import rows_after, run_calendar
 from viewledger.operators.videos import readings
 from viewledger.plans.enrich import DEFAULT_MARK
 from viewledger.schemas import CHANNELS, DATASETS, PLAYLIST_DAY, VIDEO_COUNTERS, VIDEO_DAY, VIDEOS
+from viewledger.session import measured
 from viewledger.sources.notifications import route_arrivals
 
 
@@ -115,28 +116,50 @@ def reconcile_channel_totals(videos: DataFrame, channels: DataFrame) -> DataFram
 
 
 def snapshot_quality_profile(videos: DataFrame) -> DataFrame:
-    """Count each run date's repeated, conflicting and shared video ids, missing counters and impossible dates."""
+    """Count each run date's repeated, conflicting and shared video ids, missing counters and impossible dates.
+
+    Repeated ids are found first, from the ids alone. Only their rows are then compared, titles and all.
+    """
     flaws = {
         **{f"null_{name}": F.col(name).isNull() for name in ("views", "likes", "comments")},
         "bad_dates": F.col("published_date").isNull() | (F.col("published_date") > F.col("inserted_date")),
     }
-    content = F.struct("title", "published_date", *VIDEO_COUNTERS)
-    per_video = videos.groupBy(*VIDEO_DAY).agg(
-        F.count("*").alias("row_count"),
-        (F.min(content) != F.max(content)).alias("conflicting"),
-        (F.min("playlist_id") != F.max("playlist_id")).alias("shared"),
-        *(F.count_if(flawed).alias(name) for name, flawed in flaws.items()),
+    totals = (
+        videos.groupBy(*PLAYLIST_DAY)
+        .agg(F.count("*").alias("row_count"), *(F.count_if(flawed).alias(name) for name, flawed in flaws.items()))
+        .groupBy("inserted_date")
+        .agg(F.count("*").alias("playlists"), *(F.sum(name).alias(name) for name in ("row_count", *flaws)))
     )
-    per_date = per_video.groupBy("inserted_date").agg(
-        F.sum("row_count").alias("row_count"),
-        F.count("*").alias("videos"),
-        F.count_if(F.col("row_count") > 1).alias("repeated_videos"),
-        F.count_if("conflicting").alias("conflicting_videos"),
-        F.count_if("shared").alias("shared_videos"),
-        *(F.sum(name).alias(name) for name in flaws),
+
+    repeated = measured(count_by_group(videos, VIDEO_DAY).where(F.col("row_count") > 1), "repeated")
+    content = F.struct("title", "published_date", *VIDEO_COUNTERS)
+    repeats = (
+        join_on(videos, repeated, VIDEO_DAY, "left_semi")
+        .groupBy(*VIDEO_DAY)
+        .agg(
+            (F.count("*") - 1).alias("extra_rows"),
+            (F.min(content) != F.max(content)).alias("conflicting"),
+            (F.min("playlist_id") != F.max("playlist_id")).alias("shared"),
+        )
+        .groupBy("inserted_date")
+        .agg(
+            F.sum("extra_rows").alias("extra_rows"),
+            F.count("*").alias("repeated_videos"),
+            F.count_if("conflicting").alias("conflicting_videos"),
+            F.count_if("shared").alias("shared_videos"),
+        )
     )
-    playlists = videos.groupBy("inserted_date").agg(F.count_distinct("playlist_id").alias("playlists"))
-    sizes = ["inserted_date", "row_count", "videos", "playlists"]
-    return join_on(per_date, playlists, ["inserted_date"]).select(
-        *sizes, "repeated_videos", "conflicting_videos", "shared_videos", *flaws
+    return (
+        totals.join(repeats, "inserted_date", "left")
+        .fillna(0)
+        .select(
+            "inserted_date",
+            "row_count",
+            (F.col("row_count") - F.col("extra_rows")).alias("videos"),
+            "playlists",
+            "repeated_videos",
+            "conflicting_videos",
+            "shared_videos",
+            *flaws,
+        )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.counters import wide
 from viewledger.operators.videos import playlist_videos
-from viewledger.session import cached, materialize
+from viewledger.session import cached, materialize, side_by_side
 
 FEATURES = ("reach", "like_level", "comment_level")
 
@@ -34,13 +34,14 @@ def playlist_segments(videos: DataFrame, segments: int = 4, attempts: int = 4) -
     """
     profiles = materialize(playlist_profiles(videos), "profiles")
     moments = profiles.agg(*(F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES)).first()
-    if moments["reach"][0] is None:
+    if not any(spread for _, spread in moments):
         return profiles.withColumn("segment", F.lit(0))
 
     standardised = ((F.col(name) - mean) / (spread or 1.0) for name, (mean, spread) in zip(FEATURES, moments))
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
+    starts = [KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3) for seed in range(attempts)]
     with cached(points):
-        fits = [KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3).fit(points) for seed in range(attempts)]
+        fits = side_by_side(videos.sparkSession, lambda start: start.fit(points), starts)
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
 
     centres = [tuple(centre) for centre in model.clusterCenters()]

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewledger.session import measured
+
 _COPIES_PER_CHUNK = 10_000
 
 
@@ -22,7 +24,8 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 def overlay(base: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows of ``newer``, and those rows of ``base`` whose key ``newer`` does not have."""
-    return join_on(base, newer.select(*keys).distinct(), keys, "left_anti").unionByName(newer)
+    replaced = measured(newer.select(*keys).distinct(), "keys")
+    return join_on(base, replaced, keys, "left_anti").unionByName(newer)
 
 
 def join_as_of(rows: DataFrame, history: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
@@ -42,7 +45,7 @@ def join_as_of(rows: DataFrame, history: DataFrame, keys: Sequence[str], day: st
         .where("_asked")
         .select(*grain, "_known.*")
     )
-    return join_on(rows, answers, grain, "left")
+    return join_on(rows, measured(answers, "as-of"), grain, "left")
 
 
 def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.dates import months_before, trailing_month_keys
+from viewledger.session import measured
 
 
 def stamp_snapshot(rows: DataFrame, as_of: date) -> DataFrame:
@@ -47,7 +48,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], column: str = "inserted
     """
     newest = rows.groupBy(*(F.col(key).alias(f"_{key}") for key in keys)).agg(F.max(column).alias("_newest"))
     same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
-    return rows.join(newest, [*same_key, F.col(column) == F.col("_newest")], "left_semi")
+    return rows.join(measured(newest, "newest"), [*same_key, F.col(column) == F.col("_newest")], "left_semi")
 
 
 def trailing_dates(rows: DataFrame, column: str, as_of: date, months: int = 11) -> DataFrame:

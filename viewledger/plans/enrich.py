@@ -19,7 +19,7 @@ from viewledger.operators.snapshots import rows_after
 from viewledger.operators.videos import resolve_counters, video_daily_facts, video_dimension
 from viewledger.plans.rollup import monthly_rollup
 from viewledger.schemas import CHANNELS, VIDEO_COUNTERS, VIDEOS, Dataset
-from viewledger.session import cached, session_settings
+from viewledger.session import cached, many_folder_settings, session_settings
 from viewledger.sources import catalog
 from viewledger.sources.raw_csv import MALFORMED, sound_rows, table_records
 
@@ -129,7 +129,7 @@ def load_enriched(
     mark_tables = sorted(newest, key=lambda table: newest[table] or date.min, reverse=True)
     # The video rows feed three tables. Text is worth parsing only once; Parquet is cheaper to read again.
     from_text = MALFORMED in spark.table(f"{raw_database}.{VIDEOS.name}").columns
-    with session_settings(spark, catalog.many_folder_settings(spark)), cached(videos) if from_text else nullcontext():
+    with session_settings(spark, many_folder_settings(spark)), cached(videos) if from_text else nullcontext():
         for table in (FACT_TABLE, MONTHLY_TABLE, *mark_tables):
             name, partition_by = f"{target_database}.{table}", layout.partition_by(table)
             if table == MONTHLY_TABLE:

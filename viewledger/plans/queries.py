@@ -13,7 +13,7 @@ from viewledger.plans import discovery, enrich, ingest, publish, refresh
 from viewledger.plans.daily import Warehouse, run_daily
 from viewledger.plans.rollup import monthly_rollup
 from viewledger.schemas import CHANNELS, DATASETS, PLAYLIST_DAY, VIDEO_COUNTERS, VIDEO_DAY, VIDEOS
-from viewledger.session import scratch_folder
+from viewledger.session import many_folder_settings, materialize, scratch_folder, session_settings
 from viewledger.sources import catalog
 from viewledger.sources.raw_csv import read_snapshots
 from viewledger.sources.responses import Responses
@@ -45,7 +45,8 @@ def refresh_catalog_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads = load_table(spark, data_dir, "snapshot_files")
     root, database = restore_scratch_tree(uploads, *DATASETS.values()), catalog.scratch_database(spark, "raw")
     refreshed = refresh.refresh_on_arrival(load_table(spark, data_dir, "file_notifications"), root, database)
-    return refresh.partition_sizes(uploads, database, refreshed)
+    with session_settings(spark, many_folder_settings(spark)):
+        return materialize(refresh.partition_sizes(uploads, database, refreshed), "partition-sizes")
 
 
 def infer_snapshot_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 RECOMMENDED_SETTINGS = {
     # Split a skewed join even where that costs one more shuffle: one playlist can dominate a table.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -20,7 +26,7 @@ RECOMMENDED_SETTINGS = {
 def build_session(app_name: str = "viewledger", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with ``settings``, plus the recommended ones that the cluster leaves unset."""
     spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
-    for key, value in where_unset(spark, RECOMMENDED_SETTINGS).items():
+    for key, value in where_unset(spark, {**RECOMMENDED_SETTINGS, **_listing_tasks(spark)}).items():
         spark.conf.set(key, value)
     return spark
 
@@ -30,6 +36,17 @@ def where_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, s
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
+def many_folder_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for work on many small folders. Writing pays for each, so even few bytes deserve all cores."""
+    small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    return where_unset(spark, {**small_tasks, **_listing_tasks(spark)})
+
+
+def _listing_tasks(spark: SparkSession) -> dict[str, str]:
+    """List folders with a task per core. Spark's default, a task per folder, costs more than the listing."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a block and put the earlier values back afterwards."""
@@ -58,6 +75,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """Run an action for each item at once, so that short, independent Spark jobs fill the cluster together."""
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        # Wrapping per item gives every thread its own copy of the caller's job group and other properties.
+        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in pending]
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A fresh path below the shared folder named by ``spark.checkpoint.dir``.
 
@@ -79,3 +104,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     folder = scratch_folder(spark, label)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def measured(summary: DataFrame, label: str) -> DataFrame:
+    """Let Spark know the true size of a summary before it plans the join back to the summarised table.
+
+    Spark sizes an aggregate by its input, so it would shuffle a large table to join even a few rows.
+    Once written, the summary is broadcast if it is under the session's threshold, and shuffled as before
+    if not. One that Spark already knows to be small is left lazy.
+    """
+    threshold = summary.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    estimate = int(str(summary._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return materialize(summary, label) if 0 <= threshold < estimate else summary

@@ -6,17 +6,21 @@ They are external, so a catalog that has forgotten one takes it up again from it
 
 import re
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from datetime import date
 from typing import Literal
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.operators.snapshots import snapshot_dates
 from viewledger.schemas import ddl
-from viewledger.session import materialize, scratch_folder, session_settings, where_unset
+from viewledger.session import many_folder_settings, materialize, scratch_folder, session_settings
 from viewledger.sources.folders import Folder
 
+Overwrite = Literal["dynamic", "static"]
+
 
 def quoted(name: str) -> str:
     """A database or table name as it must stand in a SQL statement."""
@@ -28,19 +32,6 @@ def literal(value: object) -> str:
     return "NULL" if value is None else "'" + re.sub(r"['\\{]", r"\\\g<0>", str(value)) + "'"
 
 
-def many_folder_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings for work on many small folders, as far as the session leaves them open.
-
-    Writing pays for every folder, so even few bytes deserve all cores. Listing one is cheap, so it does
-    not deserve a task of its own.
-    """
-    preferred = {
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-    }
-    return where_unset(spark, preferred)
-
-
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Make a database whose tables lie below ``location``, unless it exists."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {literal(Folder(spark, location).location)}")
@@ -62,7 +53,8 @@ def scratch_table(spark: SparkSession, name: str) -> str:
 def table_location(spark: SparkSession, table: str) -> str:
     """The folder for a table's files."""
     database, _, name = table.rpartition(".")
-    return f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri}/{name}"
+    url = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{unquote(url)}/{name}"
 
 
 def declare_table(
@@ -126,6 +118,13 @@ def newest_stored_date(spark: SparkSession, table: str) -> date | None:
     return None
 
 
+def partition_writes(spark: SparkSession, overwrite: Overwrite = "dynamic") -> AbstractContextManager[None]:
+    """The session settings under which partitions are written. Hold them while writing from several threads."""
+    # For tables only the session setting counts. As a writer option it is ignored, and all partitions go.
+    mode = {"spark.sql.sources.partitionOverwriteMode": overwrite}
+    return session_settings(spark, {**many_folder_settings(spark), **mode})
+
+
 def append_rows(rows: DataFrame, table: str, partition_by: Sequence[str]) -> None:
     """Add rows to a partitioned table, creating it if need be. Its earlier files are not touched."""
     _prepare(rows, table, partition_by)
@@ -199,12 +198,7 @@ def _vacated(stored: DataFrame, rows: DataFrame, partition_by: Sequence[str]) ->
     return stored.select(*partition_by).distinct().subtract(rows.select(*partition_by).distinct())
 
 
-def _insert(
-    rows: DataFrame, table: str, partition_by: Sequence[str], overwrite: Literal["dynamic", "static"] | None
-) -> None:
+def _insert(rows: DataFrame, table: str, partition_by: Sequence[str], overwrite: Overwrite | None) -> None:
     """Write few, evenly sized files per partition: rebalancing gathers small partitions and splits hot ones."""
-    spark = rows.sparkSession
-    # For tables only the session setting counts. As a writer option it is ignored, and all partitions go.
-    mode = {"spark.sql.sources.partitionOverwriteMode": overwrite} if overwrite else {}
-    with session_settings(spark, {**many_folder_settings(spark), **mode}):
+    with partition_writes(rows.sparkSession, overwrite or "dynamic"):
         conform(rows, table).hint("rebalance", *partition_by).write.insertInto(table, overwrite=bool(overwrite))

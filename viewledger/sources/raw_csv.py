@@ -15,8 +15,8 @@ from viewledger.functions.dates import to_iso_date, utc_clock
 from viewledger.functions.keys import key_pattern, partition_of, percent_decode
 from viewledger.operators.snapshots import snapshot_dates
 from viewledger.schemas import Dataset, ddl
-from viewledger.session import session_settings
-from viewledger.sources.catalog import declare_table, many_folder_settings, recover_partitions
+from viewledger.session import many_folder_settings, session_settings
+from viewledger.sources.catalog import declare_table, recover_partitions
 from viewledger.sources.folders import Folder
 
 MALFORMED = "malformed_record"

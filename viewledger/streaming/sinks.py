@@ -1,13 +1,14 @@
 """The ways in which a stream reaches a table exactly once, and running streams until they have caught up."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from viewledger.operators.snapshots import snapshot_dates
-from viewledger.session import session_settings, where_unset
+from viewledger.session import many_folder_settings, session_settings, where_unset
 from viewledger.sources import catalog, versioned
 
 STREAM_SETTINGS = {
@@ -28,18 +29,15 @@ def run_available(spark: SparkSession, writers: dict[str, DataStreamWriter], che
     partitions is fixed by the first run; unless the session sets one, it is the number of cores.
     """
     cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    settings = {**where_unset(spark, {**STREAM_SETTINGS, **cores}), **catalog.many_folder_settings(spark)}
-    queries = []
-    try:
-        with session_settings(spark, settings):
-            for table, writer in writers.items():
-                progress = f"{checkpoint}/{table.rpartition('.')[2]}"
-                queries.append(writer.option("checkpointLocation", progress).trigger(availableNow=True).start())
+    settings = {**where_unset(spark, {**STREAM_SETTINGS, **cores}), **many_folder_settings(spark)}
+    with session_settings(spark, settings), ExitStack() as running:
+        queries = []
+        for table, writer in writers.items():
+            progress = f"{checkpoint}/{table.rpartition('.')[2]}"
+            queries.append(writer.option("checkpointLocation", progress).trigger(availableNow=True).start())
+            running.callback(queries[-1].stop)
         for query in queries:
             query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
     for table in filter(spark.catalog.tableExists, writers):
         spark.catalog.refreshTable(table)
 
