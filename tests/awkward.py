@@ -99,6 +99,10 @@ class _Maker(random.Random):
                     described = (self.often([title], TITLES), self.often([published], PUBLISHED, 0.05))
                     counters = (self.often([views], COUNTS), *self.choices(COUNTS, k=3))
                     rows.append((video_id, *described, *counters, playlist, day, self.landing(day)))
+        newest = RUN_DATES[-1]
+        for number, title in enumerate(TITLES * 2):
+            place = (self.choice(PLAYLISTS[1:3]), newest, self.landing(newest))
+            rows.append((f"new{number}", title, self.choice(PUBLISHED), *self.choices(COUNTS, k=4), *place))
         return self.repeated(rows)
 
     def channel_data(self) -> list:
@@ -113,7 +117,8 @@ class _Maker(random.Random):
 
         def mixed() -> dict | None:
             text = self.choice([None, *GOOD_COUNTS, *BAD_COUNTS])
-            return self.often([{"long": self.often([None], COUNTS), "double": self.choice(doubles), "string": text}], [None])
+            branches = {"long": self.often([None], COUNTS), "double": self.choice(doubles), "string": text}
+            return self.often([branches], [None])
 
         return [
             (video_id, None, mixed(), self.choice(doubles), mixed(), self.choice(doubles), "007", day)
@@ -152,7 +157,8 @@ class _Maker(random.Random):
         """Now and then leave a field out or make it null, at any depth."""
         if not isinstance(value, dict):
             return value
-        return {key: self.often([self.thinned(inner)], [None], 0.02) for key, inner in value.items() if self.random() > 0.03}
+        kept = [key for key in value if self.random() > 0.03]
+        return {key: self.often([self.thinned(value[key])], [None], 0.02) for key in kept}
 
     def body(self, array: str, elements: list, **others) -> str | None:
         elements = [self.often([self.thinned(element)], [None, 5, "text", []], 0.04) for element in elements]
@@ -192,11 +198,15 @@ class _Maker(random.Random):
             nextPageToken=lambda: self.often(tokens, ["leads nowhere"]),
         )
         numbers = self.choices(range(5), k=len(pages))
-        return [(*page, self.choice(PLAYLISTS), n + 1, self.often([tokens[n]], tokens)) for page, n in zip(pages, numbers)]
+        return [
+            (*page, self.choice(PLAYLISTS), number + 1, self.often([tokens[number]], tokens))
+            for page, number in zip(pages, numbers)
+        ]
 
     def video_responses(self) -> list:
         def item() -> dict:
-            published = self.often(["2024-08-31T23:30:00Z", "2024-09-01T00:30:00.5+08:00"], ["2025-02-30T00:00:00Z", ""])
+            instants = ["2024-08-31T23:30:00Z", "2024-09-01T00:30:00.5+08:00"]
+            published = self.often(instants, ["2025-02-30T00:00:00Z", ""])
             return {
                 "id": self.often(VIDEO_IDS, [""], 0.05),
                 "snippet": {"title": self.choice(TITLES), "publishedAt": published},
@@ -206,7 +216,8 @@ class _Maker(random.Random):
         return self.responses(45, item)
 
     def tracked_channels(self) -> list:
-        return [(entry, self.choice(["c1", "c2", "C1", "gone", None])) for entry in self.sample(range(-3000, 9000), 140)]
+        entries = self.sample(range(-3000, 9000), 140)
+        return [(entry, self.choice(["c1", "c2", "C1", "gone", None])) for entry in entries]
 
     def file_notifications(self) -> list:
         def record() -> dict:

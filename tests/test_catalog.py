@@ -75,7 +75,7 @@ def test_another_catalog_takes_tables_up_from_their_files(spark, tmp_path, datab
 
 def test_a_failed_upsert_leaves_the_last_whole_version(spark, table):
     versioned.upsert(dated(spark, ("a", 1), ("b", 1)), table, ["name"])
-    failing = spark.range(1).select(F.raise_error("lost").cast("string").alias("name"), F.lit(jan(2)).alias("inserted_date"))
+    failing = dated(spark, ("a", 2)).repartition(1).withColumn("name", F.raise_error("lost").cast("string"))
     with pytest.raises(PySparkException, match="lost"):
         versioned.upsert(failing, table, ["name"])
     assert rows_of(catalog.read_table(spark, table)) == [("a", jan(1)), ("b", jan(1))]

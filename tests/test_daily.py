@@ -33,7 +33,8 @@ def facts(spark, warehouse):
 
 def test_ingest_writes_one_date_in_the_raw_layout(spark, tmp_path, landed):
     ingest_snapshot(Responses.load(spark, landed), str(tmp_path), jan(2))
-    headers = {str(path.parent.relative_to(tmp_path)): path.read_text().splitlines()[0] for path in tmp_path.rglob("*.csv")}
+    files = tmp_path.rglob("*.csv")
+    headers = {str(path.parent.relative_to(tmp_path)): path.read_text().splitlines()[0] for path in files}
     video_header = "Video_Id,Title,Published_date,Views,Likes,Favorite,Comments"
     assert headers == {
         "channel_data/inserted_date=2025-01-02": "Channel_name,Subscriber,Views,Videos,Playlist_id",

@@ -34,7 +34,7 @@ def raw_database(spark, channel_rows=CHANNEL_ROWS, video_rows=VIDEO_ROWS, throug
 
 
 def contents(spark, database) -> dict:
-    return {name: rows_of(read_table(spark, f"{database}.{name}"), *columns) for name, columns in enrich.COLUMNS.items()}
+    return {name: rows_of(read_table(spark, f"{database}.{name}"), *enrich.COLUMNS[name]) for name in enrich.COLUMNS}
 
 
 def files(spark, database) -> set:
@@ -84,7 +84,9 @@ def test_a_second_run_writes_nothing_and_says_so(spark, database, first_day, cap
 
 
 @pytest.mark.parametrize("last_written", enrich.COLUMNS)
-def test_a_stop_after_any_write_ends_like_an_unbroken_load(spark, database, raw, first_day, loaded_at_once, last_written):
+def test_a_stop_after_any_write_ends_like_an_unbroken_load(
+    spark, database, raw, first_day, loaded_at_once, last_written
+):
     def stop(table):
         if table == last_written:
             raise Stopped

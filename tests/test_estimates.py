@@ -43,7 +43,10 @@ def test_distinct_estimates_are_close_in_every_group(history):
 def test_sketches_stay_accurate_far_beyond_their_own_size(spark):
     count, base = 400_000, 2**60
     rows = spark.range(count).selectExpr(
-        "string(id) AS video_id", "'P' AS playlist_id", "DATE '2025-01-01' AS inserted_date", f"{base} + 2 * id + 1 AS views"
+        "string(id) AS video_id",
+        "'P' AS playlist_id",
+        "DATE '2025-01-01' AS inserted_date",
+        f"{base} + 2 * id + 1 AS views",
     )
     assert sketches.approx_distinct_videos(rows).first().approx_videos == pytest.approx(count, rel=0.03)
 
@@ -143,7 +146,8 @@ def test_topics_recover_the_themes_that_titles_were_drawn_from(spark):
         for theme, theme_words in themes.items()
         for number in range(100)
     ]
-    assigned = topics.assign_topics(videos(spark, *rows, video("x", "none", jan(1), title="2024 🎬")), topics=3).collect()
+    rows.append(video("x", "none", jan(1), title="2024 🎬"))
+    assigned = topics.assign_topics(videos(spark, *rows), topics=3).collect()
 
     found = Counter((row.playlist_id, row.topic, row.top_words) for row in assigned)
     assert found.pop(("none", None, None)) == 1

@@ -62,7 +62,8 @@ def test_resolve_choice_takes_the_first_usable_branch(spark):
         [((5, 6.0, "7"),), ((None, 6.0, "7"),), ((None, 6.5, "7"),), ((None, 2.0**63, "n/a"),), (None,)],
         "value struct<long: bigint, double: double, string: string>",
     )
-    modes = [counters.resolve_choice(mixed.value, mixed.schema["value"].dataType, mode) for mode in ("coalesce", "long")]
+    kind = mixed.schema["value"].dataType
+    modes = [counters.resolve_choice(mixed.value, kind, mode) for mode in ("coalesce", "long")]
     assert mixed.select(*modes).collect() == [(5, 5), (6, None), (7, None), (None, None), (None, None)]
 
 

@@ -24,7 +24,8 @@ def test_merging_files_replaces_only_playlist_days_with_a_sound_record(spark, tm
 
     assert rows_of(actions, "playlist_id", "action") == [("fixed", "replaced"), ("late", "inserted")]
     merged = read_table(spark, table)
-    assert dict(rows_of(merged, "playlist_id", "video_id")) == {"fixed": "new", "late": "new", "ruined": "old", "other": "old"}
+    expected = {"fixed": "new", "late": "new", "ruined": "old", "other": "old"}
+    assert rows_of(merged, "playlist_id", "video_id") == sorted(expected.items())
     once = rows_of(merged)
     merge_landed_files(read_records(spark, str(tmp_path), VIDEOS), table, rejects)
     assert rows_of(read_table(spark, table)) == once

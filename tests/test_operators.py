@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparison import in_order, rows_of
 from tests.rows import frame, jan
 from viewledger.operators import graphs, groups, joins, ordered, snapshots
+from viewledger.session import session_settings
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +21,8 @@ def values():
 
 
 def dense_rank(values, key, value):
-    return 1 + len({other for k, other in values if k == key and other is not None and (value is None or other > value)})
+    known = {other for group, other in values if group == key and other is not None}
+    return 1 + sum(value is None or other > value for other in known)
 
 
 @pytest.mark.parametrize("block_width", [1, 7, 1024])
@@ -52,7 +54,8 @@ def test_running_totals_cross_blocks(spark):
 
 def test_batches_are_full_except_for_the_last(spark):
     sizes = (1, 50, 51, 101)
-    ids = frame(spark, [(size, n * 997, f"id{n}") for size in sizes for n in range(size)], "k int, entry int, id string")
+    entries = [(size, n * 997, f"id{n}") for size in sizes for n in range(size)]
+    ids = frame(spark, entries, "k int, entry int, id string")
     batches = ordered.batch_ids(ordered.number_rows(ids, ["k"], "entry"), ["k"], "id")
     assert rows_of(batches) == [
         (size, start // 50 + 1, ",".join(f"id{n}" for n in range(size)[start : start + 50]), min(50, size - start))
@@ -73,8 +76,18 @@ def test_share_labels_take_halves_to_even(spark):
     assert rows_of(groups.share_of_total(frame(spark, [(0,)], "v bigint"), "v")) == [(0, None, None)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_never_changes_a_join(spark, how):
+    rows = spark.range(0, 3000, 1, 7).selectExpr("id", "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN NULL ELSE id END AS k")
+    lookup = frame(spark, [(1, "hot"), (1, "twice"), (None, "null"), (5, "cold"), (6, "unused")], "k int, name string")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        salted = rows_of(joins.join_skewed(rows, lookup, ["k"], how))
+    assert salted == rows_of(rows.join(lookup, rows.k.eqNullSafe(lookup.k), how).drop(lookup.k))
+
+
 def test_as_of_join_never_looks_ahead_or_past_a_null(spark):
-    history = frame(spark, [("a", jan(2), "old"), ("a", jan(4), None), ("b", jan(1), "b")], "k string, day date, name string")
+    names = [("a", jan(2), "old"), ("a", jan(4), None), ("b", jan(1), "b")]
+    history = frame(spark, names, "k string, day date, name string")
     rows = frame(spark, [("a", jan(day)) for day in (1, 2, 3, 3, 9)], "k string, day date")
     assert rows_of(joins.join_as_of(rows, history, ["k"], "day"), "day", "name") == [
         (jan(1), None),

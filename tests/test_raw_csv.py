@@ -29,7 +29,8 @@ def test_any_title_and_playlist_id_survives_writing_and_reading(spark, tmp_path)
     pieces = ["a", '"', '""', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "é", "🎬", "\0"]
     playlists = ["007", "a/b", "a b+c", "50%", "%41", "x=y:z", "[*]"]
     titles = ("".join(draw.choices(pieces, k=draw.randint(1, 6))) for _ in range(1500))
-    rows = videos(spark, *(video(f"#{n}", draw.choice(playlists), jan(1), 2**53 + 1, title=t) for n, t in enumerate(titles)))
+    drawn = (video(f"#{n}", draw.choice(playlists), jan(1), 2**53 + 1, title=text) for n, text in enumerate(titles))
+    rows = videos(spark, *drawn)
     root = str(tmp_path / "odd root 100%")
     raw_csv.write_snapshots(rows, root, VIDEOS)
     assert rows_of(raw_csv.read_snapshots(spark, root, VIDEOS)) == rows_of(rows, *VIDEOS.columns)
@@ -81,7 +82,8 @@ def test_a_date_filter_leaves_other_files_unopened(spark, tmp_path):
 
 def test_refresh_registers_new_partitions_of_announced_datasets_only(spark, tmp_path, database):
     body = '{"Records": [{"s3": {"object": {"key": "tmp/x"}}}, {"s3": {"object": {"key": "video_details/x"}}}]}'
-    notifications = frame(spark, [(1, None, body), (2, None, "{")], "notification_id bigint, received_at date, body string")
+    schema = "notification_id bigint, received_at timestamp_ntz, body string"
+    notifications = frame(spark, [(1, None, body), (2, None, "{")], schema)
     for playlist in ("007", "7", "7"):
         land_file(tmp_path, f"{FOLDER.replace('007', playlist)}/a.csv", "v,t,,1,1,1,1")
         assert refresh_on_arrival(notifications, str(tmp_path), database) == [VIDEOS]

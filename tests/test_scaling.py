@@ -17,15 +17,13 @@ from viewledger.session import session_settings
 from viewledger.sources.catalog import store_scratch_table
 
 QUERIES = ready_made_queries()
+ANALYSES = [name for name, query in QUERIES.items() if re.search("reports|analytics|audits", query.__module__)]
 
-# A cluster in miniature: nothing is small enough to broadcast, and a few kilobytes make a partition large.
+# A cluster in miniature: nothing is small enough to broadcast, and adaptive execution gives no help.
 LARGE_CLUSTER = {
+    "spark.sql.adaptive.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "24",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.shuffle.partitions": "48",
 }
 ROWS = 60_000
 
@@ -38,7 +36,7 @@ def final_plan(rows: DataFrame) -> str:
 @pytest.fixture
 def skewed(spark):
     """Video rows of which every third has the same playlist and the same views."""
-    return spark.range(0, ROWS, 1, 12).selectExpr(
+    return spark.range(0, ROWS, 1, 24).selectExpr(
         "md5(string(id)) AS video_id",
         "if(id % 3 = 0, 'hot', string(id div 30)) AS playlist_id",
         "DATE '2025-01-01' AS inserted_date",
@@ -72,7 +70,8 @@ def test_no_task_gets_the_whole_hot_key(spark, skewed, operator):
 
 def test_one_long_list_is_numbered_by_many_tasks(spark):
     with session_settings(spark, LARGE_CLUSTER):
-        numbered = ordered.number_rows(spark.range(ROWS), [], "id").withColumn("task", F.spark_partition_id()).toPandas()
+        counted = ordered.number_rows(spark.range(ROWS), [], "id")
+        numbered = counted.withColumn("task", F.spark_partition_id()).toPandas()
     assert (numbered.position == numbered.id + 1).all()
     assert numbered.task.value_counts().max() <= ROWS / 6
 
@@ -88,7 +87,7 @@ def test_heavily_repeated_rows_are_not_paired_with_each_other(spark):
     assert rows_of(most_viewed_videos(rows, rows, rows.limit(2))) == [("Name", 2, "winner")] * 2
 
 
-@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if re.search("reports|analytics|audits", query.__module__)])
+@pytest.mark.parametrize("name", ANALYSES)
 def test_analyses_stay_in_the_jvm_and_join_on_keys(spark, tiny_dir, name):
     plan = QUERIES[name](spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
     assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas|InArrow", plan)

@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 
 from tests.comparison import rows_of
-from viewledger.session import materialize, measured, scratch_folder, session_settings
+from viewledger.scratch import materialize, measured, scratch_folder
+from viewledger.session import session_settings
 
 
 def test_settings_are_put_back_even_after_a_failure(spark):
@@ -34,6 +35,6 @@ def test_materialized_rows_are_read_from_files(spark):
 @pytest.mark.parametrize(("threshold", "written"), [("10m", False), ("100", True), ("-1", False)])
 def test_a_summary_is_written_only_where_its_size_could_change_the_join(spark, threshold, written):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        summary = measured(spark.range(1000).selectExpr("id > 5 AS large").distinct(), "summary")
+        summary = measured(spark.range(1000).selectExpr("id > 5 AS large").distinct())
     assert bool(summary.inputFiles()) == written
     assert rows_of(summary) == [(False,), (True,)]

@@ -18,27 +18,37 @@ ESTIMATES = {
     "title_topics",
 }
 
+# Each case is a data folder and a broadcast threshold. At zero every table counts as large, which sends
+# the queries down the paths that they take on a cluster: stored intermediate results and salted joins.
+CASES = {
+    "sample": ("sample_dir", "10m"),
+    "awkward_as_if_large": ("awkward_dir", "0"),
+    "empty": ("empty_dir", "10m"),
+}
+
 
 @pytest.fixture(scope="module")
 def comparisons(spark, request):
     """Run the selected comparisons side by side, each in its own session: one small query leaves most cores idle."""
+    folders = {case: request.getfixturevalue(fixture) for case, (fixture, _) in CASES.items()}
 
-    def compare(name: str, data_dir: str) -> int:
-        query = QUERIES[name]
-        return assert_matches_sql(query(spark.newSession(), data_dir), specification(query), data_dir)
+    def compare(name: str, case: str) -> int:
+        session, query = spark.newSession(), QUERIES[name]
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", CASES[case][1])
+        return assert_matches_sql(query(session, folders[case]), specification(query), folders[case])
 
     selected = (item for item in request.session.items if item.function is test_query_matches_its_specification)
-    cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
-    pool = ThreadPoolExecutor(4)
-    yield {(name, data): pool.submit(compare, name, request.getfixturevalue(f"{data}_dir")) for name, data in cases}
+    wanted = [(item.callspec.params["name"], item.callspec.params["case"]) for item in selected]
+    pool = ThreadPoolExecutor(5)
+    yield {arguments: pool.submit(compare, *arguments) for arguments in wanted}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("case", CASES)
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in ESTIMATES])
-def test_query_matches_its_specification(comparisons, name, data):
-    rows_compared = comparisons[name, data].result()
-    assert rows_compared > 0 or data == "empty"
+def test_query_matches_its_specification(comparisons, name, case):
+    rows_compared = comparisons[name, case].result()
+    assert rows_compared > 0 or case == "empty"
 
 
 def test_only_estimates_go_without_a_specification():

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from viewledger.operators.graphs import connected_components
 from viewledger.operators.groups import count_by_group, greatest_row
-from viewledger.operators.joins import join_as_of, join_on
+from viewledger.operators.joins import join_as_of, join_skewed
 from viewledger.operators.ordered import rank_within_group
 from viewledger.schemas import PLAYLIST_DAY
+from viewledger.scratch import reusable
 
 
 def channel_daily_growth(channels: DataFrame) -> DataFrame:
     """A daily league table: each playlist's rank by subscribers, and its gains since its previous snapshot."""
-    daily = greatest_row(channels, PLAYLIST_DAY, ["landed_at", "subscriber", "views"])
+    daily = reusable(greatest_row(channels, PLAYLIST_DAY, ["landed_at", "subscriber", "views"]))
     ranked = rank_within_group(daily, ["inserted_date"], "subscriber").withColumn(
         "subscriber_rank", F.when(F.col("subscriber").isNotNull(), F.col("rank"))
     )
@@ -51,7 +52,7 @@ def channel_renames(channels: DataFrame) -> DataFrame:
         "holders",
         lambda holder: (holder["playlist_id"] != F.col("playlist_id")) & (holder["held_since"] < F.col("renamed_on")),
     )
-    return join_on(history.where(F.col("old_name") != F.col("new_name")), first_holders, ["new_name"]).select(
+    return join_skewed(history.where(F.col("old_name") != F.col("new_name")), first_holders, ["new_name"]).select(
         "playlist_id",
         "renamed_on",
         "old_name",
@@ -83,16 +84,16 @@ def channel_identity_groups(videos: DataFrame, channels: DataFrame) -> DataFrame
         .join(components, "playlist_id", "left")
         .select("playlist_id", F.coalesce("component", "playlist_id").alias("group_id"))
     )
-    group_size = F.coalesce("followers", F.lit(0)) + 1
-    return join_on(members, followers, ["group_id"], "left").select(*members.columns, group_size.alias("group_size"))
+    group_size = (F.coalesce("followers", F.lit(0)) + 1).alias("group_size")
+    return join_skewed(members, followers, ["group_id"], "left").select(*members.columns, group_size)
 
 
 def _links_through(rows: DataFrame, shared: str) -> DataFrame:
     """Link the playlists that share a value to the smallest of them, which takes n links instead of n squared."""
-    holders = rows.select(shared, "playlist_id").dropna().distinct()
+    holders = reusable(rows.select(shared, "playlist_id").dropna().distinct())
     anchors = (
         holders.groupBy(shared)
         .agg(F.min("playlist_id").alias("anchor"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    return join_on(holders, anchors, [shared]).select("playlist_id", "anchor")
+    return join_skewed(holders, anchors, [shared]).select("playlist_id", "anchor")

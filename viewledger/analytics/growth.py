@@ -14,6 +14,7 @@ from viewledger.operators.groups import top_per_group
 from viewledger.operators.ordered import median_by_group
 from viewledger.operators.videos import readings
 from viewledger.schemas import PLAYLIST_DAY, PLAYLIST_VIDEO, VIDEO_DAY
+from viewledger.scratch import reusable
 
 
 def by_calendar_day(*keys: str) -> WindowSpec:
@@ -24,7 +25,8 @@ def by_calendar_day(*keys: str) -> WindowSpec:
 def video_daily_growth(videos: DataFrame) -> DataFrame:
     """Each video's gains since its previous snapshot, however far back that lies. Falls stay negative."""
     history = Window.partitionBy("video_id").orderBy("inserted_date")
-    gains = ((F.col(name) - F.lag(name).over(history)).alias(f"{name}_gained") for name in ("views", "likes", "comments"))
+    counters = ("views", "likes", "comments")
+    gains = ((F.col(name) - F.lag(name).over(history)).alias(f"{name}_gained") for name in counters)
     return (
         readings(videos, VIDEO_DAY)
         .select(*VIDEO_DAY, F.lag("inserted_date").over(history).alias("previous_date"), "views", *gains)
@@ -50,7 +52,7 @@ def trending_videos(videos: DataFrame, as_of: date, days: int = 7, top: int = 10
     )
     gain = F.col("views") - F.coalesce("start_views", F.when(F.col("published_date") >= start, 0))
     gainers = ends.select(*PLAYLIST_VIDEO, "views", gain.alias("views_gained")).where(F.col("views_gained") > 0)
-    return top_per_group(gainers, ["playlist_id"], "views_gained", top, "gain_rank")
+    return top_per_group(reusable(gainers), ["playlist_id"], "views_gained", top, "gain_rank")
 
 
 def rolling_playlist_views(videos: DataFrame, max_gap_days: int = 7) -> DataFrame:
@@ -71,8 +73,9 @@ def rolling_playlist_views(videos: DataFrame, max_gap_days: int = 7) -> DataFram
         .groupBy(*PLAYLIST_DAY)
         .agg(F.sum(gain).alias("views_gained"))
     )
+    last_seven_days = by_calendar_day("playlist_id").rangeBetween(-6, 0)
     return (
-        daily.withColumn("views_gained_7d", F.sum("views_gained").over(by_calendar_day("playlist_id").rangeBetween(-6, 0)))
+        daily.withColumn("views_gained_7d", F.sum("views_gained").over(last_seven_days))
         .withColumn("month", F.trunc("inserted_date", "month"))
         .withColumn("views_gained_mtd", F.sum("views_gained").over(by_calendar_day("playlist_id", "month")))
         .drop("month")

@@ -10,19 +10,19 @@ from viewledger.functions.counters import wide
 from viewledger.functions.dates import month_key, trailing_month_keys
 from viewledger.functions.text import hashtags
 from viewledger.operators.groups import above_group_average, count_by_group, distinct_values, greatest_row
-from viewledger.operators.joins import join_on
+from viewledger.operators.joins import join_skewed
 from viewledger.operators.ordered import median_by_group, rank_within_group, running_totals
 from viewledger.operators.snapshots import latest_snapshot
 from viewledger.operators.videos import playlist_videos, readings
 from viewledger.schemas import PLAYLIST_DAY, PLAYLIST_VIDEO
-from viewledger.session import materialize
+from viewledger.scratch import measured, reusable
 
 
 def channel_scorecard(videos: DataFrame, channels: DataFrame) -> DataFrame:
     """One line per playlist: its newest name and subscribers, and the views and engagement of its current videos."""
     profiles = greatest_row(channels, ["playlist_id"], ["inserted_date", "landed_at", "subscriber", "channel_name"])
     # One snapshot per playlist is a small part of the history, which is then searched once instead of twice.
-    current = materialize(playlist_videos(videos).select("playlist_id", "views", "likes", "comments"), "videos")
+    current = reusable(playlist_videos(videos).select("playlist_id", "views", "likes", "comments"))
     totals = current.groupBy("playlist_id").agg(
         F.count("*").alias("video_count"),
         F.sum("views").alias("total_views"),
@@ -79,7 +79,8 @@ def publication_subtotals(videos: DataFrame) -> DataFrame:
     levels = ["playlist_id", "published_year", "published_month"]
     monthly = (
         playlist_videos(videos)
-        .withColumns({"published_year": F.year("published_date"), "published_month": month_key(F.col("published_date"))})
+        .withColumn("published_year", F.year("published_date"))
+        .withColumn("published_month", month_key(F.col("published_date")))
         .groupBy(*levels)
         .agg(F.count("*").alias("videos"), F.sum("views").alias("views"))
     )
@@ -93,9 +94,10 @@ def publication_subtotals(videos: DataFrame) -> DataFrame:
 
 def videos_above_playlist_average(videos: DataFrame) -> DataFrame:
     """For every snapshot, the videos whose views beat their playlist's mean, with their rank in it."""
-    daily = readings(videos.dropna(subset=["views"]), [*PLAYLIST_DAY, "video_id"]).select(*PLAYLIST_DAY, "video_id", "views")
+    grain = [*PLAYLIST_DAY, "video_id"]
+    daily = reusable(readings(videos.dropna(subset=["views"]), grain).select(*grain, "views"))
     # Whatever is greater than a reading above the mean is above it too, so only these need ranking.
-    above = above_group_average(daily, PLAYLIST_DAY, "views", "average_views")
+    above = reusable(above_group_average(daily, PLAYLIST_DAY, "views", "average_views"))
     return rank_within_group(above, PLAYLIST_DAY, "views", "views_rank")
 
 
@@ -104,9 +106,11 @@ def view_concentration(videos: DataFrame) -> DataFrame:
 
     All three are read off the histogram of views, walked from the top; no pairs of videos are formed.
     """
-    histogram = count_by_group(playlist_videos(videos).where(F.col("views") >= 0), ["playlist_id", "views"], name="tied")
+    counted = playlist_videos(videos).where(F.col("views") >= 0)
+    histogram = count_by_group(counted, ["playlist_id", "views"], name="tied")
     views, tied = wide(F.col("views")), F.col("tied")
-    walked = running_totals(histogram, ["playlist_id"], "views", {"videos": tied, "held": views * tied}, descending=True)
+    weights = {"videos": tied, "held": views * tied}
+    walked = running_totals(histogram, ["playlist_id"], "views", weights, descending=True)
     above, count, total = F.col("videos_before"), F.col("videos_total"), F.col("held_total")
 
     def of_tied(wanted: Column) -> Column:
@@ -170,7 +174,7 @@ def snapshot_changes(videos: DataFrame) -> DataFrame:
     arrival = F.when(F.col("start") == 1, "added").otherwise("returned")
     both_edges = F.stack(F.lit(2), "start", F.lit("removed"), F.col("end") + 1, arrival)
     return (
-        join_on(sightings, calendars, ["playlist_id"])
+        join_skewed(sightings, measured(calendars), ["playlist_id"])
         .where(F.size("seen") < F.size("calendar"))
         .select(*PLAYLIST_VIDEO, "calendar", F.inline(absences))
         .select(*PLAYLIST_VIDEO, "calendar", both_edges.alias("run", "change_type"))

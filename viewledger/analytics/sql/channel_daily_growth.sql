@@ -1,9 +1,11 @@
 WITH chosen AS (
     FROM channel_data
-    QUALIFY row_number() OVER (PARTITION BY playlist_id, inserted_date ORDER BY landed_at DESC, subscriber DESC, views DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY playlist_id, inserted_date
+        ORDER BY landed_at DESC, subscriber DESC, views DESC) = 1
 ),
 ranked AS (
-    SELECT *, CASE WHEN subscriber IS NOT NULL THEN dense_rank() OVER (PARTITION BY inserted_date ORDER BY subscriber DESC) END::INT AS place
+    SELECT *, CASE WHEN subscriber IS NOT NULL
+        THEN dense_rank() OVER (PARTITION BY inserted_date ORDER BY subscriber DESC) END::INT AS place
     FROM chosen
 )
 SELECT today.playlist_id, today.inserted_date, today.subscriber, today.place AS subscriber_rank,

@@ -3,7 +3,8 @@ WITH RECURSIVE holdings AS (
     UNION SELECT playlist_id, 'video ' || video_id FROM video_details
 ),
 links AS MATERIALIZED (
-    SELECT DISTINCT one.playlist_id AS source, other.playlist_id AS target FROM holdings one JOIN holdings other USING (shared)
+    SELECT DISTINCT one.playlist_id AS source, other.playlist_id AS target
+    FROM holdings one JOIN holdings other USING (shared)
 ),
 reach AS (
     SELECT playlist_id, playlist_id AS reached FROM holdings

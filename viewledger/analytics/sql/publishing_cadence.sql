@@ -1,5 +1,6 @@
 WITH dated AS (
-    SELECT playlist_id, video_id, min(published_date) AS day FROM video_details WHERE published_date IS NOT NULL GROUP BY ALL
+    SELECT playlist_id, video_id, min(published_date) AS day FROM video_details WHERE published_date IS NOT NULL
+    GROUP BY ALL
 ),
 days AS (
     SELECT playlist_id, day, count(*) AS published, day - lag(day) OVER in_order - 1 AS pause,

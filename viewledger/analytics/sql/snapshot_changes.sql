@@ -4,6 +4,7 @@ runs AS (
     FROM members GROUP BY playlist_id, day
 )
 SELECT playlist_id, inserted_date, video_id, previous_date,
-    CASE WHEN max(day) < inserted_date THEN 'removed' WHEN min(day) < inserted_date THEN 'returned' ELSE 'added' END AS change_type
+    CASE WHEN max(day) < inserted_date THEN 'removed' WHEN min(day) < inserted_date THEN 'returned'
+        ELSE 'added' END AS change_type
 FROM runs JOIN members USING (playlist_id) WHERE day <= inserted_date AND previous_date IS NOT NULL
 GROUP BY playlist_id, inserted_date, video_id, previous_date HAVING count(*) FILTER (day >= previous_date) = 1

@@ -1,6 +1,7 @@
 WITH {{playlist_videos}},
 placed AS (
-    SELECT playlist_id, views::HUGEINT AS views, row_number() OVER from_top AS place, sum(views) OVER from_top - views AS held_above,
+    SELECT playlist_id, views::HUGEINT AS views, row_number() OVER from_top AS place,
+        sum(views) OVER from_top - views AS held_above,
         count(*) OVER playlist AS videos, sum(views) OVER playlist AS total
     FROM playlist_videos WHERE views >= 0
     WINDOW playlist AS (PARTITION BY playlist_id), from_top AS (PARTITION BY playlist_id ORDER BY views DESC, video_id)

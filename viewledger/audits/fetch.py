@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.text import is_blank
-from viewledger.operators.joins import join_on
+from viewledger.operators.joins import join_skewed
 from viewledger.operators.snapshots import run_calendar, snapshot_dates
 from viewledger.schemas import PLAYLIST_DAY
 from viewledger.sources.catalog import replace_partitions
@@ -68,7 +68,7 @@ def unreturned_videos(playlist_responses: DataFrame, video_responses: DataFrame)
     )
     ever_returned = F.col("returned_on").isNotNull()
     return (
-        join_on(listed, returned, ["video_id"], "left")
+        join_skewed(listed, returned, ["video_id"], "left")
         .where(~ever_returned | ~F.array_contains("returned_on", F.col("inserted_date")))
         .select(*PLAYLIST_DAY, "video_id", ever_returned.alias("returned_other_day"))
     )

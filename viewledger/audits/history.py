@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from viewledger.functions.arrays import missing_stretches, positions_in
 from viewledger.functions.keys import partition_of, unescape_key
 from viewledger.operators.groups import count_by_group
-from viewledger.operators.joins import join_on
+from viewledger.operators.joins import join_skewed
 from viewledger.operators.snapshots import rows_after, run_calendar
 from viewledger.operators.videos import readings
 from viewledger.plans.enrich import DEFAULT_MARK
 from viewledger.schemas import CHANNELS, DATASETS, PLAYLIST_DAY, VIDEO_COUNTERS, VIDEO_DAY, VIDEOS
-from viewledger.session import measured
+from viewledger.scratch import measured
 from viewledger.sources.notifications import route_arrivals
 
 
@@ -78,7 +78,9 @@ def snapshot_gaps(videos: DataFrame, channels: DataFrame) -> DataFrame:
         for rows, dataset in ((channels, CHANNELS), (videos, VIDEOS))
     )
     sightings = in_channels.unionByName(in_videos)
-    dates_in = (F.collect_set(F.when(F.col("dataset") == name, F.col("inserted_date"))).alias(name) for name in DATASETS)
+    dates_in = (
+        F.collect_set(F.when(F.col("dataset") == name, F.col("inserted_date"))).alias(name) for name in DATASETS
+    )
     runs = (
         sightings.distinct()
         .groupBy("playlist_id")
@@ -131,10 +133,10 @@ def snapshot_quality_profile(videos: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("playlists"), *(F.sum(name).alias(name) for name in ("row_count", *flaws)))
     )
 
-    repeated = measured(count_by_group(videos, VIDEO_DAY).where(F.col("row_count") > 1), "repeated")
+    repeated = measured(count_by_group(videos, VIDEO_DAY).where(F.col("row_count") > 1))
     content = F.struct("title", "published_date", *VIDEO_COUNTERS)
     repeats = (
-        join_on(videos, repeated, VIDEO_DAY, "left_semi")
+        join_skewed(videos, repeated, VIDEO_DAY, "left_semi")
         .groupBy(*VIDEO_DAY)
         .agg(
             (F.count("*") - 1).alias("extra_rows"),

@@ -1,8 +1,10 @@
 WITH {{playlist_pages}},
 checked AS (
-    SELECT response_id, page_token IS NULL AS is_first, next_token IS NULL AS is_last, next_token IS NOT NULL AND NOT EXISTS (
+    SELECT response_id, page_token IS NULL AS is_first, next_token IS NULL AS is_last, next_token IS NOT NULL
+        AND NOT EXISTS (
         FROM last_attempts other
-        WHERE other.playlist_id = page.playlist_id AND other.inserted_date = page.inserted_date AND other.page_token = page.next_token
+        WHERE other.playlist_id = page.playlist_id AND other.inserted_date = page.inserted_date
+            AND other.page_token = page.next_token
     ) AS dangles
     FROM last_attempts page
 )

@@ -1,5 +1,6 @@
 WITH reported AS (
-    SELECT playlist_id, inserted_date, max(videos) AS reported_videos, max(views) AS reported_views FROM channel_data GROUP BY ALL
+    SELECT playlist_id, inserted_date, max(videos) AS reported_videos, max(views) AS reported_views FROM channel_data
+    GROUP BY ALL
 ),
 fetched AS (SELECT playlist_id, inserted_date, video_id, max(views) AS views FROM video_details GROUP BY ALL)
 SELECT playlist_id, inserted_date, reported_videos, reported_views,

@@ -10,7 +10,8 @@ from viewledger.operators.groups import distinct_values, greatest_row
 from viewledger.operators.joins import overlay
 from viewledger.operators.snapshots import latest_per_key, snapshot_dates
 from viewledger.schemas import PLAYLIST_DAY, VIDEO_COUNTERS, VIDEOS
-from viewledger.session import cached, materialize
+from viewledger.scratch import materialize
+from viewledger.session import cached
 from viewledger.sources.catalog import read_table, replace_partitions
 from viewledger.sources.raw_csv import rejected_records, sound_rows
 

@@ -15,7 +15,9 @@ judged AS (
     FROM keys
 )
 SELECT object_key, uploads, layout, segments[1] AS dataset,
-    CASE WHEN layout = 'bare' THEN segments[2] WHEN layout = 'proper' AND len(segments) = 4 THEN segments[2][13:] END AS playlist_id,
+    CASE WHEN layout = 'bare' THEN segments[2] WHEN layout = 'proper' AND len(segments) = 4
+        THEN segments[2][13:] END AS playlist_id,
     CASE WHEN layout <> 'foreign' THEN day END AS inserted_date,
-    CASE layout WHEN 'proper' THEN object_key WHEN 'bare' THEN 'video_details/playlist_id=' || object_key[15:] END AS proper_key
+    CASE layout WHEN 'proper' THEN object_key WHEN 'bare'
+        THEN 'video_details/playlist_id=' || object_key[15:] END AS proper_key
 FROM judged

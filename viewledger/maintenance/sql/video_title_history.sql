@@ -7,6 +7,10 @@ islands AS (
         - row_number() OVER (PARTITION BY video_id, title ORDER BY inserted_date) AS island
     FROM daily
 ),
-versions AS (SELECT video_id, title, min(inserted_date) AS valid_from, count(*) AS snapshots FROM islands GROUP BY video_id, title, island)
-SELECT video_id, (row_number() OVER history)::INT AS version_no, title, valid_from, lead(valid_from) OVER history AS valid_to, snapshots
+versions AS (
+    SELECT video_id, title, min(inserted_date) AS valid_from, count(*) AS snapshots
+    FROM islands GROUP BY video_id, title, island
+)
+SELECT video_id, (row_number() OVER history)::INT AS version_no, title, valid_from,
+    lead(valid_from) OVER history AS valid_to, snapshots
 FROM versions WINDOW history AS (PARTITION BY video_id ORDER BY valid_from)

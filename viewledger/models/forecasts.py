@@ -9,7 +9,7 @@ from viewledger.functions.arrays import array_median
 from viewledger.models.linear import fit_linear, from_log_scale, log_scale
 from viewledger.operators.videos import readings
 from viewledger.schemas import PLAYLIST_DAY, VIDEO_DAY
-from viewledger.session import materialize
+from viewledger.scratch import materialize
 
 
 def subscriber_forecast(channels: DataFrame, as_of: date, fit_days: int = 28, days_ahead: int = 30) -> DataFrame:

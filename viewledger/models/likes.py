@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.models.linear import fit_linear, from_log_scale, log_scale
-from viewledger.operators.joins import join_on
+from viewledger.operators.joins import join_skewed
 from viewledger.operators.snapshots import latest_snapshot
-from viewledger.session import materialize
+from viewledger.scratch import materialize
 
 # A like rate says little until a video has been seen. At this many views it counts half.
 _HALF_WEIGHT_VIEWS = 300.0
@@ -33,7 +33,7 @@ def estimate_hidden_likes(videos: DataFrame) -> DataFrame:
         (F.sum(weight * (rate - common_rate)) / (F.sum(weight) + _PRIOR_WEIGHT)).alias("level")
     )
     predicted = from_log_scale(size + common_rate + F.coalesce("level", F.lit(0.0)))
-    return join_on(current, levels, ["playlist_id"], "left").select(
+    return join_skewed(current, levels, ["playlist_id"], "left").select(
         "video_id", "split", "views", "likes", predicted.alias("predicted_likes")
     )
 

@@ -24,7 +24,8 @@ def fit_linear(
         label.alias("label"),
         (F.lit(1.0) if weight is None else weight).alias("weight"),
     )
-    count, mean = training.agg(F.count("*"), F.try_divide(F.sum(F.col("label") * F.col("weight")), F.sum("weight"))).first()
+    weighted_mean = F.try_divide(F.sum(F.col("label") * F.col("weight")), F.sum("weight"))
+    count, mean = training.agg(F.count("*"), weighted_mean).first()
     if count < _MIN_EXAMPLES_PER_FEATURE * len(inputs):
         return F.lit(round(mean or 0.0, 8))
     model = LinearRegression(solver="normal", regParam=ridge, weightCol="weight").fit(training)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.counters import wide
 from viewledger.operators.videos import playlist_videos
-from viewledger.session import cached, materialize, side_by_side
+from viewledger.scratch import materialize
+from viewledger.session import cached, side_by_side
 
 FEATURES = ("reach", "like_level", "comment_level")
 
@@ -33,13 +34,15 @@ def playlist_segments(videos: DataFrame, segments: int = 4, attempts: int = 4) -
     numbered from 0 by increasing reach, which keeps the numbers comparable between runs.
     """
     profiles = materialize(playlist_profiles(videos), "profiles")
-    moments = profiles.agg(*(F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES)).first()
-    if not any(spread for _, spread in moments):
+    # K-means fails if it is asked for more segments than there are different points.
+    possible = profiles.select(*FEATURES).distinct().limit(segments).count()
+    if possible < 2:
         return profiles.withColumn("segment", F.lit(0))
 
+    moments = profiles.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
     standardised = ((F.col(name) - mean) / (spread or 1.0) for name, (mean, spread) in zip(FEATURES, moments))
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
-    starts = [KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3) for seed in range(attempts)]
+    starts = [KMeans(k=possible, seed=seed, maxIter=50, tol=1e-3) for seed in range(attempts)]
     with cached(points):
         fits = side_by_side(videos.sparkSession, lambda start: start.fit(points), starts)
     model = min(fits, key=lambda fit: fit.summary.trainingCost)

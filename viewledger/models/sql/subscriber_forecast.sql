@@ -4,7 +4,8 @@ WITH daily AS (
 ),
 lines AS (
     SELECT playlist_id, count(*) AS points, avg(day) AS mean_day, avg(level) AS mean_level,
-        (count(*) * sum(day * level) - sum(day) * sum(level)) / (count(*) * sum(day * day) - sum(day) * sum(day)) AS slope
+        (count(*) * sum(day * level) - sum(day) * sum(level)) / (count(*) * sum(day * day) - sum(day) * sum(day))
+            AS slope
     FROM daily GROUP BY playlist_id HAVING count(*) >= 3
 )
 SELECT playlist_id, points, mean_level - slope * mean_day AS fitted_subscribers,

@@ -10,7 +10,7 @@ from viewledger.functions.text import words
 from viewledger.operators.groups import count_by_group, greatest_row
 from viewledger.operators.videos import choose_snapshots
 from viewledger.schemas import PLAYLIST_VIDEO
-from viewledger.session import materialize
+from viewledger.scratch import materialize
 
 _LABEL_WORDS = 5
 _UPDATES = 20
@@ -43,7 +43,8 @@ def assign_topics(videos: DataFrame, topics: int = 8, vocabulary_size: int = 20_
     titles = materialize(current.select(*PLAYLIST_VIDEO, "views", title_words), "titles")
     vocabulary = _shared_words(titles, vocabulary_size)
     if not vocabulary:
-        return titles.drop("words").withColumns({"topic": F.lit(None).cast("int"), "top_words": F.lit(None).cast("string")})
+        unassigned = {"topic": F.lit(None).cast("int"), "top_words": F.lit(None).cast("string")}
+        return titles.drop("words").withColumns(unassigned)
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
     # A fixed arrangement of the rows makes the seeded mini-batches repeatable.

@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.operators.joins import join_on
-from viewledger.session import materialize
+from viewledger.operators.joins import join_skewed
+from viewledger.scratch import materialize
 
 
 def follow_links(links: DataFrame, keys: Sequence[str], start: Column) -> DataFrame:
@@ -76,14 +76,14 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every node's greater neighbours over to its smallest neighbour."""
-    moved = join_on(links, _smallest_neighbours(links).withColumnRenamed("high", "low"), ["low"], "left")
+    moved = join_skewed(links, _smallest_neighbours(links).withColumnRenamed("high", "low"), ["low"], "left")
     return moved.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     member = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    placed = join_on(links, _smallest_neighbours(links), ["high"])
+    placed = join_skewed(links, _smallest_neighbours(links), ["high"])
     return placed.select(member.alias("high"), F.col("smallest").alias("low")).distinct()
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from viewledger.functions.counters import wide
-from viewledger.operators.joins import join_on
+from viewledger.operators.joins import join_skewed
+from viewledger.scratch import measured
 
 
 def count_by_group(
@@ -43,7 +44,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], value: str, k: int = 1,
     else:
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(value)))
         leaders = distinct_values(rows, [*keys, value]).withColumn(name, rank).where(F.col(name) <= k)
-    return join_on(rows, leaders, [*keys, value])
+    return join_skewed(rows, measured(leaders), [*keys, value])
 
 
 def group_average(rows: DataFrame, keys: Sequence[str], value: str, name: str = "average") -> DataFrame:
@@ -60,7 +61,7 @@ def above_group_average(rows: DataFrame, keys: Sequence[str], value: str, name:
     """
     usable = rows.dropna(subset=[*keys, value])
     return (
-        join_on(usable, group_average(usable, keys, value, name), keys)
+        join_skewed(usable, measured(group_average(usable, keys, value, name)), keys)
         .where(F.col(value) * F.col("value_count").cast("decimal(18,0)") > F.col("value_sum"))
         .drop("value_sum", "value_count")
     )

@@ -5,27 +5,67 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewledger.session import measured
+from viewledger.scratch import fits_broadcast, measured
+
+# Keys are counted in this many hash buckets, which bounds what has to be known about them.
+_BUCKETS = 4096
+# A bucket is hot above this share of all rows, and is then cut into pieces of the second share.
+_HOT_SHARE = 1 / 256
+_PIECE_SHARE = 1 / 1024
 
 _COPIES_PER_CHUNK = 10_000
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left-sided equi-join in which null is a key like any other.
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
+) -> DataFrame:
+    """An inner or left-sided equi-join, with an optional further ``condition``, in which null is a key too.
 
-    This is also the way to join rows to an aggregate of themselves. A plain join would reuse the
-    aggregate's partitioning, and adaptive execution can split a hot key only where both sides are
-    shuffled for the join itself, as they are for null-safe keys.
+    Null-safe keys make Spark shuffle both sides for the join itself, even an aggregate that is partitioned
+    by them already. Only such a join can be split by adaptive execution.
     """
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    if condition is not None:
+        matches.append(condition)
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
+) -> DataFrame:
+    """:func:`join_on` for ``rows`` of which one key may hold any share.
+
+    Unless one side is small, the hot keys are salted: their rows are dealt out over many tasks, and only
+    their ``lookup`` rows are copied to each. Adaptive execution alone can miss such a key, because it goes
+    by compressed bytes and copies of a row compress to almost nothing.
+    """
+    if fits_broadcast(lookup) or fits_broadcast(rows):
+        return join_on(rows, lookup, keys, how, condition)
+
+    bucket = F.pmod(F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)), _BUCKETS)
+    pieces = F.coalesce(F.try_element_at(_hot_buckets(rows, bucket), bucket), F.lit(1))
+    # A task that is run again gets the same rows, if in another order, so this salt survives a retry.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
+    copied = lookup.withColumn("_salt", pieces).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salt") - 1)))
+    return join_on(salted, copied, [*keys, "_salt"], how, condition).drop("_salt")
+
+
+def _hot_buckets(rows: DataFrame, bucket: Column) -> Column:
+    """A scalar subquery that maps each hot bucket to its number of pieces. There are at most 256 of them."""
+    sizes = rows.groupBy(bucket.alias("bucket")).count()
+    hot = F.map_filter(
+        F.map_from_entries(F.collect_list(F.struct("bucket", "count"))),
+        lambda _, count: count > F.sum("count") * _HOT_SHARE,
+    )
+    pieces = F.transform_values(hot, lambda _, count: F.ceil(count / F.sum("count") / _PIECE_SHARE).cast("int"))
+    return sizes.agg(pieces).scalar()
+
+
 def overlay(base: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows of ``newer``, and those rows of ``base`` whose key ``newer`` does not have."""
-    replaced = measured(newer.select(*keys).distinct(), "keys")
-    return join_on(base, replaced, keys, "left_anti").unionByName(newer)
+    replaced = measured(newer.select(*keys).distinct())
+    return join_skewed(base, replaced, keys, "left_anti").unionByName(newer)
 
 
 def join_as_of(rows: DataFrame, history: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
@@ -45,7 +85,7 @@ def join_as_of(rows: DataFrame, history: DataFrame, keys: Sequence[str], day: st
         .where("_asked")
         .select(*grain, "_known.*")
     )
-    return join_on(rows, measured(answers, "as-of"), grain, "left")
+    return join_skewed(rows, measured(answers), grain, "left")
 
 
 def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.text import join_ids
 from viewledger.operators.groups import count_by_group, distinct_values
-from viewledger.operators.joins import join_on
+from viewledger.operators.joins import join_skewed
+from viewledger.scratch import measured
 
 BLOCK_WIDTH = 1024
 
@@ -64,7 +65,7 @@ def rank_within_group(
     values = distinct_values(rows, [*keys, value])
     counted = running_totals(values, keys, value, {"values": F.lit(1)}, descending=True, block_width=block_width)
     ranks = counted.select(*keys, value, (F.col("values_before") + 1).cast("int").alias(name))
-    return join_on(rows, ranks, [*keys, value])
+    return join_skewed(rows, measured(ranks), [*keys, value])
 
 
 def median_by_group(

@@ -53,7 +53,8 @@ def videos_of_trailing_dates(spark: SparkSession, data_dir: str, as_of: date = A
 def videos_of_trailing_months(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The video rows published in the twelve calendar months that end with that of ``as_of``."""
     month = month_key(F.col("published_date")).alias("published_month")
-    return snapshots.trailing_months(load_videos(spark, data_dir).select(*_VIDEO_VIEWS, month), "published_month", as_of)
+    rows = load_videos(spark, data_dir).select(*_VIDEO_VIEWS, month)
+    return snapshots.trailing_months(rows, "published_month", as_of)
 
 
 def videos_with_channel(spark: SparkSession, data_dir: str) -> DataFrame:

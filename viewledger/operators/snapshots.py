@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.dates import months_before, trailing_month_keys
-from viewledger.session import measured
+from viewledger.operators.joins import join_skewed
+from viewledger.scratch import measured
 
 
 def stamp_snapshot(rows: DataFrame, as_of: date) -> DataFrame:
@@ -46,9 +47,8 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], column: str = "inserted
     Null is a key like any other. The maxima are aggregated and joined back, which leaves a hot key's
     rows spread over many tasks and lets Spark skip the dates that are nobody's newest.
     """
-    newest = rows.groupBy(*(F.col(key).alias(f"_{key}") for key in keys)).agg(F.max(column).alias("_newest"))
-    same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
-    return rows.join(measured(newest, "newest"), [*same_key, F.col(column) == F.col("_newest")], "left_semi")
+    newest = measured(rows.groupBy(*keys).agg(F.max(column).alias("_newest")))
+    return join_skewed(rows, newest, keys, "left_semi", F.col(column) == F.col("_newest"))
 
 
 def trailing_dates(rows: DataFrame, column: str, as_of: date, months: int = 11) -> DataFrame:

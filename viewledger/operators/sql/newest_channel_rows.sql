@@ -1 +1,2 @@
-SELECT * EXCLUDE (landed_at) FROM channel_data QUALIFY inserted_date = max(inserted_date) OVER (PARTITION BY playlist_id)
+SELECT * EXCLUDE (landed_at) FROM channel_data
+QUALIFY inserted_date = max(inserted_date) OVER (PARTITION BY playlist_id)

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.counters import resolve_choice
-from viewledger.operators.groups import count_by_group
+from viewledger.operators.groups import count_by_group, distinct_values
+from viewledger.operators.joins import join_on, join_skewed
 from viewledger.operators.snapshots import latest_per_key, latest_snapshot
 from viewledger.schemas import PLAYLIST_DAY, PLAYLIST_VIDEO, VIDEO_COUNTERS, VIDEO_DAY
+from viewledger.scratch import fits_broadcast
 
 Snapshots = Literal["all", "latest"]
 
@@ -39,19 +41,27 @@ def video_daily_facts(videos: DataFrame) -> DataFrame:
 
 def attach_channel(videos: DataFrame, channels: DataFrame, columns: Sequence[str] = ("channel_name",)) -> DataFrame:
     """Pair each row with every channel row of its playlist and date, or once with nulls if there is none."""
-    return videos.join(channels.select(*PLAYLIST_DAY, *columns), list(PLAYLIST_DAY), "left")
+    return join_skewed(videos, channels.select(*PLAYLIST_DAY, *columns), PLAYLIST_DAY, "left")
 
 
 def attach_playlist(facts: DataFrame, dimension: DataFrame, columns: Sequence[str] = ("playlist_id",)) -> DataFrame:
-    """Pair each fact with every dimension row of its video and date, or once with nulls if there is none."""
-    return facts.join(dimension.select(*VIDEO_DAY, *columns), list(VIDEO_DAY), "left")
+    """Pair each fact with every dimension row of its video and date, or once with nulls if there is none.
+
+    One video can be in a great many playlists. A left join cannot split its right side, so against a
+    large dimension the matched and the unmatched facts are found separately.
+    """
+    listings = dimension.select(*VIDEO_DAY, *columns)
+    if fits_broadcast(listings):
+        return join_on(facts, listings, VIDEO_DAY, "left")
+    unmatched = join_on(facts, distinct_values(listings, VIDEO_DAY), VIDEO_DAY, "left_anti")
+    return unmatched.unionByName(join_skewed(listings, facts, VIDEO_DAY), allowMissingColumns=True)
 
 
 def attach_latest_channel(
     rows: DataFrame, channels: DataFrame, columns: Sequence[str] = ("channel_name",)
 ) -> DataFrame:
     """Pair each row, whatever its date, with its playlist's rows in the newest channel snapshot."""
-    return rows.join(latest_snapshot(channels).select("playlist_id", *columns), "playlist_id", "left")
+    return join_skewed(rows, latest_snapshot(channels).select("playlist_id", *columns), ["playlist_id"], "left")
 
 
 def channel_names(channels: DataFrame) -> DataFrame:
@@ -65,7 +75,7 @@ def weigh_by_channel(totals: DataFrame, channels: DataFrame) -> DataFrame:
     Multiplying a total by its weight gives what pairing every video row with every channel row would,
     without producing those pairs.
     """
-    named = attach_channel(totals, channel_names(channels), ["channel_name", "channel_rows"])
+    named = totals.join(channel_names(channels), list(PLAYLIST_DAY), "left")
     return named.withColumn("weight", F.coalesce("channel_rows", F.lit(1))).drop("channel_rows")
 
 

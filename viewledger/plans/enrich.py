@@ -122,7 +122,11 @@ def load_enriched(
         monthly = _updated_monthly(stored, mark, channels, videos)
     else:
         monthly = _updated_monthly(stored, mark, *read_raw(spark, raw_database, after=min(mark, default_mark)))
-    increments = {FACT_TABLE: video_daily_facts(videos), DIMENSION_TABLE: video_dimension(videos), CHANNEL_TABLE: channels}
+    increments = {
+        FACT_TABLE: video_daily_facts(videos),
+        DIMENSION_TABLE: video_dimension(videos),
+        CHANNEL_TABLE: channels,
+    }
     after_mark = F.col("inserted_date") > mark.isoformat()
 
     # The table that is furthest behind holds the mark back, so it is written last.

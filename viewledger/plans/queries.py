@@ -13,7 +13,8 @@ from viewledger.plans import discovery, enrich, ingest, publish, refresh
 from viewledger.plans.daily import Warehouse, run_daily
 from viewledger.plans.rollup import monthly_rollup
 from viewledger.schemas import CHANNELS, DATASETS, PLAYLIST_DAY, VIDEO_COUNTERS, VIDEO_DAY, VIDEOS
-from viewledger.session import many_folder_settings, materialize, scratch_folder, session_settings
+from viewledger.scratch import materialize, scratch_folder
+from viewledger.session import many_folder_settings, session_settings
 from viewledger.sources import catalog
 from viewledger.sources.raw_csv import read_snapshots
 from viewledger.sources.responses import Responses
@@ -57,12 +58,9 @@ def infer_snapshot_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw table's newest date, and the mark that a load of all their rows will leave."""
     newest = {name: max_snapshot_date(load_table(spark, data_dir, name)).first()[0] for name in DATASETS}
+    dates = F.map_from_arrays(F.lit(list(newest)), F.lit(list(newest.values())).cast("array<date>"))
     mark = enrich.high_water_mark(newest.values())
-    entries = (
-        F.struct(F.lit(name).alias("table_name"), F.lit(day).cast("date").alias("newest_date"), F.lit(mark).alias("mark"))
-        for name, day in newest.items()
-    )
-    return spark.tvf.inline(F.array(*entries))
+    return spark.tvf.explode(dates).toDF("table_name", "newest_date").withColumn("mark", F.lit(mark))
 
 
 def enrich_first_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -16,7 +16,8 @@ kinds AS (
     END AS kind
     FROM cells
 )
-SELECT dataset, column_name, count(*) FILTER (kind IS NULL) AS empty_count, count(*) FILTER (kind = 'long') AS long_count,
+SELECT dataset, column_name, count(*) FILTER (kind IS NULL) AS empty_count,
+    count(*) FILTER (kind = 'long') AS long_count,
     count(*) FILTER (kind = 'double') AS double_count, count(*) FILTER (kind = 'date') AS date_count,
     count(*) FILTER (kind = 'string') AS string_count,
     CASE count(DISTINCT kind) WHEN 0 THEN 'string' WHEN 1 THEN min(kind) ELSE 'choice' END AS inferred_type

@@ -11,7 +11,8 @@ SELECT 'video_counts', channel_name, playlist_id, count(*)
 FROM newest_videos LEFT JOIN newest_channels USING (playlist_id, inserted_date) GROUP BY channel_name, playlist_id
 UNION ALL
 SELECT 'publishing_trend', channel_name, published_month::VARCHAR, count(*)
-FROM named_videos WHERE published_date BETWEEN DATE '2024-02-29' AND DATE '2025-01-31' GROUP BY channel_name, published_month
+FROM named_videos WHERE published_date BETWEEN DATE '2024-02-29' AND DATE '2025-01-31'
+GROUP BY channel_name, published_month
 UNION ALL
 SELECT 'most_viewed', channel_name, video_id, winners.views FROM winners LEFT JOIN newest_channels USING (playlist_id)
 UNION ALL

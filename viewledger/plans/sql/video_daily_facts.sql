@@ -5,7 +5,8 @@ SELECT video_id, inserted_date,
 FROM (
     SELECT *,
         list_transform(
-            [views.double, likes, favorite.double, comments], lambda x: CASE WHEN x = floor(x) THEN try_cast(x AS BIGINT) END
+            [views.double, likes, favorite.double, comments], lambda x: CASE WHEN x = floor(x)
+                THEN try_cast(x AS BIGINT) END
         ) AS doubles,
         list_transform([views.string, favorite.string], {{to_count}}) AS texts
     FROM crawled_videos

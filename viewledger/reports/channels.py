@@ -25,6 +25,7 @@ from viewledger.operators.videos import (
     weigh_by_channel,
 )
 from viewledger.schemas import PLAYLIST_DAY, VIDEO_DAY
+from viewledger.scratch import reusable
 
 
 def latest_subscribers(channels: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def most_viewed_videos(facts: DataFrame, dimension: DataFrame, channels: DataFra
     best_facts = greatest_row(fact_counts, VIDEO_DAY, ["views", "fact_rows"])
     listings = count_by_group(latest_snapshot(dimension), [*VIDEO_DAY, "playlist_id"], name="dimension_rows")
 
-    placed = attach_playlist(best_facts, listings, ["playlist_id", "dimension_rows"])
+    placed = reusable(attach_playlist(best_facts, listings, ["playlist_id", "dimension_rows"]))
     winners = top_per_group(placed, ["playlist_id"], "views")
     named = attach_latest_channel(winners, channel_names(channels), ["channel_name", "channel_rows"])
 

@@ -11,7 +11,7 @@ from viewledger.operators.ordered import rank_within_group
 from viewledger.operators.videos import video_daily_facts, video_dimension
 from viewledger.plans.rollup import monthly_rollup
 from viewledger.reports import channels, charts
-from viewledger.session import scratch_folder
+from viewledger.scratch import scratch_folder
 from viewledger.sources.staff import read_staff_list, write_staff_list
 from viewledger.sources.tables import load_channels, load_table, load_videos
 
@@ -39,7 +39,8 @@ def publishing_trend_latest(spark: SparkSession, data_dir: str, as_of: date = AS
 def most_viewed_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's most viewed videos in the newest snapshot."""
     videos = load_videos(spark, data_dir)
-    return channels.most_viewed_videos(video_daily_facts(videos), video_dimension(videos), load_channels(spark, data_dir))
+    facts, dimension = video_daily_facts(videos), video_dimension(videos)
+    return channels.most_viewed_videos(facts, dimension, load_channels(spark, data_dir))
 
 
 def monthly_views(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

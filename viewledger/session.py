@@ -1,7 +1,5 @@
-"""Spark session set-up and scratch space on shared storage."""
+"""Spark session set-up, and helpers for running actions in a session."""
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -81,38 +79,3 @@ def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: S
         # Wrapping per item gives every thread its own copy of the caller's job group and other properties.
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]
-
-
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A fresh path below the shared folder named by ``spark.checkpoint.dir``.
-
-    Only a single-machine session may leave that setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="viewledger-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Cut the lineage of ``rows`` by writing them to scratch space, where they outlive any executor."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
-def measured(summary: DataFrame, label: str) -> DataFrame:
-    """Let Spark know the true size of a summary before it plans the join back to the summarised table.
-
-    Spark sizes an aggregate by its input, so it would shuffle a large table to join even a few rows.
-    Once written, the summary is broadcast if it is under the session's threshold, and shuffled as before
-    if not. One that Spark already knows to be small is left lazy.
-    """
-    threshold = summary.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = int(str(summary._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return materialize(summary, label) if 0 <= threshold < estimate else summary

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from viewledger.operators.snapshots import snapshot_dates
 from viewledger.schemas import ddl
-from viewledger.session import many_folder_settings, materialize, scratch_folder, session_settings
+from viewledger.scratch import materialize, scratch_folder
+from viewledger.session import many_folder_settings, session_settings
 from viewledger.sources.folders import Folder
 
 Overwrite = Literal["dynamic", "static"]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from viewledger.operators.ordered import batch_ids, number_rows
 from viewledger.schemas import CHANNELS, PLAYLIST_DAY, VIDEOS, Dataset
-from viewledger.session import scratch_folder
+from viewledger.scratch import scratch_folder
 from viewledger.sources import catalog, notifications, playlists, raw_csv, responses, versioned
 from viewledger.sources.tables import load_channels, load_table, load_videos, register_history, sql_over_views
 from viewledger.sources.uploads import restore_scratch_tree

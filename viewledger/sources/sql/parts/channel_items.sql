@@ -7,7 +7,8 @@ channel_items AS (
         item ->> '$.id' AS channel_id,
         item ->> '$.snippet.title' AS channel_name,
         item ->> '$.contentDetails.relatedPlaylists.uploads' AS playlist_id,
-        [item ->> '$.statistics.subscriberCount', item ->> '$.statistics.viewCount', item ->> '$.statistics.videoCount'] AS sent,
+        [item ->> '$.statistics.subscriberCount', item ->> '$.statistics.viewCount',
+            item ->> '$.statistics.videoCount'] AS sent,
         list_transform(sent, {{to_count}}) AS counters,
         counters[1] AS subscriber, counters[2] AS views, counters[3] AS videos,
         CASE

@@ -9,7 +9,8 @@ playlist_items AS (
     FROM readable
 ),
 last_attempts AS (
-    SELECT * FROM readable QUALIFY response_id = max(response_id) OVER (PARTITION BY playlist_id, inserted_date, page_no)
+    SELECT * FROM readable
+    QUALIFY response_id = max(response_id) OVER (PARTITION BY playlist_id, inserted_date, page_no)
 ),
 current_pages AS (
     SELECT * FROM last_attempts page
@@ -21,6 +22,7 @@ current_pages AS (
 ),
 listing AS (
     SELECT playlist_id, inserted_date,
-        row_number() OVER (PARTITION BY playlist_id, inserted_date ORDER BY page_no, item_no) AS position, page_no, video_id
+        row_number() OVER (PARTITION BY playlist_id, inserted_date ORDER BY page_no, item_no) AS position, page_no,
+            video_id
     FROM playlist_items WHERE video_id IS NOT NULL AND response_id IN (SELECT response_id FROM current_pages)
 )

@@ -9,32 +9,30 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.operators.joins import join_skewed
 from viewledger.schemas import PLAYLIST_DAY
+from viewledger.scratch import measured
 from viewledger.streaming.sinks import recomputing_dates, run_available
 
 
-def attach_channels(videos: DataFrame, channels: DataFrame, table: str, checkpoint: str, within_hours: int = 24) -> None:
+def attach_channels(
+    videos: DataFrame, channels: DataFrame, table: str, checkpoint: str, within_hours: int = 24
+) -> None:
     """Keep ``table`` at every video row, paired with the channel rows of its run that landed ``within_hours`` of it.
 
     A row without a partner is there at once, with ``matched`` false, and is replaced if one comes.
     """
-    video_rows = videos.select(*PLAYLIST_DAY, "landed_at", "video_id", "views", F.lit(True).alias("is_video"))
-    channel_rows = channels.select(*PLAYLIST_DAY, "landed_at", "channel_name", "subscriber", F.lit(False).alias("is_video"))
+    video_rows = videos.select(*PLAYLIST_DAY, "video_id", "views", F.col("landed_at").alias("video_at"))
+    channel_rows = channels.select(*PLAYLIST_DAY, "channel_name", "subscriber", F.col("landed_at").alias("channel_at"))
 
     def pair(arrivals: DataFrame) -> DataFrame:
-        same_run = [F.col(f"video.{key}") == F.col(f"channel.{key}") for key in PLAYLIST_DAY]
-        apart = F.abs(F.col("video.landed_at") - F.col("channel.landed_at"))
-        close = apart <= F.make_dt_interval(hours=F.lit(within_hours))
+        close = F.abs(F.col("video_at") - F.col("channel_at")) <= F.make_dt_interval(hours=F.lit(within_hours))
+        arrived_videos = arrivals.where(F.col("video_at").isNotNull()).select(*video_rows.columns)
+        arrived_channels = arrivals.where(F.col("channel_at").isNotNull()).select(*channel_rows.columns)
         return (
-            arrivals.where("is_video")
-            .alias("video")
-            .join(arrivals.where("NOT is_video").alias("channel"), [*same_run, close], "left")
-            .select(
-                *(f"video.{name}" for name in (*PLAYLIST_DAY, "video_id", "views")),
-                "channel.channel_name",
-                "channel.subscriber",
-                F.col("channel.landed_at").isNotNull().alias("matched"),
-            )
+            join_skewed(arrived_videos, measured(arrived_channels), PLAYLIST_DAY, "left", close)
+            .withColumn("matched", F.col("channel_at").isNotNull())
+            .drop("video_at", "channel_at")
         )
 
     both = video_rows.unionByName(channel_rows, allowMissingColumns=True)

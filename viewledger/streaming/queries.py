@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.schemas import PLAYLIST_DAY, VIDEOS
-from viewledger.session import scratch_folder
+from viewledger.scratch import scratch_folder
 from viewledger.sources.catalog import read_table, scratch_table
 from viewledger.sources.responses import ITEM_KEY
 from viewledger.sources.tables import load_channels, load_table, load_videos

@@ -43,16 +43,18 @@ def run_available(spark: SparkSession, writers: dict[str, DataStreamWriter], che
 
 
 def appending(stream: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataStreamWriter:
-    """Append to a Parquet table. Its commit log hides the files of an unfinished batch, so no batch job may write it."""
+    """Append to a Parquet table. Readers see only what its commit log lists, so no batch job may write to it."""
     spark = stream.sparkSession
     catalog.declare_table(spark, table, dict(stream.dtypes), partition_by)
-    return stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", catalog.table_location(spark, table))
+    location = catalog.table_location(spark, table)
+    return stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", location)
 
 
 def upserting(aggregate: DataFrame, table: str, keys: Sequence[str]) -> DataStreamWriter:
     """Keep a table equal to a streaming aggregate, by writing in the groups that each batch changes."""
     versioned.open_table(aggregate.sparkSession, table, dict(aggregate.dtypes))
-    return aggregate.writeStream.outputMode("update").foreachBatch(lambda batch, _: versioned.upsert(batch, table, keys))
+    changes = aggregate.writeStream.outputMode("update")
+    return changes.foreachBatch(lambda batch, _: versioned.upsert(batch, table, keys))
 
 
 def recomputing_dates(

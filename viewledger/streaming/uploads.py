@@ -11,7 +11,7 @@ from viewledger.streaming.sinks import appending, run_available, upserting
 
 
 def route_uploads(notifications: DataFrame, table: str, checkpoint: str) -> None:
-    """Append each upload, a pair of ``object_key`` and ``event_time``, to ``table`` once, however often it is announced."""
+    """Append each upload, a key at an event time, to ``table`` once, however often it is announced."""
     uploads = (
         route_arrivals(notifications)
         .where(F.col("object_key").isNotNull())
