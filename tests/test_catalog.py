@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import in_order, rows_of
 from tests.rows import frame, jan
+from viewledger.session import session_settings
 from viewledger.sources import catalog, versioned
 
 BY_DATE = ["inserted_date"]
@@ -40,6 +41,13 @@ def test_a_whole_replacement_keeps_odd_partition_values_and_drops_old_ones(spark
         assert rows_of(spark.table(table)) == in_order(rows)
 
 
+def test_only_scattered_rows_are_worth_rebalancing(spark):
+    rows = spark.range(0, 400, 1, 20).selectExpr("id div 20 AS clustered", "id % 20 AS scattered")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "0"}):
+        assert not catalog.worth_rebalancing(rows, ["clustered"])
+        assert catalog.worth_rebalancing(rows, ["scattered"])
+
+
 def test_a_new_column_joins_the_table_without_a_rewrite(spark, table):
     catalog.append_rows(dated(spark, ("a", 1)), table, BY_DATE)
     first_files = set(spark.table(table).inputFiles())

@@ -129,6 +129,7 @@ def test_a_broken_target_fails_instead_of_resetting_the_mark(spark, database, ra
         load_enriched(spark, raw, database, jan(3))
 
 
-def test_one_empty_table_gives_the_default_mark():
-    assert enrich.high_water_mark([jan(2), jan(1)]) == jan(1)
-    assert enrich.high_water_mark([jan(2), None]) == enrich.DEFAULT_MARK
+def test_one_empty_table_gives_the_default_mark(spark, database, raw, loaded_at_once):
+    load_enriched(spark, raw_database(spark, channel_rows=[]), database, jan(3))
+    assert load_enriched(spark, raw, database, jan(3)).mark == enrich.DEFAULT_MARK
+    assert contents(spark, database) == loaded_at_once

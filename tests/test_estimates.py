@@ -112,7 +112,7 @@ def test_like_estimates_are_usable_numbers_that_ignore_held_out_likes(history):
 def test_models_cope_with_a_single_row(spark):
     lone = videos(spark, video("v", "P", jan(24), 50, likes=0, published=None, title=None))
     assert forecasts.predict_week_views(lone, jan(24)).collect() == [("v", 50, 0.0)]
-    assert likes.estimate_hidden_likes(lone).first().predicted_likes == pytest.approx(0, abs=1e-6)
+    assert likes.estimate_hidden_likes(lone).first().predicted_likes == pytest.approx(50 * 0.5 / 51)
     assert segments.playlist_segments(lone).collect() == [("P", math.log1p(50), math.log(1 / 50), math.log(1 / 50), 0)]
     assert topics.title_topics(lone).collect() == [("P", None, None, 1, 50, 1.0, 1.0)]
 

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from viewledger.functions.arrays import missing_stretches, positions_in
 from viewledger.functions.counters import wide
 from viewledger.functions.dates import month_key, trailing_month_keys
-from viewledger.functions.text import hashtags
 from viewledger.operators.groups import above_group_average, count_by_group, distinct_values, greatest_row
 from viewledger.operators.joins import join_skewed
 from viewledger.operators.ordered import median_by_group, rank_within_group, running_totals
-from viewledger.operators.snapshots import latest_snapshot
 from viewledger.operators.videos import playlist_videos, readings
 from viewledger.schemas import PLAYLIST_DAY, PLAYLIST_VIDEO
 from viewledger.scratch import measured, reusable
@@ -187,18 +185,3 @@ def snapshot_changes(videos: DataFrame) -> DataFrame:
             "change_type",
         )
     )
-
-
-def hashtag_performance(videos: DataFrame) -> DataFrame:
-    """How many videos and playlists of the newest snapshot use each hashtag, and the views that they draw."""
-    current = greatest_row(latest_snapshot(videos), ["video_id"], ["views", "title", "playlist_id"])
-    return (
-        current.select("playlist_id", "views", F.explode(hashtags(F.col("title"))).alias("hashtag"))
-        .groupBy("hashtag")
-        .agg(
-            F.count("*").alias("videos"),
-            F.count_distinct("playlist_id").alias("playlists"),
-            F.sum("views").alias("total_views"),
-            F.avg("views").alias("mean_views"),
-        )
-    )

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewledger.analytics import channels, growth, portfolio, sketches
+from viewledger.analytics import channels, growth, portfolio, sketches, titles
 from viewledger.defaults import AS_OF
 from viewledger.sources.tables import load_channels, load_videos
 
@@ -97,7 +97,17 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashtag_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which hashtags are used most and draw the most views."""
-    return portfolio.hashtag_performance(load_videos(spark, data_dir))
+    return titles.hashtag_performance(load_videos(spark, data_dir))
+
+
+def retitle_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast videos gathered views in the week before and the week after their title changed."""
+    return titles.retitle_effect(load_videos(spark, data_dir))
+
+
+def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The videos that repeat the title of an earlier one in their playlist, and so may split its views."""
+    return titles.duplicate_uploads(load_videos(spark, data_dir))
 
 
 def approx_distinct_videos(spark: SparkSession, data_dir: str) -> DataFrame:

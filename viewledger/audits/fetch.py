@@ -1,5 +1,7 @@
 """Audits of the landed responses: did the service return everything that was asked for?"""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from viewledger.functions.text import is_blank
 from viewledger.operators.joins import join_skewed
 from viewledger.operators.snapshots import run_calendar, snapshot_dates
 from viewledger.schemas import PLAYLIST_DAY
+from viewledger.sources.bodies import parse_bodies
 from viewledger.sources.catalog import replace_partitions
 from viewledger.sources.playlists import listed_videos, parse_pages
 from viewledger.sources.responses import ITEM_KEY, Responses, channel_items, explode_items, faults
@@ -90,3 +93,28 @@ def tracked_channel_coverage(tracked: DataFrame, responses: DataFrame) -> DataFr
         .agg(F.count("*").alias("times_returned"), F.max(naming_item)["playlist_id"].alias("playlist_id"))
     )
     return expected.join(returned, ["channel_id", "inserted_date"], "left").fillna({"times_returned": 0})
+
+
+def fetch_usage(responses: Responses) -> DataFrame:
+    """What each run spent of the service's request quota per ``source``, and how much of that was wasted.
+
+    ``unreadable`` and ``empty`` count the requests that brought nothing. ``items_per_request`` shows how
+    well the others were filled.
+    """
+
+    def usage(source: str, table: DataFrame) -> DataFrame:
+        items = F.array_size("payload.items")
+        return (
+            parse_bodies(table, "items", "struct<id: string>")
+            .groupBy(F.lit(source).alias("source"), "inserted_date")
+            .agg(
+                F.count("*").alias("requests"),
+                F.count_if(items.isNull()).alias("unreadable"),
+                F.count_if(items == 0).alias("empty"),
+                F.avg(F.when(items > 0, items)).alias("items_per_request"),
+                F.min("fetched_at").alias("started_at"),
+                F.max("fetched_at").alias("ended_at"),
+            )
+        )
+
+    return reduce(DataFrame.unionByName, map(usage, responses._fields, responses))

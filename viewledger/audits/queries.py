@@ -32,6 +32,11 @@ def tracked_channel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch.tracked_channel_coverage(tracked, responses)
 
 
+def fetch_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that each run spent on the service, and how many of them brought nothing."""
+    return fetch.fetch_usage(Responses.load(spark, data_dir))
+
+
 def pending_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The video partitions that are announced but not stored, or stored but never announced."""
     return history.pending_partitions(load_table(spark, data_dir, "file_notifications"), load_videos(spark, data_dir))

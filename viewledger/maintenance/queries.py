@@ -16,8 +16,8 @@ from viewledger.sources.uploads import restore_scratch_tree
 
 def merge_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed video files into a copy of the history, and tell what became of each playlist-day."""
-    table = catalog.scratch_table(spark, VIDEOS.name)
-    catalog.append_rows(load_videos(spark, data_dir), table, ["inserted_date"])
+    videos, table = load_videos(spark, data_dir), catalog.scratch_table(spark, VIDEOS.name)
+    catalog.append_rows(videos, table, ["inserted_date"], catalog.worth_rebalancing(videos, ["inserted_date"]))
     root = restore_scratch_tree(load_table(spark, data_dir, "snapshot_files"), VIDEOS)
     actions = history.merge_landed_files(read_records(spark, root, VIDEOS), table, f"{table}_rejects")
     return (

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.models.linear import fit_linear, from_log_scale, log_scale
+from viewledger.models.linear import fit_linear, log_scale
 from viewledger.operators.joins import join_skewed
 from viewledger.operators.snapshots import latest_snapshot
 from viewledger.scratch import materialize
@@ -23,16 +23,15 @@ def estimate_hidden_likes(videos: DataFrame) -> DataFrame:
     """
     current = materialize(_current_videos(videos), "videos")
     train = current.where(F.col("split") == "train")
-    size = log_scale(F.col("views"))
-    rate = log_scale(F.col("likes")) - size
+    rate = F.ln((F.col("likes") + 0.5) / (F.col("views") + 1.0))
     weight = (F.col("views") + 1.0) / (F.col("views") + _HALF_WEIGHT_VIEWS)
 
-    # The last feature lets the curve bend for barely seen videos, whose rate the logarithms' 1 dominates.
-    common_rate = fit_linear(train, [size, log_scale(F.col("age_days")), F.exp(-size / 2)], rate, weight)
+    common_rate = fit_linear(train, [log_scale(F.col("views")), log_scale(F.col("age_days"))], rate, weight)
     levels = train.groupBy("playlist_id").agg(
         (F.sum(weight * (rate - common_rate)) / (F.sum(weight) + _PRIOR_WEIGHT)).alias("level")
     )
-    predicted = from_log_scale(size + common_rate + F.coalesce("level", F.lit(0.0)))
+    # A viewer likes a video once at most.
+    predicted = F.col("views") * F.exp(F.least(common_rate + F.coalesce("level", F.lit(0.0)), F.lit(0.0)))
     return join_skewed(current, levels, ["playlist_id"], "left").select(
         "video_id", "split", "views", "likes", predicted.alias("predicted_likes")
     )

@@ -1,5 +1,6 @@
 """Topics in video titles, and what each of them means to a channel."""
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -53,8 +54,7 @@ def assign_topics(videos: DataFrame, topics: int = 8, vocabulary_size: int = 20_
     batch_share = min(1.0, max(2 / _UPDATES, _MIN_TITLES_PER_UPDATE / titles.count()))
     model = LDA(k=topics, seed=seed, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0).fit(corpus)
 
-    described = sorted(model.describeTopics(_LABEL_WORDS).collect())
-    labels = [" ".join(vocabulary[index] for index in topic.termIndices) for topic in described]
+    labels = _labels(model.topicsMatrix().toArray(), vocabulary)
     strongest = F.array_max("mixture")
     return (
         model.transform(corpus)
@@ -68,3 +68,9 @@ def _shared_words(titles: DataFrame, limit: int) -> list[str]:
     usage = count_by_group(titles.select(F.explode(F.array_distinct("words")).alias("word")), ["word"])
     commonest = usage.where(F.col("row_count") > 1).orderBy(F.desc("row_count"), "word").limit(limit)
     return [row.word for row in commonest.collect()]
+
+
+def _labels(word_weights: np.ndarray, vocabulary: list[str]) -> list[str]:
+    """Name each topic by words that are both frequent in it and particular to it, so that fillers do not win."""
+    telling = word_weights**2 / word_weights.sum(axis=1, keepdims=True)
+    return [" ".join(vocabulary[index] for index in np.argsort(-topic)[:_LABEL_WORDS]) for topic in telling.T]

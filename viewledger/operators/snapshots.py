@@ -1,7 +1,8 @@
 """Choosing rows from a history of dated snapshots."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,17 @@ def max_snapshot_date(rows: DataFrame, column: str = "inserted_date") -> DataFra
     return rows.agg(F.max(column).alias("newest_date"))
 
 
+def high_water_mark(tables: Mapping[str, DataFrame], default: date) -> DataFrame:
+    """Each table's ``newest_date``, and the ``mark`` through which all are filled: ``default`` if one is empty."""
+    newest = reduce(
+        DataFrame.unionByName,
+        (max_snapshot_date(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()),
+    )
+    mark = F.when(F.every(F.col("newest_date").isNotNull()), F.min("newest_date")).otherwise(F.lit(default))
+    summary = newest.agg(F.collect_list(F.struct("table_name", "newest_date")).alias("tables"), mark.alias("mark"))
+    return summary.select(F.inline("tables"), "mark")
+
+
 def latest_snapshot(rows: DataFrame, column: str = "inserted_date") -> DataFrame:
     """The rows at the newest date of the whole table. Of a table partitioned by date, no others are read."""
     return rows.where(F.col(column) == max_snapshot_date(rows, column).scalar())

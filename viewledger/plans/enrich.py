@@ -6,7 +6,7 @@ is therefore simply started again.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable
 from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -19,7 +19,7 @@ from viewledger.operators.snapshots import rows_after
 from viewledger.operators.videos import resolve_counters, video_daily_facts, video_dimension
 from viewledger.plans.rollup import monthly_rollup
 from viewledger.schemas import CHANNELS, VIDEO_COUNTERS, VIDEOS, Dataset
-from viewledger.session import cached, many_folder_settings, session_settings
+from viewledger.session import cached
 from viewledger.sources import catalog
 from viewledger.sources.raw_csv import MALFORMED, sound_rows, table_records
 
@@ -81,12 +81,6 @@ def declare_enriched_tables(spark: SparkSession, database: str, layout: Layout =
         catalog.declare_table(spark, f"{database}.{table}", columns, layout.partition_by(table))
 
 
-def high_water_mark(newest_dates: Iterable[date | None], default: date = DEFAULT_MARK) -> date:
-    """The date through which all tables are loaded, or ``default`` if one of them has no date at all."""
-    dates = list(newest_dates)
-    return default if None in dates else min(dates)
-
-
 def load_enriched(
     spark: SparkSession,
     raw_database: str,
@@ -108,7 +102,7 @@ def load_enriched(
         table: catalog.newest_stored_date(spark, f"{target_database}.{table}")
         for table in (DIMENSION_TABLE, CHANNEL_TABLE)
     }
-    mark = high_water_mark(newest.values(), default_mark)
+    mark = default_mark if None in newest.values() else min(newest.values())
     if reload_from is not None:
         mark = min(mark, reload_from - timedelta(days=1))
     elif mark == as_of:
@@ -116,30 +110,30 @@ def load_enriched(
         return LoadResult(mark, loaded=False)
 
     declare_enriched_tables(spark, target_database, layout)
-    stored = {table: catalog.read_table(spark, f"{target_database}.{table}") for table in COLUMNS}
     channels, videos = read_raw(spark, raw_database, after=mark)
-    if _only_adds_dates(stored, mark):
-        monthly = _updated_monthly(stored, mark, channels, videos)
-    else:
-        monthly = _updated_monthly(stored, mark, *read_raw(spark, raw_database, after=min(mark, default_mark)))
     increments = {
         FACT_TABLE: video_daily_facts(videos),
         DIMENSION_TABLE: video_dimension(videos),
         CHANNEL_TABLE: channels,
     }
-    after_mark = F.col("inserted_date") > mark.isoformat()
-
     # The table that is furthest behind holds the mark back, so it is written last.
     mark_tables = sorted(newest, key=lambda table: newest[table] or date.min, reverse=True)
     # The video rows feed three tables. Text is worth parsing only once; Parquet is cheaper to read again.
     from_text = MALFORMED in spark.table(f"{raw_database}.{VIDEOS.name}").columns
-    with session_settings(spark, many_folder_settings(spark)), cached(videos) if from_text else nullcontext():
+
+    with catalog.partition_writes(spark), cached(videos) if from_text else nullcontext():
+        if _only_adds_dates(spark, target_database, mark):
+            monthly = _updated_monthly(target_database, mark, channels, videos)
+        else:
+            history = read_raw(spark, raw_database, after=min(mark, default_mark))
+            monthly = _updated_monthly(target_database, mark, *history)
+
         for table in (FACT_TABLE, MONTHLY_TABLE, *mark_tables):
             name, partition_by = f"{target_database}.{table}", layout.partition_by(table)
             if table == MONTHLY_TABLE:
                 catalog.replace_all_partitions(monthly, name, partition_by)
             else:
-                catalog.replace_partitions(increments[table], name, partition_by, scope=after_mark)
+                _replace_dates_after(mark, increments[table], name, partition_by)
             log.info("Stored %s with the dates after %s", name, mark)
             if on_written:
                 on_written(table)
@@ -161,21 +155,30 @@ def read_raw(spark: SparkSession, database: str, after: date) -> tuple[DataFrame
     return typed(CHANNELS), resolve_counters(typed(VIDEOS))
 
 
-def _only_adds_dates(stored: Mapping[str, DataFrame], mark: date) -> bool:
+def _replace_dates_after(mark: date, rows: DataFrame, table: str, partition_by: list[str]) -> None:
+    after_mark = F.col("inserted_date") > mark.isoformat()
+    catalog.replace_partitions(rows, table, partition_by, after_mark, catalog.worth_rebalancing(rows, partition_by))
+
+
+def _only_adds_dates(spark: SparkSession, database: str, mark: date) -> bool:
     """Whether this is an ordinary daily load, rather than a first load, a restart or a reload.
 
     In an ordinary load every playlist that changes has its newest snapshot in the increment, so the
     monthly table needs no history. In the others its stored rows cannot be relied on.
     """
-    return rows_after(stored[FACT_TABLE], mark).isEmpty() and not stored[MONTHLY_TABLE].isEmpty()
+    facts, monthly = (catalog.read_table(spark, f"{database}.{table}") for table in (FACT_TABLE, MONTHLY_TABLE))
+    return rows_after(facts, mark).isEmpty() and not monthly.isEmpty()
 
 
-def _updated_monthly(stored: Mapping[str, DataFrame], mark: date, channels: DataFrame, videos: DataFrame) -> DataFrame:
+def _updated_monthly(database: str, mark: date, channels: DataFrame, videos: DataFrame) -> DataFrame:
     """The whole new monthly table: each playlist of ``videos`` summed over its newest snapshot.
 
     Other playlists keep their stored rows, unless those came from a date that is being replaced.
     """
-    replaced = rows_after(stored[DIMENSION_TABLE], mark)
+    spark = videos.sparkSession
+    fresh, stored = monthly_rollup(videos, channels, "latest"), spark.table(f"{database}.{MONTHLY_TABLE}")
+    if stored.isEmpty():
+        return fresh
+    replaced = rows_after(spark.table(f"{database}.{DIMENSION_TABLE}"), mark)
     outdated = videos.select("playlist_id").unionByName(replaced.select("playlist_id")).distinct()
-    kept = join_on(stored[MONTHLY_TABLE], outdated, ["playlist_id"], "left_anti")
-    return kept.unionByName(monthly_rollup(videos, channels, "latest"))
+    return join_on(stored, outdated, ["playlist_id"], "left_anti").unionByName(fresh)

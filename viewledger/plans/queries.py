@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewledger.defaults import AS_OF
 from viewledger.functions.counters import resolve_choice
-from viewledger.operators.snapshots import max_snapshot_date, snapshot_dates
+from viewledger.operators.snapshots import high_water_mark, snapshot_dates
 from viewledger.operators.videos import resolve_counters
 from viewledger.plans import discovery, enrich, ingest, publish, refresh
 from viewledger.plans.daily import Warehouse, run_daily
@@ -57,10 +57,7 @@ def infer_snapshot_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw table's newest date, and the mark that a load of all their rows will leave."""
-    newest = {name: max_snapshot_date(load_table(spark, data_dir, name)).first()[0] for name in DATASETS}
-    dates = F.map_from_arrays(F.lit(list(newest)), F.lit(list(newest.values())).cast("array<date>"))
-    mark = enrich.high_water_mark(newest.values())
-    return spark.tvf.explode(dates).toDF("table_name", "newest_date").withColumn("mark", F.lit(mark))
+    return high_water_mark({name: load_table(spark, data_dir, name) for name in DATASETS}, enrich.DEFAULT_MARK)
 
 
 def enrich_first_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -2,6 +2,9 @@
 
 Tables are named ``database.table`` and lie in the folder of that name below their database's location.
 They are external, so a catalog that has forgotten one takes it up again from its files.
+
+By default a write first *rebalances* its rows: a shuffle gathers small partitions and splits hot ones, which
+gives few and evenly sized files. :func:`worth_rebalancing` tells whether it can be skipped.
 """
 
 import re
@@ -16,12 +19,15 @@ from pyspark.sql import functions as F
 
 from viewledger.operators.snapshots import snapshot_dates
 from viewledger.schemas import ddl
-from viewledger.scratch import materialize, scratch_folder
+from viewledger.scratch import fits_broadcast, materialize, scratch_folder
 from viewledger.session import many_folder_settings, session_settings
 from viewledger.sources.folders import Folder
 
 Overwrite = Literal["dynamic", "static"]
 
+_FEW_FILES = 16
+_LARGE_FILE_ROWS = 250_000
+
 
 def quoted(name: str) -> str:
     """A database or table name as it must stand in a SQL statement."""
@@ -77,10 +83,10 @@ def declare_table(
         clauses.append(f"OPTIONS ({', '.join(f'{literal(key)} {literal(value)}' for key, value in options.items())})")
     if partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(partition_by)})")
+    has_files = folder.exists()
+    folder.create()
     spark.sql(" ".join([*clauses, f"LOCATION {literal(folder.location)}"]))
-    if not folder.exists():
-        folder.create()
-    elif partition_by:
+    if has_files and partition_by:
         recover_partitions(spark, table)
     return True
 
@@ -126,13 +132,27 @@ def partition_writes(spark: SparkSession, overwrite: Overwrite = "dynamic") -> A
     return session_settings(spark, {**many_folder_settings(spark), **mode})
 
 
-def append_rows(rows: DataFrame, table: str, partition_by: Sequence[str]) -> None:
+def worth_rebalancing(rows: DataFrame, partition_by: Sequence[str]) -> bool:
+    """Whether ``rows`` are few, or would make many small files if written from the tasks that hold them.
+
+    Finding out takes a pass over the partition columns, which for a plain scan is far cheaper than a shuffle.
+    """
+    if fits_broadcast(rows):
+        return True
+    files = rows.groupBy(F.spark_partition_id(), *partition_by).count()
+    few_files = F.count("*") <= _FEW_FILES * F.count_distinct(F.struct(*partition_by))
+    return not files.agg(few_files | (F.avg("count") >= _LARGE_FILE_ROWS)).first()[0]
+
+
+def append_rows(rows: DataFrame, table: str, partition_by: Sequence[str], rebalance: bool = True) -> None:
     """Add rows to a partitioned table, creating it if need be. Its earlier files are not touched."""
     _prepare(rows, table, partition_by)
-    _insert(rows, table, partition_by, overwrite=None)
+    _insert(rows, table, partition_by, None, rebalance)
 
 
-def replace_partitions(rows: DataFrame, table: str, partition_by: Sequence[str], scope: Column | None = None) -> None:
+def replace_partitions(
+    rows: DataFrame, table: str, partition_by: Sequence[str], scope: Column | None = None, rebalance: bool = True
+) -> None:
     """Overwrite the partitions for which there are ``rows``, creating the table if need be.
 
     Stored partitions that match the condition ``scope`` but get no rows are emptied, so that everything
@@ -144,7 +164,7 @@ def replace_partitions(rows: DataFrame, table: str, partition_by: Sequence[str],
     if scope is not None and not is_new:
         in_scope = read_table(spark, table).where(scope)
         vacated = [] if in_scope.isEmpty() else _vacated(in_scope, rows, partition_by).collect()
-    _insert(rows, table, partition_by, overwrite="dynamic")
+    _insert(rows, table, partition_by, "dynamic", rebalance)
     for partition in vacated:
         values = ", ".join(f"{name} = {literal(partition[name])}" for name in partition_by)
         nulls = ", ".join("NULL" for name in spark.table(table).columns if name not in partition_by)
@@ -159,11 +179,11 @@ def replace_all_partitions(rows: DataFrame, table: str, partition_by: Sequence[s
     is_new = _prepare(rows, table, partition_by)
     stored = read_table(rows.sparkSession, table)
     if is_new or stored.isEmpty():
-        _insert(rows, table, partition_by, overwrite="dynamic")
+        _insert(rows, table, partition_by, "dynamic")
         return
     staged = materialize(rows, "replacement")
     covers_all = _vacated(stored, staged, partition_by).isEmpty()
-    _insert(staged, table, partition_by, overwrite="dynamic" if covers_all else "static")
+    _insert(staged, table, partition_by, "dynamic" if covers_all else "static")
 
 
 def store_scratch_table(rows: DataFrame, name: str, partition_by: Sequence[str]) -> DataFrame:
@@ -199,7 +219,10 @@ def _vacated(stored: DataFrame, rows: DataFrame, partition_by: Sequence[str]) ->
     return stored.select(*partition_by).distinct().subtract(rows.select(*partition_by).distinct())
 
 
-def _insert(rows: DataFrame, table: str, partition_by: Sequence[str], overwrite: Overwrite | None) -> None:
-    """Write few, evenly sized files per partition: rebalancing gathers small partitions and splits hot ones."""
+def _insert(
+    rows: DataFrame, table: str, partition_by: Sequence[str], overwrite: Overwrite | None, rebalance: bool = True
+) -> None:
+    lined_up = conform(rows, table)
+    arranged = lined_up.hint("rebalance", *partition_by) if rebalance else lined_up
     with partition_writes(rows.sparkSession, overwrite or "dynamic"):
-        conform(rows, table).hint("rebalance", *partition_by).write.insertInto(table, overwrite=bool(overwrite))
+        arranged.write.insertInto(table, overwrite=bool(overwrite))

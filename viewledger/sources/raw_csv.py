@@ -23,16 +23,16 @@ MALFORMED = "malformed_record"
 
 # Quotes are doubled and backslashes are ordinary. The line feed is fixed as the separator because
 # guessing it per file would mangle line breaks inside titles; a record's closing CR is cut off later.
-_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 _READ_OPTIONS = {
-    **_DIALECT,
+    **DIALECT,
     "header": "true",
     "multiLine": "true",
     "columnPruning": "false",
     "columnNameOfCorruptRecord": MALFORMED,
 }
 _WRITE_OPTIONS = {
-    **_DIALECT,
+    **DIALECT,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "partitionOverwriteMode": "dynamic",
@@ -105,15 +105,19 @@ def write_snapshots(rows: DataFrame, root: str, dataset: Dataset, run_dates: Seq
     A date that was written before is replaced: a folder of it that gets no rows this time is left with
     a header only. Other dates are not touched.
     """
+    if Folder(rows.sparkSession, f"{root}/{dataset.name}").exists():
+        _blank_vacated(rows, root, dataset, snapshot_dates(rows) if run_dates is None else run_dates)
+    _write(rows, root, dataset, header=True)
+
+
+def _blank_vacated(rows: DataFrame, root: str, dataset: Dataset, run_dates: Sequence[date]) -> None:
     spark = rows.sparkSession
-    run_dates = snapshot_dates(rows) if run_dates is None else list(run_dates)
     files = _place(_load(spark, spark.read.format("binaryFile"), root, dataset), root, dataset)
-    written_before = files.where(F.col("inserted_date").isin(run_dates)).select(*dataset.partition_by)
+    written_before = files.where(F.col("inserted_date").isin(*run_dates)).select(*dataset.partition_by)
     if not written_before.isEmpty():
         vacated = written_before.subtract(rows.select(*dataset.partition_by).distinct())
         header_lines = vacated.withColumns(dict(zip(dataset.fields, map(F.lit, dataset.header))))
         _write(header_lines, root, dataset, header=False)
-    _write(rows, root, dataset, header=True)
 
 
 def _write(rows: DataFrame, root: str, dataset: Dataset, header: bool) -> None:
@@ -154,7 +158,7 @@ def _check(text: DataFrame, dataset: Dataset) -> DataFrame:
     """Give the fields their types and find each record's first fault."""
     first, *others, last = dataset.fields
     blank_line = F.col(first).eqNullSafe("\r") & F.coalesce(*others, last).isNull()
-    lines = text.where(~blank_line).withColumn(last, F.nullif(F.rtrim(last, F.lit("\r")), F.lit("")))
+    lines = text.where(~blank_line).withColumn(last, F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")))
 
     typed = {}
     reason = (

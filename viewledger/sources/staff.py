@@ -3,21 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from viewledger.schemas import ddl
+from viewledger.sources.raw_csv import DIALECT
 
 STAFF_COLUMNS = {"emp_id": "bigint", "dept": "string", "salary": "decimal(12,2)"}
 
 
 def read_staff_list(spark: SparkSession, path: str, null_marker: str = "") -> DataFrame:
     """Read a staff list with a header. A record that does not fit the schema fails the job."""
-    options = {"header": True, "multiLine": True, "mode": "FAILFAST", **_dialect(null_marker)}
-    return spark.read.schema(ddl(STAFF_COLUMNS)).options(**options).csv(path)
+    options = {"header": True, "multiLine": True, "mode": "FAILFAST", "nullValue": null_marker}
+    return spark.read.schema(ddl(STAFF_COLUMNS)).options(**DIALECT, **options).csv(path)
 
 
 def write_staff_list(staff: DataFrame, path: str, null_marker: str = "") -> None:
     """Export a staff list to a new folder. A non-empty ``null_marker`` keeps empty names apart from nulls."""
     options = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    staff.select(*STAFF_COLUMNS).write.options(**options, **_dialect(null_marker)).csv(path)
-
-
-def _dialect(null_marker: str) -> dict[str, str]:
-    return {"escape": '"', "lineSep": "\n", "nullValue": null_marker}
+    staff.select(*STAFF_COLUMNS).write.options(**DIALECT, **options).csv(path, nullValue=null_marker)

@@ -61,13 +61,14 @@ def stream_current_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live totals per playlist and publication month."""
-    return _replayed(live.track_monthly_totals, load_videos(spark, data_dir), "landed_at", "monthly_totals")
+    counters = load_videos(spark, data_dir).drop("title")
+    return _replayed(live.track_monthly_totals, counters, "landed_at", "monthly_totals")
 
 
 def stream_view_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each video passed a thousand, ten thousand, a hundred thousand and a million views."""
-    progress = _replayed(live.track_view_progress, load_videos(spark, data_dir), "landed_at", "view_progress")
-    return live.passed_milestones(progress)
+    views = load_videos(spark, data_dir).select("video_id", "inserted_date", "views", "landed_at")
+    return live.passed_milestones(_replayed(live.track_view_progress, views, "landed_at", "view_progress"))
 
 
 def stream_attach_channel(spark: SparkSession, data_dir: str) -> DataFrame:

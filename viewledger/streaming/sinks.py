@@ -61,23 +61,25 @@ def recomputing_dates(
     stream: DataFrame,
     table: str,
     derive: Callable[[DataFrame], DataFrame],
-    condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    condense: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataStreamWriter:
     """Keep a table equal to ``derive`` of everything that has arrived, for results that never mix run dates.
 
-    Each batch is ``condense``d and filed by run date and batch in ``<table>_arrivals``. The dates that it
-    touches are then derived afresh. Work is bounded by those dates, however old they are, and a batch that
-    is run again only overwrites itself.
+    Each batch is filed by run date and batch in ``<table>_arrivals``, after ``condense`` has reduced it to
+    fewer rows of the same columns. The dates that it touches are then derived afresh. Work is bounded by
+    those dates, however old they are, and a batch that is run again only overwrites itself.
     """
-    arrivals_table = f"{table}_arrivals"
-    nothing = stream.sparkSession.createDataFrame([], stream.schema)
-    catalog.declare_table(stream.sparkSession, table, dict(derive(condense(nothing)).dtypes), ["inserted_date"])
+    arrivals_table, by_date = f"{table}_arrivals", ["inserted_date"]
+    nothing = stream.sparkSession.createDataFrame([], stream.schema).limit(0)
+    catalog.declare_table(stream.sparkSession, table, dict(derive(nothing).dtypes), by_date)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        filed = condense(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        catalog.replace_partitions(filed, arrivals_table, ["inserted_date", "batch_id"])
+        filed = (condense(batch) if condense else batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        catalog.replace_partitions(filed, arrivals_table, [*by_date, "batch_id"], rebalance=bool(condense))
+
         arrivals = catalog.read_table(batch.sparkSession, arrivals_table)
         touched = F.col("inserted_date").isin(snapshot_dates(arrivals.where(F.col("batch_id") == batch_id)))
-        catalog.replace_partitions(derive(arrivals.where(touched).drop("batch_id")), table, ["inserted_date"], touched)
+        known = arrivals.where(touched).drop("batch_id")
+        catalog.replace_partitions(derive(known), table, by_date, touched, catalog.worth_rebalancing(known, by_date))
 
     return stream.writeStream.foreachBatch(handle)
