@@ -33,6 +33,14 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
+def rows_gathered_in_one_task(plan) -> int:
+    """The most rows that any single-partition shuffle of an executed plan has carried."""
+    children = plan.children()
+    below = [rows_gathered_in_one_task(children.apply(index)) for index in range(children.size())]
+    gathers = plan.nodeName() == "Exchange" and plan.outputPartitioning().numPartitions() == 1
+    return max([plan.metrics().apply("shuffleRecordsWritten").value() if gathers else 0, *below])
+
+
 @pytest.fixture
 def skewed(spark):
     """Video rows of which every third has the same playlist and the same views."""
@@ -68,12 +76,15 @@ def test_no_task_gets_the_whole_hot_key(spark, skewed, operator):
     assert per_task.max() <= per_task.sum() / 4
 
 
-def test_one_long_list_is_numbered_by_many_tasks(spark):
+@pytest.mark.parametrize("gap", [1, 10**14])
+def test_one_long_list_is_numbered_by_many_tasks(spark, gap):
+    entries = spark.range(ROWS).withColumn("entry", (F.col("id") - 1000) * gap)
     with session_settings(spark, LARGE_CLUSTER):
-        counted = ordered.number_rows(spark.range(ROWS), [], "id")
-        numbered = counted.withColumn("task", F.spark_partition_id()).toPandas()
+        counted = ordered.number_rows(entries, [], "entry").withColumn("task", F.spark_partition_id())
+        numbered = counted.toPandas()
     assert (numbered.position == numbered.id + 1).all()
     assert numbered.task.value_counts().max() <= ROWS / 6
+    assert 0 < rows_gathered_in_one_task(counted._jdf.queryExecution().executedPlan()) <= ROWS / 10
 
 
 def test_heavily_repeated_rows_are_not_paired_with_each_other(spark):

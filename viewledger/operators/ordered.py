@@ -4,7 +4,7 @@ A window function sorts a whole group in a single task. Here a group is cut into
 values instead. Only the block totals are accumulated per group; the rows are sorted block by block.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from viewledger.functions.text import join_ids
 from viewledger.operators.groups import count_by_group, distinct_values
 from viewledger.operators.joins import join_skewed
-from viewledger.scratch import measured
+from viewledger.scratch import fits_broadcast, measured
 
 BLOCK_WIDTH = 1024
+_BANDS_PER_DOUBLING = 256
+
+_EARLIER_ROWS = (Window.unboundedPreceding, -1)
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def running_totals(
@@ -28,31 +32,49 @@ def running_totals(
     """Add each weight's sum over the group's earlier rows (``<name>_before``) and all rows (``<name>_total``).
 
     ``order`` is a numeric column that is unique within a group; null comes last. A block spans
-    ``block_width`` of it, which bounds the rows that are sorted together. Each block is opened by a
-    header row that carries in the totals of the blocks before it.
+    ``block_width`` of it, which bounds the rows that are sorted together. Values that lie far apart would
+    each be a block, so the blocks of a large input are in turn gathered into bands, of which no group can
+    have more than some thirty thousand.
     """
+
+    def block(value: Column) -> Column:
+        return F.rint(value / block_width)
+
+    def band(value: Column) -> Column:
+        return F.rint(F.signum(value) * F.log2(1 + F.abs(value)) * _BANDS_PER_DOUBLING)
+
+    weighed = rows.withColumns({f"{name}_before": weight for name, weight in weights.items()})
     direction = F.desc_nulls_last if descending else F.asc_nulls_last
-    earlier = (Window.unboundedPreceding, -1)
-    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
-    across_blocks = Window.partitionBy(*keys).orderBy(direction("_block"))
-    within_block = Window.partitionBy(*keys, "_block").orderBy(F.desc("_header"), direction(order))
-
-    own_weights, block_totals, carried_in, accumulated = {}, [], {}, {}
-    for name, weight in weights.items():
-        before, total = f"{name}_before", f"{name}_total"
-        own_weights[before] = weight
-        block_totals.append(F.sum(before).alias(before))
-        carried_in[before] = F.coalesce(F.sum(before).over(across_blocks.rowsBetween(*earlier)), F.lit(0))
-        carried_in[total] = F.sum(before).over(across_blocks.rowsBetween(*everything))
-        accumulated[before] = F.sum(before).over(within_block.rowsBetween(*earlier))
-        accumulated[total] = F.first(total).over(within_block.rowsBetween(*earlier))
-
-    blocked = rows.withColumns({"_block": F.rint(F.col(order) / block_width), **own_weights})
-    headers = blocked.groupBy(*keys, "_block").agg(*block_totals).withColumns(carried_in)
+    levels = [block] if fits_broadcast(rows) else [block, band]
+    return _accumulate(weighed, keys, order, list(weights), direction, levels)
+
+
+def _accumulate(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    names: Sequence[str],
+    direction: Callable[[str], Column],
+    levels: Sequence[Callable[[Column], Column]],
+) -> DataFrame:
+    """Turn the rows' own weights, held in ``<name>_before``, into running totals, one level of blocks at a time."""
+    sums = {f"{name}_before": f"{name}_total" for name in names}
+    if not levels:
+        group = Window.partitionBy(*keys).orderBy(direction(order))
+        earlier, everything = group.rowsBetween(*_EARLIER_ROWS), group.rowsBetween(*_ALL_ROWS)
+        running = {before: F.coalesce(F.sum(before).over(earlier), F.lit(0)) for before in sums}
+        return rows.withColumns({**running, **{sums[before]: F.sum(before).over(everything) for before in sums}})
+
+    blocked = rows.withColumn("_block", levels[0](F.col(order)))
+    blocks = blocked.groupBy(*keys, F.col("_block").alias("_place")).agg(*(F.sum(name).alias(name) for name in sums))
+    # Each block is opened by a header row that carries in the totals of the blocks before it.
+    headers = _accumulate(blocks, keys, "_place", names, direction, levels[1:]).withColumnRenamed("_place", "_block")
+    block = Window.partitionBy(*keys, "_block").orderBy(F.desc("_header"), direction(order)).rowsBetween(*_EARLIER_ROWS)
+    running = {before: F.sum(before).over(block) for before in sums}
     return (
         blocked.withColumn("_header", F.lit(False))
         .unionByName(headers.withColumn("_header", F.lit(True)), allowMissingColumns=True)
-        .withColumns(accumulated)
+        .withColumns({**running, **{total: F.first(total).over(block) for total in sums.values()}})
         .where(~F.col("_header"))
         .drop("_block", "_header")
     )

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.operators.columns import with_columns_once
 from viewledger.schemas import ddl
 
 _STRICT_JSON = {
@@ -36,6 +37,5 @@ def parse_bodies(
         F.when(F.col("_parsed.misfit").isNull(), F.col("_parsed.payload"))
         .when(F.try_parse_json(wrapped).isNotNull(), loose.withField(array_field, elements))
     )
-    # As a plain projection, the parse would be copied into every filter that is pushed past it.
-    parsed = messages.withColumn("_parsed", F.explode(F.array(read_as(element_type))))
+    parsed = with_columns_once(messages, {"_parsed": read_as(element_type)})
     return parsed.withColumn("payload", payload).drop("_parsed")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from viewledger.functions.counters import to_count
 from viewledger.functions.dates import to_iso_date, utc_clock
 from viewledger.functions.keys import key_pattern, partition_of, percent_decode
+from viewledger.operators.columns import with_columns_once
 from viewledger.operators.snapshots import snapshot_dates
 from viewledger.schemas import Dataset, ddl
 from viewledger.session import many_folder_settings, session_settings
@@ -43,7 +44,8 @@ _WRITE_OPTIONS = {
 # and turn the playlist 007 into the number 7.
 _LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
-_PARSERS = {"date": (to_iso_date, "bad_date"), "bigint": (to_count, "bad_counter")}
+_PARSERS = {"date": to_iso_date, "bigint": to_count}
+_COMPLAINTS = {"date": "bad_date", "bigint": "bad_counter"}
 
 
 def read_records(spark: SparkSession, root: str, dataset: Dataset) -> DataFrame:
@@ -160,15 +162,16 @@ def _check(text: DataFrame, dataset: Dataset) -> DataFrame:
     blank_line = F.col(first).eqNullSafe("\r") & F.coalesce(*others, last).isNull()
     lines = text.where(~blank_line).withColumn(last, F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")))
 
-    typed = {}
+    kinds = {name: kind for name, kind in dataset.fields.items() if kind in _PARSERS}
+    parsed = with_columns_once(lines, {f"_{name}": _PARSERS[kind](F.col(name)) for name, kind in kinds.items()})
+    typed = {name: F.col(f"_{name}") for name in kinds}
+
     reason = (
         F.when(F.col(MALFORMED).isNotNull(), "wrong_field_count")
         .when(F.col(dataset.identifier).isNull(), "missing_id")
     )
-    for name, kind in dataset.fields.items():
-        if kind in _PARSERS:
-            parse, complaint = _PARSERS[kind]
-            typed[name] = parse(F.col(name))
-            reason = reason.when(F.col(name).isNotNull() & typed[name].isNull(), complaint)
+    for name, kind in kinds.items():
+        reason = reason.when(F.col(name).isNotNull() & typed[name].isNull(), _COMPLAINTS[kind])
     evidence = F.coalesce(F.col(MALFORMED), F.to_json(F.struct(*dataset.fields)))
-    return lines.withColumns({**typed, "reason": reason, "evidence": evidence}).drop(MALFORMED)
+    checked = parsed.withColumns({**typed, "reason": reason, "evidence": evidence})
+    return checked.select(*dataset.columns, "file", "landed_at", "reason", "evidence")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from viewledger.functions.counters import to_count
 from viewledger.functions.dates import to_published_date
 from viewledger.functions.text import is_blank
+from viewledger.operators.columns import with_columns_once
 from viewledger.schemas import CHANNELS, VIDEOS
 from viewledger.sources.bodies import parse_bodies
 from viewledger.sources.tables import load_table
@@ -85,43 +86,40 @@ def explode_items(responses: DataFrame, item_type: str) -> DataFrame:
 
 def channel_items(responses: DataFrame) -> DataFrame:
     """Channel items, which need a title, an uploads playlist and all three counters."""
-    items = explode_items(responses, CHANNEL_ITEM).withColumns(
-        {
-            "channel_id": F.col("item.id"),
-            "playlist_id": F.col("item.contentDetails.relatedPlaylists.uploads"),
-            "channel_name": F.col("item.snippet.title"),
-            **_counters(CHANNEL_STATISTICS),
-        }
+    items = _read_fields(
+        explode_items(responses, CHANNEL_ITEM),
+        CHANNEL_STATISTICS,
+        channel_id="id",
+        playlist_id="contentDetails.relatedPlaylists.uploads",
+        channel_name="snippet.title",
     )
-    lacks_counter = F.greatest(*(_statistic(field).isNull() for field in CHANNEL_STATISTICS.values()))
+    lacks_counter = F.greatest(*map(F.isnull, CHANNEL_STATISTICS.values()))
     return _with_reason(
         items,
-        missing_field=F.col("channel_name").isNull() | is_blank(F.col("playlist_id")) | lacks_counter,
+        missing_field=F.isnull("channel_name") | is_blank(F.col("playlist_id")) | lacks_counter,
         bad_counter=_has_bad_counter(CHANNEL_STATISTICS),
     )
 
 
 def playlist_items(responses: DataFrame) -> DataFrame:
     """Playlist items, which need a video id."""
-    items = explode_items(responses, PLAYLIST_ITEM).withColumn("video_id", F.col("item.contentDetails.videoId"))
+    items = _read_fields(explode_items(responses, PLAYLIST_ITEM), {}, video_id="contentDetails.videoId")
     return _with_reason(items, missing_field=is_blank(F.col("video_id")))
 
 
 def video_items(responses: DataFrame) -> DataFrame:
     """Video items, which need an id, a title and a publication time. Their counters may be absent."""
-    published_at = F.col("item.snippet.publishedAt")
-    items = explode_items(responses, VIDEO_ITEM).withColumns(
-        {
-            "video_id": F.col("item.id"),
-            "title": F.col("item.snippet.title"),
-            "published_date": to_published_date(published_at),
-            **_counters(VIDEO_STATISTICS),
-        }
+    items = _read_fields(
+        explode_items(responses, VIDEO_ITEM),
+        VIDEO_STATISTICS,
+        video_id="id",
+        title="snippet.title",
+        published_at="snippet.publishedAt",
     )
     return _with_reason(
-        items,
-        missing_field=is_blank(F.col("video_id")) | F.col("title").isNull() | published_at.isNull(),
-        bad_date=F.col("published_date").isNull(),
+        items.withColumn("published_date", to_published_date(F.col("published_at"))),
+        missing_field=is_blank(F.col("video_id")) | F.isnull("title") | F.isnull("published_at"),
+        bad_date=F.isnull("published_date"),
         bad_counter=_has_bad_counter(VIDEO_STATISTICS),
     )
 
@@ -148,16 +146,15 @@ def faults(responses: Responses) -> DataFrame:
     return channels.unionByName(playlists).unionByName(videos)
 
 
-def _statistic(field: str) -> Column:
-    return F.col(f"item.statistics.{field}")
-
-
-def _counters(statistics: dict[str, str]) -> dict[str, Column]:
-    return {name: to_count(_statistic(field)) for name, field in statistics.items()}
+def _read_fields(items: DataFrame, statistics: dict[str, str], **paths: str) -> DataFrame:
+    """Replace ``item`` by its fields at ``paths``, and by its counters both as sent and as numbers."""
+    paths |= {field: f"statistics.{field}" for field in statistics.values()}
+    sent = items.withColumns({name: F.col(f"item.{path}") for name, path in paths.items()}).drop("item")
+    return with_columns_once(sent, {name: to_count(F.col(field)) for name, field in statistics.items()})
 
 
 def _has_bad_counter(statistics: dict[str, str]) -> Column:
-    return F.greatest(*(_statistic(field).isNotNull() & F.col(name).isNull() for name, field in statistics.items()))
+    return F.greatest(*(F.isnotnull(field) & F.isnull(name) for name, field in statistics.items()))
 
 
 def _with_reason(items: DataFrame, **checks: Column) -> DataFrame:
@@ -165,4 +162,4 @@ def _with_reason(items: DataFrame, **checks: Column) -> DataFrame:
     reason = F.when(F.col("item_no") == 0, "bad_body")
     for name, failed in checks.items():
         reason = reason.when(failed, name)
-    return items.withColumn("reason", reason).drop("item")
+    return with_columns_once(items, {"reason": reason})

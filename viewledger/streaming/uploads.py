@@ -9,14 +9,20 @@ from viewledger.sources.notifications import route_arrivals
 from viewledger.sources.versioned import open_table, replace_table
 from viewledger.streaming.sinks import appending, run_available, upserting
 
+_LANES = 256
+
 
 def route_uploads(notifications: DataFrame, table: str, checkpoint: str) -> None:
     """Append each upload, a key at an event time, to ``table`` once, however often it is announced."""
+    upload = ["object_key", "event_time"]
+    # A stream drops duplicates only after its shuffle, so a storm of redeliveries is first thinned out in lanes.
     uploads = (
         route_arrivals(notifications)
         .where(F.col("object_key").isNotNull())
-        .select("object_key", "event_time", "crawler")
-        .dropDuplicates(["object_key", "event_time"])
+        .select(*upload, "crawler", F.pmod(F.xxhash64("notification_id", "record_no"), _LANES).alias("lane"))
+        .dropDuplicates([*upload, "lane"])
+        .drop("lane")
+        .dropDuplicates(upload)
     )
     run_available(notifications.sparkSession, {table: appending(uploads, table)}, checkpoint)
 
