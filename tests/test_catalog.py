@@ -81,6 +81,12 @@ def test_another_catalog_takes_tables_up_from_their_files(spark, tmp_path, datab
     assert sorted(path.name for path in (tmp_path / "it's here").iterdir()) == ["daily", "whole"]
 
 
+def test_a_version_with_other_types_is_refused(spark, table):
+    versioned.replace_table(spark.range(1), table)
+    with pytest.raises(ValueError, match="other types"):
+        versioned.replace_table(frame(spark, [("one",)], "id string"), table)
+
+
 def test_a_failed_upsert_leaves_the_last_whole_version(spark, table):
     versioned.upsert(dated(spark, ("a", 1), ("b", 1)), table, ["name"])
     failing = dated(spark, ("a", 2)).repartition(1).withColumn("name", F.raise_error("lost").cast("string"))

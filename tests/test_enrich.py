@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.comparison import rows_of
-from tests.rows import channel, channels, jan, video, videos
+from tests.rows import channel, channels, jan, land_file, video, videos
 from viewledger.plans import enrich
 from viewledger.plans.enrich import Layout, LoadResult, load_enriched
+from viewledger.plans.refresh import refresh_all
 from viewledger.sources.catalog import read_table, scratch_database
 from viewledger.sources.versioned import replace_table
 
@@ -123,6 +124,20 @@ def test_a_daily_load_needs_no_raw_history(spark, database, first_day):
     assert monthly(spark, database) == MONTHLY
 
 
+def test_late_files_are_laid_over_the_archive_and_their_junk_is_set_aside(spark, tmp_path, database, raw):
+    landed = scratch_database(spark, "landed")
+    key = "video_details/playlist_id=stopped/inserted_date=2025-01-01/late.csv"
+    land_file(tmp_path, key, "b,t,,8,0,0,0", "made-up junk")
+    refresh_all(spark, str(tmp_path), landed)
+    load_enriched(spark, raw, database, jan(3))
+
+    load_enriched(spark, landed, database, jan(3), archive_database=raw, reload_from=jan(1))
+
+    assert rows_of(spark.table(f"{database}.{enrich.FACT_TABLE}"), "views") == [(8,), (10,), (20,), (30,), (30,)]
+    assert monthly(spark, database) == [MONTHLY[0], ("stopped", None, None, 8)]
+    assert rows_of(spark.table(f"{landed}.video_details_rejects"), "evidence") == [("made-up junk",)]
+
+
 def test_a_broken_target_fails_instead_of_resetting_the_mark(spark, database, raw):
     replace_table(spark.range(1), f"{database}.{enrich.CHANNEL_TABLE}")
     with pytest.raises(AnalysisException):

@@ -9,7 +9,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import SparkSession
 
 from viewledger.plans.daily import Warehouse, run_daily
-from viewledger.plans.enrich import Layout, load_enriched
+from viewledger.plans.enrich import Layout
 from viewledger.plans.ingest import IngestError, ingest_snapshot
 from viewledger.plans.publish import publish_reports
 from viewledger.plans.refresh import refresh_all, refresh_on_arrival
@@ -49,24 +49,10 @@ def _refresh(arguments: argparse.Namespace) -> None:
 
 
 def _enrich(arguments: argparse.Namespace) -> None:
-    """Load new raw CSV snapshots into the enriched tables."""
+    """Load new raw snapshots into the enriched tables."""
     spark, warehouse = _open_warehouse(arguments)
     refresh_all(spark, arguments.raw_root, warehouse.raw)
-    load_enriched(
-        spark,
-        warehouse.raw,
-        warehouse.enriched,
-        arguments.run_date,
-        reload_from=arguments.reload_from,
-        layout=warehouse.layout,
-    )
-
-
-def _backfill(arguments: argparse.Namespace) -> None:
-    """Load a raw history that is kept as Parquet into the enriched tables."""
-    spark, warehouse = _open_warehouse(arguments)
-    history = register_history(spark, arguments.data)
-    load_enriched(spark, history, warehouse.enriched, arguments.run_date, layout=warehouse.layout)
+    warehouse.load(spark, arguments.run_date, arguments.reload_from)
 
 
 def _report(arguments: argparse.Namespace) -> None:
@@ -98,9 +84,17 @@ def _list(_: argparse.Namespace) -> None:
 
 def _open_warehouse(arguments: argparse.Namespace) -> tuple[SparkSession, Warehouse]:
     spark = build_session()
-    layout = Layout(arguments.dimension_by_playlist, arguments.monthly_by_channel)
-    warehouse = Warehouse(arguments.warehouse, arguments.raw_db, arguments.enriched_db, arguments.reports_db, layout)
+    warehouse = Warehouse(
+        arguments.warehouse,
+        raw=arguments.raw_db,
+        enriched=arguments.enriched_db,
+        reports=arguments.reports_db,
+        archive=arguments.archive_db or ("archive" if arguments.history else None),
+        layout=Layout(arguments.dimension_by_playlist, arguments.monthly_by_channel),
+    )
     warehouse.open(spark)
+    if arguments.history:
+        register_history(spark, arguments.history, warehouse.archive)
     return spark, warehouse
 
 
@@ -114,6 +108,8 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--warehouse", required=True, help="folder for databases that do not exist yet")
     for layer in ("raw", "enriched", "reports"):
         warehouse.add_argument(f"--{layer}-db", default=layer, help="database name (default: %(default)s)")
+    warehouse.add_argument("--archive-db", help="database with the raw history from before the CSV folders")
+    warehouse.add_argument("--history", help="folder with that history as Parquet, if the catalog lacks it")
     warehouse.add_argument("--dimension-by-playlist", action="store_true", help="also partition by playlist")
     warehouse.add_argument("--monthly-by-channel", action="store_true", help="also partition by channel name")
 
@@ -130,7 +126,6 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, data, raw_root, warehouse)
     enrich = command("enrich", _enrich, run_date, raw_root, warehouse)
     enrich.add_argument("--reload-from", type=date.fromisoformat, help="replace this date and all later ones")
-    command("backfill", _backfill, run_date, data, warehouse)
     command("report", _report, run_date, warehouse)
     query = command("query", _query, data)
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="see the list command")

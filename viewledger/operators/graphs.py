@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from viewledger.operators.joins import join_skewed
 from viewledger.scratch import materialize
+from viewledger.session import side_by_side
 
 
 def follow_links(links: DataFrame, keys: Sequence[str], start: Column) -> DataFrame:
@@ -28,11 +29,11 @@ def follow_links(links: DataFrame, keys: Sequence[str], start: Column) -> DataFr
     visited = links.where(start).select(*node, F.lit(1).alias("step"), F.lit(0).alias("weight_before"))
     stride = 1
     while True:
-        visited = materialize(_jump_ahead(visited, jumps, keys, stride), "visited")
+        further = [_jump_ahead(visited, jumps, keys, stride), _double_jumps(jumps, keys)]
+        visited, jumps = side_by_side(links.sparkSession, lambda rows: materialize(rows, "walk"), further)
         stride *= 2
         if visited.where(F.col("step") == stride).isEmpty():
             return links.join(visited, node)
-        jumps = materialize(_double_jumps(jumps, keys), "jumps")
 
 
 def _jump_ahead(visited: DataFrame, jumps: DataFrame, keys: Sequence[str], stride: int) -> DataFrame:

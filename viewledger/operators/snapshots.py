@@ -17,9 +17,14 @@ def stamp_snapshot(rows: DataFrame, as_of: date) -> DataFrame:
     return rows.withColumn("inserted_date", F.lit(as_of))
 
 
+def is_after(mark: date, column: str = "inserted_date") -> Column:
+    """Whether a row is dated strictly after ``mark``. This prunes partitions typed as dates or as text alike."""
+    return F.col(column) > mark.isoformat()
+
+
 def rows_after(rows: DataFrame, mark: date, column: str = "inserted_date") -> DataFrame:
-    """The rows dated strictly after ``mark``. Partitions are pruned whether they are typed as dates or text."""
-    return rows.where(F.col(column) > mark.isoformat())
+    """The rows dated strictly after ``mark``."""
+    return rows.where(is_after(mark, column))
 
 
 def snapshot_dates(rows: DataFrame) -> list[date]:

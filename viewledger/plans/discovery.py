@@ -51,7 +51,8 @@ def _split_records(content: Column) -> Column:
 
 
 def _split_fields(record: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1), _unquote)
+    fields = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1), _unquote)
+    return F.when(record.contains('"'), fields).otherwise(F.split(record, ","))
 
 
 def _unquote(field: Column) -> Column:

@@ -7,21 +7,20 @@ is therefore simply started again.
 
 import logging
 from collections.abc import Callable
-from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from viewledger.operators.joins import join_on
-from viewledger.operators.snapshots import rows_after
-from viewledger.operators.videos import resolve_counters, video_daily_facts, video_dimension
+from viewledger.operators.joins import overlay
+from viewledger.operators.snapshots import is_after, rows_after
+from viewledger.operators.videos import video_daily_facts, video_dimension
+from viewledger.plans.raw import read_raw
 from viewledger.plans.rollup import monthly_rollup
-from viewledger.schemas import CHANNELS, VIDEO_COUNTERS, VIDEOS, Dataset
-from viewledger.session import cached
+from viewledger.schemas import CHANNELS, VIDEO_COUNTERS, VIDEOS
+from viewledger.scratch import reusable
+from viewledger.session import side_by_side
 from viewledger.sources import catalog
-from viewledger.sources.raw_csv import MALFORMED, sound_rows, table_records
 
 log = logging.getLogger(__name__)
 
@@ -87,6 +86,7 @@ def load_enriched(
     target_database: str,
     as_of: date,
     *,
+    archive_database: str | None = None,
     reload_from: date | None = None,
     default_mark: date = DEFAULT_MARK,
     layout: Layout = Layout(),
@@ -96,7 +96,10 @@ def load_enriched(
 
     A file that lands after its date was loaded lies behind the mark. ``reload_from`` picks it up: that
     date and all later ones are replaced, whatever the mark. It never skips dates that are still due, which
-    would leave a hole for good. ``on_written`` is told each table's name as soon as it is stored.
+    would leave a hole for good.
+
+    ``archive_database`` holds the older part of the raw history, if that is kept apart. ``on_written`` is
+    told each table's name as soon as it is stored.
     """
     newest = {
         table: catalog.newest_stored_date(spark, f"{target_database}.{table}")
@@ -109,76 +112,53 @@ def load_enriched(
         log.info("Nothing to load: %s is complete through %s", target_database, as_of)
         return LoadResult(mark, loaded=False)
 
+    def raw_rows(after: date) -> list[DataFrame]:
+        return side_by_side(
+            spark, lambda dataset: read_raw(spark, dataset, raw_database, after, archive_database), [VIDEOS, CHANNELS]
+        )
+
     declare_enriched_tables(spark, target_database, layout)
-    channels, videos = read_raw(spark, raw_database, after=mark)
-    increments = {
-        FACT_TABLE: video_daily_facts(videos),
-        DIMENSION_TABLE: video_dimension(videos),
-        CHANNEL_TABLE: channels,
-    }
-    # The table that is furthest behind holds the mark back, so it is written last.
-    mark_tables = sorted(newest, key=lambda table: newest[table] or date.min, reverse=True)
-    # The video rows feed three tables. Text is worth parsing only once; Parquet is cheaper to read again.
-    from_text = MALFORMED in spark.table(f"{raw_database}.{VIDEOS.name}").columns
-
-    with catalog.partition_writes(spark), cached(videos) if from_text else nullcontext():
-        if _only_adds_dates(spark, target_database, mark):
-            monthly = _updated_monthly(target_database, mark, channels, videos)
+    with catalog.partition_writes(spark):
+        videos, channels = raw_rows(after=mark)
+        if mark <= default_mark:
+            monthly = monthly_rollup(videos, channels, "latest")
+        elif _only_adds_dates(spark, target_database, mark):
+            changed = reusable(monthly_rollup(videos, channels, "latest"))
+            monthly = overlay(spark.table(f"{target_database}.{MONTHLY_TABLE}"), changed, ["playlist_id"])
         else:
-            history = read_raw(spark, raw_database, after=min(mark, default_mark))
-            monthly = _updated_monthly(target_database, mark, *history)
-
+            monthly = monthly_rollup(*raw_rows(after=default_mark), "latest")
+        contents = {
+            FACT_TABLE: video_daily_facts(videos),
+            MONTHLY_TABLE: monthly,
+            DIMENSION_TABLE: video_dimension(videos),
+            CHANNEL_TABLE: channels,
+        }
+
+        # The table that is furthest behind holds the mark back, so it is written last.
+        mark_tables = sorted(newest, key=lambda table: newest[table] or date.min, reverse=True)
         for table in (FACT_TABLE, MONTHLY_TABLE, *mark_tables):
-            name, partition_by = f"{target_database}.{table}", layout.partition_by(table)
-            if table == MONTHLY_TABLE:
-                catalog.replace_all_partitions(monthly, name, partition_by)
-            else:
-                _replace_dates_after(mark, increments[table], name, partition_by)
-            log.info("Stored %s with the dates after %s", name, mark)
+            _store(contents[table], target_database, table, layout, mark)
             if on_written:
                 on_written(table)
     return LoadResult(mark, loaded=True)
 
 
-def read_raw(spark: SparkSession, database: str, after: date) -> tuple[DataFrame, DataFrame]:
-    """The typed channel and video rows of the raw catalog tables that are dated after ``after``.
-
-    A table may be one over landed CSV files, of which the sound records count, or an already typed one.
-    """
-
-    def typed(dataset: Dataset) -> DataFrame:
-        rows = rows_after(catalog.read_table(spark, f"{database}.{dataset.name}"), after)
-        if MALFORMED in rows.columns:
-            return sound_rows(table_records(rows, dataset), dataset.columns)
-        return rows.select(*dataset.columns)
-
-    return typed(CHANNELS), resolve_counters(typed(VIDEOS))
-
-
-def _replace_dates_after(mark: date, rows: DataFrame, table: str, partition_by: list[str]) -> None:
-    after_mark = F.col("inserted_date") > mark.isoformat()
-    catalog.replace_partitions(rows, table, partition_by, after_mark, catalog.worth_rebalancing(rows, partition_by))
-
-
 def _only_adds_dates(spark: SparkSession, database: str, mark: date) -> bool:
-    """Whether this is an ordinary daily load, rather than a first load, a restart or a reload.
+    """Whether this is an ordinary daily load, rather than a restart or a reload.
 
-    In an ordinary load every playlist that changes has its newest snapshot in the increment, so the
-    monthly table needs no history. In the others its stored rows cannot be relied on.
+    In an ordinary load every playlist that changes has its newest snapshot in the increment, and the others
+    can keep their monthly rows. Otherwise those rows may stem from dates that are being replaced.
     """
     facts, monthly = (catalog.read_table(spark, f"{database}.{table}") for table in (FACT_TABLE, MONTHLY_TABLE))
     return rows_after(facts, mark).isEmpty() and not monthly.isEmpty()
 
 
-def _updated_monthly(database: str, mark: date, channels: DataFrame, videos: DataFrame) -> DataFrame:
-    """The whole new monthly table: each playlist of ``videos`` summed over its newest snapshot.
-
-    Other playlists keep their stored rows, unless those came from a date that is being replaced.
-    """
-    spark = videos.sparkSession
-    fresh, stored = monthly_rollup(videos, channels, "latest"), spark.table(f"{database}.{MONTHLY_TABLE}")
-    if stored.isEmpty():
-        return fresh
-    replaced = rows_after(spark.table(f"{database}.{DIMENSION_TABLE}"), mark)
-    outdated = videos.select("playlist_id").unionByName(replaced.select("playlist_id")).distinct()
-    return join_on(stored, outdated, ["playlist_id"], "left_anti").unionByName(fresh)
+def _store(rows: DataFrame, database: str, table: str, layout: Layout, mark: date) -> None:
+    name, partition_by = f"{database}.{table}", layout.partition_by(table)
+    if table == MONTHLY_TABLE:
+        catalog.replace_all_partitions(rows, name, partition_by)
+        log.info("Replaced %s", name)
+    else:
+        rebalance = catalog.worth_rebalancing(rows, partition_by)
+        catalog.replace_partitions(rows, name, partition_by, scope=is_after(mark), rebalance=rebalance)
+        log.info("Replaced the dates after %s in %s", mark, name)

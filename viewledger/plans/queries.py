@@ -97,12 +97,13 @@ def publish_reports(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     return publish.stack_reports(publish.build_reports(spark, database, as_of))
 
 
-def daily_run_end_to_end(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Backfill the history as of ``as_of``, run the chain for each response date, and return the last video counts."""
-    run_dates = snapshot_dates(load_table(spark, data_dir, "channel_responses"))
+def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole chain on top of the raw history for each response date, and return the last video counts."""
     folder = scratch_folder(spark, "warehouse")
-    warehouse = Warehouse(folder, *(catalog.scratch_database(spark, name) for name in ("raw", "enriched", "reports")))
-    enrich.load_enriched(spark, register_history(spark, data_dir), warehouse.enriched, as_of)
-    editions = [run_daily(spark, run_date, data_dir, f"{folder}/files", warehouse) for run_date in run_dates]
-    reports = editions[-1] if editions else publish.build_reports(spark, warehouse.enriched, as_of)
-    return reports["video_counts"].select("playlist_id", "channel_name", "video_count")
+    databases = (catalog.scratch_database(spark, layer) for layer in ("raw", "enriched", "reports"))
+    warehouse = Warehouse(folder, *databases, archive=register_history(spark, data_dir))
+    counts = spark.createDataFrame([], "playlist_id string, channel_name string, video_count bigint")
+    for run_date in snapshot_dates(load_table(spark, data_dir, "channel_responses")):
+        reports = run_daily(spark, run_date, data_dir, f"{folder}/files", warehouse)
+        counts = reports["video_counts"].select(*counts.columns)
+    return counts

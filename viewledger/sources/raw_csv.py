@@ -1,7 +1,7 @@
 """The raw layer: dated CSV snapshots in ``key=value`` folders below one root.
 
 The readers give *records*: the dataset's typed columns, plus the ``file`` a record came from, when that
-was ``landed_at``, the ``reason`` why it is unsound (null if it is sound) and its text as ``evidence``.
+was ``landed_at``, and for an unsound record the ``reason`` and its text as ``evidence``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -149,11 +149,11 @@ def _place(scan: DataFrame, root: str, dataset: Dataset) -> DataFrame:
     folder = Folder(scan.sparkSession, f"{root}/{dataset.name}").url_path
     path = F.col("_metadata.file_path")
     key = F.substr(path, F.instr(path, f"{folder}/") + (len(folder) - len(dataset.name)))
-    partition = partition_of(key, dataset)
-    if "playlist_id" in partition:
-        # Escaped once as a folder name, and once more as part of a URL.
-        partition["playlist_id"] = percent_decode(percent_decode(partition["playlist_id"]))
-    return scan.where(partition["inserted_date"].isNotNull()).withColumns({**partition, **_origin()})
+    placed = scan.withColumns({**partition_of(key, dataset), **_origin()}).where(F.col("inserted_date").isNotNull())
+    if "playlist_id" not in dataset.partition_by:
+        return placed
+    # The id was escaped once as a folder name, and once more as part of a URL.
+    return placed.withColumn("playlist_id", percent_decode(percent_decode(F.col("playlist_id"))))
 
 
 def _check(text: DataFrame, dataset: Dataset) -> DataFrame:
@@ -173,5 +173,5 @@ def _check(text: DataFrame, dataset: Dataset) -> DataFrame:
     for name, kind in kinds.items():
         reason = reason.when(F.col(name).isNotNull() & typed[name].isNull(), _COMPLAINTS[kind])
     evidence = F.coalesce(F.col(MALFORMED), F.to_json(F.struct(*dataset.fields)))
-    checked = parsed.withColumns({**typed, "reason": reason, "evidence": evidence})
+    checked = parsed.withColumns({**typed, "reason": reason, "evidence": F.when(reason.isNotNull(), evidence)})
     return checked.select(*dataset.columns, "file", "landed_at", "reason", "evidence")

@@ -27,12 +27,13 @@ def load_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "channel_data")
 
 
-def register_history(spark: SparkSession, data_dir: str) -> str:
-    """Enter the channel and video history in a scratch database, without copying it, and return that database."""
-    database = scratch_database(spark, "history")
+def register_history(spark: SparkSession, data_dir: str, database: str | None = None) -> str:
+    """Enter the channel and video history in ``database``, or in a scratch one, without copying it."""
+    database = database or scratch_database(spark, "history")
     for name in DATASETS:
         table = f"{database}.{name}"
-        spark.catalog.createTable(table, Folder(spark, table_path(data_dir, name)).location, "parquet")
+        if not spark.catalog.tableExists(table):
+            spark.catalog.createTable(table, Folder(spark, table_path(data_dir, name)).location, "parquet")
         if partition_columns(spark, table):
             recover_partitions(spark, table)
     return database

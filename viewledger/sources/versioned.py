@@ -31,7 +31,10 @@ def replace_table(rows: DataFrame, table: str) -> None:
         open_table(spark, table, dict(rows.dtypes))
     location = table_location(spark, table)
     folder = _folder(location, max(_versions(spark, location), default=0) + 1)
-    conform(rows, table).write.parquet(folder)
+    lined_up = conform(rows, table)
+    if misfits := set(lined_up.dtypes) - set(spark.table(table).dtypes):
+        raise ValueError(f"{table} has other types for {sorted(misfits)}")
+    lined_up.write.parquet(folder)
     spark.sql(f"ALTER TABLE {quoted(table)} SET LOCATION {literal(folder)}")
 
 
