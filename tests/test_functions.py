@@ -108,6 +108,8 @@ def test_hashtags_in_any_script(spark):
 
 def test_array_helpers(spark):
     assert_maps(spark, arrays.array_median, [([], None), ([4], 4.0), ([9, 1, 2], 2.0), ([4, 1], 2.5)], "array<bigint>")
+    positions = [([], []), ([40, 10, 20], [1, 2, 4]), ([30], [3])]
+    assert_maps(spark, lambda seen: arrays.positions_in(seen, F.lit([10, 20, 30, 40])), positions, "array<int>")
     stretches = [([], [(1, 6)]), ([1, 2, 5], [(3, 4), (6, 6)]), ([1, 2, 3, 4, 5, 6], [])]
     assert_maps(spark, lambda present: arrays.missing_stretches(present, F.lit(1), F.lit(6)), stretches, "array<int>")
 

@@ -48,6 +48,13 @@ def test_a_rerun_replaces_its_whole_date_and_no_other(spark, tmp_path):
     assert sorted(tmp_path.glob("*/*/inserted_date=2025-01-01/*")) == other_date
 
 
+def test_what_a_killed_write_left_behind_is_not_committed_by_the_next(spark, tmp_path):
+    leftover = FOLDER.replace("video_details/", "video_details/_temporary/0/task_202501010000_0001_m_000000/")
+    land_file(tmp_path, f"{leftover}/part-0.csv", "a,t,,1,1,1,1")
+    raw_csv.write_snapshots(videos(spark, video("a", "007", jan(1))), str(tmp_path), VIDEOS)
+    assert rows_of(raw_csv.read_snapshots(spark, str(tmp_path), VIDEOS), "video_id") == [("a",)]
+
+
 def test_unsound_records_are_set_aside_with_file_and_reason(spark, tmp_path):
     records = ["ok,t,,1,2.0,,", "short,t", "long,t,,1,1,1,1,", ",t,,1,1,1,1", "d,t,soon,1,1,1,1", "c,t,,1,1,1,3.4K"]
     land_file(tmp_path, f"{FOLDER}/a.csv", *records)

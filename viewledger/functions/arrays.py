@@ -12,8 +12,15 @@ def array_median(values: Column) -> Column:
 
 
 def positions_in(values: Column, calendar: Column) -> Column:
-    """The sorted positions, counted from 1, that ``values`` hold in the array ``calendar``."""
-    return F.sort_array(F.transform(values, lambda value: F.array_position(calendar, value).cast("int")))
+    """The sorted positions, counted from 1, that distinct ``values`` hold in the sorted array ``calendar``.
+
+    One sort replaces a search per value: merged into the calendar, each value stands next to its twin,
+    pushed along by one place for every value before it.
+    """
+    merged = F.sort_array(F.concat(calendar, values))
+    equals_next = F.zip_with(merged, F.slice(merged, 2, F.size(merged)), lambda one, other: one == other)
+    twins = F.array_compact(F.transform(equals_next, lambda is_twin, index: F.when(is_twin, index + 1)))
+    return F.transform(twins, lambda place, earlier_values: place - earlier_values)
 
 
 def missing_stretches(present: Column, first: Column, last: Column) -> Column:

@@ -17,15 +17,17 @@ from viewledger.operators.snapshots import is_after, rows_after
 from viewledger.operators.videos import video_daily_facts, video_dimension
 from viewledger.plans.raw import read_raw
 from viewledger.plans.rollup import monthly_rollup
-from viewledger.schemas import CHANNELS, VIDEO_COUNTERS, VIDEOS
+from viewledger.schemas import CHANNELS, MONTHLY_TOTALS, VIDEO_COUNTERS, VIDEOS
 from viewledger.scratch import reusable
 from viewledger.session import side_by_side
 from viewledger.sources import catalog
 
 log = logging.getLogger(__name__)
 
+# The mark of a first load. Rows dated on or before it are never loaded.
 DEFAULT_MARK = date(2020, 1, 1)
 
+# The catalog names of the four enriched tables.
 CHANNEL_TABLE = "channel_data"
 DIMENSION_TABLE = "video_details"
 FACT_TABLE = "video_details_dly"
@@ -45,7 +47,7 @@ COLUMNS = {
         "channel_name": "string",
         "playlist_id": "string",
         "published_month": "int",
-        **{f"total{name}": "bigint" for name in VIDEO_COUNTERS},
+        **dict.fromkeys(MONTHLY_TOTALS.values(), "bigint"),
     },
 }
 

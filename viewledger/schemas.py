@@ -13,6 +13,14 @@ PLAYLIST_VIDEO = ("playlist_id", "video_id")
 
 VIDEO_COUNTERS = ("views", "likes", "favorite", "comments")
 
+# The monthly table's column for the sum of each video counter.
+MONTHLY_TOTALS = {
+    "views": "totalviews",
+    "likes": "totallikes",
+    "favorite": "totalfavorite",
+    "comments": "totalcomments",
+}
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Spell a mapping of column names to types as a Spark schema string."""
@@ -40,6 +48,7 @@ class Dataset:
         return [*self.fields, *self.partition_by]
 
 
+# The two raw datasets, with the folder names and CSV headers that their files must have.
 CHANNELS = Dataset(
     name="channel_data",
     fields={

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.dates import to_utc_time
 from viewledger.functions.keys import dataset_of
-from viewledger.schemas import DATASETS
 from viewledger.sources.bodies import parse_bodies
 
 # The fields that the jobs read from each element of a message's Records array.
 RECORD = "struct<eventTime: string, s3: struct<object: struct<key: string, size: bigint>>>"
 
+# The crawler that refreshes each dataset's catalog table.
+CRAWLERS = {"channel_data": "channel_data_crawler", "video_details": "video_details_crawler"}
+
 
 def route_arrivals(notifications: DataFrame) -> DataFrame:
     """One row per announced upload, with the ``crawler`` that must refresh its ``dataset``.
@@ -20,6 +22,7 @@ def route_arrivals(notifications: DataFrame) -> DataFrame:
     """
     key = F.col("record.s3.object.key")
     dataset = dataset_of(key)
+    crawlers = F.map_from_arrays(F.lit(list(CRAWLERS)), F.lit(list(CRAWLERS.values())))
     return (
         parse_bodies(notifications, "Records", RECORD)
         .select("notification_id", "received_at", F.posexplode("payload.Records").alias("offset", "record"))
@@ -31,6 +34,6 @@ def route_arrivals(notifications: DataFrame) -> DataFrame:
             F.col("record.s3.object.size").alias("size"),
             to_utc_time(F.col("record.eventTime")).alias("event_time"),
             dataset.alias("dataset"),
-            F.when(dataset.isin(*DATASETS), F.concat(dataset, F.lit("_crawler"))).alias("crawler"),
+            F.try_element_at(crawlers, dataset).alias("crawler"),
         )
     )

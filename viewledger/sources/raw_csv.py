@@ -21,6 +21,7 @@ from viewledger.sources.catalog import declare_table, recover_partitions
 from viewledger.sources.folders import Folder
 
 MALFORMED = "malformed_record"
+REJECT_COLUMNS = ("file", "reason", "evidence", "inserted_date")
 
 # Quotes are doubled and backslashes are ordinary. The line feed is fixed as the separator because
 # guessing it per file would mangle line breaks inside titles; a record's closing CR is cut off later.
@@ -98,7 +99,7 @@ def sound_rows(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The unsound records, with what is needed to find and mend them."""
-    return records.where(F.col("reason").isNotNull()).select("file", "reason", "evidence", "inserted_date")
+    return records.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
 def write_snapshots(rows: DataFrame, root: str, dataset: Dataset, run_dates: Sequence[date] | None = None) -> None:
@@ -107,27 +108,31 @@ def write_snapshots(rows: DataFrame, root: str, dataset: Dataset, run_dates: Seq
     A date that was written before is replaced: a folder of it that gets no rows this time is left with
     a header only. Other dates are not touched.
     """
-    if Folder(rows.sparkSession, f"{root}/{dataset.name}").exists():
-        _blank_vacated(rows, root, dataset, snapshot_dates(rows) if run_dates is None else run_dates)
-    _write(rows, root, dataset, header=True)
+    spark, location = rows.sparkSession, f"{root}/{dataset.name}"
+    if not Folder(spark, location).exists():
+        _write(rows, location, dataset, "append")
+        return
 
-
-def _blank_vacated(rows: DataFrame, root: str, dataset: Dataset, run_dates: Sequence[date]) -> None:
-    spark = rows.sparkSession
+    run_dates = snapshot_dates(rows) if run_dates is None else run_dates
     files = _place(_load(spark, spark.read.format("binaryFile"), root, dataset), root, dataset)
     written_before = files.where(F.col("inserted_date").isin(*run_dates)).select(*dataset.partition_by)
-    if not written_before.isEmpty():
-        vacated = written_before.subtract(rows.select(*dataset.partition_by).distinct())
-        header_lines = vacated.withColumns(dict(zip(dataset.fields, map(F.lit, dataset.header))))
-        _write(header_lines, root, dataset, header=False)
+    # Appending takes half the time of an overwrite, but would also commit what a killed job has left behind.
+    if written_before.isEmpty() and not Folder(spark, f"{location}/_temporary").exists():
+        _write(rows, location, dataset, "append")
+        return
+
+    vacated = written_before.subtract(rows.select(*dataset.partition_by).distinct())
+    header_lines = vacated.withColumns(dict(zip(dataset.fields, map(F.lit, dataset.header))))
+    _write(header_lines, location, dataset, "overwrite", header=False)
+    _write(rows, location, dataset, "overwrite")
 
 
-def _write(rows: DataFrame, root: str, dataset: Dataset, header: bool) -> None:
+def _write(rows: DataFrame, location: str, dataset: Dataset, mode: str, header: bool = True) -> None:
     spark = rows.sparkSession
     spelled = rows.select(*dataset.columns).toDF(*dataset.header, *dataset.partition_by)
     writer = spelled.hint("rebalance", *dataset.partition_by).write.partitionBy(*dataset.partition_by)
     with session_settings(spark, many_folder_settings(spark)):
-        writer.options(**_WRITE_OPTIONS).csv(f"{root}/{dataset.name}", mode="overwrite", header=header)
+        writer.options(**_WRITE_OPTIONS).csv(location, mode=mode, header=header)
 
 
 def _text_fields(dataset: Dataset) -> dict[str, str]:

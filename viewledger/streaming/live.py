@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.dates import month_key
 from viewledger.operators.groups import greatest_row
-from viewledger.schemas import PLAYLIST_VIDEO, VIDEO_COUNTERS
+from viewledger.schemas import MONTHLY_TOTALS, PLAYLIST_VIDEO, VIDEO_COUNTERS
 from viewledger.sources.catalog import read_table
 from viewledger.sources.versioned import merge_into, open_table, replace_table
 from viewledger.streaming.sinks import run_available, upserting
@@ -47,7 +47,7 @@ def track_monthly_totals(videos: DataFrame, table: str, checkpoint: str) -> None
 
 def _monthly_totals(contributions: DataFrame) -> DataFrame:
     return contributions.groupBy("playlist_id", month_key(F.col("published_date")).alias("published_month")).agg(
-        F.count("*").alias("video_count"), *(F.sum(name).alias(f"total{name}") for name in VIDEO_COUNTERS)
+        F.count("*").alias("video_count"), *(F.sum(name).alias(total) for name, total in MONTHLY_TOTALS.items())
     )
 
 
