@@ -118,10 +118,7 @@ def reconcile_channel_totals(videos: DataFrame, channels: DataFrame) -> DataFram
 
 
 def snapshot_quality_profile(videos: DataFrame) -> DataFrame:
-    """Count each run date's repeated, conflicting and shared video ids, missing counters and impossible dates.
-
-    Repeated ids are found first, from the ids alone. Only their rows are then compared, titles and all.
-    """
+    """Count each run date's repeated, conflicting and shared video ids, missing counters and impossible dates."""
     flaws = {
         **{f"null_{name}": F.col(name).isNull() for name in ("views", "likes", "comments")},
         "bad_dates": F.col("published_date").isNull() | (F.col("published_date") > F.col("inserted_date")),
@@ -132,10 +129,27 @@ def snapshot_quality_profile(videos: DataFrame) -> DataFrame:
         .groupBy("inserted_date")
         .agg(F.count("*").alias("playlists"), *(F.sum(name).alias(name) for name in ("row_count", *flaws)))
     )
+    return (
+        totals.join(_repeats_per_date(videos), "inserted_date", "left")
+        .fillna(0)
+        .select(
+            "inserted_date",
+            "row_count",
+            (F.col("row_count") - F.col("extra_rows")).alias("videos"),
+            "playlists",
+            "repeated_videos",
+            "conflicting_videos",
+            "shared_videos",
+            *flaws,
+        )
+    )
 
+
+def _repeats_per_date(videos: DataFrame) -> DataFrame:
+    """Find the repeated ids from the ids alone, and only then compare their rows, titles and all."""
     repeated = measured(count_by_group(videos, VIDEO_DAY).where(F.col("row_count") > 1))
     content = F.struct("title", "published_date", *VIDEO_COUNTERS)
-    repeats = (
+    return (
         join_skewed(videos, repeated, VIDEO_DAY, "left_semi")
         .groupBy(*VIDEO_DAY)
         .agg(
@@ -151,17 +165,3 @@ def snapshot_quality_profile(videos: DataFrame) -> DataFrame:
             F.count_if("shared").alias("shared_videos"),
         )
     )
-    return (
-        totals.join(repeats, "inserted_date", "left")
-        .fillna(0)
-        .select(
-            "inserted_date",
-            "row_count",
-            (F.col("row_count") - F.col("extra_rows")).alias("videos"),
-            "playlists",
-            "repeated_videos",
-            "conflicting_videos",
-            "shared_videos",
-            *flaws,
-        )
-    )

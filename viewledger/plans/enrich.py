@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -114,6 +115,7 @@ def load_enriched(
         log.info("Nothing to load: %s is complete through %s", target_database, as_of)
         return LoadResult(mark, loaded=False)
 
+    @cache
     def raw_rows(after: date) -> list[DataFrame]:
         return side_by_side(
             spark, lambda dataset: read_raw(spark, dataset, raw_database, after, archive_database), [VIDEOS, CHANNELS]
@@ -121,20 +123,16 @@ def load_enriched(
 
     declare_enriched_tables(spark, target_database, layout)
     with catalog.partition_writes(spark):
-        videos, channels = raw_rows(after=mark)
-        if mark <= default_mark:
-            monthly = monthly_rollup(videos, channels, "latest")
-        elif _only_adds_dates(spark, target_database, mark):
-            changed = reusable(monthly_rollup(videos, channels, "latest"))
-            monthly = overlay(spark.table(f"{target_database}.{MONTHLY_TABLE}"), changed, ["playlist_id"])
-        else:
-            monthly = monthly_rollup(*raw_rows(after=default_mark), "latest")
+        videos, channels = raw_rows(mark)
         contents = {
             FACT_TABLE: video_daily_facts(videos),
-            MONTHLY_TABLE: monthly,
             DIMENSION_TABLE: video_dimension(videos),
             CHANNEL_TABLE: channels,
         }
+        if _only_adds_dates(spark, target_database, mark):
+            contents[MONTHLY_TABLE] = _updated_monthly(target_database, videos, channels)
+        else:
+            contents[MONTHLY_TABLE] = monthly_rollup(*raw_rows(min(mark, default_mark)), "latest")
 
         # The table that is furthest behind holds the mark back, so it is written last.
         mark_tables = sorted(newest, key=lambda table: newest[table] or date.min, reverse=True)
@@ -146,13 +144,18 @@ def load_enriched(
 
 
 def _only_adds_dates(spark: SparkSession, database: str, mark: date) -> bool:
-    """Whether this is an ordinary daily load, rather than a restart or a reload.
+    """Whether this is an ordinary daily load, rather than a first load, a restart or a reload.
 
     In an ordinary load every playlist that changes has its newest snapshot in the increment, and the others
     can keep their monthly rows. Otherwise those rows may stem from dates that are being replaced.
     """
     facts, monthly = (catalog.read_table(spark, f"{database}.{table}") for table in (FACT_TABLE, MONTHLY_TABLE))
-    return rows_after(facts, mark).isEmpty() and not monthly.isEmpty()
+    return not monthly.isEmpty() and rows_after(facts, mark).isEmpty()
+
+
+def _updated_monthly(database: str, videos: DataFrame, channels: DataFrame) -> DataFrame:
+    stored = videos.sparkSession.table(f"{database}.{MONTHLY_TABLE}")
+    return overlay(stored, reusable(monthly_rollup(videos, channels, "latest")), ["playlist_id"])
 
 
 def _store(rows: DataFrame, database: str, table: str, layout: Layout, mark: date) -> None:

@@ -11,7 +11,7 @@ from viewledger.operators.ordered import rank_within_group
 from viewledger.operators.videos import video_daily_facts, video_dimension
 from viewledger.plans.rollup import monthly_rollup
 from viewledger.reports import channels, charts
-from viewledger.scratch import scratch_folder
+from viewledger.scratch import reusable, scratch_folder
 from viewledger.sources.staff import read_staff_list, write_staff_list
 from viewledger.sources.tables import load_channels, load_table, load_videos
 
@@ -83,7 +83,7 @@ def salary_rank_in_dept(spark: SparkSession, data_dir: str) -> DataFrame:
     path, null_marker = scratch_folder(spark, "staff"), r"\N"
     write_staff_list(load_table(spark, data_dir, "employees"), path, null_marker)
     read_staff_list(spark, path, null_marker).createOrReplaceTempView("staff")
-    return rank_within_group(spark.table("staff"), ["dept"], "salary", "salary_rank")
+    return rank_within_group(reusable(spark.table("staff")), ["dept"], "salary", "salary_rank")
 
 
 def above_dept_average(spark: SparkSession, data_dir: str) -> DataFrame:

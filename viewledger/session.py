@@ -14,8 +14,6 @@ Result = TypeVar("Result")
 RECOMMENDED_SETTINGS = {
     # Split a skewed join even where that costs one more shuffle: one playlist can dominate a table.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Joins whose smaller side turns out to fit in memory per partition need no sort.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Snapshots repeat themselves and compress very well, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
 }

@@ -3,8 +3,9 @@ placed_files AS (
     SELECT *, string_split(object_key, '/')[1] AS dataset,
         regexp_extract(object_key, '^video_details/playlist_id=([^/]+)/', 1) AS folder_playlist,
         try_cast(regexp_extract(
-            object_key, '^(?:channel_data|video_details/playlist_id=[^/]+)/inserted_date=(\d{4}-\d\d-\d\d)/[^/]+\.csv$',
-                1
+            object_key,
+            '^(?:channel_data|video_details/playlist_id=[^/]+)/inserted_date=(\d{4}-\d\d-\d\d)/[^/]+\.csv$',
+            1
         ) AS DATE) AS inserted_date,
         list_filter(
             list_transform(regexp_extract_all(content, '(?:"[^"]*"|[^"\n])+'), lambda line: rtrim(line, chr(13))),
