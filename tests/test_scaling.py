@@ -76,6 +76,13 @@ def test_no_task_gets_the_whole_hot_key(spark, skewed, operator):
     assert per_task.max() <= per_task.sum() / 4
 
 
+def test_a_hot_key_that_one_task_has_read_is_spread_by_its_other_columns(spark, skewed):
+    with session_settings(spark, LARGE_CLUSTER):
+        placed = as_of_join(skewed.repartition(2, "playlist_id")).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(placed) == ROWS
+    assert placed.task.value_counts().max() <= ROWS / 10
+
+
 @pytest.mark.parametrize("gap", [1, 10**14])
 def test_one_long_list_is_numbered_by_many_tasks(spark, gap):
     entries = spark.range(ROWS).withColumn("entry", (F.col("id") - 1000) * gap)

@@ -32,13 +32,20 @@ def join_on(
 
 
 def join_skewed(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """:func:`join_on` for ``rows`` of which one key may hold any share.
 
     Unless one side is small, the hot keys are salted: their rows are dealt out over many tasks, and only
     their ``lookup`` rows are copied to each. Adaptive execution alone can miss such a key, because it goes
     by compressed bytes and copies of a row compress to almost nothing.
+
+    Rows that come from one task stay together, unless they differ in the columns ``spread_by``.
     """
     if fits_broadcast(lookup) or fits_broadcast(rows):
         return join_on(rows, lookup, keys, how, condition)
@@ -46,7 +53,8 @@ def join_skewed(
     bucket = F.pmod(F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)), _BUCKETS)
     pieces = F.coalesce(F.try_element_at(_hot_buckets(rows, bucket), bucket), F.lit(1))
     # A task that is run again gets the same rows, if in another order, so this salt survives a retry.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % pieces)
+    salt = F.spark_partition_id() + (F.hash(*spread_by).cast("bigint") if spread_by else 0)
+    salted = rows.withColumn("_salt", F.pmod(salt, pieces))
     copied = lookup.withColumn("_salt", pieces).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salt") - 1)))
     return join_on(salted, copied, [*keys, "_salt"], how, condition).drop("_salt")
 
@@ -85,7 +93,7 @@ def join_as_of(rows: DataFrame, history: DataFrame, keys: Sequence[str], day: st
         .where("_asked")
         .select(*grain, "_known.*")
     )
-    return join_skewed(rows, measured(answers), grain, "left")
+    return join_skewed(rows, measured(answers), grain, "left", spread_by=rows.columns)
 
 
 def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:

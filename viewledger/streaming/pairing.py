@@ -29,11 +29,10 @@ def attach_channels(
         close = F.abs(F.col("video_at") - F.col("channel_at")) <= F.make_dt_interval(hours=F.lit(within_hours))
         arrived_videos = arrivals.where(F.col("video_at").isNotNull()).select(*video_rows.columns)
         arrived_channels = arrivals.where(F.col("channel_at").isNotNull()).select(*channel_rows.columns)
-        return (
-            join_skewed(arrived_videos, measured(arrived_channels), PLAYLIST_DAY, "left", close)
-            .withColumn("matched", F.col("channel_at").isNotNull())
-            .drop("video_at", "channel_at")
+        pairs = join_skewed(
+            arrived_videos, measured(arrived_channels), PLAYLIST_DAY, "left", close, spread_by=["video_id", "views"]
         )
+        return pairs.withColumn("matched", F.col("channel_at").isNotNull()).drop("video_at", "channel_at")
 
     both = video_rows.unionByName(channel_rows, allowMissingColumns=True)
     run_available(videos.sparkSession, {table: recomputing_dates(both, table, pair)}, checkpoint)
