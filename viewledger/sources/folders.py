@@ -34,6 +34,16 @@ class Folder:
         """Make the folder and its parents, if they are missing."""
         self._file_system.mkdirs(self._path)
 
+    def put(self, name: str, content: bytes) -> str:
+        """Store a small file in the folder and return its URL."""
+        path = self._path.suffix(f"/{name}")
+        stream = self._file_system.create(path)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return path.toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The sorted names of the entries directly in the folder."""
         entries = self._file_system.listStatus(self._path) if self.exists() else []
