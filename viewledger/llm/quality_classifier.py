@@ -18,14 +18,15 @@ _STEPS = 3000
 _BATCH_ROWS = 128
 _RATE = 0.005
 _WEIGHT_DECAY = 1e-3
+# All inputs are enlarged alike. Scaling each to unit variance would let the many faint ones drown the telling few.
+_GAIN = 10
 
 
 @dataclass(frozen=True)
 class Network:
-    """Standardised inputs, a hidden layer of rectified units and one output."""
+    """Centred inputs, a hidden layer of rectified units and one output."""
 
     centre: np.ndarray
-    spread: np.ndarray
     hidden_weights: np.ndarray
     hidden_biases: np.ndarray
     output_weights: np.ndarray
@@ -34,7 +35,7 @@ class Network:
 
     def logits(self, pooled: np.ndarray) -> np.ndarray:
         """The calibrated log odds of label 1 for each row."""
-        hidden = np.maximum((pooled - self.centre) / self.spread @ self.hidden_weights + self.hidden_biases, 0)
+        hidden = np.maximum(_GAIN * (pooled - self.centre) @ self.hidden_weights + self.hidden_biases, 0)
         return (hidden @ self.output_weights + self.output_bias) / self.temperature
 
 
@@ -108,9 +109,9 @@ def _fit_network(pooled: np.ndarray, labels: np.ndarray, hidden_units: int) -> N
     first_layer = generator.normal(0, 0.1 * width**-0.5, (width, hidden_units))
     parameters = [first_layer, np.zeros(hidden_units), np.zeros(hidden_units), np.zeros(1)]
     if not len(labels):
-        return Network(np.zeros(width), np.ones(width), *parameters)
-    centre, spread = pooled.mean(axis=0), np.maximum(pooled.std(axis=0), 1e-3)
-    inputs = (pooled - centre) / spread
+        return Network(np.zeros(width), *parameters)
+    centre = pooled.mean(axis=0)
+    inputs = _GAIN * (pooled - centre)
     hidden_weights, hidden_biases, output_weights, output_bias = parameters
     means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
 
@@ -130,4 +131,4 @@ def _fit_network(pooled: np.ndarray, labels: np.ndarray, hidden_units: int) -> N
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             values -= rate * mean / (np.sqrt(square) + 1e-8)
-    return Network(centre, spread, *parameters)
+    return Network(centre, *parameters)

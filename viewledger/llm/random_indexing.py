@@ -20,6 +20,7 @@ _BLOCKS = 256
 _WORDS_AT_ONCE = 4096
 # A document's vector tells how alike the words at these distances are.
 _LAGS = (1, 2, 3)
+_LOG_OF_MANY_WORDS = 10
 
 
 def word_vectors(corpus: DataFrame, rows: int, dimensions: int) -> np.ndarray:
@@ -33,12 +34,9 @@ def word_vectors(corpus: DataFrame, rows: int, dimensions: int) -> np.ndarray:
     blocks = np.array_split(vectors, _BLOCKS)
     for block, sums in zip(*totals.toArrow().to_pydict().values()):
         blocks[block][:] = np.frombuffer(sums, np.int64).reshape(-1, dimensions)
-    # Frequent neighbours pull all words one way. What tells words apart is how they depart from that.
-    used = vectors.any(axis=1)
-    if used.any():
-        directions = _unit_rows(vectors[used])
-        vectors[used] = _unit_rows(directions - directions.mean(axis=0))
-    return vectors
+    # Frequent neighbours pull all words the same few ways. Whitening brings out what tells the words apart.
+    strengths, axes = np.linalg.eigh(sum(block.T @ block.astype(np.float64) for block in blocks))
+    return _unit_rows(vectors @ (axes / np.sqrt(np.maximum(strengths, 1)) @ axes.T).astype(np.float32))
 
 
 def pooled_size(dimensions: int) -> int:
@@ -47,7 +45,10 @@ def pooled_size(dimensions: int) -> int:
 
 
 def pool_documents(texts: Sequence[str], vectors: np.ndarray) -> np.ndarray:
-    """A row per text: its mean word vector, the mean cosine of words at each lag, that vector's length, log words."""
+    """A row per text, with values of about 1 at most.
+
+    It holds the mean word vector, the mean cosine of the words at each lag, that vector's length and the text's size.
+    """
     words = _split(texts)
     rows = (words.hashes % len(vectors)).astype(np.int64)
     sums, cosines = np.zeros((len(texts), vectors.shape[1])), np.zeros((len(texts), len(_LAGS)))
@@ -62,7 +63,8 @@ def pool_documents(texts: Sequence[str], vectors: np.ndarray) -> np.ndarray:
     counts = np.diff(words.bounds)[:, None]
     means = sums / np.maximum(counts, 1)
     lengths = np.linalg.norm(means, axis=1, keepdims=True)
-    return np.hstack([means, cosines / np.maximum(counts - _LAGS, 1), lengths, np.log1p(counts)]).astype(np.float32)
+    sizes = np.log1p(counts) / _LOG_OF_MANY_WORDS
+    return np.hstack([means, cosines / np.maximum(counts - _LAGS, 1), lengths, sizes]).astype(np.float32)
 
 
 def _split(texts: Sequence[str]) -> Words:
