@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.comparison import rows_of
 from tests.rows import jan, video, videos
 from viewledger.analytics import sketches
-from viewledger.models import forecasts, likes, queries, segments, topics
+from viewledger.models import forecasts, likes, linear, queries, segments, topics
 from viewledger.operators.videos import playlist_videos
 from viewledger.sources.tables import load_videos
 
@@ -157,6 +157,18 @@ def test_topics_recover_the_themes_that_titles_were_drawn_from(spark):
         assert count >= 95 and set(top_words.split()) <= set(themes[theme].split())
 
 
+def test_every_title_with_a_word_gets_a_topic_however_many_words_there_are(spark):
+    rows = videos(spark, *(video(str(n), "P", jan(1), title=f"word{n}") for n in range(21_000)))
+    assigned = topics.assign_topics(rows, topics=2, buckets=500)
+    assert rows_of(assigned.agg(F.count("topic"), F.count("top_words"))) == [(21_000, 21_000)]
+
+
+def test_a_few_rows_are_fitted_like_many(spark):
+    line = spark.range(3).selectExpr("id", "2D * id + 1 AS label")
+    fitted = linear.fit_linear(line, [F.col("id")], F.col("label"))
+    assert [value for (value,) in rows_of(line, fitted)] == pytest.approx([1, 3, 5], abs=0.02)
+
+
 def test_topic_shares_account_for_every_current_video(spark, tiny_dir):
     shares = queries.title_topics(spark, tiny_dir).groupBy("playlist_id").agg(F.sum("videos"), F.sum("video_share"))
     current = playlist_videos(load_videos(spark, tiny_dir)).groupBy("playlist_id").count()

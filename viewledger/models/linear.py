@@ -7,16 +7,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MIN_EXAMPLES_PER_FEATURE = 5
-
 
 def fit_linear(
     examples: DataFrame, features: Sequence[Column], label: Column, weight: Column | None = None, ridge: float = 0.003
 ) -> Column:
     """Fit ``label`` on ``features`` and return the prediction. Null features count as zero.
 
-    Rows without a label are ignored. With too few others, the prediction is their mean, or zero if there
-    are none. Coefficients are cut to eight decimals, so the order in which tasks finish does not show.
+    Rows without a label are ignored, and without any others the prediction is zero. Coefficients are cut to
+    eight decimals, so the order in which tasks finish does not show.
     """
     inputs = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
     training = examples.where(label.isNotNull()).select(
@@ -24,10 +22,8 @@ def fit_linear(
         label.alias("label"),
         (F.lit(1.0) if weight is None else weight).alias("weight"),
     )
-    weighted_mean = F.try_divide(F.sum(F.col("label") * F.col("weight")), F.sum("weight"))
-    count, mean = training.agg(F.count("*"), weighted_mean).first()
-    if count < _MIN_EXAMPLES_PER_FEATURE * len(inputs):
-        return F.lit(round(mean or 0.0, 8))
+    if training.isEmpty():
+        return F.lit(0.0)
     model = LinearRegression(solver="normal", regParam=ridge, weightCol="weight").fit(training)
     terms = (value * round(float(coefficient), 8) for value, coefficient in zip(inputs, model.coefficients.toArray()))
     return sum(terms, F.lit(round(model.intercept, 8)))

@@ -1,10 +1,9 @@
 """Topics in video titles, and what each of them means to a channel."""
 
-import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.functions.text import words
@@ -14,18 +13,17 @@ from viewledger.schemas import PLAYLIST_VIDEO
 from viewledger.scratch import materialize
 
 _LABEL_WORDS = 5
-_UPDATES = 20
-_MIN_TITLES_PER_UPDATE = 4000
+_PASSES = 20
 
 
-def title_topics(videos: DataFrame, topics: int = 8, vocabulary_size: int = 20_000, seed: int = 0) -> DataFrame:
+def title_topics(videos: DataFrame, topics: int = 8, buckets: int = 1 << 17, seed: int = 0) -> DataFrame:
     """Per playlist and topic: its ``top_words``, and how many of the playlist's videos and views it accounts for.
 
     A topic whose ``view_share`` is above its ``video_share`` draws more views than the playlist's others.
     """
     playlist = Window.partitionBy("playlist_id")
     return (
-        assign_topics(videos, topics, vocabulary_size, seed)
+        assign_topics(videos, topics, buckets, seed)
         .groupBy("playlist_id", "topic", "top_words")
         .agg(F.count("*").alias("videos"), F.sum("views").alias("total_views"))
         .withColumn("video_share", F.col("videos") / F.sum("videos").over(playlist))
@@ -33,44 +31,43 @@ def title_topics(videos: DataFrame, topics: int = 8, vocabulary_size: int = 20_0
     )
 
 
-def assign_topics(videos: DataFrame, topics: int = 8, vocabulary_size: int = 20_000, seed: int = 0) -> DataFrame:
+def assign_topics(videos: DataFrame, topics: int = 8, buckets: int = 1 << 17, seed: int = 0) -> DataFrame:
     """Fit latent Dirichlet allocation to the titles of all current videos and give each its strongest ``topic``.
 
-    The model knows the ``vocabulary_size`` words that most titles share, which bounds its size. A title
-    with none of them keeps its row, with a null topic.
+    Every word of every title takes part in every pass. Words are hashed into ``buckets``, which bounds the size of
+    the model whatever the vocabulary. A title without words keeps its row, with a null topic.
     """
     current = greatest_row(choose_snapshots(videos, "latest"), PLAYLIST_VIDEO, ["views", "title"])
     title_words = words(F.coalesce("title", F.lit(""))).alias("words")
-    titles = materialize(current.select(*PLAYLIST_VIDEO, "views", title_words), "titles")
-    vocabulary = _shared_words(titles, vocabulary_size)
+    terms = F.transform("words", lambda word: F.pmod(F.xxhash64(word), buckets).cast("string"))
+    titles = materialize(current.select(*PLAYLIST_VIDEO, "views", title_words), "titles").withColumn("terms", terms)
+    # Leaving out the buckets that no word falls into keeps their prior from outweighing the words.
+    vocabulary = sorted(term for (term,) in titles.select(F.explode("terms")).distinct().collect())
     if not vocabulary:
         unassigned = {"topic": F.lit(None).cast("int"), "top_words": F.lit(None).cast("string")}
-        return titles.drop("words").withColumns(unassigned)
+        return titles.drop("words", "terms").withColumns(unassigned)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    # A fixed arrangement of the rows makes the seeded mini-batches repeatable.
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
+    # A fixed arrangement of the rows makes the seeded fit repeatable.
     tasks = videos.sparkSession.sparkContext.defaultParallelism
     corpus = counter.transform(titles.repartition(tasks, *PLAYLIST_VIDEO).sortWithinPartitions(*PLAYLIST_VIDEO))
-    batch_share = min(1.0, max(2 / _UPDATES, _MIN_TITLES_PER_UPDATE / titles.count()))
-    model = LDA(k=topics, seed=seed, maxIter=_UPDATES, subsamplingRate=batch_share, learningOffset=1.0).fit(corpus)
+    model = LDA(k=topics, seed=seed, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=1.0).fit(corpus)
 
-    labels = _labels(model.topicsMatrix().toArray(), vocabulary)
     strongest = F.array_max("mixture")
-    return (
+    assigned = (
         model.transform(corpus)
         .withColumn("mixture", vector_to_array("topicDistribution"))
         .withColumn("topic", F.when(strongest > 0, F.array_position("mixture", strongest) - 1).cast("int"))
-        .select(*PLAYLIST_VIDEO, "views", "topic", F.get(F.lit(labels), "topic").alias("top_words"))
     )
+    assigned = materialize(assigned.select(*PLAYLIST_VIDEO, "views", "topic", "words"), "topics")
+    return assigned.drop("words").withColumn("top_words", F.try_element_at(_labels(assigned), F.col("topic")))
 
 
-def _shared_words(titles: DataFrame, limit: int) -> list[str]:
-    usage = count_by_group(titles.select(F.explode(F.array_distinct("words")).alias("word")), ["word"])
-    commonest = usage.where(F.col("row_count") > 1).orderBy(F.desc("row_count"), "word").limit(limit)
-    return [row.word for row in commonest.collect()]
-
-
-def _labels(word_weights: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """Name each topic by words that are both frequent in it and particular to it, so that fillers do not win."""
-    telling = word_weights**2 / word_weights.sum(axis=1, keepdims=True)
-    return [" ".join(vocabulary[index] for index in np.argsort(-topic)[:_LABEL_WORDS]) for topic in telling.T]
+def _labels(assigned: DataFrame) -> Column:
+    """A map that names each topic by words both frequent in it and particular to it, so that fillers do not win."""
+    usage = count_by_group(assigned.select("topic", F.explode("words").alias("word")), ["topic", "word"])
+    telling = F.col("row_count") ** 2 / F.sum("row_count").over(Window.partitionBy("word"))
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("telling"), "word"))
+    best = usage.withColumn("telling", telling).withColumn("place", place).where(F.col("place") <= _LABEL_WORDS)
+    label = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], " ").alias("label")
+    return best.groupBy("topic").agg(label).agg(F.map_from_entries(F.collect_list(F.struct("topic", "label")))).scalar()
