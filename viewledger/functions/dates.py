@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_ISO_INSTANT = rf"^{ISO_DATE}T\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_ISO_INSTANT = rf"^{ISO_DATE}T\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
 def to_iso_date(text: Column) -> Column:
@@ -20,8 +20,9 @@ def to_published_date(instant: Column) -> Column:
 
 
 def to_utc_time(instant: Column) -> Column:
-    """The UTC clock time of an ISO 8601 instant, or null for any other text."""
-    return F.when(instant.rlike(_ISO_INSTANT), utc_clock(instant.try_cast("timestamp")))
+    """The UTC clock time of an ISO 8601 instant, whose seconds may be left out, or null for any other text."""
+    with_seconds = F.regexp_replace(instant, r"(T\d\d:\d\d)(?!:)", "$1:00")
+    return F.when(instant.rlike(_ISO_INSTANT), utc_clock(with_seconds.try_cast("timestamp")))
 
 
 def utc_clock(timestamp: Column) -> Column:
@@ -50,6 +51,16 @@ def trailing_month_keys(as_of: date, months: int = 11) -> list[int]:
     return [index // 12 * 100 + index % 12 + 1 for index in range(newest - months, newest + 1)]
 
 
+def in_trailing_dates(day: Column, as_of: date, months: int = 11) -> Column:
+    """Whether a date lies from ``months`` before ``as_of`` through ``as_of``."""
+    return day.between(months_before(as_of, months), F.lit(as_of))
+
+
+def in_trailing_months(day: Column, as_of: date, months: int = 11) -> Column:
+    """Whether a date lies in one of the :func:`trailing_month_keys`, as a range that a Parquet scan can use."""
+    return day.between(months_before(as_of.replace(day=1), months), F.last_day(F.lit(as_of)))
+
+
 def week_start(day: Column) -> Column:
     """The Monday on or before a date."""
     return F.trunc(day, "week")

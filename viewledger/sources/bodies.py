@@ -24,18 +24,29 @@ def parse_bodies(
     Valid JSON that does not fit the schema is read again element by element, so that one odd element
     becomes null without taking its neighbours along.
     """
-    # Spark stops reading after the first JSON value. Inside a wrapper, trailing junk is an error.
-    wrapped = F.concat(F.lit('{"payload":'), F.col("body"), F.lit("}"))
+    # Spark stops reading after the first JSON value. As the one element between two seals that it cannot imitate,
+    # a body has to be a whole value with nothing after it.
+    seal = F.xxhash64("body")
+    sealed = F.concat(F.lit('{"seal":'), seal, F.lit("}"))
+    wrapped = F.concat(F.lit('{"values":['), sealed, F.lit(","), F.col("body"), F.lit(","), sealed, F.lit("]}"))
 
     def read_as(element: str) -> Column:
-        fields = ddl({array_field: f"array<{element}>", **(other_fields or {})})
-        return F.from_json(wrapped, f"payload struct<{fields}>, misfit string", _STRICT_JSON)
+        fields = ddl({array_field: f"array<{element}>", **(other_fields or {}), "seal": "string"})
+        return F.from_json(wrapped, f"values array<struct<{fields}>>, misfit string", _STRICT_JSON)
 
-    loose = read_as("string")["payload"]
-    elements = F.transform(loose[array_field], lambda text: F.from_json(text, element_type, _STRICT_JSON))
+    def by_element(value: Column) -> Column:
+        elements = F.transform(value[array_field], lambda text: F.from_json(text, element_type, _STRICT_JSON))
+        return value.withField(array_field, elements)
+
+    def unsealed(values: Column) -> Column:
+        seals = F.array(F.get(values, 0)["seal"], F.get(values, 2)["seal"])
+        intact = (F.size(values) == 3) & (seals == F.array_repeat(seal.cast("string"), 2))
+        return F.when(intact, F.get(values, 1).dropFields("seal"))
+
+    loose = F.transform(F.array(read_as("string")["values"]), lambda values: by_element(unsealed(values)))[0]
     payload = (
-        F.when(F.col("_parsed.misfit").isNull(), F.col("_parsed.payload"))
-        .when(F.try_parse_json(wrapped).isNotNull(), loose.withField(array_field, elements))
+        F.when(F.col("_parsed.misfit").isNull(), unsealed(F.col("_parsed.values")))
+        .when(F.try_parse_json(wrapped).isNotNull(), loose)
     )
     parsed = with_columns_once(messages, {"_parsed": read_as(element_type)})
     return parsed.withColumn("payload", payload).drop("_parsed")

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.functions.counters import to_count
 from viewledger.functions.dates import to_utc_time
 from viewledger.functions.keys import dataset_of
 from viewledger.sources.bodies import parse_bodies
 
 # The fields that the jobs read from each element of a message's Records array.
-RECORD = "struct<eventTime: string, s3: struct<object: struct<key: string, size: bigint>>>"
+RECORD = "struct<eventTime: string, s3: struct<object: struct<key: string, size: string>>>"
 
 # The crawler that refreshes each dataset's catalog table.
 CRAWLERS = {"channel_data": "channel_data_crawler", "video_details": "video_details_crawler"}
@@ -31,7 +32,7 @@ def route_arrivals(notifications: DataFrame) -> DataFrame:
             "received_at",
             (F.col("offset") + 1).alias("record_no"),
             key.alias("object_key"),
-            F.col("record.s3.object.size").alias("size"),
+            to_count(F.col("record.s3.object.size")).alias("size"),
             to_utc_time(F.col("record.eventTime")).alias("event_time"),
             dataset.alias("dataset"),
             F.try_element_at(crawlers, dataset).alias("crawler"),

@@ -8,10 +8,11 @@ notification_records AS (
 announcements AS (
     SELECT notification_id, received_at, record_no,
         record ->> '$.s3.object.key' AS object_key,
-        try_cast(record ->> '$.s3.object.size' AS BIGINT) AS size,
+        list_transform([record ->> '$.s3.object.size'], {{to_count}})[1] AS size,
         regexp_extract(record ->> '$.eventTime',
-            '^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)$') AS instant,
-        make_timestamp(epoch_us(try_cast(instant AS TIMESTAMPTZ))) AS event_time,
+            '^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)$') AS instant,
+        regexp_replace(instant, '(T\d\d:\d\d)([Z+-])', '\1:00\2') AS with_seconds,
+        make_timestamp(epoch_us(try_cast(with_seconds AS TIMESTAMPTZ))) AS event_time,
         string_split(object_key, '/')[1] AS dataset,
         CASE WHEN dataset IN ('channel_data', 'video_details') THEN dataset || '_crawler' END AS crawler
     FROM notification_records

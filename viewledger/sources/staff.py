@@ -1,6 +1,7 @@
 """The staff list, which is exchanged as CSV."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewledger.schemas import ddl
 from viewledger.sources.raw_csv import DIALECT
@@ -11,10 +12,18 @@ STAFF_COLUMNS = {"emp_id": "bigint", "dept": "string", "salary": "decimal(12,2)"
 def read_staff_list(spark: SparkSession, path: str, null_marker: str = "") -> DataFrame:
     """Read a staff list with a header. A record that does not fit the schema fails the job."""
     options = {"header": True, "multiLine": True, "mode": "FAILFAST", "nullValue": null_marker}
-    return spark.read.schema(ddl(STAFF_COLUMNS)).options(**DIALECT, **options).csv(path)
+    staff, dept = spark.read.schema(ddl(STAFF_COLUMNS)).options(**DIALECT, **options).csv(path), F.col("dept")
+    restored = F.when(dept.startswith(2 * null_marker), F.substr(dept, F.lit(len(null_marker) + 1))).otherwise(dept)
+    return staff.withColumn("dept", restored)
 
 
 def write_staff_list(staff: DataFrame, path: str, null_marker: str = "") -> None:
-    """Export a staff list to a new folder. A non-empty ``null_marker`` keeps empty names apart from nulls."""
+    """Export a staff list to a new folder.
+
+    A non-empty ``null_marker`` keeps empty names apart from nulls. Where a name begins with it, it is doubled.
+    """
     options = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    staff.select(*STAFF_COLUMNS).write.options(**DIALECT, **options).csv(path, nullValue=null_marker)
+    dept = F.col("dept")
+    escaped = F.when(dept.startswith(null_marker), F.concat(F.lit(null_marker), dept)).otherwise(dept)
+    rows = staff.withColumn("dept", escaped).select(*STAFF_COLUMNS)
+    rows.write.options(**DIALECT, **options).csv(path, nullValue=null_marker)
