@@ -121,6 +121,35 @@ def test_date_filters_prune_partitions(spark):
     assert re.search(r"PartitionFilters: \[[^\]]*= Subquery", final_plan(snapshots.latest_snapshot(table)))
 
 
+def test_only_the_dates_on_which_keys_stopped_are_joined(spark):
+    rows = spark.range(60).selectExpr("id % 3 AS key", "date_add(DATE '2025-01-01', int(id div 3)) AS inserted_date")
+    table = store_scratch_table(rows.where("key > 0 OR inserted_date <= '2025-01-05'"), "dated", ["inserted_date"])
+    with session_settings(spark, LARGE_CLUSTER):
+        latest = snapshots.latest_per_key(table, ["key"])
+        filters = re.findall(r"PartitionFilters: \[([^\]]*)", final_plan(latest))
+    assert rows_of(latest) == [(0, jan(5)), (1, jan(20)), (2, jan(20))]
+    assert {" ".join(re.findall("2025-[0-9-]+", scan)) for scan in filters} == {"2025-01-05", "2025-01-20", ""}
+
+
+@pytest.mark.parametrize("name", ["monthly_views", "channel_views_series", "publishing_trend_matrix"])
+def test_the_publication_window_reaches_the_scan(spark, tiny_dir, name):
+    with session_settings(spark, {**LARGE_CLUSTER, "spark.sql.maxMetadataStringLength": "1000"}):
+        assert "GreaterThanOrEqual(published_date,2024-02-" in final_plan(QUERIES[name](spark, tiny_dir))
+
+
+@pytest.mark.parametrize("name", ["channel_views_series", "publishing_trend_matrix"])
+def test_charts_choose_their_playlists_before_aggregating(spark, tiny_dir, name):
+    def aggregates_over_videos(plan) -> list[str]:
+        children = plan.children()
+        below = [text for index in range(children.size()) for text in aggregates_over_videos(children.apply(index))]
+        text = plan.toString()
+        return [text, *below] if text.startswith("Aggregate [playlist_id") and "favorite" in text else below
+
+    with session_settings(spark, LARGE_CLUSTER):
+        found = aggregates_over_videos(QUERIES[name](spark, tiny_dir)._jdf.queryExecution().optimizedPlan())
+    assert found and all("LeftSemi" in plan and "Orvanti Daily" in plan for plan in found)
+
+
 def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
     plan = final_plan(QUERIES["trending_videos"](spark, tiny_dir))
     assert "PushedFilters: [In(inserted_date" in plan and "title" not in plan

@@ -55,7 +55,9 @@ def _double_jumps(jumps: DataFrame, keys: Sequence[str]) -> DataFrame:
     first = jumps.withColumnsRenamed({"successor": "_via", "weight": "_first_weight"})
     second = jumps.withColumnRenamed("node", "_via")
     weight = F.col("_first_weight") + F.col("weight")
-    return first.join(second, [*keys, "_via"]).select(*keys, "node", "successor", weight.alias("weight"))
+    return join_skewed(first, second, [*keys, "_via"], spread_by=["node"]).select(
+        *keys, "node", "successor", weight.alias("weight")
+    )
 
 
 def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:

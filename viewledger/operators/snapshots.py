@@ -6,10 +6,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
-from viewledger.functions.dates import months_before, trailing_month_keys
+from viewledger.functions.dates import in_trailing_dates, trailing_month_keys
 from viewledger.operators.joins import join_skewed
-from viewledger.scratch import measured
+from viewledger.scratch import fits_broadcast, measured
 
 
 def stamp_snapshot(rows: DataFrame, as_of: date) -> DataFrame:
@@ -22,6 +23,11 @@ def is_after(mark: date, column: str = "inserted_date") -> Column:
     return F.col(column) > mark.isoformat()
 
 
+def is_on(dates: Sequence[date], column: str = "inserted_date") -> Column:
+    """Whether a row has one of ``dates``. This prunes partitions typed as dates or as text alike."""
+    return F.col(column).isin([day.isoformat() for day in dates])
+
+
 def rows_after(rows: DataFrame, mark: date, column: str = "inserted_date") -> DataFrame:
     """The rows dated strictly after ``mark``."""
     return rows.where(is_after(mark, column))
@@ -58,19 +64,29 @@ def latest_snapshot(rows: DataFrame, column: str = "inserted_date") -> DataFrame
     return rows.where(F.col(column) == max_snapshot_date(rows, column).scalar())
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], column: str = "inserted_date") -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], column: str = "inserted_date", dated_by: DataFrame | None = None
+) -> DataFrame:
     """All rows at their own key's greatest ``column``, so that a key missing from the last run still counts.
 
-    Null is a key like any other. The maxima are aggregated and joined back, which leaves a hot key's
-    rows spread over many tasks and lets Spark skip the dates that are nobody's newest.
+    Null is a key like any other. The maxima are taken from ``dated_by``, by default the rows themselves, and
+    joined back, which leaves a hot key's rows spread over many tasks. Where they are dates and too many to
+    broadcast, the newest date of all needs no join, and only the dates on which some key stopped are shuffled.
     """
-    newest = measured(rows.groupBy(*keys).agg(F.max(column).alias("_newest")))
-    return join_skewed(rows, newest, keys, "left_semi", F.col(column) == F.col("_newest"))
+    newest = measured((rows if dated_by is None else dated_by).groupBy(*keys).agg(F.max(column).alias("_newest")))
+    is_newest = F.col(column) == F.col("_newest")
+    if fits_broadcast(newest) or rows.schema[column].dataType != DateType():
+        return join_skewed(rows, newest, keys, "left_semi", is_newest)
+
+    *earlier, last = sorted(day for (day,) in newest.select("_newest").dropna().distinct().collect()) or [None]
+    lagging = measured(newest.where(F.col("_newest").isin(earlier)))
+    stopped = join_skewed(rows.where(F.col(column).isin(earlier)), lagging, keys, "left_semi", is_newest)
+    return rows.where(F.col(column) == last).unionByName(stopped)
 
 
 def trailing_dates(rows: DataFrame, column: str, as_of: date, months: int = 11) -> DataFrame:
     """The rows dated from ``months`` before ``as_of`` through ``as_of``. The oldest month is partial."""
-    return rows.where(F.col(column).between(months_before(as_of, months), F.lit(as_of)))
+    return rows.where(in_trailing_dates(F.col(column), as_of, months))
 
 
 def trailing_months(rows: DataFrame, column: str, as_of: date, months: int = 11) -> DataFrame:

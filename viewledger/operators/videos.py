@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.counters import resolve_choice
@@ -11,16 +11,30 @@ from viewledger.operators.groups import count_by_group, distinct_values
 from viewledger.operators.joins import join_on, join_skewed
 from viewledger.operators.snapshots import latest_per_key, latest_snapshot
 from viewledger.schemas import PLAYLIST_DAY, PLAYLIST_VIDEO, VIDEO_COUNTERS, VIDEO_DAY
-from viewledger.scratch import fits_broadcast
+from viewledger.scratch import fits_broadcast, measured
 
 Snapshots = Literal["all", "latest"]
 
 
-def choose_snapshots(videos: DataFrame, snapshots: Snapshots) -> DataFrame:
-    """Every snapshot, in which case a video counts once per date, or only each playlist's ``latest``."""
+def choose_snapshots(videos: DataFrame, snapshots: Snapshots, wanted: Column | None = None) -> DataFrame:
+    """Every snapshot, in which case a video counts once per date, or only each playlist's ``latest``.
+
+    Only the ``wanted`` rows are returned, but all rows tell which snapshot is the latest.
+    """
     if snapshots not in ("all", "latest"):
         raise ValueError(f"snapshots must be 'all' or 'latest', not {snapshots!r}")
-    return videos if snapshots == "all" else latest_per_key(videos, ["playlist_id"])
+    rows = videos if wanted is None else videos.where(wanted)
+    return rows if snapshots == "all" else latest_per_key(rows, ["playlist_id"], dated_by=videos)
+
+
+def channels_named(channels: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The channel rows with one of ``names``."""
+    return channels.where(F.col("channel_name").isin(*names))
+
+
+def of_playlists(videos: DataFrame, channels: DataFrame) -> DataFrame:
+    """The video rows of the playlists that occur in ``channels``, on whatever date."""
+    return join_skewed(videos, measured(distinct_values(channels, ["playlist_id"])), ["playlist_id"], "left_semi")
 
 
 def resolve_counters(videos: DataFrame) -> DataFrame:
@@ -53,8 +67,8 @@ def attach_playlist(facts: DataFrame, dimension: DataFrame, columns: Sequence[st
     listings = dimension.select(*VIDEO_DAY, *columns)
     if fits_broadcast(listings):
         return join_on(facts, listings, VIDEO_DAY, "left")
-    unmatched = join_on(facts, distinct_values(listings, VIDEO_DAY), VIDEO_DAY, "left_anti")
-    return unmatched.unionByName(join_skewed(listings, facts, VIDEO_DAY), allowMissingColumns=True)
+    unmatched = join_skewed(facts, distinct_values(listings, VIDEO_DAY), VIDEO_DAY, "left_anti")
+    return unmatched.unionByName(join_skewed(listings, facts, VIDEO_DAY, spread_by=columns), allowMissingColumns=True)
 
 
 def attach_latest_channel(

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.functions.counters import scale_metric
-from viewledger.functions.dates import month_key, month_label
+from viewledger.functions.dates import in_trailing_dates, month_key, month_label
 from viewledger.operators.groups import count_by_group, greatest_row, top_per_group
 from viewledger.operators.joins import repeat_rows
 from viewledger.operators.ordered import preview
 from viewledger.operators.series import sort_series
-from viewledger.operators.snapshots import latest_per_key, latest_snapshot, trailing_dates, trailing_months
+from viewledger.operators.snapshots import latest_per_key, latest_snapshot, trailing_months
 from viewledger.operators.videos import (
     Snapshots,
     attach_latest_channel,
@@ -48,7 +48,7 @@ def video_counts(dimension: DataFrame, channels: DataFrame) -> DataFrame:
 
 def publishing_trend(dimension: DataFrame, channels: DataFrame, as_of: date, snapshots: Snapshots = "all") -> DataFrame:
     """Videos published per channel name and month, from eleven months before ``as_of`` through ``as_of``."""
-    recent = trailing_dates(choose_snapshots(dimension, snapshots), "published_date", as_of)
+    recent = choose_snapshots(dimension, snapshots, in_trailing_dates(F.col("published_date"), as_of))
     counted = count_by_group(recent, [*PLAYLIST_DAY, month_key(F.col("published_date")).alias("published_month")])
     trend = (
         weigh_by_channel(counted, channels)

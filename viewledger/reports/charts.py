@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame
 
 from viewledger.functions.dates import trailing_month_keys
 from viewledger.operators.series import pivot_series, series_for_key, sort_series
-from viewledger.reports.channels import with_month_label
+from viewledger.operators.snapshots import trailing_dates
+from viewledger.operators.videos import channels_named, of_playlists
+from viewledger.reports.channels import publishing_trend, with_month_label
+
+
+def trend_lines(dimension: DataFrame, channels: DataFrame, channel_names: Sequence[str], as_of: date) -> DataFrame:
+    """The :func:`trend_matrix` of the given channels, for which no other playlist's videos are counted."""
+    named = channels_named(channels, channel_names)
+    recent = of_playlists(trailing_dates(dimension, "published_date", as_of), named)
+    return trend_matrix(publishing_trend(recent, named, as_of), channel_names, as_of)
 
 
 def trend_matrix(trend: DataFrame, channel_names: Sequence[str], as_of: date) -> DataFrame:

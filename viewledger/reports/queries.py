@@ -3,12 +3,21 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewledger.defaults import AS_OF, CHARTED_CHANNELS
+from viewledger.functions.dates import in_trailing_months
 from viewledger.operators.groups import above_group_average, share_of_total
 from viewledger.operators.ordered import rank_within_group
-from viewledger.operators.videos import video_daily_facts, video_dimension
+from viewledger.operators.snapshots import latest_per_key
+from viewledger.operators.videos import (
+    channels_named,
+    choose_snapshots,
+    of_playlists,
+    video_daily_facts,
+    video_dimension,
+)
 from viewledger.plans.rollup import monthly_rollup
 from viewledger.reports import channels, charts
 from viewledger.scratch import reusable, scratch_folder
@@ -45,8 +54,8 @@ def most_viewed_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_views(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Views in thousands per channel, for the last twelve publication months."""
-    monthly = monthly_rollup(load_videos(spark, data_dir), load_channels(spark, data_dir), "latest")
-    return channels.monthly_views(monthly, as_of)
+    recent = choose_snapshots(load_videos(spark, data_dir), "latest", _in_year_to(as_of))
+    return channels.monthly_views(monthly_rollup(recent, load_channels(spark, data_dir)), as_of)
 
 
 def top_videos_overall(spark: SparkSession, data_dir: str, limit: int = 10_000) -> DataFrame:
@@ -68,14 +77,17 @@ def publishing_trend_matrix(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, channel_names: Sequence[str] = CHARTED_CHANNELS
 ) -> DataFrame:
     """The trend line chart: twelve publication months by the charted channels."""
-    return charts.trend_matrix(publishing_trend_all(spark, data_dir, as_of), channel_names, as_of)
+    return charts.trend_lines(load_videos(spark, data_dir), load_channels(spark, data_dir), channel_names, as_of)
 
 
 def channel_views_series(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, channel_name: str = CHARTED_CHANNELS[0]
 ) -> DataFrame:
     """One channel's bar chart: views in thousands by publication month."""
-    return charts.views_series(monthly_views(spark, data_dir, as_of), channel_name)
+    videos, named = load_videos(spark, data_dir), channels_named(load_channels(spark, data_dir), [channel_name])
+    recent = of_playlists(videos.where(_in_year_to(as_of)), named)
+    latest = latest_per_key(recent, ["playlist_id"], dated_by=of_playlists(videos, named))
+    return charts.views_series(channels.monthly_views(monthly_rollup(latest, named), as_of), channel_name)
 
 
 def salary_rank_in_dept(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +101,7 @@ def salary_rank_in_dept(spark: SparkSession, data_dir: str) -> DataFrame:
 def above_dept_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employees who earn more than their department's mean, with that mean."""
     return above_group_average(load_table(spark, data_dir, "employees"), ["dept"], "salary", "average_salary")
+
+
+def _in_year_to(as_of: date) -> Column:
+    return in_trailing_months(F.col("published_date"), as_of)
