@@ -61,16 +61,17 @@ def duplicate_uploads(videos: DataFrame) -> DataFrame:
     """The videos whose newest title repeats that of another in their playlist, ignoring case and spacing.
 
     Each is listed once, against the ``original_id``: the earliest published of those videos, then the smallest id.
+    ``views`` and ``original_views`` are from the rows that give the titles, and show how the audience was split.
     """
     published = F.min("published_date").alias("published_date")
     titled = greatest_row(
-        videos.dropna(subset=["title"]), PLAYLIST_VIDEO, ["inserted_date", "landed_at", "title"], published
+        videos.dropna(subset=["title"]), PLAYLIST_VIDEO, ["inserted_date", "landed_at", "title", "views"], published
     )
     wording = F.trim(F.regexp_replace(fold_case(F.col("title")), r"\s+", " "))
     uploads = reusable(titled.withColumn("wording", wording).where(F.col("wording") != ""))
 
     same_title = ["playlist_id", "wording"]
-    earliest = F.min(F.struct(F.isnull("published_date"), "published_date", "video_id"))
+    earliest = F.min(F.struct(F.isnull("published_date"), "published_date", "video_id", "views"))
     originals = uploads.groupBy(*same_title).agg(earliest.alias("original"), F.count("*").alias("uploads"))
     return (
         join_skewed(uploads, measured(originals.where(F.col("uploads") > 1)), same_title)
@@ -80,5 +81,7 @@ def duplicate_uploads(videos: DataFrame) -> DataFrame:
             "title",
             F.col("original.video_id").alias("original_id"),
             F.datediff("published_date", "original.published_date").alias("days_after_original"),
+            "views",
+            F.col("original.views").alias("original_views"),
         )
     )

@@ -58,8 +58,8 @@ def videos_of_trailing_months(spark: SparkSession, data_dir: str, as_of: date =
 
 
 def videos_with_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every video row with the channel name that landed last for the same run."""
-    return videos.attach_channel(load_videos(spark, data_dir).select(*_VIDEO_VIEWS), _daily_names(spark, data_dir))
+    """Every video row with the channel's name, once for each channel row of the same run."""
+    return videos.attach_channel(load_videos(spark, data_dir).select(*_VIDEO_VIEWS), load_channels(spark, data_dir))
 
 
 def videos_with_newest_channel(spark: SparkSession, data_dir: str) -> DataFrame:

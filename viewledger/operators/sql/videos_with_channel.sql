@@ -1,6 +1,2 @@
-WITH names AS (
-    SELECT playlist_id, inserted_date, first(channel_name ORDER BY landed_at DESC, channel_name DESC) AS channel_name
-    FROM channel_data GROUP BY playlist_id, inserted_date
-)
-SELECT playlist_id, inserted_date, video_id, views, channel_name
-FROM video_details LEFT JOIN names USING (playlist_id, inserted_date)
+SELECT playlist_id, inserted_date, video_id, video.views, channel_name
+FROM video_details video LEFT JOIN channel_data USING (playlist_id, inserted_date)
