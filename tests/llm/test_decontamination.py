@@ -46,6 +46,7 @@ def test_copies_and_consistent_rewrites_are_caught_and_nothing_else(as_if_large)
         9: SHORT,
         10: " ".join(map(str, range(100, 140))),
         11: "yes or no",
+        13: ORIGINAL.replace("has Alma gone", "has Zed gone"),
     }
     docs = {n: f"{prose(50, n)} so {text} so {prose(50, -n)}" for n, text in planted.items()} | ODD_TEXTS
     docs[12] = f"{ODD_TEXTS[2**63 - 1]} {ORIGINAL} {ORIGINAL}"
@@ -57,7 +58,7 @@ def test_copies_and_consistent_rewrites_are_caught_and_nothing_else(as_if_large)
 
     assert [row[0] for row in flags] == sorted(docs)
     assert {n: (item_ids, changed) for n, contaminated, item_ids, _, changed in flags if contaminated} == {
-        **dict.fromkeys([1, 2, 3, 4, 5, 12], ([1], False)),
+        **dict.fromkeys([1, 2, 3, 4, 5, 12, 13], ([1], False)),
         6: ([1], True),
         9: ([2, 3], False),
     }

@@ -1,9 +1,9 @@
 """Finding benchmark items in a corpus, also where their numbers, names or units were exchanged.
 
 Both sides are cut into windows of canonical words (:mod:`viewledger.llm.templates`), which are joined by hash.
-Windows at the same distance between document and item form an *alignment*. It counts only if its placeholders are
-filled consistently: what is one value in the item is one value in the document, and the reverse. Windows are also
-joined as written, which finds copies whose case was changed, so that their names are no longer recognised.
+Windows at the same distance between document and item form an *alignment*. Those with exchanged values count
+only if its placeholders are filled consistently: what is one value in the item is one value in the document, and the
+reverse. Windows are also joined as written, which finds copies whose case was changed so that names no longer show.
 
 A bit filter of bounded size keeps nearly all windows of the corpus out of the join. It changes no result.
 """
@@ -88,9 +88,11 @@ def _leaks(corpus: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame
     seen = seen.select(F.col("id").alias("doc_id"), "place", "key", "slots")
     alignments = _alignments(join_skewed(seen, sought, ["key"], spread_by=["doc_id"]))
 
-    consistent = alignments.where(F.col("consistency") >= rule.min_consistency)
-    covered = consistent.groupBy("doc_id", "wording", "item_words").agg(
-        F.size(_union_of("covered")).cast("long").alias("n_words"), F.bool_or("changed").alias("reparameterised")
+    consistent = F.col("consistency") >= rule.min_consistency
+    counted = F.when(consistent, F.col("covered")).otherwise(F.col("verbatim"))
+    covered = alignments.groupBy("doc_id", "wording", "item_words").agg(
+        F.size(_union_of(counted)).cast("long").alias("n_words"),
+        F.bool_or(consistent & F.col("changed")).alias("reparameterised"),
     )
     leaks = covered.withColumn("share", F.col("n_words") / F.col("item_words")).where(
         (F.col("n_words") >= rule.enough_words) | (F.col("share") >= rule.enough_share)
@@ -101,15 +103,17 @@ def _leaks(corpus: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame
     )
 
 
-def _union_of(arrays: str | Column) -> Column:
+def _union_of(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
 
 def _alignments(matches: DataFrame) -> DataFrame:
     """Gather matching windows into alignments, with the item's ``covered`` words and how its values were replaced."""
     shift = (F.col("place") - F.col("item_place")).alias("shift")
+    words = F.sequence("item_place", F.col("item_place") + F.col("width") - 1)
     gathered = matches.groupBy("doc_id", "wording", "item_words", shift).agg(
-        _union_of(F.sequence("item_place", F.col("item_place") + F.col("width") - 1)).alias("covered"),
+        _union_of(words).alias("covered"),
+        _union_of(F.when(F.col("slots") == F.col("item_slots"), words)).alias("verbatim"),
         _union_of(F.arrays_zip("item_slots", "slots")).alias("pairs"),
     )
     values = F.least(*(F.size(F.array_distinct(F.col("pairs")[side])) for side in ("item_slots", "slots")))
