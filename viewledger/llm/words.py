@@ -129,9 +129,12 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """:func:`span_hashes` of every span of ``width`` values."""
-    count = max(len(values) - width + 1, 0)
-    sums, inverses = _running_polynomial(values)
-    return mix((sums[width:] - sums[:count]) * inverses[:count] + np.uint64(width))
+    hashes = np.empty(max(len(values) - width + 1, 0), np.uint64)
+    for first in range(0, len(hashes), _SPANS_AT_ONCE):
+        part = hashes[first : first + _SPANS_AT_ONCE]
+        sums, inverses = _running_polynomial(values[first : first + len(part) + width - 1])
+        part[:] = mix((sums[width:] - sums[: len(part)]) * inverses[: len(part)] + np.uint64(width))
+    return hashes
 
 
 def _running_polynomial(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
