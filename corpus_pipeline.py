@@ -57,8 +57,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored as Parquet in scratch space and read by the next."""
+    """Apply all stages to ``documents``. Each hands its result to the next as Parquet in scratch space."""
     docs = load_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *earlier, (_, last) = STAGES
+    for name, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return last(spark, docs, sf_dir)
