@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.comparison import in_order, rows_of
 from tests.rows import frame, jan
 from viewledger.session import session_settings
-from viewledger.sources import catalog, versioned
+from viewledger.sources import catalog, keyed
 
 BY_DATE = ["inserted_date"]
 
@@ -71,28 +71,62 @@ def test_another_catalog_takes_tables_up_from_their_files(spark, tmp_path, datab
     for name in (first, second):
         catalog.create_database(spark, name, str(tmp_path / "it's here"))
     catalog.append_rows(dated(spark, ("a", 1)), f"{first}.daily", BY_DATE)
-    versioned.replace_table(dated(spark, ("a", 1)), f"{first}.whole")
+    keyed.open_table(spark, f"{first}.whole", dict(dated(spark).dtypes), parts=3)
+    keyed.upsert(dated(spark, ("a", 1)), f"{first}.whole", ["name"])
 
     catalog.append_rows(dated(spark, ("b", 2)), f"{second}.daily", BY_DATE)
-    versioned.upsert(dated(spark, ("b", 2)), f"{second}.whole", ["name"])
+    keyed.upsert(dated(spark, ("b", 2)), f"{second}.whole", ["name"])
 
     for name in ("daily", "whole"):
         assert rows_of(spark.table(f"{second}.{name}"), "name") == [("a",), ("b",)]
-    assert sorted(path.name for path in (tmp_path / "it's here").iterdir()) == ["daily", "whole"]
+    assert sorted(path.name for path in (tmp_path / "it's here").iterdir()) == ["daily", "whole_parts"]
 
 
-def test_a_version_with_other_types_is_refused(spark, table):
-    versioned.replace_table(spark.range(1), table)
+def test_rows_with_other_types_are_refused(spark, table):
+    keyed.upsert(spark.range(1), table, ["id"])
     with pytest.raises(ValueError, match="other types"):
-        versioned.replace_table(frame(spark, [("one",)], "id string"), table)
+        keyed.upsert(frame(spark, [("one",)], "id string"), table, ["id"])
 
 
-def test_a_failed_upsert_leaves_the_last_whole_version(spark, table):
-    versioned.upsert(dated(spark, ("a", 1), ("b", 1)), table, ["name"])
+def test_a_failed_upsert_leaves_the_table_whole(spark, table):
+    keyed.upsert(dated(spark, ("a", 1), ("b", 1)), table, ["name"])
     failing = dated(spark, ("a", 2)).repartition(1).withColumn("name", F.raise_error("lost").cast("string"))
     with pytest.raises(PySparkException, match="lost"):
-        versioned.upsert(failing, table, ["name"])
+        keyed.upsert(failing, table, ["name"])
     assert rows_of(catalog.read_table(spark, table)) == [("a", jan(1)), ("b", jan(1))]
 
-    versioned.upsert(dated(spark, ("b", 2), ("c", 2)), table, ["name"])
+    keyed.upsert(dated(spark, ("b", 2), ("c", 2)), table, ["name"])
     assert rows_of(spark.table(table)) == [("a", jan(1)), ("b", jan(2)), ("c", jan(2))]
+
+
+def test_a_merge_rewrites_only_the_parts_that_it_touches(spark, table):
+    keyed.upsert(dated(spark, *((str(n), 1) for n in range(100))), table, ["name"])
+    before = set(catalog.read_table(spark, table).inputFiles())
+    keyed.upsert(dated(spark, ("7", 2)), table, ["name"])
+    assert len(before) > 1 == len(before - set(catalog.read_table(spark, table).inputFiles()))
+    assert rows_of(spark.table(table).groupBy("inserted_date").count()) == [(jan(1), 99), (jan(2), 1)]
+
+
+def test_a_merge_that_fails_while_writing_leaves_the_table_whole(spark, table):
+    rows = dated(spark, *((str(n), 1) for n in range(100)))
+    keyed.upsert(rows, table, ["name"])
+    doomed = F.when(F.col("name") == "99", F.raise_error("lost")).otherwise(F.lit(jan(2)))
+    with pytest.raises(PySparkException, match="lost"):
+        keyed.merge_into(rows, table, ["name"], lambda stored: stored.withColumn("inserted_date", doomed))
+    assert rows_of(catalog.read_table(spark, table)) == rows_of(rows)
+
+
+def test_emptying_many_partitions_takes_no_more_jobs_than_one_and_lasts(spark, database):
+    def jobs_to_empty(count: int) -> int:
+        table = f"{database}.t{count}"
+        rows = dated(spark, *((f"a/{n}", 1) for n in range(count))).withColumn("views", F.lit(1))
+        catalog.append_rows(rows, table, ["name", *BY_DATE])
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", table)
+        catalog.replace_partitions(rows.limit(0), table, ["name", *BY_DATE], scope=F.lit(True))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.sql(f"DROP TABLE {table}")
+        catalog.declare_table(spark, table, dict(rows.dtypes), ["name", *BY_DATE])
+        assert catalog.read_table(spark, table).collect() == []
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(table))
+
+    assert jobs_to_empty(20) <= jobs_to_empty(1)

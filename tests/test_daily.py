@@ -76,6 +76,19 @@ def test_a_corrected_rerun_replaces_its_date_in_every_layer(spark, tmp_path, lan
     }
 
 
+def test_reports_belong_to_their_run_date(spark, tmp_path, warehouse):
+    landed = land_responses(tmp_path / "in", {**FETCHED, jan(3): {"007": {"a": "n/a"}}})
+
+    def run(day: int) -> dict:
+        reports = run_daily(spark, jan(day), landed, str(tmp_path / "raw"), warehouse)
+        return {name: rows_of(report) for name, report in reports.items()}
+
+    first, second, without_videos = map(run, (1, 2, 3))
+    assert first["video_counts"] == [("Channel 007", "007", 1)] and second["most_viewed"] == MOST_VIEWED
+    assert without_videos["video_counts"] == without_videos["most_viewed"] == []
+    assert run(1) == first
+
+
 def test_a_run_that_stopped_at_each_stage_in_turn_is_started_again(spark, tmp_path, landed, warehouse, monkeypatch):
     def stop(*_, **__):
         raise InterruptedError
@@ -99,6 +112,17 @@ def test_the_stages_run_one_by_one_from_the_command_line(spark, tmp_path, landed
 
     assert "Channel other" in capsys.readouterr().out
     assert rows_of(spark.table(f"{warehouse.reports}.most_viewed").drop("inserted_date")) == MOST_VIEWED
+
+    places, points = ["--warehouse", warehouse.folder, *databases], str(tmp_path / "charts")
+    cli.main(["charts", *places, *day, "--channel", "Channel 007", "--output", points])
+    assert rows_of(spark.read.parquet(points).where("chart = 'views_bars'"), "value") == [(0.008,)]
+    cli.main(["crawl", *root, "--warehouse", warehouse.folder, "--database", f"{warehouse.raw}_crawled"])
+    assert spark.table(f"{warehouse.raw}_crawled.video_details").count() == 3
+    cli.main(["reconcile", *places, *root])
+    cli.main(["purge", *places, *day])
+    with pytest.raises(SystemExit, match="every channel would be removed"):
+        cli.main(["purge", *places, "--run-date", "2025-01-05"])
+    assert len(facts(spark, warehouse)) == 3
     with pytest.raises(SystemExit, match="no channel responses have landed for 2025-01-09"):
         cli.main(["ingest", "--data", landed, "--run-date", "2025-01-09", *root])
 

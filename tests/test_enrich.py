@@ -11,7 +11,6 @@ from viewledger.plans import enrich
 from viewledger.plans.enrich import Layout, LoadResult, load_enriched
 from viewledger.plans.refresh import refresh_all
 from viewledger.sources.catalog import read_table, scratch_database
-from viewledger.sources.versioned import replace_table
 
 CHANNEL_ROWS = [channel("A/1 ", "007", jan(day)) for day in (1, 2, 3)]
 VIDEO_ROWS = [
@@ -26,11 +25,19 @@ class Stopped(Exception):
     pass
 
 
+def stop_after(last_written: str):
+    def stop(table: str) -> None:
+        if table == last_written:
+            raise Stopped
+
+    return stop
+
+
 def raw_database(spark, channel_rows=CHANNEL_ROWS, video_rows=VIDEO_ROWS, through=jan(31)) -> str:
     database = scratch_database(spark, "raw")
     tables = {"channel_data": channels(spark, *channel_rows), "video_details": videos(spark, *video_rows)}
     for name, rows in tables.items():
-        replace_table(rows.where(rows.inserted_date <= through), f"{database}.{name}")
+        rows.where(rows.inserted_date <= through).write.saveAsTable(f"{database}.{name}")
     return database
 
 
@@ -85,20 +92,44 @@ def test_a_second_run_writes_nothing_and_says_so(spark, database, first_day, cap
 
 
 @pytest.mark.parametrize("last_written", enrich.COLUMNS)
-def test_a_stop_after_any_write_ends_like_an_unbroken_load(
-    spark, database, raw, first_day, loaded_at_once, last_written
-):
-    def stop(table):
-        if table == last_written:
-            raise Stopped
-
+def test_a_stop_after_any_write_ends_like_an_unbroken_load(spark, database, first_day, loaded_at_once, last_written):
     load_enriched(spark, first_day, database, jan(1))
+    # This row lands behind the mark, so an unbroken load does not see it.
+    raw = raw_database(spark, video_rows=[*VIDEO_ROWS, video("late", "stopped", jan(1), 693, published=None)])
     with pytest.raises(Stopped):
-        load_enriched(spark, raw, database, jan(3), on_written=stop)
+        load_enriched(spark, raw, database, jan(3), on_written=stop_after(last_written))
     load_enriched(spark, raw, database, jan(3))
     assert contents(spark, database) == loaded_at_once
 
 
+def test_a_restart_and_a_rerun_open_no_raw_file_up_to_the_mark(spark, tmp_path, database, raw):
+    landed, key = scratch_database(spark, "landed"), "video_details/playlist_id=007/inserted_date=2025-01-0{}/a.csv"
+    land_file(tmp_path, key.format(1), "a,t,,1,0,0,0")
+    refresh_all(spark, str(tmp_path), landed)
+    load_enriched(spark, landed, database, jan(1), archive_database=raw_database(spark, through=jan(1)))
+    # More fields than the CSV reader accepts, so opening this file fails the job.
+    land_file(tmp_path, key.format(1), "," * 30_000)
+    land_file(tmp_path, key.format(3), "a,t,,3,0,0,0")
+    refresh_all(spark, str(tmp_path), landed)
+
+    with pytest.raises(Stopped):
+        load_enriched(spark, landed, database, jan(3), archive_database=raw, on_written=stop_after(enrich.FACT_TABLE))
+    for redo in (False, True):
+        assert load_enriched(spark, landed, database, jan(3), archive_database=raw, redo=redo).loaded
+        assert monthly(spark, database) == [("007", "A/1 ", None, 3), MONTHLY[1]]
+
+
+def test_a_reload_past_a_lagging_mark_leaves_earlier_dates_alone(spark, database):
+    load_enriched(spark, raw_database(spark, CHANNEL_ROWS[:1]), database, jan(3))
+    daily_files = {path for path in files(spark, database) if "inserted_date=" in path}
+    only_the_fourth = raw_database(spark, [channel("A", "007", jan(4))], [video("a", "007", jan(4), 40)])
+
+    assert load_enriched(spark, only_the_fourth, database, jan(4), reload_from=jan(4)).mark == jan(3)
+
+    assert daily_files < files(spark, database)
+    assert monthly(spark, database) == [("007", "A", 202501, 40), MONTHLY[1]]
+
+
 def test_the_table_that_is_behind_sets_the_mark_and_is_written_last(spark, database, raw, loaded_at_once):
     load_enriched(spark, raw_database(spark, video_rows=[VIDEO_ROWS[1], VIDEO_ROWS[-1]]), database, jan(3))
     written = []
@@ -139,7 +170,7 @@ def test_late_files_are_laid_over_the_archive_and_their_junk_is_set_aside(spark,
 
 
 def test_a_broken_target_fails_instead_of_resetting_the_mark(spark, database, raw):
-    replace_table(spark.range(1), f"{database}.{enrich.CHANNEL_TABLE}")
+    spark.range(1).write.saveAsTable(f"{database}.{enrich.CHANNEL_TABLE}")
     with pytest.raises(AnalysisException):
         load_enriched(spark, raw, database, jan(3))
 

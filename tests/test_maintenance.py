@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
-from tests.rows import jan, land_file, video, videos
+from tests.rows import jan, land_file, noon, video, videos
 from viewledger.maintenance.current import upsert_current_videos
 from viewledger.maintenance.history import merge_landed_files, replace_reruns, thin_snapshots
 from viewledger.maintenance.titles import merge_title_history
@@ -54,6 +54,21 @@ def test_title_versions_are_extended_closed_and_not_counted_twice(spark, databas
     ]
 
 
+def test_a_late_title_and_a_corrected_one_are_merged(spark, database):
+    table = f"{database}.titles"
+    first = [video(key, "P", jan(day), title="a") for key in "vw" for day in (1, 3, 4)]
+    merge_title_history(videos(spark, *first), table)
+    late = [video("v", "P", jan(2), title="late"), video("v", "P", jan(4), title="corrected", landed=noon(jan(6)))]
+    merge_title_history(videos(spark, *late, video("w", "P", jan(5), title="a")), table)
+    assert rows_of(spark.table(table), "video_id", "version_no", "title", "valid_to", "snapshots") == [
+        ("v", 1, "a", jan(2), 1),
+        ("v", 2, "late", jan(3), 1),
+        ("v", 3, "a", jan(4), 1),
+        ("v", 4, "corrected", None, 1),
+        ("w", 1, "a", None, 4),
+    ]
+
+
 def test_cleaning_and_thinning_change_nothing_the_second_time(spark, awkward_dir):
     history = load_videos(spark, awkward_dir)
     for job in (replace_reruns, lambda rows: thin_snapshots(rows, jan(31))):

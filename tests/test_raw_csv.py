@@ -87,6 +87,27 @@ def test_a_date_filter_leaves_other_files_unopened(spark, tmp_path):
     assert rows_of(rows, "video_id") == [("wanted",)]
 
 
+def test_one_date_is_written_and_registered_without_listing_the_others(spark, tmp_path, database):
+    root, table = tmp_path / "odd root 100%", f"{database}.video_details"
+    raw_csv.register_table(spark, str(root), VIDEOS, database)
+    for day in range(1, 30):
+        land_file(root, f"video_details/playlist_id=007/inserted_date={jan(day)}/a.csv", "old,t,,1,1,1,1")
+    today = videos(spark, video("new", "007", jan(30)), video("new", "a/b: 5%", jan(30)))
+    raw_csv.write_snapshots(today, str(root), VIDEOS)
+
+    raw_csv.register_table(spark, str(root), VIDEOS, database, [jan(30), jan(31)])
+
+    assert len(raw_csv.read_files(spark, str(root), VIDEOS, [jan(30), jan(31)]).inputFiles()) == 2
+    assert rows_of(read_table(spark, table), "video_id", "playlist_id") == [("new", "007"), ("new", "a/b: 5%")]
+
+
+def test_files_whose_names_hide_them_from_spark_are_read_too(spark, tmp_path):
+    for name in ("a", "_b", ".c"):
+        land_file(tmp_path, f"{FOLDER}/{name}.csv", f"{name},t,,1,1,1,1")
+    records = rows_of(raw_csv.read_records(spark, str(tmp_path), VIDEOS), "video_id", "playlist_id", "file")
+    assert records == [(name, "007", f"file:{tmp_path}/{FOLDER}/{name}.csv") for name in (".c", "_b", "a")]
+
+
 def test_refresh_registers_new_partitions_of_announced_datasets_only(spark, tmp_path, database):
     body = '{"Records": [{"s3": {"object": {"key": "tmp/x"}}}, {"s3": {"object": {"key": "video_details/x"}}}]}'
     schema = "notification_id bigint, received_at timestamp_ntz, body string"

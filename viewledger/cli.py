@@ -8,13 +8,17 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
 
+from viewledger.maintenance.enriched import purge_dropped_channels, reconcile_enriched
+from viewledger.plans.crawl import crawl
 from viewledger.plans.daily import Warehouse, run_daily
-from viewledger.plans.enrich import Layout
+from viewledger.plans.enrich import DEFAULT_MARK, Layout, stored_mark
 from viewledger.plans.ingest import IngestError, ingest_snapshot
-from viewledger.plans.publish import publish_reports
+from viewledger.plans.publish import build_charts, publish_reports, stack_charts
 from viewledger.plans.refresh import refresh_all, refresh_on_arrival
 from viewledger.registry import ready_made_queries
+from viewledger.schemas import DATASETS
 from viewledger.session import build_session
+from viewledger.sources.catalog import create_database
 from viewledger.sources.responses import Responses
 from viewledger.sources.tables import load_table, register_history
 
@@ -63,6 +67,38 @@ def _report(arguments: argparse.Namespace) -> None:
         report.orderBy(*report.columns).show(10, truncate=False)
 
 
+def _charts(arguments: argparse.Namespace) -> None:
+    """Write the points of the pies, trend lines and bars for a run date to a new Parquet folder."""
+    spark, warehouse = _open_warehouse(arguments)
+    charts = build_charts(spark, warehouse.enriched, arguments.run_date, arguments.channel)
+    stack_charts(charts).write.partitionBy("chart").parquet(arguments.output)
+
+
+def _crawl(arguments: argparse.Namespace) -> None:
+    """Read changed raw files by their own headers into typed tables, adding any new columns."""
+    spark = build_session()
+    create_database(spark, arguments.database, f"{arguments.warehouse}/{arguments.database}")
+    for dataset in DATASETS.values():
+        print(dataset.name, *crawl(spark, arguments.raw_root, dataset, arguments.database))
+
+
+def _reconcile(arguments: argparse.Namespace) -> None:
+    """Compare the enriched tables with the raw layer, repair the dates that differ, and show them."""
+    spark, warehouse = _open_warehouse(arguments)
+    refresh_all(spark, arguments.raw_root, warehouse.raw)
+    findings = reconcile_enriched(spark, warehouse.raw, warehouse.enriched, warehouse.archive, arguments.after)
+    findings.where("repaired").orderBy("table_name", "inserted_date").show(1000)
+
+
+def _purge(arguments: argparse.Namespace) -> None:
+    """Remove the channels that are no longer fetched from the enriched tables."""
+    spark, warehouse = _open_warehouse(arguments)
+    if (arguments.run_date - stored_mark(spark, warehouse.enriched)).days >= arguments.grace_days:
+        raise SystemExit("viewledger: no run was loaded within the grace period, so every channel would be removed")
+    removals = purge_dropped_channels(spark, warehouse.enriched, arguments.run_date, arguments.grace_days)
+    removals.groupBy("table_name").sum("rows_removed").orderBy("table_name").show()
+
+
 def _query(arguments: argparse.Namespace) -> None:
     """Run a ready-made query, and store its result or show the start of it."""
     query = ready_made_queries()[arguments.name]
@@ -127,6 +163,16 @@ def _parser() -> argparse.ArgumentParser:
     enrich = command("enrich", _enrich, run_date, raw_root, warehouse)
     enrich.add_argument("--reload-from", type=date.fromisoformat, help="replace this date and all later ones")
     command("report", _report, run_date, warehouse)
+    charts = command("charts", _charts, run_date, warehouse)
+    charts.add_argument("--channel", action="append", required=True, help="a channel name to chart; may be repeated")
+    charts.add_argument("--output", required=True, help="new folder for the points")
+    crawler = command("crawl", _crawl, raw_root)
+    crawler.add_argument("--warehouse", required=True, help="folder for the database, if it does not exist yet")
+    crawler.add_argument("--database", default="crawled", help="database name (default: %(default)s)")
+    reconcile = command("reconcile", _reconcile, raw_root, warehouse)
+    reconcile.add_argument("--after", type=date.fromisoformat, default=DEFAULT_MARK, help="compare only later dates")
+    purge = command("purge", _purge, run_date, warehouse)
+    purge.add_argument("--grace-days", type=int, default=3, help="days without a row (default: %(default)s)")
     query = command("query", _query, data)
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="see the list command")
     query.add_argument("--as-of", type=date.fromisoformat, help="end of the trailing windows, if the query has any")

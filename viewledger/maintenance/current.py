@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from viewledger.operators.groups import greatest_row
 from viewledger.schemas import VIDEO_COUNTERS
-from viewledger.sources.versioned import merge_into
+from viewledger.sources.keyed import merge_into
 
 _DESCRIPTION = ("playlist_id", "title", "published_date")
 _RECENCY = ("inserted_date", "landed_at")
@@ -17,8 +17,9 @@ def upsert_current_videos(batch: DataFrame, table: str) -> None:
     A late row never displaces a newer one, but may lower ``first_seen``. The outcome does not depend on
     how rows are cut into batches, and merging a batch again changes nothing.
     """
-    rows = batch.select("video_id", *_DESCRIPTION, *VIDEO_COUNTERS, *_RECENCY)
-    merge_into(rows.withColumn("first_seen", F.col("inserted_date")), table, _newest_per_video)
+    first_seen = F.col("inserted_date").alias("first_seen")
+    rows = batch.select("video_id", *_DESCRIPTION, *VIDEO_COUNTERS, *_RECENCY, first_seen)
+    merge_into(rows, table, ["video_id"], lambda stored: _newest_per_video(stored.unionByName(rows)))
 
 
 def _newest_per_video(rows: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewledger.defaults import AS_OF, FIRST_BATCH_THROUGH
-from viewledger.maintenance import current, history, paths, titles
+from viewledger.maintenance import current, enriched, history, paths, titles
+from viewledger.plans.enrich import load_enriched
 from viewledger.schemas import PLAYLIST_DAY, VIDEOS
 from viewledger.sources import catalog
 from viewledger.sources.raw_csv import read_records
-from viewledger.sources.tables import load_table, load_videos
+from viewledger.sources.tables import load_table, load_videos, register_history
 from viewledger.sources.uploads import restore_scratch_tree
 
 
@@ -60,3 +61,12 @@ def thin_old_snapshots(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 def repair_snapshot_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The proper partitioned path of every landed file."""
     return paths.repair_snapshot_paths(load_table(spark, data_dir, "snapshot_files"))
+
+
+def purge_dropped_channels(spark: SparkSession, data_dir: str, as_of: date = AS_OF, grace_days: int = 3) -> DataFrame:
+    """Load the history, remove the channels that are no longer fetched, and tell what each date lost and kept."""
+    database = catalog.scratch_database(spark, "enriched")
+    load_enriched(spark, register_history(spark, data_dir), database, as_of)
+    removals = enriched.purge_dropped_channels(spark, database, as_of, grace_days)
+    kept = enriched.daily_table_sizes(spark, database).toDF("table_name", "inserted_date", "rows_kept", "views_kept")
+    return removals.join(kept, ["table_name", "inserted_date"], "left").fillna({"rows_kept": 0})

@@ -5,17 +5,40 @@ from pyspark.sql import functions as F
 
 from viewledger.operators.groups import greatest_row
 from viewledger.schemas import VIDEO_DAY
-from viewledger.sources.versioned import merge_into
+from viewledger.scratch import materialize, reusable
+from viewledger.sources.catalog import append_rows, read_table
+from viewledger.sources.keyed import merge_into
 
 
 def merge_title_history(videos: DataFrame, table: str) -> None:
-    """Merge later snapshots into the title versions in ``table``: extend or close open ones and add new ones.
+    """Merge snapshots into the title versions in ``table``: extend or close open ones and add new ones.
 
     A version has its ``version_no``, ``valid_from``, ``valid_to`` (null while open), the number of its
-    ``snapshots`` and the date it was ``last_seen``. Dates up to a video's last one are taken as merged, so
-    repeating a batch changes nothing; to correct such dates, merge the history into a new table.
+    ``snapshots`` and the date it was ``last_seen``. Each day's titles are also filed in ``<table>_days``. A video
+    with a late or repeated date gets its versions afresh from there, so the order of the batches does not matter.
     """
-    one_day_versions = greatest_row(videos, VIDEO_DAY, ["landed_at", "title"]).select(
+    days, log = reusable(_daily_titles(videos)), f"{table}_days"
+    append_rows(days, log, ["inserted_date"])
+    arrived = _one_day_versions(days)
+
+    def merge(stored: DataFrame) -> DataFrame:
+        together, is_new = stored.unionByName(arrived), F.col("version_no").isNull()
+        overlaps = F.min(F.when(is_new, F.col("valid_from"))) <= F.max(F.when(~is_new, F.col("last_seen")))
+        late = materialize(together.groupBy("video_id").agg(overlaps.alias("is_late")).where("is_late"), "late")
+        if late.isEmpty():
+            return _collapse(together)
+        whole_history = _daily_titles(read_table(videos.sparkSession, log).join(late, "video_id", "left_semi"))
+        return _collapse(together.join(late, "video_id", "left_anti").unionByName(_one_day_versions(whole_history)))
+
+    merge_into(arrived, table, ["video_id"], merge)
+
+
+def _daily_titles(videos: DataFrame) -> DataFrame:
+    return greatest_row(videos, VIDEO_DAY, ["landed_at", "title"])
+
+
+def _one_day_versions(days: DataFrame) -> DataFrame:
+    return days.select(
         "video_id",
         F.lit(None).cast("int").alias("version_no"),
         "title",
@@ -24,20 +47,14 @@ def merge_title_history(videos: DataFrame, table: str) -> None:
         F.lit(1).cast("bigint").alias("snapshots"),
         F.col("inserted_date").alias("last_seen"),
     )
-    merge_into(one_day_versions, table, _collapse)
 
 
 def _collapse(versions: DataFrame) -> DataFrame:
-    """Fuse neighbouring versions that have the same title. Stored ones are those that have a number."""
-    video = Window.partitionBy("video_id")
-    in_order = video.orderBy("valid_from")
-    is_stored = F.col("version_no").isNotNull()
-    merged_through = F.max(F.when(is_stored, F.col("last_seen"))).over(video)
+    """Fuse neighbouring versions that have the same title."""
+    in_order = Window.partitionBy("video_id").orderBy("valid_from")
     opens_version = (F.row_number().over(in_order) == 1) | ~F.col("title").eqNullSafe(F.lag("title").over(in_order))
     return (
-        versions.withColumn("already_merged", F.coalesce(F.col("valid_from") <= merged_through, F.lit(False)))
-        .where(is_stored | ~F.col("already_merged"))
-        .withColumn("version_no", F.sum(opens_version.cast("int")).over(in_order).cast("int"))
+        versions.withColumn("version_no", F.sum(opens_version.cast("int")).over(in_order).cast("int"))
         .groupBy("video_id", "version_no", "title")
         .agg(
             F.min("valid_from").alias("valid_from"),

@@ -4,6 +4,8 @@ Nothing is assumed about a file's columns, so each is read against its own heade
 applies one schema to all files, which is why the text is split by pattern here.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +28,8 @@ def infer_snapshot_schema(files: DataFrame) -> DataFrame:
     for one without values. Records whose length differs from their header's are left out.
     """
     dataset = dataset_of(F.col("object_key"))
-    records = (
-        files.where(F.col("object_key").endswith(".csv") & dataset.isin(*DATASETS))
-        .select(dataset.alias("dataset"), _split_records(F.col("content")).alias("records"))
-        .select("dataset", _split_fields(fold_case(F.get("records", 0))).alias("column_name"), "records")
-        .select("dataset", "column_name", F.posexplode_outer("records").alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
-        .withColumn("value", _split_fields(F.col("record")))
-    )
+    known = files.where(F.col("object_key").endswith(".csv") & dataset.isin(*DATASETS))
+    records = headed_records(known.withColumn("dataset", dataset), ["dataset"])
     cells = F.when(F.size("value") == F.size("column_name"), F.arrays_zip("column_name", "value"))
     counts = (
         records.select("dataset", F.inline(cells))
@@ -46,7 +42,19 @@ def infer_snapshot_schema(files: DataFrame) -> DataFrame:
     return counts.withColumn("inferred_type", inferred)
 
 
-def _split_records(content: Column) -> Column:
+def headed_records(files: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """Each ``record`` of the files' ``content``, with its ``value`` list and its header's ``column_name`` list."""
+    return (
+        files.select(*carried, split_records(F.col("content")).alias("records"))
+        .select(*carried, _split_fields(fold_case(F.get("records", 0))).alias("column_name"), "records")
+        .select(*carried, "column_name", F.posexplode_outer("records").alias("record_no", "record"))
+        .where(F.col("record_no") > 0)
+        .withColumn("value", _split_fields(F.col("record")))
+    )
+
+
+def split_records(content: Column) -> Column:
+    """The records of a CSV text, its header included, without line ends and blank lines."""
     return F.array_remove(F.regexp_extract_all(content, F.lit(_RECORD), 1), "")
 
 

@@ -9,18 +9,18 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from viewledger.operators.joins import overlay
-from viewledger.operators.snapshots import is_after, rows_after
+from viewledger.operators.groups import distinct_values
+from viewledger.operators.joins import join_skewed, overlay
+from viewledger.operators.snapshots import is_after, is_on, latest_per_key, rows_after, snapshot_dates
 from viewledger.operators.videos import video_daily_facts, video_dimension
-from viewledger.plans.raw import read_raw
+from viewledger.plans.raw import RawLayer
 from viewledger.plans.rollup import monthly_rollup
-from viewledger.schemas import CHANNELS, MONTHLY_TOTALS, VIDEO_COUNTERS, VIDEOS
-from viewledger.scratch import reusable
-from viewledger.session import side_by_side
+from viewledger.schemas import CHANNELS, MONTHLY_TOTALS, PLAYLIST_DAY, VIDEO_COUNTERS
+from viewledger.scratch import fits_broadcast, materialize, reusable
 from viewledger.sources import catalog
 
 log = logging.getLogger(__name__)
@@ -83,6 +83,21 @@ def declare_enriched_tables(spark: SparkSession, database: str, layout: Layout =
         catalog.declare_table(spark, f"{database}.{table}", columns, layout.partition_by(table))
 
 
+def newest_loaded_date(spark: SparkSession, database: str, table: str) -> date | None:
+    """The newest date in one of the daily tables, or None if it is missing or empty."""
+    return catalog.newest_stored_date(spark, f"{database}.{table}", calendar=f"{database}.{FACT_TABLE}")
+
+
+def stored_mark(spark: SparkSession, database: str, default: date = DEFAULT_MARK) -> date:
+    """The date through which the enriched tables are complete."""
+    return _mark(_newest_dates(spark, database), default)
+
+
+def daily_contents(videos: DataFrame, channels: DataFrame) -> dict[str, DataFrame]:
+    """What raw rows become in each of the three daily tables."""
+    return {FACT_TABLE: video_daily_facts(videos), DIMENSION_TABLE: video_dimension(videos), CHANNEL_TABLE: channels}
+
+
 def load_enriched(
     spark: SparkSession,
     raw_database: str,
@@ -91,79 +106,89 @@ def load_enriched(
     *,
     archive_database: str | None = None,
     reload_from: date | None = None,
+    redo: bool = False,
     default_mark: date = DEFAULT_MARK,
     layout: Layout = Layout(),
     on_written: Callable[[str], None] | None = None,
 ) -> LoadResult:
     """Load the raw rows dated after the mark, replacing those dates. Do nothing if the mark is ``as_of``.
 
-    A file that lands after its date was loaded lies behind the mark. ``reload_from`` picks it up: that
-    date and all later ones are replaced, whatever the mark. It never skips dates that are still due, which
-    would leave a hole for good.
+    A file that lands after its date was loaded lies behind the mark. ``reload_from`` picks it up: exactly that
+    date and all later ones are replaced, whatever the mark. With ``redo``, the dates after the mark are loaded as
+    usual, and so are those from ``as_of`` on that were loaded before.
 
     ``archive_database`` holds the older part of the raw history, if that is kept apart. ``on_written`` is
     told each table's name as soon as it is stored.
     """
-    newest = {
-        table: catalog.newest_stored_date(spark, f"{target_database}.{table}")
-        for table in (DIMENSION_TABLE, CHANNEL_TABLE)
-    }
-    mark = default_mark if None in newest.values() else min(newest.values())
+    newest = _newest_dates(spark, target_database)
+    mark = _mark(newest, default_mark)
     if reload_from is not None:
-        mark = min(mark, reload_from - timedelta(days=1))
+        mark = reload_from - timedelta(days=1)
+    elif redo:
+        mark = min(mark, as_of - timedelta(days=1))
     elif mark == as_of:
         log.info("Nothing to load: %s is complete through %s", target_database, as_of)
         return LoadResult(mark, loaded=False)
 
-    @cache
-    def raw_rows(after: date) -> list[DataFrame]:
-        return side_by_side(
-            spark, lambda dataset: read_raw(spark, dataset, raw_database, after, archive_database), [VIDEOS, CHANNELS]
-        )
-
+    raw = RawLayer(spark, raw_database, archive_database)
     declare_enriched_tables(spark, target_database, layout)
     with catalog.partition_writes(spark):
-        videos, channels = raw_rows(mark)
-        contents = {
-            FACT_TABLE: video_daily_facts(videos),
-            DIMENSION_TABLE: video_dimension(videos),
-            CHANNEL_TABLE: channels,
-        }
-        if _only_adds_dates(spark, target_database, mark):
-            contents[MONTHLY_TABLE] = _updated_monthly(target_database, videos, channels)
-        else:
-            contents[MONTHLY_TABLE] = monthly_rollup(*raw_rows(min(mark, default_mark)), "latest")
+        videos, channels = raw.read(is_after(mark), keep_rejects=True)
+        # One summary of a large increment tells both its playlists' newest dates and how to lay out its files.
+        placed = None if fits_broadcast(videos) else materialize(catalog.placement(videos, PLAYLIST_DAY), "placement")
+        monthly = monthly_rollup(latest_per_key(videos, ["playlist_id"], dated_by=placed), channels)
+        if mark > default_mark:
+            monthly = reusable(monthly)
+            monthly = overlay(monthly_through(raw, target_database, mark, monthly), monthly, ["playlist_id"])
+        contents = {**daily_contents(videos, channels), MONTHLY_TABLE: monthly}
 
         # The table that is furthest behind holds the mark back, so it is written last.
         mark_tables = sorted(newest, key=lambda table: newest[table] or date.min, reverse=True)
         for table in (FACT_TABLE, MONTHLY_TABLE, *mark_tables):
-            _store(contents[table], target_database, table, layout, mark)
+            _store(contents[table], target_database, table, layout, mark, None if table == CHANNEL_TABLE else placed)
             if on_written:
                 on_written(table)
     return LoadResult(mark, loaded=True)
 
 
-def _only_adds_dates(spark: SparkSession, database: str, mark: date) -> bool:
-    """Whether this is an ordinary daily load, rather than a first load, a restart or a reload.
+def monthly_through(raw: RawLayer, database: str, day: date, superseded: DataFrame | None = None) -> DataFrame:
+    """The monthly table as it is without the snapshots after ``day``.
 
-    In an ordinary load every playlist that changes has its newest snapshot in the increment, and the others
-    can keep their monthly rows. Otherwise those rows may stem from dates that are being replaced.
+    Only the playlists that have such snapshots are summed again, from the raw rows of their last loaded date
+    before. Those in ``superseded`` are left as they are, for the caller to replace. An emptied table is made anew.
     """
-    facts, monthly = (catalog.read_table(spark, f"{database}.{table}") for table in (FACT_TABLE, MONTHLY_TABLE))
-    return not monthly.isEmpty() and rows_after(facts, mark).isEmpty()
+    stored = catalog.read_table(raw.spark, f"{database}.{MONTHLY_TABLE}")
+    dimension = catalog.read_table(raw.spark, f"{database}.{DIMENSION_TABLE}")
+    ahead = dimension if stored.isEmpty() else rows_after(dimension, day)
+    if ahead.isEmpty():
+        return stored
+    stale = distinct_values(ahead, ["playlist_id"])
+    stale = materialize(stale if superseded is None else stale.subtract(superseded.select("playlist_id")), "playlists")
+    if stale.isEmpty():
+        return stored
+
+    last_date = F.max("inserted_date").alias("inserted_date")
+    last_loaded = dimension.where(~is_after(day)).groupBy("playlist_id").agg(last_date)
+    wanted = materialize(last_loaded.join(stale, "playlist_id"), "playlist-days")
+    videos, channels = raw.read(is_on(snapshot_dates(wanted)))
+    summed_again = monthly_rollup(join_skewed(videos, wanted, PLAYLIST_DAY, "left_semi"), channels)
+    return join_skewed(stored, stale, ["playlist_id"], "left_anti").unionByName(summed_again)
+
+
+def _newest_dates(spark: SparkSession, database: str) -> dict[str, date | None]:
+    return {table: newest_loaded_date(spark, database, table) for table in (DIMENSION_TABLE, CHANNEL_TABLE)}
 
 
-def _updated_monthly(database: str, videos: DataFrame, channels: DataFrame) -> DataFrame:
-    stored = videos.sparkSession.table(f"{database}.{MONTHLY_TABLE}")
-    return overlay(stored, reusable(monthly_rollup(videos, channels, "latest")), ["playlist_id"])
+def _mark(newest: dict[str, date | None], default: date) -> date:
+    return default if None in newest.values() else min(newest.values())
 
 
-def _store(rows: DataFrame, database: str, table: str, layout: Layout, mark: date) -> None:
+def _store(rows: DataFrame, database: str, table: str, layout: Layout, mark: date, placed: DataFrame | None) -> None:
     name, partition_by = f"{database}.{table}", layout.partition_by(table)
     if table == MONTHLY_TABLE:
         catalog.replace_all_partitions(rows, name, partition_by)
         log.info("Replaced %s", name)
     else:
-        rebalance = catalog.worth_rebalancing(rows, partition_by)
+        rebalance = catalog.worth_rebalancing(rows, partition_by, placed)
         catalog.replace_partitions(rows, name, partition_by, scope=is_after(mark), rebalance=rebalance)
         log.info("Replaced the dates after %s in %s", mark, name)

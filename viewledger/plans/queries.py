@@ -1,11 +1,12 @@
 """Ready-made queries that run a job of the daily chain into scratch space and return what it stored."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.defaults import AS_OF
+from viewledger.defaults import AS_OF, CHARTED_CHANNELS
 from viewledger.functions.counters import resolve_choice
 from viewledger.operators.snapshots import high_water_mark, snapshot_dates
 from viewledger.operators.videos import resolve_counters
@@ -92,9 +93,15 @@ def monthly_rollup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_reports(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Load the whole raw history, build the five reports from the enriched tables, and stack them."""
-    database = catalog.scratch_database(spark, "enriched")
-    enrich.load_enriched(spark, register_history(spark, data_dir), database, as_of, default_mark=date.min)
-    return publish.stack_reports(publish.build_reports(spark, database, as_of))
+    return publish.stack_reports(publish.build_reports(spark, _load_everything(spark, data_dir, as_of), as_of))
+
+
+def publish_charts(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, channel_names: Sequence[str] = CHARTED_CHANNELS
+) -> DataFrame:
+    """Load the whole raw history, derive the pies, trend lines and bars from the enriched tables, and stack them."""
+    database = _load_everything(spark, data_dir, as_of)
+    return publish.stack_charts(publish.build_charts(spark, database, as_of, channel_names))
 
 
 def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +114,9 @@ def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         reports = run_daily(spark, run_date, data_dir, f"{folder}/files", warehouse)
         counts = reports["video_counts"].select(*counts.columns)
     return counts
+
+
+def _load_everything(spark: SparkSession, data_dir: str, as_of: date) -> str:
+    database = catalog.scratch_database(spark, "enriched")
+    enrich.load_enriched(spark, register_history(spark, data_dir), database, as_of, default_mark=date.min)
+    return database

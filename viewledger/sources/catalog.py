@@ -7,11 +7,12 @@ By default a write first *rebalances* its rows: a shuffle gathers small partitio
 gives few and evenly sized files. :func:`worth_rebalancing` tells whether it can be skipped.
 """
 
+import json
 import re
 from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from datetime import date
-from typing import Literal
+from itertools import islice
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,10 +24,9 @@ from viewledger.scratch import fits_broadcast, materialize, scratch_folder
 from viewledger.session import many_folder_settings, session_settings
 from viewledger.sources.folders import Folder
 
-Overwrite = Literal["dynamic", "static"]
-
 _FEW_FILES = 16
 _LARGE_FILE_ROWS = 250_000
+_PARTITIONS_PER_STATEMENT = 500
 
 
 def quoted(name: str) -> str:
@@ -97,6 +97,22 @@ def recover_partitions(spark: SparkSession, table: str) -> None:
         spark.catalog.recoverPartitions(table)
 
 
+def add_partitions(partitions: DataFrame, table: str) -> None:
+    """Register the partitions that the catalog lacks, given as rows of their values and their ``location``."""
+    names = [name for name in partitions.columns if name != "location"]
+    clauses = (
+        f"PARTITION ({', '.join(f'{name} = {literal(row[name])}' for name in names)}) LOCATION {literal(row.location)}"
+        for row in partitions.toLocalIterator()
+    )
+    while batch := list(islice(clauses, _PARTITIONS_PER_STATEMENT)):
+        partitions.sparkSession.sql(f"ALTER TABLE {quoted(table)} ADD IF NOT EXISTS {' '.join(batch)}")
+
+
+def registered_partitions(spark: SparkSession, table: str) -> DataFrame:
+    """Each ``partition`` that the catalog knows, spelt as its folders are."""
+    return spark.sql(f"SHOW PARTITIONS {quoted(table)}")
+
+
 def partition_columns(spark: SparkSession, table: str) -> list[str]:
     """The columns by which the catalog says a table is partitioned."""
     described = [line.col_name for line in spark.sql(f"DESCRIBE TABLE {quoted(table)}").collect()]
@@ -109,15 +125,17 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
-def newest_stored_date(spark: SparkSession, table: str) -> date | None:
+def newest_stored_date(spark: SparkSession, table: str, calendar: str | None = None) -> date | None:
     """The newest ``inserted_date`` with a row, found from the catalog's partitions instead of a full scan.
 
-    None means that the table is missing or empty; any other trouble is raised.
+    None means that the table is missing or empty; any other trouble is raised. For a table with many partitions
+    a date, ``calendar`` names one that is partitioned by date alone and has at least the same dates.
     """
     if not spark.catalog.tableExists(table):
         return None
+    finer = calendar and spark.catalog.tableExists(calendar) and len(partition_columns(spark, table)) > 1
     day = F.regexp_extract("partition", "(?:^|/)inserted_date=([^/]+)", 1).cast("date")
-    registered = spark.sql(f"SHOW PARTITIONS {quoted(table)}").select(day.alias("inserted_date"))
+    registered = registered_partitions(spark, calendar if finer else table).select(day.alias("inserted_date"))
     stored = read_table(spark, table)
     for candidate in reversed(snapshot_dates(registered)):
         if not stored.where(F.col("inserted_date") == candidate).isEmpty():
@@ -125,21 +143,28 @@ def newest_stored_date(spark: SparkSession, table: str) -> date | None:
     return None
 
 
-def partition_writes(spark: SparkSession, overwrite: Overwrite = "dynamic") -> AbstractContextManager[None]:
+def partition_writes(spark: SparkSession) -> AbstractContextManager[None]:
     """The session settings under which partitions are written. Hold them while writing from several threads."""
     # For tables only the session setting counts. As a writer option it is ignored, and all partitions go.
-    mode = {"spark.sql.sources.partitionOverwriteMode": overwrite}
+    mode = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
     return session_settings(spark, {**many_folder_settings(spark), **mode})
 
 
-def worth_rebalancing(rows: DataFrame, partition_by: Sequence[str]) -> bool:
+def placement(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``count`` of rows that each ``task`` holds for each combination of ``columns``."""
+    return rows.groupBy(F.spark_partition_id().alias("task"), *columns).count()
+
+
+def worth_rebalancing(rows: DataFrame, partition_by: Sequence[str], placed: DataFrame | None = None) -> bool:
     """Whether ``rows`` are few, or would make many small files if written from the tasks that hold them.
 
     Finding out takes a pass over the partition columns, which for a plain scan is far cheaper than a shuffle.
+    It takes none if a :func:`placement` by at least those columns is at hand as ``placed``.
     """
     if fits_broadcast(rows):
         return True
-    files = rows.groupBy(F.spark_partition_id(), *partition_by).count()
+    placed = placement(rows, partition_by) if placed is None else placed
+    files = placed.groupBy("task", *partition_by).agg(F.sum("count").alias("count"))
     few_files = F.count("*") <= _FEW_FILES * F.count_distinct(F.struct(*partition_by))
     return not files.agg(few_files | (F.avg("count") >= _LARGE_FILE_ROWS)).first()[0]
 
@@ -147,7 +172,7 @@ def worth_rebalancing(rows: DataFrame, partition_by: Sequence[str]) -> bool:
 def append_rows(rows: DataFrame, table: str, partition_by: Sequence[str], rebalance: bool = True) -> None:
     """Add rows to a partitioned table, creating it if need be. Its earlier files are not touched."""
     _prepare(rows, table, partition_by)
-    _insert(rows, table, partition_by, None, rebalance)
+    _insert(rows, table, partition_by, False, rebalance)
 
 
 def replace_partitions(
@@ -158,32 +183,26 @@ def replace_partitions(
     Stored partitions that match the condition ``scope`` but get no rows are emptied, so that everything
     in scope is replaced. All other partitions stay as they are.
     """
-    spark = rows.sparkSession
     is_new = _prepare(rows, table, partition_by)
-    vacated = []
-    if scope is not None and not is_new:
-        in_scope = read_table(spark, table).where(scope)
-        vacated = [] if in_scope.isEmpty() else _vacated(in_scope, rows, partition_by).collect()
-    _insert(rows, table, partition_by, "dynamic", rebalance)
-    for partition in vacated:
-        values = ", ".join(f"{name} = {literal(partition[name])}" for name in partition_by)
-        nulls = ", ".join("NULL" for name in spark.table(table).columns if name not in partition_by)
-        spark.sql(f"INSERT OVERWRITE {quoted(table)} PARTITION ({values}) SELECT {nulls} WHERE false")
+    if scope is None or is_new or (in_scope := read_table(rows.sparkSession, table).where(scope)).isEmpty():
+        _insert(rows, table, partition_by, True, rebalance)
+        return
+    unused = in_scope.select(*partition_by).distinct().subtract(rows.select(*partition_by).distinct())
+    vacated = materialize(unused, "vacated")
+    _insert(rows, table, partition_by, True, rebalance)
+    if not vacated.isEmpty():
+        _empty_partitions(vacated, table)
 
 
 def replace_all_partitions(rows: DataFrame, table: str, partition_by: Sequence[str]) -> None:
     """Make ``rows``, which may be derived from the table itself, the whole content of a partitioned table.
 
-    The table stays readable meanwhile, unless one of its partitions has to go altogether.
+    Partitions that have to go are emptied last, so a job that stops half way loses no row that was to stay.
     """
-    is_new = _prepare(rows, table, partition_by)
-    stored = read_table(rows.sparkSession, table)
-    if is_new or stored.isEmpty():
-        _insert(rows, table, partition_by, "dynamic")
-        return
-    staged = materialize(rows, "replacement")
-    covers_all = _vacated(stored, staged, partition_by).isEmpty()
-    _insert(staged, table, partition_by, "dynamic" if covers_all else "static")
+    if _prepare(rows, table, partition_by) or read_table(rows.sparkSession, table).isEmpty():
+        _insert(rows, table, partition_by, True)
+    else:
+        replace_partitions(materialize(rows, "replacement"), table, partition_by, scope=F.lit(True))
 
 
 def store_scratch_table(rows: DataFrame, name: str, partition_by: Sequence[str]) -> DataFrame:
@@ -215,14 +234,24 @@ def _prepare(rows: DataFrame, table: str, partition_by: Sequence[str]) -> bool:
     return is_new
 
 
-def _vacated(stored: DataFrame, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    return stored.select(*partition_by).distinct().subtract(rows.select(*partition_by).distinct())
+def _empty_partitions(partitions: DataFrame, table: str) -> None:
+    """Empty any number of partitions in one job.
 
+    An overwrite replaces only partitions that get a row. As CSV, a row that is a single null makes a file of no
+    bytes, which readers of any format pass over.
+    """
+    spark = partitions.sparkSession
+    location = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(table)} AS JSON").first()[0])["location"]
+    blanks = partitions.withColumn("_nothing", F.lit(None).cast("string"))
+    with partition_writes(spark):
+        blanks.write.partitionBy(*partitions.columns).option("partitionOverwriteMode", "dynamic").csv(
+            location, mode="overwrite"
+        )
+    spark.catalog.refreshTable(table)
 
-def _insert(
-    rows: DataFrame, table: str, partition_by: Sequence[str], overwrite: Overwrite | None, rebalance: bool = True
-) -> None:
+
+def _insert(rows: DataFrame, table: str, partition_by: Sequence[str], overwrite: bool, rebalance: bool = True) -> None:
     lined_up = conform(rows, table)
     arranged = lined_up.hint("rebalance", *partition_by) if rebalance else lined_up
-    with partition_writes(rows.sparkSession, overwrite or "dynamic"):
-        arranged.write.insertInto(table, overwrite=bool(overwrite))
+    with partition_writes(rows.sparkSession):
+        arranged.write.insertInto(table, overwrite=overwrite)

@@ -1,5 +1,7 @@
 """Folder metadata on any storage that Spark itself can read."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +9,8 @@ class Folder:
     """A location on one of the session's Hadoop file systems."""
 
     def __init__(self, spark: SparkSession, location: str):
-        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        path = self._hadoop.Path(location)
         self._file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._file_system.makeQualified(path)
 
@@ -21,6 +24,11 @@ class Folder:
         """The location as an escaped URL."""
         return self._path.toUri().toASCIIString()
 
+    @property
+    def arrow_url(self) -> str:
+        """The URL by which ``pyarrow.fs`` finds the location."""
+        return re.sub("^s3a:", "s3:", self.url)
+
     @property
     def url_path(self) -> str:
         """The path without scheme and host, escaped as in Spark's ``_metadata.file_path``."""
@@ -44,6 +52,25 @@ class Folder:
             stream.close()
         return path.toUri().toASCIIString()
 
+    def pattern(self, below: str) -> str:
+        """The glob pattern ``below`` the folder in full, with the folder's own name taken literally."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.location) + f"/{below}"
+
+    def has(self, below: str) -> bool:
+        """Whether anything matches a glob pattern. Only levels with a wildcard are listed."""
+        return bool(self._file_system.globStatus(self._hadoop.Path(self.pattern(below))))
+
+    def find(self, below: str) -> list[str]:
+        """The paths, from the folder on, of whatever matches a glob pattern."""
+        entries = self._file_system.globStatus(self._hadoop.Path(self.pattern(below))) or []
+        return [entry.getPath().toString().removeprefix(f"{self.location}/") for entry in entries]
+
+    def copy(self, name: str, target: "Folder", target_name: str) -> None:
+        """Copy one of the folder's files into another folder."""
+        source, destination = self._path.suffix(f"/{name}"), target._path.suffix(f"/{target_name}")
+        settings = self._file_system.getConf()
+        self._hadoop.FileUtil.copy(self._file_system, source, target._file_system, destination, False, settings)
+
     def names(self) -> list[str]:
         """The sorted names of the entries directly in the folder."""
         entries = self._file_system.listStatus(self._path) if self.exists() else []

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewledger.operators.ordered import batch_ids, number_rows
 from viewledger.schemas import CHANNELS, PLAYLIST_DAY, VIDEOS, Dataset
 from viewledger.scratch import scratch_folder
-from viewledger.sources import catalog, notifications, playlists, raw_csv, responses, versioned
+from viewledger.sources import catalog, notifications, playlists, raw_csv, responses
 from viewledger.sources.tables import load_channels, load_table, load_videos, register_history, sql_over_views
 from viewledger.sources.uploads import restore_scratch_tree
 
@@ -94,7 +94,7 @@ def _read_landed(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFr
     root = restore_scratch_tree(load_table(spark, data_dir, "snapshot_files"), dataset)
     records = raw_csv.read_records(spark, root, dataset)
     rejects = catalog.scratch_table(spark, f"rejected_{dataset.name}")
-    versioned.replace_table(raw_csv.rejected_records(records), rejects)
+    raw_csv.rejected_records(records).write.saveAsTable(rejects, format="parquet")
     spark.table(rejects).createOrReplaceTempView(f"rejected_{dataset.name}")
     rows = raw_csv.sound_rows(records, dataset.columns)
     rows.createOrReplaceTempView(f"raw_{dataset.name}")

@@ -16,8 +16,9 @@ from viewledger.functions.keys import key_pattern, partition_of, percent_decode
 from viewledger.operators.columns import with_columns_once
 from viewledger.operators.snapshots import snapshot_dates
 from viewledger.schemas import Dataset, ddl
+from viewledger.scratch import scratch_folder
 from viewledger.session import many_folder_settings, session_settings
-from viewledger.sources.catalog import declare_table, recover_partitions
+from viewledger.sources.catalog import add_partitions, declare_table, recover_partitions
 from viewledger.sources.folders import Folder
 
 MALFORMED = "malformed_record"
@@ -50,9 +51,28 @@ _COMPLAINTS = {"date": "bad_date", "bigint": "bad_counter"}
 
 
 def read_records(spark: SparkSession, root: str, dataset: Dataset) -> DataFrame:
-    """The records of all the dataset's files. Files outside its folder layout are ignored."""
+    """The records of all the dataset's files. Files outside its folder layout are ignored.
+
+    Spark never reads a file whose name begins with ``_`` or ``.``, so such files are read from copies.
+    """
+    folder = Folder(spark, f"{root}/{dataset.name}")
     reader = spark.read.format("csv").schema(ddl(_text_fields(dataset))).options(**_READ_OPTIONS)
-    return _check(_place(_load(spark, reader, root, dataset), root, dataset), dataset)
+    records = check_records(_trim_lines(_scan(spark, reader, root, dataset), dataset), dataset)
+    hidden = folder.find("/".join([*(f"{name}=*" for name in dataset.partition_by), "[._]*.csv"]))
+    if not hidden:
+        return records
+    copy_root = scratch_folder(spark, "raw")
+    copies = Folder(spark, f"{copy_root}/{dataset.name}")
+    for path in hidden:
+        folder.copy(path, copies, "/-".join(path.rsplit("/", 1)))
+    renamed = F.regexp_replace(F.substring_index("file", "/", -1 - len(dataset.partition_by)), r"/-([^/]*)\z", "/$1")
+    origin = F.concat(F.lit(folder.url.replace(":///", ":/", 1) + "/"), renamed)
+    return records.unionByName(read_records(spark, copy_root, dataset).withColumn("file", origin))
+
+
+def read_files(spark: SparkSession, root: str, dataset: Dataset, dates: Sequence[date] | None = None) -> DataFrame:
+    """The dataset's files with their ``length`` and ``content``. Given ``dates``, no other date's are even listed."""
+    return _scan(spark, spark.read.format("binaryFile"), root, dataset, dates)
 
 
 def read_snapshots(spark: SparkSession, root: str, dataset: Dataset) -> DataFrame:
@@ -65,21 +85,30 @@ def stream_records(spark: SparkSession, root: str, dataset: Dataset, options: Ma
     folder = Folder(spark, f"{root}/{dataset.name}")
     folder.create()
     reader = spark.readStream.schema(ddl(_text_fields(dataset))).options(**_READ_OPTIONS, **_LISTING_OPTIONS)
-    return _check(_place(reader.options(**options).csv(folder.location), root, dataset), dataset)
+    lines = _place(reader.options(**options).csv(folder.location), root, dataset)
+    return check_records(_trim_lines(lines, dataset), dataset)
 
 
-def register_table(spark: SparkSession, root: str, dataset: Dataset, database: str) -> None:
+def register_table(
+    spark: SparkSession, root: str, dataset: Dataset, database: str, dates: Sequence[date] | None = None
+) -> None:
     """Create a catalog table over the dataset's folder if there is none, and register new partitions.
 
-    All its columns are text, so no junk value or oddly named folder can make it unreadable.
+    All its columns are text, so no junk value or oddly named folder can make it unreadable. Given ``dates``, a
+    table that exists gets the partitions of those alone, and the folders of other dates are not visited.
     """
     table, location = f"{database}.{dataset.name}", f"{root}/{dataset.name}"
     columns = {**_text_fields(dataset), **dict.fromkeys(dataset.partition_by, "string")}
     is_new = declare_table(
         spark, table, columns, dataset.partition_by, location=location, file_format="csv", options=_READ_OPTIONS
     )
-    if not is_new:
+    if is_new:
+        return
+    if dates is None:
         recover_partitions(spark, table)
+    else:
+        folder = percent_decode(F.regexp_replace("file", r"/[^/]*\z", "")).alias("location")
+        add_partitions(read_files(spark, root, dataset, dates).select(*dataset.partition_by, folder).distinct(), table)
 
 
 def table_records(scan: DataFrame, dataset: Dataset) -> DataFrame:
@@ -89,7 +118,24 @@ def table_records(scan: DataFrame, dataset: Dataset) -> DataFrame:
         .withColumns({"inserted_date": to_iso_date(F.col("inserted_date")), **_origin()})
         .where(F.col("inserted_date").isNotNull())
     )
-    return _check(placed, dataset)
+    return check_records(_trim_lines(placed, dataset), dataset)
+
+
+def check_records(text: DataFrame, dataset: Dataset, carried: Sequence[str] = ()) -> DataFrame:
+    """Give a dataset's text fields their types and find each record's first fault. ``carried`` columns stay too."""
+    kinds = {name: kind for name, kind in dataset.fields.items() if kind in _PARSERS}
+    parsed = with_columns_once(text, {f"_{name}": _PARSERS[kind](F.col(name)) for name, kind in kinds.items()})
+    typed = {name: F.col(f"_{name}") for name in kinds}
+
+    reason = (
+        F.when(F.col(MALFORMED).isNotNull(), "wrong_field_count")
+        .when(F.col(dataset.identifier).isNull(), "missing_id")
+    )
+    for name, kind in kinds.items():
+        reason = reason.when(F.col(name).isNotNull() & typed[name].isNull(), _COMPLAINTS[kind])
+    evidence = F.coalesce(F.col(MALFORMED), F.to_json(F.struct(*dataset.fields)))
+    checked = parsed.withColumns({**typed, "reason": reason, "evidence": F.when(reason.isNotNull(), evidence)})
+    return checked.select(*dataset.columns, *carried, "file", "landed_at", "reason", "evidence")
 
 
 def sound_rows(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -114,8 +160,7 @@ def write_snapshots(rows: DataFrame, root: str, dataset: Dataset, run_dates: Seq
         return
 
     run_dates = snapshot_dates(rows) if run_dates is None else run_dates
-    files = _place(_load(spark, spark.read.format("binaryFile"), root, dataset), root, dataset)
-    written_before = files.where(F.col("inserted_date").isin(*run_dates)).select(*dataset.partition_by)
+    written_before = read_files(spark, root, dataset, run_dates).select(*dataset.partition_by)
     # Appending takes half the time of an overwrite, but would also commit what a killed job has left behind.
     if written_before.isEmpty() and not Folder(spark, f"{location}/_temporary").exists():
         _write(rows, location, dataset, "append")
@@ -139,10 +184,15 @@ def _text_fields(dataset: Dataset) -> dict[str, str]:
     return dict.fromkeys([*dataset.fields, MALFORMED], "string")
 
 
-def _load(spark: SparkSession, reader: DataFrameReader, root: str, dataset: Dataset) -> DataFrame:
+def _scan(
+    spark: SparkSession, reader: DataFrameReader, root: str, dataset: Dataset, dates: Sequence[date] | None = None
+) -> DataFrame:
     folder = Folder(spark, f"{root}/{dataset.name}")
+    above_dates = "".join(f"{name}=*/" for name in dataset.partition_by[:-1])
+    wanted = [""] if dates is None else [f"{above_dates}inserted_date={day}" for day in dates]
     with session_settings(spark, many_folder_settings(spark)):
-        return reader.options(**_LISTING_OPTIONS).load([folder.location] if folder.exists() else [])
+        rows = reader.options(**_LISTING_OPTIONS).load([folder.pattern(below) for below in wanted if folder.has(below)])
+    return _place(rows, root, dataset)
 
 
 def _origin() -> dict[str, Column]:
@@ -161,22 +211,8 @@ def _place(scan: DataFrame, root: str, dataset: Dataset) -> DataFrame:
     return placed.withColumn("playlist_id", percent_decode(percent_decode(F.col("playlist_id"))))
 
 
-def _check(text: DataFrame, dataset: Dataset) -> DataFrame:
-    """Give the fields their types and find each record's first fault."""
+def _trim_lines(text: DataFrame, dataset: Dataset) -> DataFrame:
+    """Take off the CR of each CRLF, and leave out lines that hold nothing else."""
     first, *others, last = dataset.fields
     blank_line = F.col(first).eqNullSafe("\r") & F.coalesce(*others, last).isNull()
-    lines = text.where(~blank_line).withColumn(last, F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")))
-
-    kinds = {name: kind for name, kind in dataset.fields.items() if kind in _PARSERS}
-    parsed = with_columns_once(lines, {f"_{name}": _PARSERS[kind](F.col(name)) for name, kind in kinds.items()})
-    typed = {name: F.col(f"_{name}") for name in kinds}
-
-    reason = (
-        F.when(F.col(MALFORMED).isNotNull(), "wrong_field_count")
-        .when(F.col(dataset.identifier).isNull(), "missing_id")
-    )
-    for name, kind in kinds.items():
-        reason = reason.when(F.col(name).isNotNull() & typed[name].isNull(), _COMPLAINTS[kind])
-    evidence = F.coalesce(F.col(MALFORMED), F.to_json(F.struct(*dataset.fields)))
-    checked = parsed.withColumns({**typed, "reason": reason, "evidence": F.when(reason.isNotNull(), evidence)})
-    return checked.select(*dataset.columns, "file", "landed_at", "reason", "evidence")
+    return text.where(~blank_line).withColumn(last, F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")))

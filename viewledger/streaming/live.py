@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from viewledger.functions.dates import month_key
 from viewledger.operators.groups import greatest_row
 from viewledger.schemas import MONTHLY_TOTALS, PLAYLIST_VIDEO, VIDEO_COUNTERS
-from viewledger.sources.catalog import read_table
-from viewledger.sources.versioned import merge_into, open_table, replace_table
+from viewledger.sources.keyed import merge_into, open_table, upsert
 from viewledger.streaming.sinks import run_available, upserting
 
 MILESTONES = (1_000, 10_000, 100_000, 1_000_000)
@@ -21,7 +20,7 @@ def track_current_channels(channels: DataFrame, table: str, checkpoint: str) ->
     rows = channels.select("playlist_id", "channel_name", "subscriber", "views", "videos", "inserted_date", "landed_at")
 
     def merge(batch: DataFrame, _: int) -> None:
-        merge_into(batch, table, lambda known: greatest_row(known, ["playlist_id"], order))
+        _keep_greatest(batch, table, ["playlist_id"], order)
 
     open_table(channels.sparkSession, table, dict(rows.dtypes))
     run_available(channels.sparkSession, {table: rows.writeStream.foreachBatch(merge)}, checkpoint)
@@ -38,13 +37,17 @@ def track_monthly_totals(videos: DataFrame, table: str, checkpoint: str) -> None
     rows = videos.select(*PLAYLIST_VIDEO, *order)
 
     def merge(batch: DataFrame, _: int) -> None:
-        merge_into(batch, contributions, lambda known: greatest_row(known, PLAYLIST_VIDEO, order))
-        replace_table(_monthly_totals(read_table(batch.sparkSession, contributions)), table)
+        upsert(_monthly_totals(_keep_greatest(batch, contributions, PLAYLIST_VIDEO, order)), table, ["playlist_id"])
 
     open_table(videos.sparkSession, table, dict(_monthly_totals(rows).dtypes))
     run_available(videos.sparkSession, {table: rows.writeStream.foreachBatch(merge)}, checkpoint)
 
 
+def _keep_greatest(batch: DataFrame, table: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Merge a batch into a table that is parted by playlist, and return the parts that it touched."""
+    return merge_into(batch, table, ["playlist_id"], lambda known: greatest_row(known.unionByName(batch), keys, order))
+
+
 def _monthly_totals(contributions: DataFrame) -> DataFrame:
     return contributions.groupBy("playlist_id", month_key(F.col("published_date")).alias("published_month")).agg(
         F.count("*").alias("video_count"), *(F.sum(name).alias(total) for name, total in MONTHLY_TOTALS.items())

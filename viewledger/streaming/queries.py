@@ -1,74 +1,19 @@
-"""Ready-made queries that feed the tables of a data folder through a stream job and return its final table.
-
-Where a table is replayed in deliveries, the job stops after each and resumes from its checkpoint.
-"""
-
-from collections.abc import Callable
+"""Ready-made queries that feed the tables of a data folder through a stream job and return its final table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewledger.schemas import PLAYLIST_DAY, VIDEOS
+from viewledger.schemas import PLAYLIST_DAY
 from viewledger.scratch import scratch_folder
 from viewledger.sources.catalog import read_table, scratch_table
-from viewledger.sources.responses import ITEM_KEY
-from viewledger.sources.tables import load_channels, load_table, load_videos
-from viewledger.sources.uploads import dataset_uploads, first_uploads, restore_files
-from viewledger.streaming import landing, live, pairing, uploads
-from viewledger.streaming.feeds import deliveries, replay, stream_table
-
-
-def stream_ingest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sound records of every video file, each read once as it first arrived."""
-    files = dataset_uploads(load_table(spark, data_dir, "snapshot_files"), VIDEOS)
-    root = scratch_folder(spark, "raw")
-    table, checkpoint = _outputs(spark, "arrived_videos")
-    for delivery in deliveries(files, "file_id"):
-        restore_files(first_uploads(delivery), root)
-        landing.ingest_arrivals(spark, root, table, checkpoint)
-    return read_table(spark, table).select(*PLAYLIST_DAY, *VIDEOS.fields)
-
-
-def stream_flatten_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid items of the channel responses, flattened as they land."""
-    responses = load_table(spark, data_dir, "channel_responses")
-    items = _replayed(landing.flatten_channel_responses, responses, "response_id", "channel_items")
-    return items.select(*ITEM_KEY, "inserted_date", "playlist_id", "channel_name", "subscriber", "views", "videos")
-
-
-def stream_route_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every upload with its crawler, once, even if it was announced twice."""
-    notifications = load_table(spark, data_dir, "file_notifications")
-    return _replayed(uploads.route_uploads, notifications, "received_at", "routed_uploads")
-
-
-def stream_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uploads per dataset and hour, with their bytes and late announcements."""
-    notifications = load_table(spark, data_dir, "file_notifications")
-    return _replayed(uploads.count_hourly_arrivals, notifications, "received_at", "hourly_arrivals")
+from viewledger.streaming import pairing, uploads
+from viewledger.streaming.feeds import stream_table
 
 
 def stream_arrival_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of upload notifications, each of which one catalog refresh can serve."""
     table, checkpoint = _outputs(spark, "arrival_bursts")
     uploads.group_arrival_bursts(stream_table(spark, data_dir, "file_notifications"), table, checkpoint)
-    return read_table(spark, table)
-
-
-def stream_current_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live table of every channel's newest name and counters."""
-    return _replayed(live.track_current_channels, load_channels(spark, data_dir), "landed_at", "current_channels")
-
-
-def stream_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live totals per playlist and publication month."""
-    counters = load_videos(spark, data_dir).drop("title")
-    return _replayed(live.track_monthly_totals, counters, "landed_at", "monthly_totals")
-
-
-def stream_view_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each video passed a thousand, ten thousand, a hundred thousand and a million views."""
-    views = load_videos(spark, data_dir).select("video_id", "inserted_date", "views", "landed_at")
-    return live.passed_milestones(_replayed(live.track_view_progress, views, "landed_at", "view_progress"))
+    return read_table(spark, table).select("dataset", "inserted_date", "burst_start", "burst_end", "records")
 
 
 def stream_attach_channel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,10 +36,3 @@ def _outputs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def _history_streams(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return stream_table(spark, data_dir, "video_details"), stream_table(spark, data_dir, "channel_data")
-
-
-def _replayed(job: Callable[[DataFrame, str, str], None], rows: DataFrame, arrival: str, name: str) -> DataFrame:
-    table, checkpoint = _outputs(rows.sparkSession, name)
-    for stream in replay(rows, arrival):
-        job(stream, table, checkpoint)
-    return read_table(rows.sparkSession, table)

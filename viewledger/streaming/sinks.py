@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from viewledger.operators.snapshots import snapshot_dates
 from viewledger.session import many_folder_settings, session_settings, where_unset
-from viewledger.sources import catalog, versioned
+from viewledger.sources import catalog, keyed
 
 STREAM_SETTINGS = {
     # Keyed state grows with the number of videos and uploads, so it is kept off the heap.
@@ -52,9 +52,9 @@ def appending(stream: DataFrame, table: str, partition_by: Sequence[str] = ()) -
 
 def upserting(aggregate: DataFrame, table: str, keys: Sequence[str]) -> DataStreamWriter:
     """Keep a table equal to a streaming aggregate, by writing in the groups that each batch changes."""
-    versioned.open_table(aggregate.sparkSession, table, dict(aggregate.dtypes))
+    keyed.open_table(aggregate.sparkSession, table, dict(aggregate.dtypes))
     changes = aggregate.writeStream.outputMode("update")
-    return changes.foreachBatch(lambda batch, _: versioned.upsert(batch, table, keys))
+    return changes.foreachBatch(lambda batch, _: keyed.upsert(batch, table, keys))
 
 
 def recomputing_dates(

@@ -5,26 +5,53 @@ from pyspark.sql import functions as F
 
 from viewledger.functions.dates import to_iso_date
 from viewledger.functions.keys import unescape_key
+from viewledger.operators.groups import count_by_group
+from viewledger.operators.joins import join_on
+from viewledger.plans.refresh import refresh_routed
+from viewledger.session import cached
+from viewledger.sources import catalog
 from viewledger.sources.notifications import route_arrivals
-from viewledger.sources.versioned import open_table, replace_table
-from viewledger.streaming.sinks import appending, run_available, upserting
-
-_LANES = 256
+from viewledger.streaming.sinks import recomputing_dates, run_available, upserting
 
 
 def route_uploads(notifications: DataFrame, table: str, checkpoint: str) -> None:
-    """Append each upload, a key at an event time, to ``table`` once, however often it is announced."""
-    upload = ["object_key", "event_time"]
-    # A stream drops duplicates only after its shuffle, so a storm of redeliveries is first thinned out in lanes.
-    uploads = (
-        route_arrivals(notifications)
-        .where(F.col("object_key").isNotNull())
-        .select(*upload, "crawler", F.pmod(F.xxhash64("notification_id", "record_no"), _LANES).alias("lane"))
-        .dropDuplicates([*upload, "lane"])
-        .drop("lane")
-        .dropDuplicates(upload)
-    )
-    run_available(notifications.sparkSession, {table: appending(uploads, table)}, checkpoint)
+    """Append each upload, a key at an event time, to ``table`` once, however often it is announced.
+
+    The table is its own memory: a batch is compared with the stored uploads of its event dates, and what is new
+    is filed under the batch's number, so a batch that is run again only overwrites itself.
+    """
+    upload, partition_by = ["object_key", "event_time"], ["event_date", "batch_id"]
+    routed = route_arrivals(notifications).where(F.col("object_key").isNotNull())
+    uploads = routed.select(*upload, "crawler", F.to_date("event_time").alias("event_date"))
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.distinct()) as announced:
+            days = [day for (day,) in announced.select("event_date").dropna().distinct().collect()]
+            same_days = F.col("event_date").isin(days) | F.col("event_date").isNull()
+            known = catalog.read_table(batch.sparkSession, table).where(same_days & (F.col("batch_id") < batch_id))
+            new = join_on(announced, known.select(*upload), upload, "left_anti")
+            catalog.replace_partitions(new.withColumn("batch_id", F.lit(batch_id)), table, partition_by)
+
+    catalog.declare_table(uploads.sparkSession, table, {**dict(uploads.dtypes), "batch_id": "bigint"}, partition_by)
+    run_available(notifications.sparkSession, {table: uploads.writeStream.foreachBatch(append_new)}, checkpoint)
+
+
+def refresh_catalog(notifications: DataFrame, table: str, checkpoint: str, root: str, database: str) -> None:
+    """With each batch, refresh the raw tables in ``database`` of the datasets below ``root`` that it announces.
+
+    ``table`` counts the ``announcements`` of each ``object_key``, batch by batch.
+    """
+    routed = route_arrivals(notifications).where(F.col("crawler").isNotNull())
+    keys = routed.select("dataset", unescape_key(F.col("object_key")).alias("object_key"))
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        with cached(count_by_group(batch, batch.columns, name="announcements")) as counts:
+            refresh_routed(counts, root, database)
+            catalog.replace_partitions(counts.withColumn("batch_id", F.lit(batch_id)), table, ["batch_id"])
+
+    columns = {**dict(keys.dtypes), "announcements": "bigint", "batch_id": "bigint"}
+    catalog.declare_table(keys.sparkSession, table, columns, ["batch_id"])
+    run_available(keys.sparkSession, {table: keys.writeStream.foreachBatch(refresh)}, checkpoint)
 
 
 def count_hourly_arrivals(notifications: DataFrame, table: str, checkpoint: str, late_minutes: int = 10) -> None:
@@ -48,23 +75,25 @@ def count_hourly_arrivals(notifications: DataFrame, table: str, checkpoint: str,
 def group_arrival_bursts(notifications: DataFrame, table: str, checkpoint: str, pause_minutes: int = 10) -> None:
     """Keep ``table`` at the bursts of notifications per dataset and run date; a longer pause starts a new one.
 
-    A record that comes out of order can join two earlier bursts, so the table, which has a few rows per
-    run date, is replaced whole.
+    A record that comes out of order can join two earlier bursts, so those of a batch's run dates are fused afresh.
     """
     last_folder = F.regexp_extract(unescape_key(F.col("object_key")), r"/inserted_date=([^/]*)/[^/]*\z", 1)
-    bursts = (
+    moment = {"burst_start": F.col("received_at"), "burst_end": F.col("received_at"), "records": F.lit(1).cast("long")}
+    single_bursts = (
         route_arrivals(notifications)
-        .withColumn("inserted_date", to_iso_date(last_folder))
+        .withColumns({"inserted_date": to_iso_date(last_folder), **moment})
         .where(F.col("crawler").isNotNull() & F.col("inserted_date").isNotNull())
-        .groupBy("dataset", "inserted_date", F.session_window("received_at", f"{pause_minutes} minutes"))
-        .agg(
-            F.min("received_at").alias("burst_start"),
-            F.max("received_at").alias("burst_end"),
-            F.count("*").alias("records"),
-        )
-        .drop("session_window")
+        .select("dataset", "inserted_date", *moment)
     )
-    spark = notifications.sparkSession
-    open_table(spark, table, dict(bursts.dtypes))
-    writer = bursts.writeStream.outputMode("complete").foreachBatch(lambda batch, _: replace_table(batch, table))
-    run_available(spark, {table: writer}, checkpoint)
+
+    def fuse(bursts: DataFrame) -> DataFrame:
+        seconds = F.timestamp_diff("MICROSECOND", "burst_start", "burst_end").cast("decimal(18,0)") / 1_000_000
+        reach = F.make_interval(mins=F.lit(pause_minutes), secs=seconds.cast("decimal(18,6)"))
+        fused = bursts.groupBy("dataset", "inserted_date", F.session_window("burst_start", reach)).agg(
+            F.min("burst_start").alias("burst_start"),
+            F.max("burst_end").alias("burst_end"),
+            F.sum("records").alias("records"),
+        )
+        return fused.drop("session_window")
+
+    run_available(notifications.sparkSession, {table: recomputing_dates(single_bursts, table, fuse, fuse)}, checkpoint)
