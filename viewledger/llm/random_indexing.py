@@ -12,11 +12,15 @@ from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from viewledger.llm.tasks import Batches, Columns, map_batches, slices
 from viewledger.llm.words import Characters, Words, mix
 
+# The tasks' tables are added up in blocks of rows, first within teams of tasks and then over the teams.
 _BLOCKS = 256
+_TASKS_PER_TEAM = 1000
+_SUMS = "block int, sums binary"
 _WORDS_AT_ONCE = 4096
 # A document's vector tells how alike the words at these distances are.
 _LAGS = (1, 2, 3)
@@ -28,8 +32,9 @@ def word_vectors(corpus: DataFrame, rows: int, dimensions: int) -> np.ndarray:
 
     Each task sums its own table in whole numbers, so the result does not depend on how the corpus is divided.
     """
-    partial_sums = map_batches(corpus, partial(_sum_contexts, shape=(rows, dimensions)), "block int, sums binary")
-    totals = map_batches(partial_sums.repartition("block"), _add_blocks, "block int, sums binary")
+    by_task = map_batches(corpus, partial(_sum_contexts, shape=(rows, dimensions)), _SUMS)
+    dealt = by_task.withColumn("team", F.floor(F.spark_partition_id() / _TASKS_PER_TEAM)).repartition("block", "team")
+    totals = map_batches(map_batches(dealt, _add_blocks, _SUMS).repartition("block"), _add_blocks, _SUMS)
     vectors = np.zeros((rows, dimensions), np.float32)
     blocks = np.array_split(vectors, _BLOCKS)
     for block, sums in zip(*totals.toArrow().to_pydict().values()):
