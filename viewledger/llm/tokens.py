@@ -1,7 +1,7 @@
 """Turning texts into token ids with a ready-made vocabulary of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -14,14 +14,15 @@ from tokenizers import Tokenizer
 from viewledger.llm.corpus import texts
 from viewledger.llm.tasks import Batches, Columns, map_batches, raw_bytes, slices
 
-_SLICE_BYTES = 4 << 20
-_PIECES_AT_ONCE = 2048
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED = 40
+_SLICE_BYTES = 8 << 20
+_PIECES_AT_ONCE = 512
+_REMEMBERED_BYTES = 64 << 20
 
 # The last byte but one of each Unicode white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
-# A vocabulary is used word by word only if that changes nothing for this text.
+# Signs that are encoded apart from the letters before them.
+_CLOSING_SIGNS = b"!#$%&)*,.:;?"
+# A vocabulary is used word by word only if that changes nothing for this text, followed by its added tokens.
 _PROBE = "It's  one of the\tmany,\n\n odd.\nÉté  \r\n1 234 000 in a New York   ΟΔΟΣ e ́!\n'll end. "
 
 
@@ -67,50 +68,60 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = specials_as_text
-        self._id_type = np.dtype(f"<u{id_bytes}")
-        self._known: dict[str, bytes] = {}
-        self._word_by_word = self._encode_words(pa.array([_PROBE])).to_pylist() == self._encode_whole([_PROBE])
+        self._id_bytes = id_bytes
+        self._known = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array([" ".join([_PROBE, *(f"a{chr(sign)}b" for sign in _CLOSING_SIGNS), *added, "end"])])
+        self._word_by_word = self._encode_words(probe) == self._encode_whole(probe)
 
     def encode(self, values: pa.Array) -> pa.Array:
-        if self._word_by_word:
-            return self._encode_words(values)
-        return pa.array(self._encode_whole(values.to_pylist()), pa.binary())
+        return self._encode_words(values) if self._word_by_word else self._encode_whole(values)
 
-    def _encode_whole(self, pieces: Sequence[str]) -> list[bytes]:
-        packed = []
+    def _encode_whole(self, pieces: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.from_numpy_dtype(f"<u{self._id_bytes}"))
+        lists = [pa.array([], kind)]
         for first in range(0, len(pieces), _PIECES_AT_ONCE):
-            some = pieces[first : first + _PIECES_AT_ONCE]
+            some = pieces.slice(first, _PIECES_AT_ONCE).to_numpy(zero_copy_only=False).tolist()
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            packed += [np.array(encoding.ids, self._id_type).tobytes() for encoding in encodings]
-        return packed
+            lists.append(pa.array([encoding.ids for encoding in encodings], kind))
+        ids = pa.concat_arrays(lists)
+        return _cut(ids.values.to_numpy(), ids.offsets.to_numpy() * self._id_bytes, pa.binary())
 
     def _encode_words(self, values: pa.Array) -> pa.Array:
         data, bounds = raw_bytes(values)
         cuts = _word_ends(data, bounds)
         words = _cut(data, cuts, pa.string()).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, distinct))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        if len(self._known) + len(missing) > _REMEMBERED_WORDS:
-            self._known.clear()
-        for place, ids in zip(missing, self._encode_whole([distinct[place] for place in missing])):
-            packed[place] = ids
-            if len(distinct[place]) <= _LONGEST_REMEMBERED:
-                self._known[distinct[place]] = ids
-        ids, word_bounds = raw_bytes(pa.array(packed, pa.binary()).take(words.indices))
+        ids, word_bounds = raw_bytes(self._recall(words.dictionary).take(words.indices))
         return _cut(ids, word_bounds[np.searchsorted(cuts, bounds)], pa.binary())
 
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. A full memory keeps the half that was met first, which has the common words."""
+        while self._known.nbytes > _REMEMBERED_BYTES:
+            self._known = self._known.slice(0, len(self._known) // 2)
+        asked = pc.index_in(self._known["word"], words).fill_null(-1).to_numpy()
+        rows = np.full(len(words), -1)
+        rows[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = words.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_batches([self._known, pa.record_batch({"word": new, "ids": self._encode_whole(new)})])
+        return self._known["ids"].take(rows)
+
 
 _encoder = lru_cache(maxsize=1)(_Encoder)
 
 
 def _word_ends(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The ``bounds`` of the texts, and each space or line feed after a character that is surely no white space."""
-    solid = data > 0x20
-    wide = np.flatnonzero(data >= 0x80)
-    solid[wide[np.isin(data[wide - 1], _WIDE_SPACE_BYTES)]] = False
+    """Where texts are cut into words.
+
+    That is at their ``bounds``, before a space or line feed after a character that is surely no white space, and
+    before a closing sign after an ASCII letter.
+    """
+    places = np.flatnonzero(data[1:] <= max(_CLOSING_SIGNS)) + 1
+    here, before = data[places], data[places - 1]
+    solid = (before > 0x20) & ~((before >= 0x80) & np.isin(data[places - 2], _WIDE_SPACE_BYTES))
+    letter = (before | 0x20) - np.uint8(ord("a")) < 26
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = solid[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    cuts[places] = solid & ((here == 0x20) | (here == 0x0A)) | letter & np.isin(here, list(_CLOSING_SIGNS))
     cuts[bounds] = True
     return np.flatnonzero(cuts)
 
