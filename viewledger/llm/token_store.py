@@ -61,14 +61,15 @@ def write_token_store(
     root = Folder(spark, folder)
     if root.names():
         raise FileExistsError(f"{folder} is not empty")
-    ordered = texts(docs).repartitionByRange(shards or shuffle_partitions(spark), "doc_id")
-    write = partial(_write_shard, vocabulary=vocabulary, url=root.url)
+    shards = shards or shuffle_partitions(spark)
+    ordered = texts(docs).repartitionByRange(shards, "doc_id")
+    write = partial(_write_shard, vocabulary=vocabulary, url=root.arrow_url)
     written = map_batches(ordered.sortWithinPartitions("doc_id"), write, f"{_PLACES}, file string")
     places = materialize(written, "places")
 
-    parts = places.count() // keys_per_part + 1
+    parts = max(places.count() // keys_per_part + 1, shards)
     keyed = map_batches(places.drop("file"), partial(_add_part, parts=parts), f"{_PLACES}, part long")
-    index = map_groups(keyed, "part", partial(_write_index_part, url=root.url), "number long, file string")
+    index = map_groups(keyed, "part", partial(_write_index_part, url=root.arrow_url), "number long, file string")
     sizes = places.groupBy(F.col("shard").alias("number"), "file").agg(F.sum("n_tokens").alias("n_tokens"))
     listed = running_totals(sizes.withColumn("kind", F.lit("shard")), ["kind"], "number", {"tokens": F.col("n_tokens")})
     manifest = listed.unionByName(index.withColumn("kind", F.lit("index")), allowMissingColumns=True)
@@ -88,17 +89,19 @@ def read_token_store(spark: SparkSession, folder: str, keys: DataFrame | None =
     index = manifest.where(F.col("kind") == "index").select(F.col("number").alias("part"), "file")
     if keys is None:
         listings = shards.select("file").repartition(spark.sparkContext.defaultParallelism, "file")
-        keys = map_batches(listings, partial(_list_keys, url=root.url), "doc_id long")
+        keys = map_batches(listings, partial(_list_keys, url=root.arrow_url), "doc_id long")
     else:
         keys = keys.select(F.col("doc_id").cast("long")).dropna().distinct()
 
     parts = manifest.agg(F.max("parts")).first()[0] or 1
-    keyed = map_batches(keys, partial(_add_part, parts=parts), "doc_id long, part long").join(index, "part")
-    dealt = keyed.repartition("part").sortWithinPartitions("part")
-    places = materialize(map_batches(dealt, partial(_look_up, url=root.url), _PLACES), "places")
+    # Spark would size the keys by the few file names that they are read from, and broadcast them.
+    keyed = materialize(map_batches(keys, partial(_add_part, parts=parts), "doc_id long, part long"), "keys")
+    dealt = keyed.join(index, "part").repartition("part").sortWithinPartitions("part")
+    places = materialize(map_batches(dealt, partial(_look_up, url=root.arrow_url), _PLACES), "places")
     located = join_skewed(places, shards, ["shard"], spread_by=["doc_id"])
     ordered = located.repartitionByRange(shuffle_partitions(spark), "doc_id").sortWithinPartitions("doc_id")
-    return map_batches(ordered, partial(_read_ids, url=root.url), "doc_id long, start long, n_tokens long, ids binary")
+    read = partial(_read_ids, url=root.arrow_url)
+    return map_batches(ordered, read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 class TokenStore:
