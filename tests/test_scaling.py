@@ -139,14 +139,14 @@ def test_the_publication_window_reaches_the_scan(spark, tiny_dir, name):
 
 @pytest.mark.parametrize("name", ["channel_views_series", "publishing_trend_matrix"])
 def test_charts_choose_their_playlists_before_aggregating(spark, tiny_dir, name):
-    def aggregates_over_videos(plan) -> list[str]:
+    def monthly_aggregates(plan) -> list[str]:
         children = plan.children()
-        below = [text for index in range(children.size()) for text in aggregates_over_videos(children.apply(index))]
+        below = [text for index in range(children.size()) for text in monthly_aggregates(children.apply(index))]
         text = plan.toString()
-        return [text, *below] if text.startswith("Aggregate [playlist_id") and "favorite" in text else below
+        return [text, *below] if re.match(r"Aggregate \[playlist_id.*published_month", text) else below
 
     with session_settings(spark, LARGE_CLUSTER):
-        found = aggregates_over_videos(QUERIES[name](spark, tiny_dir)._jdf.queryExecution().optimizedPlan())
+        found = monthly_aggregates(QUERIES[name](spark, tiny_dir)._jdf.queryExecution().optimizedPlan())
     assert found and all("LeftSemi" in plan and "Orvanti Daily" in plan for plan in found)
 
 

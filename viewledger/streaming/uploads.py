@@ -87,8 +87,8 @@ def group_arrival_bursts(notifications: DataFrame, table: str, checkpoint: str,
     )
 
     def fuse(bursts: DataFrame) -> DataFrame:
-        seconds = F.timestamp_diff("MICROSECOND", "burst_start", "burst_end").cast("decimal(18,0)") / 1_000_000
-        reach = F.make_interval(mins=F.lit(pause_minutes), secs=seconds.cast("decimal(18,6)"))
+        seconds = (F.col("burst_end") - F.col("burst_start")).cast("interval second").cast("decimal(18,6)")
+        reach = F.make_interval(mins=F.lit(pause_minutes), secs=seconds)
         fused = bursts.groupBy("dataset", "inserted_date", F.session_window("burst_start", reach)).agg(
             F.min("burst_start").alias("burst_start"),
             F.max("burst_end").alias("burst_end"),
