@@ -11,8 +11,9 @@ from tests.comparison import rows_of
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, texts_of, untidy
 from viewledger.llm import jaccard, queries
-from viewledger.llm.divide_skip import InvertedLists
+from viewledger.llm.divide_skip import InvertedLists, SizeAndParityFilter
 from viewledger.llm.jaccard import near_duplicate_groups
+from viewledger.llm.words import mix
 
 
 def edited(text: str, edits: int, draw: random.Random) -> str:
@@ -40,11 +41,13 @@ def families() -> dict:
 @given(st.lists(st.sets(st.integers(0, 14), min_size=1), min_size=2, max_size=12), st.integers(1, 100), st.randoms())
 def test_divide_skip_finds_exactly_the_similar_allowed_sets(sets, percent, draw):
     sets.sort(key=len)
-    index = InvertedLists([np.array(sorted(found), np.uint64) for found in sets], percent)
+    hashed = [np.sort(mix(np.array(list(found)))) for found in sets]
+    index, sieve = InvertedLists(hashed, percent), SizeAndParityFilter(hashed, percent)
     for query, found in enumerate(sets):
         allowed = [number for number in range(len(sets)) if draw.random() < 0.8]
         similar = [n for n in allowed if 100 * len(found & sets[n]) >= percent * len(found | sets[n])]
         assert list(index.search(query, allowed)) == similar
+        assert set(sieve.passing(query, np.array(allowed, int))) >= set(similar)
 
 
 def test_groups_are_exact_when_families_fill_many_cells(as_if_large, families):
@@ -57,7 +60,8 @@ def test_links_are_counted_exactly_across_cells(spark, families):
     assert rows_of(groups) == plain.jaccard_groups(families, 3, 70)
 
 
-def test_a_large_family_of_near_copies_needs_no_visits(spark, monkeypatch):
+@pytest.mark.parametrize("own_words", [1, 25], ids=["all_alike", "alike_only_through_the_original"])
+def test_a_large_family_of_near_copies_needs_no_visits(spark, monkeypatch, own_words):
     visits, plan = [], jaccard._plan_visits
 
     def watched(*arguments, **options):
@@ -65,7 +69,8 @@ def test_a_large_family_of_near_copies_needs_no_visits(spark, monkeypatch):
         return visits[-1]
 
     monkeypatch.setattr(jaccard, "_plan_visits", watched)
-    docs = {n: f"{prose(120, 'family')} {n}" for n in range(1500)}
+    original = prose(120, "family")
+    docs = {n: original + "".join(f" {n}-{word}" for word in range(own_words)) for n in range(1500)} | {777: original}
     groups = near_duplicate_groups(corpus(spark, docs), cell_size=50)
     assert set(rows_of(groups, "component_id")) == {(0,)}
     assert visits[0].isEmpty()

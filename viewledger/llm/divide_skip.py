@@ -16,6 +16,7 @@ from viewledger.llm.words import bounds_of, is_first, mix, owners_of
 
 # The paper's coefficient for dividing long from short lists. It affects speed alone.
 _MU = 0.0085
+_SHINGLES_PER_WORD = 16
 
 
 class PostingList(NamedTuple):
@@ -25,6 +26,28 @@ class PostingList(NamedTuple):
     weight: int
 
 
+class SizeAndParityFilter:
+    """Rules out, many at a time, sets that differ from a query in too many shingles to be worth searching for.
+
+    Each shingle flips one bit of its set's signature, so two sets differ in at least as many shingles as their
+    signatures do in bits (Sandes, Teodoro and Melo, "Bitmap Filter", 2020), and as their sizes do.
+    """
+
+    def __init__(self, sets: Sequence[np.ndarray], percent: int):
+        self._percent, self._sizes = percent, np.array([len(found) for found in sets])
+        shingles, words = np.concatenate(sets), int(self._sizes.mean()) // _SHINGLES_PER_WORD + 1
+        places = owners_of(bounds_of(self._sizes)) * words + ((shingles >> 6) % words).astype(np.int64)
+        self._signatures = np.zeros((len(sets), words), np.uint64)
+        np.bitwise_xor.at(self._signatures.ravel(), places, np.uint64(1) << (shingles & 63))
+
+    def passing(self, query: int, others: np.ndarray) -> np.ndarray:
+        """Those of ``others`` that may be similar enough to set ``query``."""
+        bits = np.bitwise_count(self._signatures[others] ^ self._signatures[query]).sum(axis=1, dtype=np.int64)
+        size, sizes = self._sizes[query], self._sizes[others]
+        differing = np.maximum(bits, abs(sizes - size))
+        return others[(100 + self._percent) * differing <= (100 - self._percent) * (sizes + size)]
+
+
 class InvertedLists:
     """An index over non-empty sets, which are numbered in ascending order of size."""
 

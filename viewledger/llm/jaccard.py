@@ -11,7 +11,7 @@ its size, and its pairs are never listed. Only families that are alike yet below
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.llm.corpus import join_to_corpus, texts, without
-from viewledger.llm.divide_skip import InvertedLists
+from viewledger.llm.divide_skip import InvertedLists, SizeAndParityFilter
 from viewledger.llm.shingles import rarest_shared_terms, shingle_sets
 from viewledger.llm.tasks import Batches, Columns, map_batches, map_groups, shuffle_partitions, slices
 from viewledger.operators.graphs import connected_components
@@ -29,7 +29,7 @@ from viewledger.scratch import materialize
 CELL_SIZE = 400
 # A document takes up one place in a cell, and one more for every so many shingles.
 _SHINGLES_PER_PLACE = 1000
-# About so many members of a family that fills several cells are put into each, to tie the cells together.
+# A family's cells are tied together by putting its centre into each, and about so many members drawn by hash.
 _PIVOTS = 8
 
 
@@ -110,21 +110,24 @@ def _house(corpus: DataFrame, rarest: DataFrame, twins: DataFrame, width: int, c
     """Give each document that shares a rare term its shingles and a cell.
 
     A *family* is the documents with the same ``leader``, the smallest id on any of their terms. It is dealt out
-    over as many cells as it needs.
+    over as many cells as it needs. Its *centre* is the member with the least of its own: where edited copies are
+    close to their original but not to each other, that is the original.
     """
-    postings = rarest.select("doc_id", "n_shingles", F.explode("terms").alias("term"))
+    postings = rarest.select("doc_id", "n_shingles", "novelty", F.explode("terms").alias("term"))
     lists = postings.groupBy("term").agg(F.min("doc_id").alias("leader"), F.count("*").alias("holders"))
     shared = join_skewed(postings, lists.where(F.col("holders") > 1), ["term"], spread_by=["doc_id"])
-    members = shared.groupBy("doc_id", "n_shingles").agg(
+    members = shared.groupBy("doc_id", "n_shingles", "novelty").agg(
         F.min("leader").alias("leader"), F.collect_set("term").alias("terms")
     )
     members = materialize(members.join(twins, "doc_id", "left").fillna(0, ["twins"]), "members")
-    families = members.groupBy("leader").agg(_cells_needed(cell_size).alias("parts"), F.count("*").alias("relatives"))
+    families = members.groupBy("leader").agg(
+        _cells_needed(cell_size).alias("parts"),
+        F.count("*").alias("relatives"),
+        F.min(F.struct("novelty", "doc_id"))["doc_id"].alias("centre"),
+    )
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit("pivot")), F.col("relatives")) < _PIVOTS
     housed = join_skewed(members, families, ["leader"], spread_by=["doc_id"]).withColumns(
-        {
-            "cell": F.xxhash64("leader", _own_part("cell")),
-            "pivot": F.pmod(F.xxhash64("doc_id", F.lit("pivot")), F.col("relatives")) < _PIVOTS,
-        }
+        {"cell": F.xxhash64("leader", _own_part("cell")), "pivot": drawn | (F.col("doc_id") == F.col("centre"))}
     )
     schema = ", ".join(f"`{name}` {kind}" for name, kind in [*housed.dtypes, ("shingles", "binary")])
     with_text = join_to_corpus(corpus, housed, "inner").select(*housed.columns, "text")
@@ -195,25 +198,26 @@ def _search_cells(seats: DataFrame, percent: int, count_links: bool) -> DataFram
 
 def _search_room(seats: pa.Table, percent: int, count_links: bool) -> Columns:
     seats = seats.sort_by([("n_shingles", "ascending"), ("doc_id", "ascending")])
-    sizes, labels, pivots, asks, answers, twins = (
-        seats[name].to_numpy() for name in ("n_shingles", "label", "pivot", "asks", "answers", "twins")
+    labels, pivots, asks, answers, twins = (
+        seats[name].to_numpy() for name in ("label", "pivot", "asks", "answers", "twins")
     )
-    index = InvertedLists([np.frombuffer(found, np.uint64) for found in seats["shingles"].to_pylist()], percent)
+    sets = [np.frombuffer(found, np.uint64) for found in seats["shingles"].to_pylist()]
+    sieve, index = SizeAndParityFilter(sets, percent), cache(partial(InvertedLists, sets, percent))
     # Groups are numbered by preference. A pivot's label wins, so that the cells of a family agree on it.
     names = list(dict.fromkeys(labels[np.lexsort((labels, ~pivots))].tolist()))
     numbers = {label: number for number, label in enumerate(names)}
-    groups = np.array([numbers[label] for label in labels.tolist()])
-    links, places = np.zeros(len(sizes), np.int64), np.arange(len(sizes))
+    groups, links = np.array([numbers[label] for label in labels.tolist()]), np.zeros(len(sets), np.int64)
 
-    for query in np.flatnonzero(asks).tolist():
-        fitting = answers & (100 * np.minimum(sizes, sizes[query]) >= percent * np.maximum(sizes, sizes[query]))
+    waiting = np.flatnonzero(answers)
+    for query in [*np.flatnonzero(asks & pivots), *np.flatnonzero(asks & ~pivots)]:
+        others = waiting[waiting != query]
         if count_links:
-            partners = list(index.search(query, np.flatnonzero(fitting & (places != query)).tolist()))
+            partners = list(index().search(query, sieve.passing(query, others).tolist()))
             links[query] = len(partners) + twins[partners].sum()
             _unite(groups, [query, *partners])
             continue
-        unseen = np.flatnonzero(fitting & (~asks | (places < query)) & (groups != groups[query]))
-        while (partner := next(index.search(query, unseen.tolist()), None)) is not None:
+        waiting, unseen = others, sieve.passing(query, others[groups[others] != groups[query]])
+        while len(unseen) and (partner := next(index().search(query, unseen.tolist()), None)) is not None:
             _unite(groups, [query, partner])
             unseen = unseen[(unseen > partner) & (groups[unseen] != groups[query])]
     return seats["doc_id"], np.array(names, np.int64)[groups], links

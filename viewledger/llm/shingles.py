@@ -56,7 +56,8 @@ def shingle_sets(texts: Sequence[str], width: int) -> list[np.ndarray]:
 def rarest_shared_terms(corpus: DataFrame, text_bytes: int, width: int, percent: int) -> DataFrame:
     """Each document's ``n_shingles``, and ``terms`` of which any partner at ``percent`` similarity lists one too.
 
-    ``text_bytes`` is the size of the corpus, and sets the number of buckets.
+    ``novelty`` is how many of its shingles are its own, each counting as one over its frequency. ``text_bytes`` is
+    the size of the corpus, and sets the number of buckets.
     """
     bucket_bits = min((text_bytes // _TEXT_BYTES_PER_BUCKET).bit_length(), _MAX_BUCKET_BITS)
     # Sorting makes a task that is run again cut the same shards.
@@ -64,7 +65,7 @@ def rarest_shared_terms(corpus: DataFrame, text_bytes: int, width: int, percent:
     reports = map_batches(ordered, partial(_report_terms, width=width, bucket_bits=bucket_bits), _MESSAGES)
     replies = map_groups(reports, "bucket", _count_holders, _MESSAGES)
     choose = partial(_choose_terms, percent=percent)
-    return map_groups(replies, "shard", choose, "doc_id long, n_shingles long, terms array<long>")
+    return map_groups(replies, "shard", choose, "doc_id long, n_shingles long, novelty double, terms array<long>")
 
 
 def _report_terms(batches: Batches, width: int, bucket_bits: int) -> Iterator[Columns]:
@@ -122,13 +123,14 @@ def _choose_terms(messages: pa.Table, percent: int) -> Columns:
     postings, frequencies = np.append(postings, further), np.append(frequencies, frequencies[leaders])
     terms, owners = (postings >> _OWNER_BITS).astype(np.int64), (postings & _OWNER_MASK).astype(np.int64)
 
-    least_overlap = -(-sizes * percent // 100)
-    wanted = np.clip(np.bincount(owners, minlength=len(sizes)) - least_overlap + 1, 0, sizes)
+    shared, least_overlap = np.bincount(owners, minlength=len(sizes)), -(-sizes * percent // 100)
+    novelty = sizes - shared + np.bincount(owners, 1 / frequencies, len(sizes)).astype(np.float64)
+    wanted = np.clip(shared - least_overlap + 1, 0, sizes)
     hopeful = np.flatnonzero(wanted[owners])
     order = hopeful[np.lexsort((terms[hopeful], frequencies[hopeful], owners[hopeful]))]
     terms, owners = terms[order], owners[order]
     ranks = np.arange(len(owners)) - np.searchsorted(owners, owners)
-    return doc_ids, sizes, pa.ListArray.from_arrays(bounds_of(wanted), terms[ranks < wanted[owners]])
+    return doc_ids, sizes, novelty, pa.ListArray.from_arrays(bounds_of(wanted), terms[ranks < wanted[owners]])
 
 
 def _pack(arrays: Sequence[np.ndarray], kinds: Sequence[type]) -> list[bytes]:
