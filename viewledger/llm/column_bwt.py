@@ -8,6 +8,7 @@ next, so only one block of them is in memory at a time. No suffixes are ever com
 
 import uuid
 from collections.abc import Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,57 +21,55 @@ _START = 0xFF
 
 
 class Block:
-    """Strings whose suffixes are sorted together. ``text`` holds them end to end, each after a start symbol."""
+    """Strings whose suffixes are sorted together. ``text`` holds them end to end, each after a start symbol.
+
+    Each sorted suffix has a *cell*: the symbol before the suffix in the low byte, and above it the length of the
+    prefix that it shares with its predecessor. A spare cell follows the last. Columns are counted from the strings'
+    beginnings and inserted from the last to the first, so a short string joins late and the cells stay few.
+    """
 
     def __init__(self, strings: Sequence[bytes], longest_prefix: int):
         self.text = np.frombuffer(bytes([_START]).join([b"", *strings]), np.uint8)
-        self.bounds = bounds_of([len(string) + 1 for string in strings])
-        self.prefix_type = np.min_scalar_type(longest_prefix + 1)
+        self.lengths = np.array([len(string) for string in strings])
+        self.bounds = bounds_of(self.lengths + 1)
+        self.cell_type = np.min_scalar_type((longest_prefix + 1) << 8)
         self._longest_prefix = longest_prefix
         self._strings = self.suffixes = len(strings)
-        # For each string that still grows: its newest suffix's rank, ascending, and where the symbol before it is.
-        self._ranks, self._cursors = np.arange(len(strings)), self.bounds[1:] - 1
-
-    def first_column(self) -> tuple[np.ndarray, np.ndarray]:
-        """The transform and common prefixes of the empty suffixes, which stand first in the order of the strings."""
-        return self.text[self._cursors], np.zeros(self._strings + 1, self.prefix_type)
-
-    def insert_column(self, symbols: np.ndarray, prefixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Extend every unfinished string by a symbol. ``prefixes`` has a spare 0 after the last suffix."""
-        growing = symbols[self._ranks] != _START
-        ranks, cursors = self._ranks[growing], self._cursors[growing]
+        # For each string that has joined: the rank of its newest suffix, ascending, and where that string begins.
+        self._ranks = self._origins = np.empty(0, np.int64)
+
+    def empty_suffixes(self) -> np.ndarray:
+        """The cells before any string has joined: an empty suffix for each, in order."""
+        return np.full(self._strings + 1, _START, self.cell_type)
+
+    def insert_column(self, column: int, cells: np.ndarray) -> np.ndarray:
+        """Insert the suffixes that begin in ``column``."""
+        joining = np.flatnonzero(self.lengths == column + 1)
+        cells[joining] = self.text[self.bounds[joining + 1] - 1]
+        ranks = np.concatenate([joining, self._ranks])
+        origins = np.concatenate([self.bounds[joining] + 1, self._origins])
         if not len(ranks):
-            return symbols, prefixes
-        column = symbols[ranks]
-        by_symbol = np.argsort(column, kind="stable")
-
-        # Suffixes that gain the same symbol keep their order, so a stable sort maps old ranks to new ones.
-        sources = np.argsort(symbols, kind="stable")
-        newest = np.zeros(len(symbols), bool)
-        newest[ranks] = True
-        places = np.empty(len(ranks), np.int64)
-        places[by_symbol] = np.flatnonzero(newest.take(sources))
-
-        # A new suffix shares with a neighbour its first symbol and the least prefix between their two sources.
-        before, after = sources.take(places - 1, mode="clip"), sources.take(places + 1, mode="clip")
-        before, after = (np.where(symbols[source] == column, source, ranks) for source in (before, after))
-        least = np.minimum.reduceat(prefixes, np.stack([before, ranks, after], axis=1).ravel() + 1)
-        shared = np.minimum(least + 1, self._longest_prefix)
+            return cells
+
+        places, neighbours = _last_to_first(cells, ranks)
+        # A new suffix shares with a neighbour its first symbol and the least prefix between their two old ranks.
+        least = np.minimum.reduceat(cells, neighbours.ravel() + 1) >> 8
+        shared = np.minimum(least + 1, self._longest_prefix) << 8
 
         places += self._strings
         self.suffixes += len(places)
-        old = np.ones(self.suffixes + 1, bool)
+        old, grown = np.ones(self.suffixes + 1, bool), np.empty(self.suffixes + 1, self.cell_type)
         old[places] = False
-        new_symbols, new_prefixes = np.empty(self.suffixes, np.uint8), np.empty(len(old), self.prefix_type)
-        new_symbols[old[:-1]], new_prefixes[old] = symbols, prefixes
-        new_symbols[places] = self.text[cursors - 1]
-        new_prefixes[places + 1] = shared[1::3] * (after != ranks)
-        new_prefixes[places] = shared[::3] * (before != ranks)
-        self._ranks, self._cursors = places[by_symbol], cursors[by_symbol] - 1
-        return new_symbols, new_prefixes
-
-    def suffix_array(self, symbols: np.ndarray) -> np.ndarray:
+        grown[old] = cells
+        grown[places + 1] = shared[1::3] * (neighbours[:, 2] != ranks) | grown[places + 1] & 0xFF
+        grown[places] = shared[::3] * (neighbours[:, 0] != ranks) | self.text[origins + column - 1]
+        order = np.argsort(places)
+        self._ranks, self._origins = places[order], origins[order]
+        return grown
+
+    def suffix_array(self, cells: np.ndarray) -> np.ndarray:
         """Where in ``text`` each suffix of the finished transform begins, found by walking all strings backwards."""
+        symbols = cells[:-1].astype(np.uint8)
         longer = np.empty(len(symbols), np.int64)
         longer[np.argsort(symbols, kind="stable")] = np.arange(len(symbols)) + self._strings
         starts = np.empty(len(symbols), np.int64)
@@ -91,29 +90,47 @@ def sort_suffixes(blocks: Sequence[Block], work_url: str) -> Iterator[tuple[np.n
     folder = f"{parent}/{uuid.uuid4().hex}"
     files.create_dir(folder)
     try:
-        with files.open_output_stream(f"{folder}/0") as target:
+        columns = max(block.lengths.max() for block in blocks)
+        with files.open_output_stream(f"{folder}/{columns}") as target:
             for block in blocks:
-                _write(target, *block.first_column())
-        rounds = max(np.diff(block.bounds).max() - 1 for block in blocks)
-        for done in range(rounds):
-            with files.open_input_stream(f"{folder}/{done}") as source:
-                with files.open_output_stream(f"{folder}/{done + 1}") as target:
+                target.write(block.empty_suffixes())
+        for column in reversed(range(columns)):
+            with files.open_input_stream(f"{folder}/{column + 1}") as source:
+                with files.open_output_stream(f"{folder}/{column}") as target:
                     for block in blocks:
-                        _write(target, *block.insert_column(*_read(source, block)))
-            files.delete_file(f"{folder}/{done}")
-        with files.open_input_stream(f"{folder}/{rounds}") as source:
+                        target.write(block.insert_column(column, _read_cells(source, block)))
+            files.delete_file(f"{folder}/{column + 1}")
+        with files.open_input_stream(f"{folder}/0") as source:
             for block in blocks:
-                symbols, prefixes = _read(source, block)
-                yield block.suffix_array(symbols), prefixes[:-1]
+                cells = _read_cells(source, block)
+                yield block.suffix_array(cells), cells[:-1] >> 8
     finally:
         files.delete_dir(folder)
 
 
-def _write(target: pa.NativeFile, symbols: np.ndarray, prefixes: np.ndarray) -> None:
-    target.write(symbols)
-    target.write(prefixes)
-
+def _last_to_first(cells: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the suffixes at ``ranks`` come, among all that are not empty, once each has gained its symbol.
 
-def _read(source: pa.NativeFile, block: Block) -> tuple[np.ndarray, np.ndarray]:
-    symbols = np.frombuffer(source.read(block.suffixes), np.uint8)
-    return symbols, np.frombuffer(source.read((block.suffixes + 1) * block.prefix_type.itemsize), block.prefix_type)
+    Suffixes that gain the same symbol keep their order, so sorting by symbol and rank tells. Also returns each rank
+    between the nearest ranks before and after it that have the same symbol; it stands in for one that is missing.
+    """
+    key_type, rank_bits = (np.uint32, 24) if len(cells) <= 1 << 24 else (np.uint64, 56)
+    keys = cells.astype(key_type)
+    keys <<= rank_bits
+    keys |= _counting(1 << len(keys).bit_length(), key_type)[: len(keys)]
+    own = keys[ranks, None]
+    keys.sort()
+    places = np.searchsorted(keys, own)
+    around = keys.take(places + (-1, 0, 1), mode="clip")
+    alike = np.where((around ^ own) >> rank_bits == 0, around, own)
+    return places.ravel(), (alike & ((1 << rank_bits) - 1)).astype(np.int64)
+
+
+@cache
+def _counting(count: int, kind: type) -> np.ndarray:
+    return np.arange(count, dtype=kind)
+
+
+def _read_cells(source: pa.NativeFile, block: Block) -> np.ndarray:
+    content = source.read((block.suffixes + 1) * block.cell_type.itemsize)
+    return np.frombuffer(content, block.cell_type, block.suffixes + 1).copy()

@@ -33,8 +33,8 @@ GROUP_SIZE = 2000
 _ANCHORS_PER_WINDOW = 5
 _DIVISION = 6
 _WINDOWS_AT_ONCE = 1 << 15
-_PIECES_PER_BLOCK = 500
-_BLOCKS_PER_FILE = 200
+_PIECES_PER_BLOCK = 1000
+_BLOCKS_PER_FILE = 100
 _OUTPUT_BYTES = 4 << 20
 
 # ``lead`` is the number of bytes in a piece before its anchor.
@@ -84,7 +84,7 @@ def remove_repeats(
         spread = -(-spread // _DIVISION)
         pieces = _divide(crowded, window, spread)
 
-    work_url = Folder(spark, work_folder or scratch_folder(spark, "suffixes")).url
+    work_url = Folder(spark, work_folder or scratch_folder(spark, "suffixes")).arrow_url
     dealt = reduce(DataFrame.union, differing).repartition(shuffle_partitions(spark), "anchor")
     search = partial(_repeated_windows, window=window, work_url=work_url)
     found = map_batches(dealt.sortWithinPartitions("anchor"), search, "doc_id long, start int, length int")
