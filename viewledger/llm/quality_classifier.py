@@ -65,13 +65,15 @@ def fit_quality_classifier(
     shared = docs.sparkSession.sparkContext.broadcast(vectors)
     pool = partial(_pool_sample, vectors=shared)
     sample = map_batches(labelled_sample(corpus, labels, max_rows), pool, "doc_id long, label int, pooled binary")
-    sample = sample.toArrow().sort_by("doc_id")
+    sample = sample.toArrow()
     shared.destroy()
 
-    pooled = np.frombuffer(b"".join(sample["pooled"].to_pylist()), np.float32).reshape(-1, pooled_size(dimensions))
-    answers = sample["label"].to_numpy()
+    order = np.argsort(sample["doc_id"].to_numpy())
+    pooled, answers = np.empty((len(order), pooled_size(dimensions)), np.float32), sample["label"].to_numpy()[order]
+    for place, row in zip(np.argsort(order), sample["pooled"]):
+        pooled[place] = np.frombuffer(row.as_buffer(), np.float32)
     kept = kept_for_calibration(answers)
-    network = _fit_network(pooled[~kept].astype(np.float64), answers[~kept], hidden_units)
+    network = _fit_network(pooled[~kept], answers[~kept], hidden_units)
     logits = np.column_stack([np.zeros(kept.sum()), network.logits(pooled[kept])])
     return QualityClassifier(vectors, replace(network, temperature=fit_temperature(logits, answers[kept])))
 
@@ -110,18 +112,18 @@ def _fit_network(pooled: np.ndarray, labels: np.ndarray, hidden_units: int) -> N
     parameters = [first_layer, np.zeros(hidden_units), np.zeros(hidden_units), np.zeros(1)]
     if not len(labels):
         return Network(np.zeros(width), *parameters)
-    centre = pooled.mean(axis=0)
-    inputs = _GAIN * (pooled - centre)
+    centre = pooled.mean(axis=0, dtype=np.float64)
     hidden_weights, hidden_biases, output_weights, output_bias = parameters
     means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
 
     for step in range(1, _STEPS + 1):
         drawn = generator.integers(len(labels), size=_BATCH_ROWS)
-        hidden = np.maximum(inputs[drawn] @ hidden_weights + hidden_biases, 0)
+        inputs = _GAIN * (pooled[drawn] - centre)
+        hidden = np.maximum(inputs @ hidden_weights + hidden_biases, 0)
         errors = (sigmoid(hidden @ output_weights + output_bias) - labels[drawn]) / _BATCH_ROWS
         hidden_errors = np.outer(errors, output_weights) * (hidden > 0)
         gradients = (
-            inputs[drawn].T @ hidden_errors + _WEIGHT_DECAY * hidden_weights,
+            inputs.T @ hidden_errors + _WEIGHT_DECAY * hidden_weights,
             hidden_errors.sum(axis=0),
             errors @ hidden + _WEIGHT_DECAY * output_weights,
             errors.sum(),

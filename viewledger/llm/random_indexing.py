@@ -34,14 +34,19 @@ def word_vectors(corpus: DataFrame, rows: int, dimensions: int) -> np.ndarray:
     """
     by_task = map_batches(corpus, partial(_sum_contexts, shape=(rows, dimensions)), _SUMS)
     dealt = by_task.withColumn("team", F.floor(F.spark_partition_id() / _TASKS_PER_TEAM)).repartition("block", "team")
-    totals = map_batches(map_batches(dealt, _add_blocks, _SUMS).repartition("block"), _add_blocks, _SUMS)
+    by_team = map_batches(dealt, _add_blocks, _SUMS).repartition("block")
+    totals = map_batches(by_team, partial(_add_blocks, kind=np.float32), _SUMS).toArrow()
     vectors = np.zeros((rows, dimensions), np.float32)
     blocks = np.array_split(vectors, _BLOCKS)
-    for block, sums in zip(*totals.toArrow().to_pydict().values()):
-        blocks[block][:] = np.frombuffer(sums, np.int64).reshape(-1, dimensions)
+    for number, sums in zip(totals["block"].to_pylist(), totals["sums"]):
+        blocks[number][:] = np.frombuffer(sums.as_buffer(), np.float32).reshape(-1, dimensions)
+
     # Frequent neighbours pull all words the same few ways. Whitening brings out what tells the words apart.
     strengths, axes = np.linalg.eigh(sum(block.T @ block.astype(np.float64) for block in blocks))
-    return _unit_rows(vectors @ (axes / np.sqrt(np.maximum(strengths, 1)) @ axes.T).astype(np.float32))
+    whitening = axes / np.sqrt(np.maximum(strengths, 1)) @ axes.T
+    for block in blocks:
+        block[:] = _unit_rows(block @ whitening)
+    return vectors
 
 
 def pooled_size(dimensions: int) -> int:
@@ -98,12 +103,12 @@ def _sum_contexts(batches: Batches, shape: tuple[int, int]) -> Iterator[Columns]
             yield [number], [block.tobytes()]
 
 
-def _add_blocks(batches: Batches) -> Iterator[Columns]:
+def _add_blocks(batches: Batches, kind: type = np.int64) -> Iterator[Columns]:
     totals = defaultdict(int)
     for batch in batches:
         for block, sums in zip(batch["block"].to_pylist(), batch["sums"]):
             totals[block] += np.frombuffer(sums.as_buffer(), np.int64)
-    yield list(totals), [sums.tobytes() for sums in totals.values()]
+    yield list(totals), [sums.astype(kind).tobytes() for sums in totals.values()]
 
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:
