@@ -64,6 +64,31 @@ def test_copies_and_consistent_rewrites_are_caught_and_nothing_else(as_if_large)
     }
 
 
+def test_a_value_of_several_words_is_one_term_within_its_text():
+    canonical, _ = Templates(["Mary Jane owes 3 million, or twenty-five, to Ann, Bob", "", "Cy has 1 2"]).views
+    assert canonical.kinds.tolist() == [NAME, WORD, NUMBER, WORD, NUMBER, WORD, NAME, NAME, NAME, WORD, NUMBER, NUMBER]
+    assert canonical.terms.bounds.tolist() == [0, 8, 8, 12]
+
+
+def test_values_may_be_exchanged_for_longer_or_shorter_ones(spark):
+    wordy = question("Mary Jane", "Jean-Luc Renard", "3 million", "twenty-five", "km")
+    docs = corpus(spark, {1: f"so {wordy}", 2: f"so {ORIGINAL}"})
+    leaks = find_leaks(docs, benchmark(spark, (1, wordy), (2, ORIGINAL)))
+    assert rows_of(leaks, "doc_id", "item_id", "share", "reparameterised") == [
+        (1, 1, 1.0, False),
+        (1, 2, 1.0, True),
+        (2, 1, 1.0, True),
+        (2, 2, 1.0, False),
+    ]
+
+
+def test_a_copy_in_another_case_covers_an_item_with_long_values(spark):
+    wordy = question("Mary Jane", "Jean-Luc Renard", "3 million", "twenty-five", "km")
+    docs = corpus(spark, {1: wordy.lower(), 2: wordy.title(), 3: wordy.upper()})
+    leaks = find_leaks(docs, benchmark(spark, (1, wordy)))
+    assert rows_of(leaks, "doc_id", "share") == [(1, 1.0), (2, 1.0), (3, 1.0)]
+
+
 def test_an_item_is_not_pieced_together_from_neighbouring_documents(spark):
     words = ORIGINAL.split()
     docs = {n: " ".join(words[start : start + 11]) for n, start in enumerate(range(0, len(words), 11))}

@@ -11,6 +11,7 @@ A bit filter of bounded size keeps nearly all windows of the corpus out of the j
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 from pyspark import Broadcast
@@ -19,11 +20,12 @@ from pyspark.sql import functions as F
 
 from viewledger.llm.corpus import texts, without
 from viewledger.llm.tasks import Batches, Columns, map_batches, slices
-from viewledger.llm.templates import Templates
+from viewledger.llm.templates import Templates, View
 from viewledger.operators.joins import join_skewed
 from viewledger.scratch import materialize
 
-_WINDOWS = "id long, n_words long, place long, width int, key long, slots array<long>"
+# ``place`` and ``width`` count the terms of a view, some of which are several words.
+_WINDOWS = "id long, n_words long, place long, width int, first_word long, last_word long, key long, slots array<long>"
 # The filter has a 64-bit word for each window of the benchmark, within these bounds, and sets three bits for each.
 _FILTER_WORD_BITS = (12, 22)
 _FILTER_SHIFTS = (46, 52, 58)
@@ -84,7 +86,7 @@ def _leaks(corpus: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame
 
     shared = corpus.sparkSession.sparkContext.broadcast(_key_filter(sought, count))
     seen = materialize(map_batches(corpus, partial(_document_windows, widths=widths, keys=shared), _WINDOWS), "windows")
-    sought = sought.toDF("wording", "item_words", "item_place", "width", "key", "item_slots")
+    sought = sought.toDF("wording", "item_words", "item_place", "width", "first_word", "last_word", "key", "item_slots")
     seen = seen.select(F.col("id").alias("doc_id"), "place", "key", "slots")
     alignments = _alignments(join_skewed(seen, sought, ["key"], spread_by=["doc_id"]))
 
@@ -110,7 +112,7 @@ def _union_of(arrays: Column) -> Column:
 def _alignments(matches: DataFrame) -> DataFrame:
     """Gather matching windows into alignments, with the item's ``covered`` words and how its values were replaced."""
     shift = (F.col("place") - F.col("item_place")).alias("shift")
-    words = F.sequence("item_place", F.col("item_place") + F.col("width") - 1)
+    words = F.sequence("first_word", "last_word")
     gathered = matches.groupBy("doc_id", "wording", "item_words", shift).agg(
         _union_of(words).alias("covered"),
         _union_of(F.when(F.col("slots") == F.col("item_slots"), words)).alias("verbatim"),
@@ -146,35 +148,29 @@ def _passing(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
 
 def _item_windows(batches: Batches, rule: LeakRule) -> Iterator[Columns]:
     for part in slices(batches):
-        templates = Templates(part["text"].to_pylist())
-        lengths = np.diff(templates.words.bounds)
-        widths = np.where(lengths >= rule.min_item_words, np.minimum(lengths, rule.window), 0)
-        for width in np.unique(widths[widths > 0]).tolist():
-            places = templates.words.windows(width)
-            places = places[widths[templates.words.owners[places]] == width]
-            yield from _describe(part["wording"].to_numpy(), templates, width, templates.keys(width), (places, places))
+        for view in Templates(part["text"].to_pylist()).views:
+            lengths = np.diff(view.terms.bounds)
+            widths = np.where(lengths >= rule.min_item_words, np.minimum(lengths, rule.window), 0)
+            for width in np.unique(widths[widths > 0]).tolist():
+                starts = view.terms.windows(width)
+                starts = starts[widths[view.terms.owners[starts]] == width]
+                yield from _describe(part["wording"].to_numpy(), view, width, view.keys(width), starts)
 
 
 def _document_windows(batches: Batches, widths: Sequence[int], keys: Broadcast) -> Iterator[Columns]:
     for part in slices(batches):
-        templates = Templates(part["text"].to_pylist())
-        owners = templates.words.owners
-        for width in widths:
-            views = templates.keys(width)
-            passing = (_passing(view, keys.value) for view in views)
-            places = [found[owners[found] == owners[found + width - 1]] for found in passing]
-            yield from _describe(part["doc_id"].to_numpy(), templates, width, views, places)
-
-
-def _describe(
-    ids: np.ndarray, templates: Templates, width: int, views: Sequence[np.ndarray], places: Sequence[np.ndarray]
-) -> Iterator[Columns]:
-    """Rows for the windows at ``places`` in each view. A window without placeholders is the same in both."""
-    (canonical, written), (canonical_places, written_places), words = views, places, templates.words
-    canonical_places = canonical_places[templates.is_telling(canonical_places, width)]
-    written_places = written_places[written[written_places] != canonical[written_places]]
-    for keys, found, slot_width in ((canonical, canonical_places, width), (written, written_places, 0)):
-        if len(found):
-            owners = words.owners[found]
-            position = np.diff(words.bounds)[owners], found - words.bounds[owners], np.full(len(found), width)
-            yield ids[owners], *position, keys[found].view(np.int64), templates.slots(found, slot_width)
+        for view, width in product(Templates(part["text"].to_pylist()).views, widths):
+            hashes, owners = view.keys(width), view.terms.owners
+            starts = _passing(hashes, keys.value)
+            starts = starts[owners[starts] == owners[starts + width - 1]]
+            yield from _describe(part["doc_id"].to_numpy(), view, width, hashes, starts)
+
+
+def _describe(ids: np.ndarray, view: View, width: int, keys: np.ndarray, starts: np.ndarray) -> Iterator[Columns]:
+    """Rows for those of the windows at ``starts`` that are worth joining."""
+    starts = starts[view.is_telling(starts, width)]
+    if len(starts):
+        owners, bounds = view.terms.owners[starts], view.places[view.terms.bounds]
+        position = np.diff(bounds)[owners], starts - view.terms.bounds[owners], np.full(len(starts), width)
+        covered = view.places[starts] - bounds[owners], view.places[starts + width] - 1 - bounds[owners]
+        yield ids[owners], *position, *covered, keys[starts].view(np.int64), view.slots(starts, width)

@@ -1,12 +1,13 @@
 """Canonical templates of texts: numbers, names and units become typed placeholders, whose values are kept apart."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
-from viewledger.llm.words import Characters, bounds_of, mix, window_hashes
+from viewledger.llm.words import Characters, Words, bounds_of, is_first, mix, sums_between, window_hashes
 
 WORD, NUMBER, NAME, UNIT = range(4)
 
@@ -31,11 +32,48 @@ _OPENERS = """
 _TABLE_SLOTS = 1 << 16
 
 
+@dataclass(frozen=True)
+class View:
+    """Several texts as a row of ``terms``, of which term ``i`` is the words from ``places[i]`` up to ``places[i + 1]``.
+
+    In a ``canonical`` view a placeholder stands for each term that is no plain word.
+    """
+
+    terms: Words
+    kinds: np.ndarray
+    places: np.ndarray
+    canonical: bool
+
+    def keys(self, width: int) -> np.ndarray:
+        """The hash of the ``width`` terms from each place on."""
+        hashes = self.terms.hashes
+        if self.canonical:
+            hashes = np.where(self.kinds == WORD, hashes, mix(np.arange(4)).take(self.kinds))
+        return window_hashes(hashes, width)
+
+    def is_telling(self, starts: np.ndarray, width: int) -> np.ndarray:
+        """Marks the windows that are worth joining.
+
+        A canonical one needs a third of plain words, since a row of numbers or names tells nothing. A written one
+        needs a value, since it is otherwise a canonical window too.
+        """
+        plain = (self.kinds[starts[:, None] + np.arange(width)] == WORD).sum(axis=1)
+        return 3 * plain >= width if self.canonical else plain < width
+
+    def slots(self, starts: np.ndarray, width: int) -> pa.ListArray:
+        """The hashed values of the placeholders in each window, in order."""
+        members = starts[:, None] + np.arange(width)
+        filled = (self.kinds[members] != WORD) & self.canonical
+        values = self.terms.hashes[members[filled]].view(np.int64)
+        return pa.ListArray.from_arrays(bounds_of(filled.sum(axis=1)), values)
+
+
 class Templates:
-    """Several texts as words without case or punctuation, in two views: as written, and with placeholders.
+    """Several texts as words without case or punctuation, in two ``views``: with placeholders, and as written.
 
     A number is a number word or begins with a digit. A unit is a listed word. A name is any other word that begins
-    with a capital letter and goes on without one, unless it is a common opening word.
+    with a capital letter and goes on without one, unless it is a common opening word. A value of several words, such
+    as "Mary Jane", "twenty-five" or "3 million", takes one placeholder, so it matches a value of any length.
     """
 
     def __init__(self, texts: Sequence[str]):
@@ -43,32 +81,30 @@ class Templates:
         digits, inside = characters.is_between("0", "9"), characters.is_alphanumeric()
         inside[1:-1] |= characters.is_any(".,:/")[1:-1] & digits[:-2] & digits[2:]
         lowered = characters.lower_case()
-        self.words = words = characters.words(inside, lowered)
+        words = characters.words(inside, lowered)
 
         capitals = lowered != characters.codes
-        self.kinds = (capitals[words.starts] & ~capitals[words.starts + 1]) * np.int8(NAME)
+        self.kinds = kinds = (capitals[words.starts] & ~capitals[words.starts + 1]) * np.int8(NAME)
         listed, listed_kinds, slots = _listed_words()
         places = np.flatnonzero(slots.take(words.hashes.astype(np.uint16)))
         entries = np.searchsorted(listed[:-1], words.hashes[places])
         known = listed[entries] == words.hashes[places]
-        self.kinds[places[known]] = listed_kinds[entries[known]]
-        self.kinds[digits[words.starts]] = NUMBER
-        self._canonical = np.where(self.kinds == WORD, words.hashes, mix(np.arange(4)).take(self.kinds))
+        kinds[places[known]] = listed_kinds[entries[known]]
+        kinds[digits[words.starts]] = NUMBER
 
-    def keys(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of the ``width`` words from each place on, with placeholders and as written."""
-        return window_hashes(self._canonical, width), window_hashes(self.words.hashes, width)
+        adjoining = (words.starts[1:] == words.ends[:-1] + 1) & characters.is_any(" -")[words.ends[:-1]]
+        continuing = ((kinds == NAME) | (kinds == NUMBER)) & ~digits[words.starts] & ~is_first(kinds)
+        continuing[1:] &= adjoining
+        self.views = _fold(words, kinds, continuing), View(words, kinds, np.arange(len(kinds) + 1), canonical=False)
 
-    def is_telling(self, places: np.ndarray, width: int) -> np.ndarray:
-        """Marks the windows in which a third or more are plain words. A row of numbers or names tells nothing."""
-        return 3 * (self.kinds[places[:, None] + np.arange(width)] == WORD).sum(axis=1) >= width
 
-    def slots(self, places: np.ndarray, width: int) -> pa.ListArray:
-        """The hashed values of the placeholders in each window, in order."""
-        members = places[:, None] + np.arange(width)
-        filled = self.kinds[members] != WORD
-        values = self.words.hashes[members[filled]].view(np.int64)
-        return pa.ListArray.from_arrays(bounds_of(filled.sum(axis=1)), values)
+def _fold(words: Words, kinds: np.ndarray, continuing: np.ndarray) -> View:
+    """The canonical view, in which each ``continuing`` word belongs to the term before it."""
+    firsts = np.flatnonzero(~continuing)
+    places = np.append(firsts, len(kinds))
+    values = sums_between(words.hashes, places, np.uint64)
+    terms = Words(words.starts[firsts], words.ends[places[1:] - 1], values, np.searchsorted(firsts, words.bounds))
+    return View(terms, kinds[firsts], places, canonical=True)
 
 
 @cache
