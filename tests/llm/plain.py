@@ -63,10 +63,10 @@ def without_repeats(docs: dict, window: int = 200) -> list[tuple]:
     return rows
 
 
-def general_secrets(text: str | None) -> list[tuple]:
+def general_secrets(text: str | None, whole_match: bool = False) -> list[tuple]:
     """Kind, start and end, by start and then by kind."""
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(0 if whole_match else group), order, kind, match.end(group))
         for order, (kind, pattern, group, least) in enumerate(_SECRETS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

@@ -99,11 +99,19 @@ def test_redaction_replaces_exactly_the_secrets(spark, strewn):
 def test_sample_documents(spark, sample_dir):
     expected = []
     for doc_id, text in sorted(texts_of(spark, sample_dir).items()):
-        spans = plain.general_secrets(text)
+        spans = plain.general_secrets(text, whole_match=True)
         listed, kinds = ",".join("%s:%d:%d" % span for span in spans), [kind for kind, _, _ in spans]
         expected.append((doc_id, *map(kinds.count, ("assign", "access", "hex")), plain.sha256(listed), listed))
     assert rows_of(queries.secret_spans(spark, sample_dir)) == expected
 
 
+def test_an_assignment_is_reported_from_its_name_on_but_judged_by_its_value(spark, tmp_path):
+    docs = {1: "é token = '" + "a" * 24 + "'", 2: "password=abcde"}
+    corpus(spark, docs).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:35,hex:11:35"
+    expected = [(1, 1, 0, 1, plain.sha256(listed), listed), (2, 0, 0, 0, plain.sha256(""), "")]
+    assert rows_of(queries.secret_spans(spark, str(tmp_path))) == expected
+
+
 def test_no_documents(spark):
     assert find_secrets(corpus(spark, {})).collect() == redact_secrets(corpus(spark, {})).collect() == []

@@ -20,13 +20,15 @@ from viewledger.llm.trigrams import EVERYTHING, build_trigram_index, search_inde
 class SecretRule:
     """A kind of secret: ``group`` of each leftmost, non-overlapping match, if it has ``min_length`` characters.
 
-    The group must end where the match ends, so put any context after it into a lookahead.
+    The group must end where the match ends, so put any context after it into a lookahead. With ``whole_match``,
+    the group still decides whether a match counts, but the span is that of the entire match.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     def __post_init__(self):
         if re.fullmatch(self.pattern, ""):
@@ -125,7 +127,7 @@ def _matches(rule: SecretRule) -> Column:
             F.lit(rule.kind).alias("kind"),
             number.alias("number"),
             (F.length(piece["before"]) + F.length(piece["whole"])).alias("advance"),
-            F.length(piece["secret"]).alias("length"),
+            F.length(piece["whole" if rule.whole_match else "secret"]).alias("length"),
             (F.length(piece["secret"]) >= rule.min_length).alias("long_enough"),
         ),
     )
