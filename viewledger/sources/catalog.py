@@ -4,7 +4,8 @@ Tables are named ``database.table`` and lie in the folder of that name below the
 They are external, so a catalog that has forgotten one takes it up again from its files.
 
 By default a write first *rebalances* its rows: a shuffle gathers small partitions and splits hot ones, which
-gives few and evenly sized files. :func:`worth_rebalancing` tells whether it can be skipped.
+gives few and evenly sized files. :func:`worth_rebalancing` tells whether it can be skipped. A large write
+that skips it keeps a file open for each partition, so that its tasks need not sort and spill their rows.
 """
 
 import json
@@ -21,13 +22,17 @@ from pyspark.sql import functions as F
 from viewledger.operators.snapshots import snapshot_dates
 from viewledger.schemas import ddl
 from viewledger.scratch import fits_broadcast, materialize, scratch_folder
-from viewledger.session import many_folder_settings, session_settings
+from viewledger.session import many_folder_settings, session_settings, where_unset
 from viewledger.sources.folders import Folder
 
 _FEW_FILES = 16
 _LARGE_FILE_ROWS = 250_000
 _PARTITIONS_PER_STATEMENT = 500
 
+_COMPRESSION = {"spark.sql.parquet.compression.codec": "zstd", "parquet.compression.codec.zstd.level": "1"}
+# Each open file buffers one row group. Rows of any further partitions are sorted as usual.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "64", "parquet.block.size": str(4 << 20)}
+
 
 def quoted(name: str) -> str:
     """A database or table name as it must stand in a SQL statement."""
@@ -147,7 +152,7 @@ def partition_writes(spark: SparkSession) -> AbstractContextManager[None]:
     """The session settings under which partitions are written. Hold them while writing from several threads."""
     # For tables only the session setting counts. As a writer option it is ignored, and all partitions go.
     mode = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
-    return session_settings(spark, {**many_folder_settings(spark), **mode})
+    return session_settings(spark, {**many_folder_settings(spark), **where_unset(spark, _COMPRESSION), **mode})
 
 
 def placement(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -253,5 +258,7 @@ def _empty_partitions(partitions: DataFrame, table: str) -> None:
 def _insert(rows: DataFrame, table: str, partition_by: Sequence[str], overwrite: bool, rebalance: bool = True) -> None:
     lined_up = conform(rows, table)
     arranged = lined_up.hint("rebalance", *partition_by) if rebalance else lined_up
-    with partition_writes(rows.sparkSession):
+    spark = rows.sparkSession
+    unsorted = {} if rebalance or fits_broadcast(rows) else where_unset(spark, _OPEN_FILES)
+    with partition_writes(spark), session_settings(spark, unsorted):
         arranged.write.insertInto(table, overwrite=overwrite)
