@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.workload import stages_run
+from tests.rows import jan, noon, video, videos
+from tests.workload import bytes_shuffled, stages_run
+from viewledger.maintenance.history import replace_reruns
 from viewledger.sources import catalog
 
 ROWS = 12_000
@@ -44,3 +46,13 @@ def test_a_large_write_sorts_nothing_and_leaves_the_session_as_it_was(large, his
     assert large.conf.getAll == before
     stored = catalog.read_table(large, f"{database}.videos")
     assert tuple(stored.agg(F.count("*"), F.count_distinct("views")).first()) == (ROWS, ROWS)
+
+
+def test_only_reruns_and_repeats_are_shuffled_to_clean_a_history(large, history):
+    midnight = noon(jan(2)).replace(hour=0)
+    rerun, repeat = video("0", "0", jan(1), 7), video("1", "1", jan(2), 10**6, landed=midnight)
+    with stages_run(large) as stages:
+        cleaned = replace_reruns(history.unionByName(videos(large, rerun, repeat))).toPandas()
+    assert len(cleaned) == ROWS - ROWS // 40 + 1
+    assert sorted(cleaned[cleaned.title == "t"].views) == [7, 10**6]
+    assert bytes_shuffled(stages) < ROWS * TITLE_BYTES / 3

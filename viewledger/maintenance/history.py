@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from viewledger.functions.dates import week_start
 from viewledger.operators.groups import distinct_values, greatest_row
 from viewledger.operators.joins import overlay
+from viewledger.operators.sieves import might_be_among, might_repeat
 from viewledger.operators.snapshots import latest_per_key, snapshot_dates
 from viewledger.schemas import PLAYLIST_DAY, VIDEO_COUNTERS, VIDEOS
-from viewledger.scratch import materialize
+from viewledger.scratch import fits_broadcast, materialize, measured
 from viewledger.session import cached
 from viewledger.sources.catalog import read_table, replace_partitions
 from viewledger.sources.raw_csv import rejected_records, sound_rows
@@ -40,7 +41,20 @@ def merge_landed_files(records: DataFrame, history_table: str, rejects_table: st
 
 
 def replace_reruns(videos: DataFrame) -> DataFrame:
-    """One row per playlist, date and video: a rerun replaces the day's earlier file, then the greatest row wins."""
+    """One row per playlist, date and video: a rerun replaces the day's earlier file, then the greatest row wins.
+
+    Of a large history, a row that is alone with its key on a day that landed once is passed on without a shuffle.
+    """
+    if fits_broadcast(videos):
+        return _winners(videos)
+    landed = videos.dropna(subset=["landed_at"]).select(*HISTORY_COLUMNS)
+    days = landed.groupBy(*PLAYLIST_DAY).agg((F.min("landed_at") < F.max("landed_at")).alias("was_rerun"))
+    rerun = might_be_among(measured(days.where("was_rerun")), PLAYLIST_DAY)
+    contested = rerun | might_repeat(landed, [*PLAYLIST_DAY, "video_id"])
+    return _winners(landed.where(contested)).unionByName(landed.where(~contested))
+
+
+def _winners(videos: DataFrame) -> DataFrame:
     last_landing = latest_per_key(videos, PLAYLIST_DAY, "landed_at")
     order = [*VIDEO_COUNTERS, "title", "published_date", "landed_at"]
     return greatest_row(last_landing, [*PLAYLIST_DAY, "video_id"], order).select(*HISTORY_COLUMNS)

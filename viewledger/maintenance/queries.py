@@ -48,8 +48,9 @@ def video_title_history(spark: SparkSession, data_dir: str, first_through: date
 
 def replace_rerun_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history with one row per playlist, date and video, a rerun replacing the day's earlier file."""
-    cleaned = history.replace_reruns(load_videos(spark, data_dir))
-    return catalog.store_scratch_table(cleaned, VIDEOS.name, ["inserted_date"])
+    videos = load_videos(spark, data_dir)
+    rebalance = catalog.worth_rebalancing(videos, ["inserted_date"])
+    return catalog.store_scratch_table(history.replace_reruns(videos), VIDEOS.name, ["inserted_date"], rebalance)
 
 
 def thin_old_snapshots(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

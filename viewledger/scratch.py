@@ -5,12 +5,18 @@ Nothing here is ever removed, because a returned DataFrame may still read it. Le
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewledger.session import session_settings
+
 # Without compression a file is about as large as its rows are in memory.
 _TRUE_SIZE = {"compression": "none", "parquet.enable.dictionary": "false"}
 
+_SCAN_BYTES = 8 << 20
+_FILES_PER_SCAN = 64
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A fresh path below the shared folder named by ``spark.checkpoint.dir``.
@@ -46,6 +52,18 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows, "reused")
 
 
+def small_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """The session settings under which snapshots are aggregated by video. Hold them around any threads.
+
+    Spark sizes a task by its bytes on disk, and snapshots repeat themselves so much that they take some thirty
+    times as much in memory. A task that sorts or hashes all that it reads must therefore read far less than usual.
+    """
+    if spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() <= _SCAN_BYTES:
+        return session_settings(spark, {})
+    sizes = {"maxPartitionBytes": _SCAN_BYTES, "openCostInBytes": _SCAN_BYTES // _FILES_PER_SCAN}
+    return session_settings(spark, {f"spark.sql.files.{name}": str(size) for name, size in sizes.items()})
+
+
 def measured(summary: DataFrame) -> DataFrame:
     """Let Spark know the true size of a summary before it plans the join back to the summarised table.
 

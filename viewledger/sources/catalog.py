@@ -199,21 +199,21 @@ def replace_partitions(
         _empty_partitions(vacated, table)
 
 
-def replace_all_partitions(rows: DataFrame, table: str, partition_by: Sequence[str]) -> None:
+def replace_all_partitions(rows: DataFrame, table: str, partition_by: Sequence[str], rebalance: bool = True) -> None:
     """Make ``rows``, which may be derived from the table itself, the whole content of a partitioned table.
 
     Partitions that have to go are emptied last, so a job that stops half way loses no row that was to stay.
     """
     if _prepare(rows, table, partition_by) or read_table(rows.sparkSession, table).isEmpty():
-        _insert(rows, table, partition_by, True)
+        _insert(rows, table, partition_by, True, rebalance)
     else:
-        replace_partitions(materialize(rows, "replacement"), table, partition_by, scope=F.lit(True))
+        replace_partitions(materialize(rows, "replacement"), table, partition_by, F.lit(True), rebalance)
 
 
-def store_scratch_table(rows: DataFrame, name: str, partition_by: Sequence[str]) -> DataFrame:
+def store_scratch_table(rows: DataFrame, name: str, partition_by: Sequence[str], rebalance: bool = True) -> DataFrame:
     """Store ``rows`` as a partitioned table in a scratch database, and read them back by name."""
     table = scratch_table(rows.sparkSession, name)
-    replace_all_partitions(rows, table, partition_by)
+    replace_all_partitions(rows, table, partition_by, rebalance)
     return read_table(rows.sparkSession, table).select(*rows.columns)
 
 
