@@ -3,9 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import rows_of
 from tests.rows import jan, noon, video, videos
 from tests.workload import bytes_shuffled, stages_run
+from viewledger.audits.history import snapshot_quality_profile
 from viewledger.maintenance.history import replace_reruns
+from viewledger.operators.joins import join_on, join_sparse
 from viewledger.sources import catalog
 
 ROWS = 12_000
@@ -56,3 +59,18 @@ def test_only_reruns_and_repeats_are_shuffled_to_clean_a_history(large, history)
     assert len(cleaned) == ROWS - ROWS // 40 + 1
     assert sorted(cleaned[cleaned.title == "t"].views) == [7, 10**6]
     assert bytes_shuffled(stages) < ROWS * TITLE_BYTES / 3
+
+
+def test_the_profile_shuffles_only_the_titles_of_repeated_videos(large, history):
+    with stages_run(large) as stages:
+        profile = snapshot_quality_profile(history.unionByName(videos(large, video("0", "other", jan(1)))))
+        found = rows_of(profile, "inserted_date", "videos", "repeated_videos", "conflicting_videos", "shared_videos")
+    assert found == [(jan(day), ROWS // 4, *[int(day == 1)] * 3) for day in range(1, 5)]
+    assert bytes_shuffled(stages) < ROWS * TITLE_BYTES / 3
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_join_equals_a_plain_one_on_null_and_repeated_keys(large, how):
+    rows = large.range(600).selectExpr("nullif(id % 200, 7) AS key", "id")
+    lookup = large.range(30).selectExpr("nullif(id % 20, 7) AS key", "id AS found")
+    assert rows_of(join_sparse(rows, lookup, ["key"], how)) == rows_of(join_on(rows, lookup, ["key"], how))

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from viewledger.functions.arrays import missing_stretches, positions_in
 from viewledger.functions.keys import partition_of, unescape_key
 from viewledger.operators.groups import count_by_group
-from viewledger.operators.joins import join_skewed
+from viewledger.operators.joins import join_sparse
 from viewledger.operators.snapshots import rows_after, run_calendar
 from viewledger.operators.videos import readings
 from viewledger.plans.enrich import DEFAULT_MARK
 from viewledger.schemas import CHANNELS, DATASETS, PLAYLIST_DAY, VIDEO_COUNTERS, VIDEO_DAY, VIDEOS
-from viewledger.scratch import measured
+from viewledger.scratch import measured, small_scans
 from viewledger.sources.notifications import route_arrivals
 
 
@@ -147,10 +147,11 @@ def snapshot_quality_profile(videos: DataFrame) -> DataFrame:
 
 def _repeats_per_date(videos: DataFrame) -> DataFrame:
     """Find the repeated ids from the ids alone, and only then compare their rows, titles and all."""
-    repeated = measured(count_by_group(videos, VIDEO_DAY).where(F.col("row_count") > 1))
+    with small_scans(videos.sparkSession):
+        repeated = measured(count_by_group(videos, VIDEO_DAY).where(F.col("row_count") > 1))
     content = F.struct("title", "published_date", *VIDEO_COUNTERS)
     return (
-        join_skewed(videos, repeated, VIDEO_DAY, "left_semi")
+        join_sparse(videos, repeated, VIDEO_DAY, "left_semi")
         .groupBy(*VIDEO_DAY)
         .agg(
             (F.count("*") - 1).alias("extra_rows"),
