@@ -4,12 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
-from tests.rows import jan, noon, video, videos
+from tests.rows import channel, channels, jan, noon, video, videos
 from tests.workload import bytes_shuffled, stages_run
 from viewledger.audits.history import snapshot_quality_profile
+from viewledger.maintenance import enriched
 from viewledger.maintenance.history import replace_reruns
 from viewledger.operators.joins import join_on, join_sparse
+from viewledger.plans import enrich
 from viewledger.sources import catalog
+from viewledger.sources.tables import register_history
 
 ROWS = 12_000
 TITLE_BYTES = 512
@@ -74,3 +77,23 @@ def test_a_sparse_join_equals_a_plain_one_on_null_and_repeated_keys(large, how):
     rows = large.range(600).selectExpr("nullif(id % 200, 7) AS key", "id")
     lookup = large.range(30).selectExpr("nullif(id % 20, 7) AS key", "id AS found")
     assert rows_of(join_sparse(rows, lookup, ["key"], how)) == rows_of(join_on(rows, lookup, ["key"], how))
+
+
+@pytest.fixture
+def raw(large, history, tmp_path):
+    channels(large, channel("Name", "0", jan(4))).write.parquet(str(tmp_path / "channel_data.parquet"))
+    extra = videos(large, video("0", "dropped", jan(1), None, likes=5), video("lone", "dropped", jan(1)))
+    extra.write.parquet(str(tmp_path / "video_details.parquet"), mode="append")
+    return register_history(large, str(tmp_path))
+
+
+def test_sound_dates_are_not_shuffled_and_a_value_in_the_wrong_column_is_found(large, raw, database):
+    enrich.load_enriched(large, raw, database, jan(4))
+    facts = f"{database}.{enrich.FACT_TABLE}"
+    swapped = {"views": F.coalesce("views", "likes"), "likes": F.when(F.isnotnull("views"), F.col("likes"))}
+    catalog.replace_partitions(large.table(facts).withColumns(swapped), facts, ["inserted_date"])
+    with stages_run(large) as stages:
+        found = enriched.reconcile_enriched(large, raw, database)
+    assert found.count() == 9
+    assert rows_of(found.where("repaired")) == [(enrich.FACT_TABLE, jan(1), 1, 1, True)]
+    assert bytes_shuffled(stages) < ROWS * TITLE_BYTES / 3

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable
 from datetime import date, timedelta
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +16,12 @@ from viewledger.plans.enrich import CHANNEL_TABLE, DIMENSION_TABLE, FACT_TABLE,
 from viewledger.plans.raw import RawLayer
 from viewledger.plans.rollup import monthly_rollup
 from viewledger.schemas import VIDEO_DAY
-from viewledger.scratch import materialize
+from viewledger.scratch import fits_broadcast, materialize, small_scans
 from viewledger.session import side_by_side
 from viewledger.sources import catalog
 
+_DIGESTS = ("low", "high")
+
 
 def reconcile_enriched(
     spark: SparkSession,
@@ -39,9 +42,10 @@ def reconcile_enriched(
 
     def compare(table: str) -> DataFrame:
         stored = rows_after(catalog.read_table(spark, f"{database}.{table}"), after)
-        return materialize(_differences(contents[table], stored), "differences")
+        return materialize(_compare(contents[table], stored), "differences")
 
-    findings = dict(zip(contents, side_by_side(spark, compare, list(contents))))
+    with small_scans(spark):
+        findings = dict(zip(contents, side_by_side(spark, compare, list(contents))))
     faulty = {table: days for table, found in findings.items() if (days := snapshot_dates(found.where("repaired")))}
     if faulty:
         _replace(monthly_rollup(videos, channels, "latest"), f"{database}.{MONTHLY_TABLE}")
@@ -99,12 +103,42 @@ def daily_table_sizes(spark: SparkSession, database: str) -> DataFrame:
     return _stack((table, sizes(table)) for table in (CHANNEL_TABLE, DIMENSION_TABLE, FACT_TABLE))
 
 
+def _compare(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """The differences per date. Large tables are matched by digests, and only on dates whose checksums disagree."""
+    stored = stored.select(*expected.columns)
+    if expected.dtypes != stored.dtypes or (fits_broadcast(expected) and fits_broadcast(stored)):
+        return _differences(expected, stored)
+    expected, stored = _digests(expected), _digests(stored)
+    agreeing = materialize(_agreeing_dates(expected, stored), "dates")
+    in_doubt = ~is_on(snapshot_dates(agreeing))
+    sound = agreeing.select("inserted_date", F.lit(0), F.lit(0), F.lit(False))
+    return _differences(expected.where(in_doubt), stored.where(in_doubt)).union(sound)
+
+
+def _digests(rows: DataFrame) -> DataFrame:
+    """Each row as its date and two 64-bit hashes. A hash passes over nulls, so it is also told where they are."""
+    row = [*rows.columns, *(F.isnull(name) for name in rows.columns)]
+    return rows.select("inserted_date", *(F.xxhash64(F.lit(name), *row).alias(name) for name in _DIGESTS))
+
+
+def _agreeing_dates(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """The dates on which both sides have as many rows, and the same sums of their digests."""
+    # Summing by quarters cannot overflow.
+    parts = [F.shiftright(digest, shift).bitwiseAND(0xFFFF) for digest in _DIGESTS for shift in range(0, 64, 16)]
+    agrees = reduce(and_, (F.sum(part * F.col("balance")) == 0 for part in (F.lit(1), *parts)))
+    return _signed(expected, stored).groupBy("inserted_date").agg(agrees.alias("agrees")).where("agrees")
+
+
+def _signed(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    return expected.select("*", F.lit(1).alias("balance")).union(stored.select("*", F.lit(-1)))
+
+
 def _differences(expected: DataFrame, stored: DataFrame) -> DataFrame:
     """Count raw rows up and stored ones down, so that copies of a row cancel within their task."""
     balance = F.col("balance")
-    signed = expected.select("*", F.lit(1).alias("balance")).union(stored.select(*expected.columns, F.lit(-1)))
     return (
-        signed.groupBy(*expected.columns)
+        _signed(expected, stored)
+        .groupBy(*expected.columns)
         .agg(F.sum(balance).alias("balance"))
         .groupBy("inserted_date")
         .agg(
@@ -126,7 +160,7 @@ def _replace(rows: DataFrame, table: str, dates: Column | None = None) -> None:
     if dates is None:
         catalog.replace_all_partitions(rows, table, partition_by)
     else:
-        catalog.replace_partitions(rows, table, partition_by, scope=dates)
+        catalog.replace_partitions(rows, table, partition_by, dates, catalog.worth_rebalancing(rows, partition_by))
 
 
 def _stack(results: Iterable[tuple[str, DataFrame]]) -> DataFrame:
