@@ -97,3 +97,13 @@ def test_sound_dates_are_not_shuffled_and_a_value_in_the_wrong_column_is_found(l
     assert found.count() == 9
     assert rows_of(found.where("repaired")) == [(enrich.FACT_TABLE, jan(1), 1, 1, True)]
     assert bytes_shuffled(stages) < ROWS * TITLE_BYTES / 3
+
+
+def test_a_purge_does_not_shuffle_the_titles_that_stay(large, raw, database):
+    enrich.load_enriched(large, raw, database, jan(4))
+    with stages_run(large) as stages:
+        removals = enriched.purge_dropped_channels(large, database, jan(4))
+    expected = [(enrich.DIMENSION_TABLE, jan(1), 2), (enrich.FACT_TABLE, jan(1), 1)]
+    assert rows_of(removals.where("rows_removed > 0")) == expected
+    assert catalog.read_table(large, f"{database}.{enrich.FACT_TABLE}").count() == ROWS + 1
+    assert bytes_shuffled(stages) < ROWS * TITLE_BYTES / 4

@@ -2,21 +2,21 @@
 
 from collections.abc import Callable, Iterable
 from datetime import date, timedelta
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewledger.operators.groups import count_by_group, distinct_values
-from viewledger.operators.joins import join_skewed
+from viewledger.operators.groups import count_by_group
+from viewledger.operators.joins import join_sparse
 from viewledger.operators.snapshots import is_after, is_on, rows_after, snapshot_dates
 from viewledger.plans import enrich
 from viewledger.plans.enrich import CHANNEL_TABLE, DIMENSION_TABLE, FACT_TABLE, MONTHLY_TABLE
 from viewledger.plans.raw import RawLayer
 from viewledger.plans.rollup import monthly_rollup
 from viewledger.schemas import VIDEO_DAY
-from viewledger.scratch import fits_broadcast, materialize, small_scans
+from viewledger.scratch import TRUE_SIZE, fits_broadcast, materialize, small_scans
 from viewledger.session import side_by_side
 from viewledger.sources import catalog
 
@@ -74,11 +74,14 @@ def purge_dropped_channels(
     recent = [rows_after(stored(name), as_of - timedelta(days=grace_days)) for name in (CHANNEL_TABLE, DIMENSION_TABLE)]
     fetched = materialize(recent[0].select("playlist_id").union(recent[1].select("playlist_id")).distinct(), "fetched")
 
+    @cache
+    def leaving(table: str) -> DataFrame:
+        kept = staying(DIMENSION_TABLE, F.lit(True)).select(*VIDEO_DAY) if table == FACT_TABLE else fetched
+        with small_scans(spark):
+            return materialize(_keys_without(stored(table), kept), "leaving", **TRUE_SIZE)
+
     def staying(table: str, dates: Column) -> DataFrame:
-        if table != FACT_TABLE:
-            return join_skewed(stored(table).where(dates), fetched, ["playlist_id"], "left_semi")
-        listed = distinct_values(staying(DIMENSION_TABLE, dates), VIDEO_DAY)
-        return join_skewed(stored(table).where(dates), listed, VIDEO_DAY, "left_semi")
+        return join_sparse(stored(table).where(dates), leaving(table), leaving(table).columns, "left_anti")
 
     removals, everything = {}, F.lit(True)
     for table in (FACT_TABLE, DIMENSION_TABLE, CHANNEL_TABLE):
@@ -87,7 +90,7 @@ def purge_dropped_channels(
             _replace(staying(table, is_on(days)), f"{database}.{table}", is_on(days))
         if on_written:
             on_written(table)
-    if not stored(MONTHLY_TABLE).select("playlist_id").subtract(fetched).isEmpty():
+    if not leaving(MONTHLY_TABLE).isEmpty():
         _replace(staying(MONTHLY_TABLE, everything), f"{database}.{MONTHLY_TABLE}")
     return _stack(removals.items())
 
@@ -149,6 +152,12 @@ def _differences(expected: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def _keys_without(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The values that ``rows`` have in the columns of ``kept``, and ``kept`` has not. Null is a value too."""
+    both = kept.withColumn("is_kept", F.lit(True)).union(rows.select(*kept.columns, F.lit(False)))
+    return both.groupBy(*kept.columns).agg(F.bool_or("is_kept").alias("is_kept")).where("NOT is_kept").drop("is_kept")
+
+
 def _rows_removed(rows: DataFrame, staying: DataFrame) -> DataFrame:
     before, kept = count_by_group(rows, ["inserted_date"]), count_by_group(staying, ["inserted_date"], name="kept")
     removed = F.col("row_count") - F.coalesce("kept", F.lit(0))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from viewledger.session import session_settings
 
 # Without compression a file is about as large as its rows are in memory.
-_TRUE_SIZE = {"compression": "none", "parquet.enable.dictionary": "false"}
+TRUE_SIZE = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 _SCAN_BYTES = 8 << 20
 _FILES_PER_SCAN = 64
@@ -73,7 +73,7 @@ def measured(summary: DataFrame) -> DataFrame:
     """
     if _broadcast_threshold(summary.sparkSession) < 0 or fits_broadcast(summary):
         return summary
-    return materialize(summary, "summary", **_TRUE_SIZE)
+    return materialize(summary, "summary", **TRUE_SIZE)
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:
