@@ -9,6 +9,7 @@ from tests.workload import bytes_shuffled, stages_run
 from viewledger.audits.history import snapshot_quality_profile
 from viewledger.maintenance import enriched
 from viewledger.maintenance.history import replace_reruns
+from viewledger.maintenance.titles import merge_title_history
 from viewledger.operators.joins import join_on, join_sparse
 from viewledger.plans import enrich
 from viewledger.sources import catalog
@@ -107,3 +108,12 @@ def test_a_purge_does_not_shuffle_the_titles_that_stay(large, raw, database):
     assert rows_of(removals.where("rows_removed > 0")) == expected
     assert catalog.read_table(large, f"{database}.{enrich.FACT_TABLE}").count() == ROWS + 1
     assert bytes_shuffled(stages) < ROWS * TITLE_BYTES / 4
+
+
+def test_titles_are_shuffled_once_into_versions_and_once_into_parts(large, history, database):
+    with stages_run(large) as stages:
+        merge_title_history(history.unionByName(videos(large, video("0", "0", jan(2)))), f"{database}.titles")
+    versions = catalog.read_table(large, f"{database}.titles")
+    assert versions.count() == ROWS
+    assert rows_of(versions.where("title = 't'"), "video_id", "version_no", "valid_to") == [("0", 2, jan(3))]
+    assert bytes_shuffled(stages) < 3 * ROWS * TITLE_BYTES

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.operators.groups import greatest_row
+from viewledger.operators.sieves import might_repeat
 from viewledger.schemas import VIDEO_DAY
 from viewledger.scratch import materialize, reusable
-from viewledger.sources.catalog import append_rows, read_table
+from viewledger.sources.catalog import append_rows, read_table, worth_rebalancing
 from viewledger.sources.keyed import merge_into
 
 
@@ -18,7 +19,7 @@ def merge_title_history(videos: DataFrame, table: str) -> None:
     with a late or repeated date gets its versions afresh from there, so the order of the batches does not matter.
     """
     days, log = reusable(_daily_titles(videos)), f"{table}_days"
-    append_rows(days, log, ["inserted_date"])
+    append_rows(days, log, ["inserted_date"], worth_rebalancing(days, ["inserted_date"]))
     arrived = _one_day_versions(days)
 
     def merge(stored: DataFrame) -> DataFrame:
@@ -34,7 +35,10 @@ def merge_title_history(videos: DataFrame, table: str) -> None:
 
 
 def _daily_titles(videos: DataFrame) -> DataFrame:
-    return greatest_row(videos, VIDEO_DAY, ["landed_at", "title"])
+    """One row per video and date. A row that is alone with its key needs no shuffle to win."""
+    order, contested = ["landed_at", "title"], might_repeat(videos, VIDEO_DAY)
+    winners = greatest_row(videos.where(contested), VIDEO_DAY, order)
+    return winners.unionByName(videos.where(~contested).select(*VIDEO_DAY, *order))
 
 
 def _one_day_versions(days: DataFrame) -> DataFrame:
