@@ -14,6 +14,8 @@ from viewledger.operators.joins import join_on, join_sparse
 from viewledger.plans import enrich
 from viewledger.sources import catalog
 from viewledger.sources.tables import register_history
+from viewledger.streaming.feeds import stream_table
+from viewledger.streaming.sinks import recomputing_dates, run_available
 
 ROWS = 12_000
 TITLE_BYTES = 512
@@ -117,3 +119,18 @@ def test_titles_are_shuffled_once_into_versions_and_once_into_parts(large, histo
     assert versions.count() == ROWS
     assert rows_of(versions.where("title = 't'"), "video_id", "version_no", "valid_to") == [("0", 2, jan(3))]
     assert bytes_shuffled(stages) < 3 * ROWS * TITLE_BYTES
+
+
+def test_a_stream_derives_its_dates_with_the_partitions_of_a_batch_job(large, history, database, tmp_path):
+    seen, table = [], f"{database}.derived"
+
+    def derive(rows):
+        seen.append(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows
+
+    large.conf.set("spark.sql.shuffle.partitions", "23")
+    writer = recomputing_dates(stream_table(large, str(tmp_path), "video_details"), table, derive)
+    large.conf.unset("spark.sql.shuffle.partitions")
+    run_available(large, {table: writer}, str(tmp_path / "checkpoint"))
+    assert seen == ["23", "23"]
+    assert catalog.read_table(large, table).count() == ROWS

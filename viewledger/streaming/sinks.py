@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from viewledger.operators.snapshots import snapshot_dates
+from viewledger.scratch import fits_broadcast
 from viewledger.session import many_folder_settings, session_settings, where_unset
 from viewledger.sources import catalog, keyed
 
@@ -20,6 +21,7 @@ STREAM_SETTINGS = {
     # Sessions are merged before the shuffle, so a busy key sends intervals instead of records.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_BATCH_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")
 
 
 def run_available(spark: SparkSession, writers: dict[str, DataStreamWriter], checkpoint: str) -> None:
@@ -72,6 +74,8 @@ def recomputing_dates(
     arrivals_table, by_date = f"{table}_arrivals", ["inserted_date"]
     nothing = stream.sparkSession.createDataFrame([], stream.schema).limit(0)
     catalog.declare_table(stream.sparkSession, table, dict(derive(nothing).dtypes), by_date)
+    # Read now, before the stream's own settings apply: a partition per core suits state, but not whole dates.
+    shuffling = {key: stream.sparkSession.conf.get(key) for key in _BATCH_SETTINGS}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         filed = (condense(batch) if condense else batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -80,6 +84,8 @@ def recomputing_dates(
         arrivals = catalog.read_table(batch.sparkSession, arrivals_table)
         touched = F.col("inserted_date").isin(snapshot_dates(arrivals.where(F.col("batch_id") == batch_id)))
         known = arrivals.where(touched).drop("batch_id")
-        catalog.replace_partitions(derive(known), table, by_date, touched, catalog.worth_rebalancing(known, by_date))
+        with session_settings(batch.sparkSession, {} if fits_broadcast(known) else shuffling):
+            rebalance = catalog.worth_rebalancing(known, by_date)
+            catalog.replace_partitions(derive(known), table, by_date, touched, rebalance)
 
     return stream.writeStream.foreachBatch(handle)
