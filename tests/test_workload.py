@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
-from tests.rows import channel, channels, jan, noon, video, videos
+from tests.rows import channel, channels, jan, land_file, noon, video, videos
 from tests.workload import bytes_shuffled, stages_run
 from viewledger.audits.history import snapshot_quality_profile
 from viewledger.maintenance import enriched
@@ -15,6 +15,7 @@ from viewledger.plans import enrich
 from viewledger.sources import catalog
 from viewledger.sources.tables import register_history
 from viewledger.streaming.feeds import stream_table
+from viewledger.streaming.landing import ingest_arrivals
 from viewledger.streaming.sinks import recomputing_dates, run_available
 
 ROWS = 12_000
@@ -134,3 +135,13 @@ def test_a_stream_derives_its_dates_with_the_partitions_of_a_batch_job(large, hi
     run_available(large, {table: writer}, str(tmp_path / "checkpoint"))
     assert seen == ["23", "23"]
     assert catalog.read_table(large, table).count() == ROWS
+
+
+def test_arrivals_are_not_listed_with_a_task_for_each_folder(large, database, tmp_path):
+    large.conf.unset("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    for playlist in range(80):
+        land_file(tmp_path, f"video_details/playlist_id={playlist}/inserted_date=2025-01-01/a.csv", "v,t,,1,1,1,1")
+    with stages_run(large) as stages:
+        ingest_arrivals(large, str(tmp_path), f"{database}.arrived", str(tmp_path / "checkpoint"))
+    assert max(stage.numTasks() for stage in stages) <= 20
+    assert catalog.read_table(large, f"{database}.arrived").count() == 80
