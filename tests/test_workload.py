@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tests.rows import channel, channels, jan, land_file, noon, video, videos
-from tests.workload import bytes_shuffled, stages_run
+from tests.workload import bytes_shuffled, rows_shuffled, stages_run
 from viewledger.audits.history import snapshot_quality_profile
 from viewledger.maintenance import enriched
 from viewledger.maintenance.history import replace_reruns
 from viewledger.maintenance.titles import merge_title_history
-from viewledger.operators.joins import join_on, join_sparse
+from viewledger.operators.joins import join_on, join_sparse, overlay
 from viewledger.plans import enrich
 from viewledger.sources import catalog
 from viewledger.sources.tables import register_history
@@ -145,3 +145,10 @@ def test_arrivals_are_not_listed_with_a_task_for_each_folder(large, database, tm
         ingest_arrivals(large, str(tmp_path), f"{database}.arrived", str(tmp_path / "checkpoint"))
     assert max(stage.numTasks() for stage in stages) <= 20
     assert catalog.read_table(large, f"{database}.arrived").count() == 80
+
+
+def test_an_overlay_does_not_shuffle_the_rows_that_it_carries_over(large, history):
+    with stages_run(large) as stages:
+        merged = overlay(history, videos(large, video("new", "0", jan(1))), ["playlist_id", "inserted_date"])
+        assert merged.count() == ROWS - ROWS // 40 + 1
+    assert rows_shuffled(stages) < ROWS / 3

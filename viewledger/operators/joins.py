@@ -86,7 +86,7 @@ def join_sparse(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 def overlay(base: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows of ``newer``, and those rows of ``base`` whose key ``newer`` does not have."""
     replaced = measured(newer.select(*keys).distinct())
-    return join_skewed(base, replaced, keys, "left_anti").unionByName(newer)
+    return join_sparse(base, replaced, keys, "left_anti").unionByName(newer)
 
 
 def join_as_of(rows: DataFrame, history: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
