@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tests.rows import channel, channels, jan, land_file, noon, video, videos
-from tests.workload import bytes_shuffled, rows_shuffled, stages_run
+from tests.workload import bytes_shuffled, rows_held_by_a_scan_task, rows_shuffled, stages_run
+from viewledger.analytics.titles import duplicate_uploads
 from viewledger.audits.history import snapshot_quality_profile
 from viewledger.maintenance import enriched
 from viewledger.maintenance.history import replace_reruns
@@ -152,3 +153,15 @@ def test_an_overlay_does_not_shuffle_the_rows_that_it_carries_over(large, histor
         merged = overlay(history, videos(large, video("new", "0", jan(1))), ["playlist_id", "inserted_date"])
         assert merged.count() == ROWS - ROWS // 40 + 1
     assert rows_shuffled(stages) < ROWS / 3
+
+
+@pytest.fixture
+def tiny_scans(monkeypatch):
+    """Scales the bound on a scan task down to the size of the history here."""
+    monkeypatch.setattr("viewledger.scratch._SCAN_BYTES", 1 << 20, raising=False)
+
+
+def test_newest_titles_are_chosen_in_small_tasks(large, history, tiny_scans):
+    with stages_run(large) as stages:
+        assert duplicate_uploads(history).collect() == []
+    assert rows_held_by_a_scan_task(stages) <= ROWS / 2

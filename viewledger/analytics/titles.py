@@ -9,7 +9,7 @@ from viewledger.operators.groups import greatest_row
 from viewledger.operators.joins import join_skewed
 from viewledger.operators.snapshots import latest_snapshot
 from viewledger.schemas import PLAYLIST_VIDEO, VIDEO_DAY
-from viewledger.scratch import measured, reusable
+from viewledger.scratch import condensed, measured
 
 
 def hashtag_performance(videos: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def duplicate_uploads(videos: DataFrame) -> DataFrame:
         videos.dropna(subset=["title"]), PLAYLIST_VIDEO, ["inserted_date", "landed_at", "title", "views"], published
     )
     wording = F.trim(F.regexp_replace(fold_case(F.col("title")), r"\s+", " "))
-    uploads = reusable(titled.withColumn("wording", wording).where(F.col("wording") != ""))
+    uploads = condensed(titled.withColumn("wording", wording).where(F.col("wording") != ""))
 
     same_title = ["playlist_id", "wording"]
     earliest = F.min(F.struct(F.isnull("published_date"), "published_date", "video_id", "views"))

@@ -64,6 +64,12 @@ def small_scans(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {f"spark.sql.files.{name}": str(size) for name, size in sizes.items()})
 
 
+def condensed(aggregate: DataFrame) -> DataFrame:
+    """A :func:`reusable` aggregate with very many groups, worked out in :func:`small_scans`."""
+    with small_scans(aggregate.sparkSession):
+        return reusable(aggregate)
+
+
 def measured(summary: DataFrame) -> DataFrame:
     """Let Spark know the true size of a summary before it plans the join back to the summarised table.
 
