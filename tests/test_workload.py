@@ -9,6 +9,7 @@ from tests.workload import bytes_shuffled, rows_held_by_a_scan_task, rows_shuffl
 from viewledger.analytics.titles import duplicate_uploads
 from viewledger.audits.history import snapshot_quality_profile
 from viewledger.maintenance import enriched
+from viewledger.maintenance.current import upsert_current_videos
 from viewledger.maintenance.history import replace_reruns
 from viewledger.maintenance.titles import merge_title_history
 from viewledger.operators.joins import join_on, join_sparse, overlay
@@ -165,3 +166,10 @@ def test_newest_titles_are_chosen_in_small_tasks(large, history, tiny_scans):
     with stages_run(large) as stages:
         assert duplicate_uploads(history).collect() == []
     assert rows_held_by_a_scan_task(stages) <= ROWS / 2
+
+
+def test_current_videos_are_chosen_in_small_tasks(large, history, tiny_scans, database):
+    with stages_run(large) as stages:
+        upsert_current_videos(history, f"{database}.current")
+    assert catalog.read_table(large, f"{database}.current").where("views % 4 = 3").count() == ROWS // 4
+    assert rows_held_by_a_scan_task(stages) <= ROWS / 2

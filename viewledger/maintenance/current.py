@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from viewledger.operators.groups import greatest_row
 from viewledger.schemas import VIDEO_COUNTERS
+from viewledger.scratch import small_scans
 from viewledger.sources.keyed import merge_into
 
 _DESCRIPTION = ("playlist_id", "title", "published_date")
@@ -19,7 +20,8 @@ def upsert_current_videos(batch: DataFrame, table: str) -> None:
     """
     first_seen = F.col("inserted_date").alias("first_seen")
     rows = batch.select("video_id", *_DESCRIPTION, *VIDEO_COUNTERS, *_RECENCY, first_seen)
-    merge_into(rows, table, ["video_id"], lambda stored: _newest_per_video(stored.unionByName(rows)))
+    with small_scans(batch.sparkSession):
+        merge_into(rows, table, ["video_id"], lambda stored: _newest_per_video(stored.unionByName(rows)))
 
 
 def _newest_per_video(rows: DataFrame) -> DataFrame:
