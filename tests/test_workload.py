@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.comparison import rows_of
 from tests.rows import channel, channels, jan, land_file, noon, video, videos
 from tests.workload import bytes_shuffled, rows_held_by_a_scan_task, rows_shuffled, stages_run
+from viewledger.analytics import growth
 from viewledger.analytics.titles import duplicate_uploads
 from viewledger.audits.history import snapshot_quality_profile
 from viewledger.maintenance import enriched
@@ -173,3 +174,9 @@ def test_current_videos_are_chosen_in_small_tasks(large, history, tiny_scans, da
         upsert_current_videos(history, f"{database}.current")
     assert catalog.read_table(large, f"{database}.current").where("views % 4 = 3").count() == ROWS // 4
     assert rows_held_by_a_scan_task(stages) <= ROWS / 2
+
+
+def test_daily_readings_are_settled_in_small_tasks(large, history, tiny_scans):
+    with stages_run(large) as stages:
+        assert growth.video_daily_growth(history).where("views_gained = 1").count() == ROWS * 3 // 4
+    assert rows_held_by_a_scan_task(stages) <= ROWS / 2

@@ -14,7 +14,7 @@ from viewledger.operators.groups import top_per_group
 from viewledger.operators.ordered import median_by_group
 from viewledger.operators.videos import readings
 from viewledger.schemas import PLAYLIST_DAY, PLAYLIST_VIDEO, VIDEO_DAY
-from viewledger.scratch import reusable
+from viewledger.scratch import condensed, reusable
 
 
 def by_calendar_day(*keys: str) -> WindowSpec:
@@ -28,7 +28,7 @@ def video_daily_growth(videos: DataFrame) -> DataFrame:
     counters = ("views", "likes", "comments")
     gains = ((F.col(name) - F.lag(name).over(history)).alias(f"{name}_gained") for name in counters)
     return (
-        readings(videos, VIDEO_DAY)
+        condensed(readings(videos, VIDEO_DAY).select(*VIDEO_DAY, *counters))
         .select(*VIDEO_DAY, F.lag("inserted_date").over(history).alias("previous_date"), "views", *gains)
         .withColumn("views_per_day", F.col("views_gained") / F.datediff("inserted_date", "previous_date"))
     )
