@@ -180,3 +180,9 @@ def test_daily_readings_are_settled_in_small_tasks(large, history, tiny_scans):
     with stages_run(large) as stages:
         assert growth.video_daily_growth(history).where("views_gained = 1").count() == ROWS * 3 // 4
     assert rows_held_by_a_scan_task(stages) <= ROWS / 2
+
+
+def test_the_load_behind_the_reports_writes_its_video_rows_unsorted(large, raw, database):
+    with stages_run(large) as stages:
+        enrich.load_enriched(large, raw, database, jan(4))
+    assert [stage.peakExecutionMemory() for stage in stages if stage.outputRecords() >= ROWS] == [0, 0]
