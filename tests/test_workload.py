@@ -7,6 +7,7 @@ from tests.comparison import rows_of
 from tests.rows import channel, channels, jan, land_file, noon, video, videos
 from tests.workload import bytes_shuffled, rows_held_by_a_scan_task, rows_shuffled, stages_run
 from viewledger.analytics import growth
+from viewledger.analytics.portfolio import videos_above_playlist_average
 from viewledger.analytics.titles import duplicate_uploads
 from viewledger.audits.history import snapshot_quality_profile
 from viewledger.maintenance import enriched
@@ -186,3 +187,9 @@ def test_the_load_behind_the_reports_writes_its_video_rows_unsorted(large, raw,
     with stages_run(large) as stages:
         enrich.load_enriched(large, raw, database, jan(4))
     assert [stage.peakExecutionMemory() for stage in stages if stage.outputRecords() >= ROWS] == [0, 0]
+
+
+def test_videos_above_the_average_are_found_in_small_tasks(large, history, tiny_scans):
+    with stages_run(large) as stages:
+        assert videos_above_playlist_average(history).where("views_rank = 150").count() == 40
+    assert rows_held_by_a_scan_task(stages) <= ROWS / 2

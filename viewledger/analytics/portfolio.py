@@ -13,7 +13,7 @@ from viewledger.operators.joins import join_skewed
 from viewledger.operators.ordered import median_by_group, rank_within_group, running_totals
 from viewledger.operators.videos import playlist_videos, readings
 from viewledger.schemas import PLAYLIST_DAY, PLAYLIST_VIDEO
-from viewledger.scratch import measured, reusable
+from viewledger.scratch import condensed, measured, reusable, small_scans
 
 
 def channel_scorecard(videos: DataFrame, channels: DataFrame) -> DataFrame:
@@ -93,10 +93,11 @@ def publication_subtotals(videos: DataFrame) -> DataFrame:
 def videos_above_playlist_average(videos: DataFrame) -> DataFrame:
     """For every snapshot, the videos whose views beat their playlist's mean, with their rank in it."""
     grain = [*PLAYLIST_DAY, "video_id"]
-    daily = reusable(readings(videos.dropna(subset=["views"]), grain).select(*grain, "views"))
+    daily = condensed(readings(videos.dropna(subset=["views"]), grain).select(*grain, "views"))
     # Whatever is greater than a reading above the mean is above it too, so only these need ranking.
     above = reusable(above_group_average(daily, PLAYLIST_DAY, "views", "average_views"))
-    return rank_within_group(above, PLAYLIST_DAY, "views", "views_rank")
+    with small_scans(videos.sparkSession):
+        return rank_within_group(above, PLAYLIST_DAY, "views", "views_rank")
 
 
 def view_concentration(videos: DataFrame) -> DataFrame:
