@@ -193,3 +193,9 @@ def test_videos_above_the_average_are_found_in_small_tasks(large, history, tiny_
     with stages_run(large) as stages:
         assert videos_above_playlist_average(history).where("views_rank = 150").count() == 40
     assert rows_held_by_a_scan_task(stages) <= ROWS / 2
+
+
+def test_playlist_readings_are_settled_in_small_tasks(large, history, tiny_scans):
+    with stages_run(large) as stages:
+        assert growth.rolling_playlist_views(history).where(F.col("views_gained") == ROWS // 40).count() == 30
+    assert rows_held_by_a_scan_task(stages) <= ROWS / 2

@@ -67,8 +67,9 @@ def rolling_playlist_views(videos: DataFrame, max_gap_days: int = 7) -> DataFram
     )
     is_close = F.datediff("inserted_date", "previous.inserted_date") <= max_gap_days
     gain = F.coalesce(F.when(is_close, F.col("views") - F.col("previous.views")), F.lit(0))
+    grain = [*PLAYLIST_DAY, "video_id"]
     daily = (
-        readings(videos, [*PLAYLIST_DAY, "video_id"])
+        condensed(readings(videos, grain).select(*grain, "views"))
         .withColumn("previous", previous)
         .groupBy(*PLAYLIST_DAY)
         .agg(F.sum(gain).alias("views_gained"))
