@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tests.comparison import rows_of
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, texts_of, untidy
-from viewledger.llm import queries
+from viewledger.llm import queries, repeats
 from viewledger.llm.column_bwt import Block, sort_suffixes
 from viewledger.llm.repeats import remove_repeats
 
@@ -64,6 +64,16 @@ def test_crowded_anchors_are_divided_without_loss(spark, window, group_size):
     assert rows_of(remove_repeats(corpus(spark, docs), window, group_size)) == plain.without_repeats(docs, window)
 
 
+def test_only_the_stretches_that_pieces_may_share_are_sorted():
+    shared = bytes(range(210))
+    pieces = [repeats._Piece(0, n, 1000, 150, end * 70 + shared + end * 70) for n, end in enumerate([b"a", b"b"])]
+    alike_in_its_anchor_only = repeats._Piece(0, 2, 0, 150, b"c" * 150 + shared[80:120] + b"c" * 150)
+    trimmed = repeats._trim([*pieces, alike_in_its_anchor_only], 200)
+    for whole, piece in zip(pieces, trimmed, strict=True):
+        assert shared in piece.data and len(piece.data) < len(shared) + 40
+        assert whole.data[piece.start - whole.start :].startswith(piece.data)
+
+
 def test_sample_documents(spark, tiny_dir):
     expected = plain.without_repeats(texts_of(spark, tiny_dir))
     digests = [(n, size, size - len(kept), len(spans), plain.sha256(kept)) for n, size, spans, kept in expected]

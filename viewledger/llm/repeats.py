@@ -7,9 +7,11 @@ pieces of one anchor, and a piece whose anchor occurs once holds none.
 
 Equal pieces are reduced to one with a count. Those that differ are sorted by :mod:`viewledger.llm.column_bwt`,
 where a window is repeated if its suffix shares a window's length with a neighbour. An anchor with too many
-different pieces is first divided by longer and longer stretches around it.
+different pieces is first divided by longer and longer stretches around it. The sort costs the square of a piece's
+length, so the ends that no other piece of the anchor can share are left out of it.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import groupby
@@ -32,6 +34,7 @@ from viewledger.sources.folders import Folder
 GROUP_SIZE = 2000
 _ANCHORS_PER_WINDOW = 5
 _DIVISION = 6
+_FLANK_STEPS = 8
 _WINDOWS_AT_ONCE = 1 << 15
 _PIECES_PER_BLOCK = 1000
 _BLOCKS_PER_FILE = 100
@@ -46,6 +49,7 @@ class _Piece(NamedTuple):
     anchor: int
     doc_id: int
     start: int
+    lead: int
     data: bytes
 
 
@@ -106,9 +110,13 @@ def _cut_pieces(batches: Batches, window: int) -> Iterator[Columns]:
             yield *keys, part["doc_id"].take(owners), starts - bounds[owners], ends - starts, leads
 
 
+def _anchor_bytes(window: int) -> int:
+    return -(-window // _ANCHORS_PER_WINDOW)
+
+
 def _anchor_runs(data: np.ndarray, bounds: np.ndarray, origin: int, window: int) -> tuple[np.ndarray, ...]:
     """Anchor, start, end and lead of the pieces in the stretch of windows that begins at ``origin``."""
-    anchor_bytes = -(-window // _ANCHORS_PER_WINDOW)
+    anchor_bytes = _anchor_bytes(window)
     hashes = window_hashes(data[origin : origin + _WINDOWS_AT_ONCE + window - 1], anchor_bytes)
     # With its place in the low bits, the smallest value in a window names its leftmost smallest hash.
     smallest = hashes & np.uint64(0xFFFFFFFF << 32) | np.arange(len(hashes), dtype=np.uint64)
@@ -181,7 +189,7 @@ def _divide(pieces: DataFrame, window: int, spread: int) -> DataFrame:
 def _repeated_windows(batches: Batches, window: int, work_url: str) -> Iterator[Columns]:
     """Sort the suffixes of pieces that come in order of anchor, and report each run of repeated windows."""
     pieces = (_Piece(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
-    anchors = (list(group) for _, group in groupby(pieces, attrgetter("anchor")))
+    anchors = (_trim(list(group), window) for _, group in groupby(pieces, attrgetter("anchor")))
     for collection in _gather(([block] for block in _gather(anchors, _PIECES_PER_BLOCK)), _BLOCKS_PER_FILE):
         blocks = [Block([piece.data for piece in members], window) for members in collection]
         for (starts, prefixes), block, members in zip(sort_suffixes(blocks, work_url), blocks, collection):
@@ -194,6 +202,35 @@ def _repeated_windows(batches: Batches, window: int, work_url: str) -> Iterator[
             yield doc_ids, origins + firsts - block.bounds[owners] - 1, ends - firsts + window - 1
 
 
+def _trim(pieces: list[_Piece], window: int) -> list[_Piece]:
+    """Cut the pieces of one anchor down to the part that may hold a repeated window, and leave out those with none.
+
+    Equal windows have their anchor in the same place. So a repeated window never covers a flank, from the anchor
+    outwards, that only one piece has.
+    """
+    anchor_bytes = _anchor_bytes(window)
+    step = max((window - anchor_bytes) // _FLANK_STEPS, 1)
+    before = _reaches([piece.data[: piece.lead][::-1] for piece in pieces], step)
+    after = _reaches([piece.data[piece.lead + anchor_bytes :] for piece in pieces], step)
+    return [
+        _Piece(anchor, doc_id, start + lead - left, left, data[lead - left : lead + anchor_bytes + right])
+        for (anchor, doc_id, start, lead, data), left, right in zip(pieces, before, after)
+        if left + anchor_bytes + right >= window
+    ]
+
+
+def _reaches(flanks: list[bytes], step: int) -> list[int]:
+    """For each flank, a bound on the prefix that it shares with any other. It is less than ``step`` too high."""
+    reaches, alike, length = [len(flank) for flank in flanks], range(len(flanks)), step
+    while alike := [number for number in alike if reaches[number] >= length]:
+        counts = Counter(flanks[number][:length] for number in alike)
+        for number in alike:
+            if counts[flanks[number][:length]] == 1:
+                reaches[number] = length - 1
+        length += step
+    return reaches
+
+
 def _gather(lists: Iterable[list], size: int) -> Iterator[list]:
     """Join consecutive lists until they hold ``size`` items."""
     gathered = []
