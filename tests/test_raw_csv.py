@@ -10,6 +10,8 @@ from viewledger.plans.refresh import refresh_on_arrival
 from viewledger.schemas import VIDEOS
 from viewledger.sources import raw_csv
 from viewledger.sources.catalog import read_table
+from viewledger.sources.folders import Folder
+from viewledger.sources.mounted import append_lines
 from viewledger.sources.uploads import restore_files
 
 FOLDER = "video_details/playlist_id=007/inserted_date=2025-01-01"
@@ -36,6 +38,25 @@ def test_any_title_and_playlist_id_survives_writing_and_reading(spark, tmp_path)
     assert rows_of(raw_csv.read_snapshots(spark, root, VIDEOS)) == rows_of(rows, *VIDEOS.columns)
 
 
+def test_new_snapshots_skip_the_commit_but_equal_what_a_rerun_writes(spark, tmp_path):
+    titles = {"007": ' a,"b"\r\n ', "a/b: 5%": "", "#{[é]}^'*?\\=\t": None, "": "🎬\\"}
+    rows = videos(spark, *(video("#v", playlist, jan(1), title=title) for playlist, title in titles.items()))
+
+    def written() -> list[tuple]:
+        raw_csv.write_snapshots(rows, str(tmp_path), VIDEOS)
+        return sorted((path.parent, path.read_bytes()) for path in tmp_path.rglob("*.csv"))
+
+    first = written()
+    assert sum(path.is_file() for path in tmp_path.rglob("*")) == len(first) == len(titles)
+    assert written() == first
+
+
+def test_a_long_partition_is_cut_into_files_with_a_header_each(spark, tmp_path):
+    lines = frame(spark, [("k", "x")] * 5, "key string, line string")
+    append_lines(lines, Folder(spark, str(tmp_path)), ["key"], "head", 2)
+    assert sorted(path.read_text() for path in tmp_path.glob("key=k/*")) == ["head\nx\n"] + ["head\nx\nx\n"] * 2
+
+
 def test_a_rerun_replaces_its_whole_date_and_no_other(spark, tmp_path):
     first = videos(spark, video("a", "P", jan(1)), video("a", "P", jan(2)), video("b", "dropped", jan(2)))
     raw_csv.write_snapshots(first, str(tmp_path), VIDEOS)
