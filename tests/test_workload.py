@@ -199,3 +199,22 @@ def test_playlist_readings_are_settled_in_small_tasks(large, history, tiny_scans
     with stages_run(large) as stages:
         assert growth.rolling_playlist_views(history).where(F.col("views_gained") == ROWS // 40).count() == 30
     assert rows_held_by_a_scan_task(stages) <= ROWS / 2
+
+
+def test_a_history_that_many_tasks_would_read_is_loaded_into_few_files_without_a_shuffle(large, raw, database):
+    large.conf.set("spark.sql.files.maxPartitionBytes", "128k")
+    assert catalog.worth_rebalancing(large.table(f"{raw}.video_details"), ["inserted_date"])
+    before = large.conf.getAll
+    with stages_run(large) as stages:
+        enrich.load_enriched(large, raw, database, jan(4))
+    assert rows_shuffled(stages) < ROWS
+    assert large.conf.getAll == before
+    for table in (enrich.DIMENSION_TABLE, enrich.FACT_TABLE):
+        stored = catalog.read_table(large, f"{database}.{table}")
+        assert stored.count() == ROWS + 2 and len(stored.inputFiles()) <= 4 * 16
+
+
+def test_rows_of_more_partitions_than_can_be_open_at_once_are_still_rebalanced(large, history):
+    large.conf.set("spark.sql.files.maxPartitionBytes", "128k")
+    with catalog.large_files(history.withColumn("part", F.col("views") % 100), ["part"]) as rebalance:
+        assert rebalance

@@ -169,7 +169,8 @@ def _replace(rows: DataFrame, table: str, dates: Column | None = None) -> None:
     if dates is None:
         catalog.replace_all_partitions(rows, table, partition_by)
     else:
-        catalog.replace_partitions(rows, table, partition_by, dates, catalog.worth_rebalancing(rows, partition_by))
+        with catalog.large_files(rows, partition_by) as rebalance:
+            catalog.replace_partitions(rows, table, partition_by, dates, rebalance)
 
 
 def _stack(results: Iterable[tuple[str, DataFrame]]) -> DataFrame:

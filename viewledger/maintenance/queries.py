@@ -18,7 +18,8 @@ from viewledger.sources.uploads import restore_scratch_tree
 def merge_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed video files into a copy of the history, and tell what became of each playlist-day."""
     videos, table = load_videos(spark, data_dir), catalog.scratch_table(spark, VIDEOS.name)
-    catalog.append_rows(videos, table, ["inserted_date"], catalog.worth_rebalancing(videos, ["inserted_date"]))
+    with catalog.large_files(videos, ["inserted_date"]) as rebalance:
+        catalog.append_rows(videos, table, ["inserted_date"], rebalance)
     root = restore_scratch_tree(load_table(spark, data_dir, "snapshot_files"), VIDEOS)
     actions = history.merge_landed_files(read_records(spark, root, VIDEOS), table, f"{table}_rejects")
     return (
@@ -49,8 +50,9 @@ def video_title_history(spark: SparkSession, data_dir: str, first_through: date
 def replace_rerun_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history with one row per playlist, date and video, a rerun replacing the day's earlier file."""
     videos = load_videos(spark, data_dir)
-    rebalance = catalog.worth_rebalancing(videos, ["inserted_date"])
-    return catalog.store_scratch_table(history.replace_reruns(videos), VIDEOS.name, ["inserted_date"], rebalance)
+    cleaned = history.replace_reruns(videos)
+    with catalog.large_files(videos, ["inserted_date"]) as rebalance:
+        return catalog.store_scratch_table(cleaned, VIDEOS.name, ["inserted_date"], rebalance)
 
 
 def thin_old_snapshots(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -7,7 +7,7 @@ from viewledger.operators.groups import greatest_row
 from viewledger.operators.sieves import might_repeat
 from viewledger.schemas import VIDEO_DAY
 from viewledger.scratch import materialize, reusable
-from viewledger.sources.catalog import append_rows, read_table, worth_rebalancing
+from viewledger.sources.catalog import append_rows, large_files, read_table
 from viewledger.sources.keyed import merge_into
 
 
@@ -19,7 +19,8 @@ def merge_title_history(videos: DataFrame, table: str) -> None:
     with a late or repeated date gets its versions afresh from there, so the order of the batches does not matter.
     """
     days, log = reusable(_daily_titles(videos)), f"{table}_days"
-    append_rows(days, log, ["inserted_date"], worth_rebalancing(days, ["inserted_date"]))
+    with large_files(days, ["inserted_date"]) as rebalance:
+        append_rows(days, log, ["inserted_date"], rebalance)
     arrived = _one_day_versions(days)
 
     def merge(stored: DataFrame) -> DataFrame:

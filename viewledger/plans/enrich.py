@@ -189,6 +189,6 @@ def _store(rows: DataFrame, database: str, table: str, layout: Layout, mark: dat
         catalog.replace_all_partitions(rows, name, partition_by)
         log.info("Replaced %s", name)
     else:
-        rebalance = catalog.worth_rebalancing(rows, partition_by, placed)
-        catalog.replace_partitions(rows, name, partition_by, scope=is_after(mark), rebalance=rebalance)
+        with catalog.large_files(rows, partition_by, placed) as rebalance:
+            catalog.replace_partitions(rows, name, partition_by, scope=is_after(mark), rebalance=rebalance)
         log.info("Replaced the dates after %s in %s", mark, name)

@@ -6,12 +6,14 @@ They are external, so a catalog that has forgotten one takes it up again from it
 By default a write first *rebalances* its rows: a shuffle gathers small partitions and splits hot ones, which
 gives few and evenly sized files. :func:`worth_rebalancing` tells whether it can be skipped. A large write
 that skips it keeps a file open for each partition, so that its tasks need not sort and spill their rows.
+Rows that are read from files can mostly skip it, if they are read in :func:`large_files`.
 """
 
 import json
+import math
 import re
-from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date
 from itertools import islice
 from urllib.parse import unquote
@@ -27,11 +29,12 @@ from viewledger.sources.folders import Folder
 
 _FEW_FILES = 16
 _LARGE_FILE_ROWS = 250_000
+_MAX_OPEN_FILES = 64
 _PARTITIONS_PER_STATEMENT = 500
 
 _COMPRESSION = {"spark.sql.parquet.compression.codec": "zstd", "parquet.compression.codec.zstd.level": "1"}
 # Each open file buffers one row group. Rows of any further partitions are sorted as usual.
-_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "64", "parquet.block.size": str(4 << 20)}
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": str(_MAX_OPEN_FILES), "parquet.block.size": str(4 << 20)}
 
 
 def quoted(name: str) -> str:
@@ -174,6 +177,27 @@ def worth_rebalancing(rows: DataFrame, partition_by: Sequence[str], placed: Data
     return not files.agg(few_files | (F.avg("count") >= _LARGE_FILE_ROWS)).first()[0]
 
 
+@contextmanager
+def large_files(rows: DataFrame, partition_by: Sequence[str], placed: DataFrame | None = None) -> Iterator[bool]:
+    """A block for writing ``rows`` that are scanned from files. It tells whether the write still has to rebalance.
+
+    Where the usual tasks would make many small files, fewer tasks read more each, so that no row is shuffled.
+    That needs a file open for every partition; with more partitions than that, the rows are to be rebalanced.
+    """
+    spark, settings = rows.sparkSession, {}
+    if placed is None and not fits_broadcast(rows):
+        placed = materialize(placement(rows, partition_by), "placement")
+    rebalance = worth_rebalancing(rows, partition_by, placed)
+    if rebalance and not fits_broadcast(rows):
+        total, partitions = placed.agg(F.sum("count"), F.count_distinct(F.struct(*partition_by))).first()
+        if 0 < partitions <= _MAX_OPEN_FILES:
+            cores = spark.sparkContext.defaultParallelism
+            tasks = cores * math.ceil(total / (partitions * _LARGE_FILE_ROWS * cores))
+            rebalance, settings = False, {"spark.sql.files.maxPartitionNum": str(tasks)}
+    with session_settings(spark, settings):
+        yield rebalance
+
+
 def append_rows(rows: DataFrame, table: str, partition_by: Sequence[str], rebalance: bool = True) -> None:
     """Add rows to a partitioned table, creating it if need be. Its earlier files are not touched."""
     _prepare(rows, table, partition_by)
