@@ -7,12 +7,14 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tests.rows import jan, video, videos
 from viewledger.analytics import sketches
-from viewledger.models import forecasts, likes, linear, queries, segments, topics
+from viewledger.models import forecasts, lda, likes, linear, queries, segments, topics
 from viewledger.operators.videos import playlist_videos
 from viewledger.sources.tables import load_videos
 
@@ -163,6 +165,29 @@ def test_every_title_with_a_word_gets_a_topic_however_many_words_there_are(spark
     assert rows_of(assigned.agg(F.count("topic"), F.count("top_words"))) == [(21_000, 21_000)]
 
 
+@pytest.mark.parametrize("seed", [0, -(1 << 40)])
+def test_texts_inferred_in_batches_get_the_topics_that_mllib_gives_one_by_one(spark, seed):
+    draw, vocabulary = random.Random(1), [7 * number % 40 for number in range(40)]
+    rows = [(number, draw.choices(vocabulary, k=draw.randrange(8))) for number in range(600)]
+    texts = spark.createDataFrame(rows, "id int, terms array<bigint>").repartition(3, "id").sortWithinPartitions("id")
+    counter = CountVectorizerModel.from_vocabulary(list(map(str, vocabulary)), inputCol="names", outputCol="features")
+    counted = counter.transform(texts.withColumn("names", F.col("terms").cast("array<string>")))
+    expected = LDA(k=4, seed=seed, maxIter=3, subsamplingRate=1.0, learningOffset=1.0).fit(counted)
+
+    model = lda.fit_topics(texts, vocabulary, topics=4, passes=3, seed=seed)
+
+    assert model.weights == pytest.approx(expected.topicsMatrix().toArray(), rel=1e-6)
+    assert model.prior == pytest.approx(expected.estimatedDocConcentration().toArray(), rel=1e-6)
+    mixtures = {row.id: row.topicDistribution.toArray() for row in expected.transform(counted).collect()}
+    strongest = dict(texts.select("id", lda.strongest_topic(spark, model, F.col("terms"))).collect())
+    assert strongest == {number: shares.argmax() if shares.any() else None for number, shares in mixtures.items()}
+
+
+def test_a_single_title_gets_a_topic_although_some_passes_draw_nothing(spark):
+    assigned = topics.assign_topics(videos(spark, video("a", "P", jan(1), title="Soup")), topics=2)
+    assert rows_of(assigned, "video_id", "top_words") == [("a", "soup")]
+
+
 def test_a_few_rows_are_fitted_like_many(spark):
     line = spark.range(3).selectExpr("id", "2D * id + 1 AS label")
     fitted = linear.fit_linear(line, [F.col("id")], F.col("label"))

@@ -1,12 +1,10 @@
 """Topics in video titles, and what each of them means to a channel."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewledger.functions.text import words
+from viewledger.models.lda import fit_topics, strongest_topic
 from viewledger.operators.groups import count_by_group, greatest_row
 from viewledger.operators.videos import choose_snapshots
 from viewledger.schemas import PLAYLIST_VIDEO
@@ -34,31 +32,25 @@ def title_topics(videos: DataFrame, topics: int = 8, buckets: int = 1 << 17, see
 def assign_topics(videos: DataFrame, topics: int = 8, buckets: int = 1 << 17, seed: int = 0) -> DataFrame:
     """Fit latent Dirichlet allocation to the titles of all current videos and give each its strongest ``topic``.
 
-    Every word of every title takes part in every pass. Words are hashed into ``buckets``, which bounds the size of
-    the model whatever the vocabulary. A title without words keeps its row, with a null topic.
+    Every pass draws, with replacement, about as many titles as there are. Words are hashed into ``buckets``, which
+    bounds the size of the model whatever the vocabulary. A title without words keeps its row, with a null topic.
     """
     current = greatest_row(choose_snapshots(videos, "latest"), PLAYLIST_VIDEO, ["views", "title"])
     title_words = words(F.coalesce("title", F.lit(""))).alias("words")
-    terms = F.transform("words", lambda word: F.pmod(F.xxhash64(word), buckets).cast("string"))
+    terms = F.transform("words", lambda word: F.pmod(F.xxhash64(word), buckets))
     titles = materialize(current.select(*PLAYLIST_VIDEO, "views", title_words), "titles").withColumn("terms", terms)
     # Leaving out the buckets that no word falls into keeps their prior from outweighing the words.
-    vocabulary = sorted(term for (term,) in titles.select(F.explode("terms")).distinct().collect())
+    vocabulary = sorted((term for (term,) in titles.select(F.explode("terms")).distinct().collect()), key=str)
     if not vocabulary:
         unassigned = {"topic": F.lit(None).cast("int"), "top_words": F.lit(None).cast("string")}
         return titles.drop("words", "terms").withColumns(unassigned)
 
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
+    spark = videos.sparkSession
     # A fixed arrangement of the rows makes the seeded fit repeatable.
-    tasks = videos.sparkSession.sparkContext.defaultParallelism
-    corpus = counter.transform(titles.repartition(tasks, *PLAYLIST_VIDEO).sortWithinPartitions(*PLAYLIST_VIDEO))
-    model = LDA(k=topics, seed=seed, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=1.0).fit(corpus)
+    dealt = titles.repartition(spark.sparkContext.defaultParallelism, *PLAYLIST_VIDEO)
+    model = fit_topics(dealt.sortWithinPartitions(*PLAYLIST_VIDEO), vocabulary, topics, _PASSES, seed)
 
-    strongest = F.array_max("mixture")
-    assigned = (
-        model.transform(corpus)
-        .withColumn("mixture", vector_to_array("topicDistribution"))
-        .withColumn("topic", F.when(strongest > 0, F.array_position("mixture", strongest) - 1).cast("int"))
-    )
+    assigned = titles.withColumn("topic", strongest_topic(spark, model, F.col("terms")))
     assigned = materialize(assigned.select(*PLAYLIST_VIDEO, "views", "topic", "words"), "topics")
     return assigned.drop("words").withColumn("top_words", F.try_element_at(_labels(assigned), F.col("topic")))
 
