@@ -15,7 +15,10 @@ from viewledger.maintenance.current import upsert_current_videos
 from viewledger.maintenance.history import replace_reruns
 from viewledger.maintenance.titles import merge_title_history
 from viewledger.operators.joins import join_on, join_sparse, overlay
+from viewledger.operators.snapshots import is_on
 from viewledger.plans import enrich
+from viewledger.plans.raw import RawLayer
+from viewledger.plans.refresh import refresh_all
 from viewledger.sources import catalog
 from viewledger.sources.tables import register_history
 from viewledger.streaming.feeds import stream_table
@@ -218,3 +221,29 @@ def test_rows_of_more_partitions_than_can_be_open_at_once_are_still_rebalanced(l
     large.conf.set("spark.sql.files.maxPartitionBytes", "128k")
     with catalog.large_files(history.withColumn("part", F.col("views") % 100), ["part"]) as rebalance:
         assert rebalance
+
+
+def test_tiny_landed_files_are_registered_and_parsed_by_few_tasks(large, tmp_path, database):
+    large.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    refresh_all(large, str(tmp_path), database)
+    for playlist in range(100):
+        land_file(tmp_path, f"video_details/playlist_id={playlist}/inserted_date={jan(1)}/a.csv", "v,t,,1,1,1,1")
+    with stages_run(large) as stages:
+        refresh_all(large, str(tmp_path), database, [jan(1), jan(2)])
+        landed, _ = RawLayer(large, database).read(is_on([jan(1)]), keep_rejects=True)
+    assert sorted(int(playlist) for (playlist,) in rows_of(landed, "playlist_id")) == list(range(100))
+    assert max(stage.numTasks() for stage in stages) <= large.sparkContext.defaultParallelism
+
+
+def test_an_overlay_by_day_replaces_the_same_rows_and_joins_only_those_days(large, history):
+    keys, undated = ["playlist_id", "inserted_date"], {"landed": noon(jan(1))}
+    base = history.unionByName(videos(large, video("a", "0", None, **undated), video("b", "1", None, **undated)))
+    newer = videos(large, video("new", "0", jan(1)), video("new", "0", None, **undated))
+    for rows in (newer, newer.limit(0)):
+        by_day = overlay(base, rows, keys, day="inserted_date")
+        assert rows_of(by_day, "video_id", *keys) == rows_of(overlay(base, rows, keys), "video_id", *keys)
+
+    next_day = videos(large, video("new", "0", jan(5)))
+    with stages_run(large) as stages:
+        assert overlay(history, next_day, keys, day="inserted_date").count() == ROWS + 1
+    assert sum(stage.inputRecords() for stage in stages) < 1.1 * ROWS
