@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewledger.llm.corpus import texts, without
-from viewledger.llm.tasks import Batches, Columns, map_batches, slices
+from viewledger.llm.tasks import Batches, Columns, map_batches, slices, small_batches
 from viewledger.llm.templates import Templates, View
 from viewledger.operators.joins import join_skewed
 from viewledger.scratch import materialize
@@ -85,7 +85,9 @@ def _leaks(corpus: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame
     count, widths = sought.agg(F.count("*"), F.collect_set("width")).first()
 
     shared = corpus.sparkSession.sparkContext.broadcast(_key_filter(sought, count))
-    seen = materialize(map_batches(corpus, partial(_document_windows, widths=widths, keys=shared), _WINDOWS), "windows")
+    scan = partial(_document_windows, widths=widths, keys=shared)
+    with small_batches(corpus.sparkSession):
+        seen = materialize(map_batches(corpus, scan, _WINDOWS), "windows")
     sought = sought.toDF("wording", "item_words", "item_place", "width", "first_word", "last_word", "key", "item_slots")
     seen = seen.select(F.col("id").alias("doc_id"), "place", "key", "slots")
     alignments = _alignments(join_skewed(seen, sought, ["key"], spread_by=["doc_id"]))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from viewledger.llm.corpus import join_to_corpus, texts, without
 from viewledger.llm.divide_skip import InvertedLists, SizeAndParityFilter
 from viewledger.llm.shingles import rarest_shared_terms, shingle_sets
-from viewledger.llm.tasks import Batches, Columns, map_batches, map_groups, shuffle_partitions, slices
+from viewledger.llm.tasks import Batches, Columns, map_batches, map_groups, shuffle_partitions, slices, small_batches
 from viewledger.operators.graphs import connected_components
 from viewledger.operators.joins import join_skewed
 from viewledger.scratch import materialize
@@ -53,10 +53,11 @@ def near_duplicate_groups(
     copies = materialize(_later_copies(digests), "copies")
     originals = join_to_corpus(corpus, copies.select("doc_id"), "left_anti")
     text_bytes = digests.agg(F.sum("bytes")).first()[0] or 0
-    rarest = materialize(rarest_shared_terms(originals, text_bytes, width, percent), "terms")
-
     twins = copies.groupBy(F.col("original").alias("doc_id")).agg(F.count("*").alias("twins"))
-    residents = _house(corpus, rarest, twins, width, cell_size)
+    with small_batches(docs.sparkSession):
+        rarest = materialize(rarest_shared_terms(originals, text_bytes, width, percent), "terms")
+        residents = _house(corpus, rarest, twins, width, cell_size)
+
     search = partial(_search_cells, percent=percent, count_links=count_links)
     at_home = search(_home_seats(residents, with_pivots=not count_links))
     visits = _plan_visits(residents, at_home, everywhere=count_links)

@@ -8,6 +8,7 @@ Pouransari et al., "Dataset Decomposition: Faster LLM Training with Variable Seq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewledger.llm.tasks import small_batches
 from viewledger.llm.tokens import Vocabulary, encode_documents
 from viewledger.operators.ordered import running_totals
 from viewledger.scratch import materialize
@@ -29,6 +30,8 @@ def pack_sequences(
         raise ValueError("max_length must be a power of two, and batch_tokens a multiple of it")
     id_bytes = vocabulary.id_bytes
     encoded = encode_documents(docs, vocabulary).withColumn("doc_tokens", (F.length("ids") / id_bytes).cast("long"))
+    with small_batches(docs.sparkSession):
+        encoded = materialize(encoded, "tokens", compression="zstd")
     tokens, length, number = F.col("doc_tokens"), F.col("length"), F.col("number")
 
     # A run is a document's pieces of one length: any number at the greatest length, and otherwise one or none.
@@ -36,8 +39,7 @@ def pack_sequences(
     left = F.when(length == max_length, tokens).otherwise(tokens % (2 * length))
     shapes = F.transform(F.lit(lengths), lambda size: size.cast("long"))
     runs = (
-        materialize(encoded, "tokens", compression="zstd")
-        .withColumn("length", F.explode(shapes))
+        encoded.withColumn("length", F.explode(shapes))
         .withColumns({"start": tokens - left, "pieces": F.floor(left / length)})
         .where(F.col("pieces") > 0)
         .withColumn("ids", F.substring("ids", F.col("start") * id_bytes + 1, F.col("pieces") * length * id_bytes))

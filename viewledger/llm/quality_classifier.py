@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from viewledger.llm.corpus import texts, without
 from viewledger.llm.learning import fit_temperature, kept_for_calibration, labelled_sample, sigmoid
 from viewledger.llm.random_indexing import pool_documents, pooled_size, word_vectors
-from viewledger.llm.tasks import Batches, Columns, map_batches, slices
+from viewledger.llm.tasks import Batches, Columns, map_batches, slices, small_batches
 
 _STEPS = 3000
 _BATCH_ROWS = 128
@@ -65,7 +65,8 @@ def fit_quality_classifier(
     shared = docs.sparkSession.sparkContext.broadcast(vectors)
     pool = partial(_pool_sample, vectors=shared)
     sample = map_batches(labelled_sample(corpus, labels, max_rows), pool, "doc_id long, label int, pooled binary")
-    sample = sample.toArrow()
+    with small_batches(docs.sparkSession):
+        sample = sample.toArrow()
     shared.destroy()
 
     order = np.argsort(sample["doc_id"].to_numpy())
@@ -91,7 +92,8 @@ def score_quality(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:
 
 def drop_poor_documents(docs: DataFrame, classifier: QualityClassifier, threshold: float = 0.5) -> DataFrame:
     """Keep the documents that score at least ``threshold``, once each and with all their columns."""
-    return without(docs, score_quality(docs, classifier).where(F.col("score") < threshold))
+    with small_batches(docs.sparkSession):
+        return without(docs, score_quality(docs, classifier).where(F.col("score") < threshold))
 
 
 def _pool_sample(batches: Batches, vectors: Broadcast) -> Iterator[Columns]:

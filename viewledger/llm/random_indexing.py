@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewledger.llm.tasks import Batches, Columns, map_batches, slices
+from viewledger.llm.tasks import Batches, Columns, map_batches, slices, small_batches
 from viewledger.llm.words import Characters, Words, mix
 
 # The tasks' tables are added up in blocks of rows, first within teams of tasks and then over the teams.
@@ -35,7 +35,8 @@ def word_vectors(corpus: DataFrame, rows: int, dimensions: int) -> np.ndarray:
     by_task = map_batches(corpus, partial(_sum_contexts, shape=(rows, dimensions)), _SUMS)
     dealt = by_task.withColumn("team", F.floor(F.spark_partition_id() / _TASKS_PER_TEAM)).repartition("block", "team")
     by_team = map_batches(dealt, _add_blocks, _SUMS).repartition("block")
-    totals = map_batches(by_team, partial(_add_blocks, kind=np.float32), _SUMS).toArrow()
+    with small_batches(corpus.sparkSession):
+        totals = map_batches(by_team, partial(_add_blocks, kind=np.float32), _SUMS).toArrow()
     vectors = np.zeros((rows, dimensions), np.float32)
     blocks = np.array_split(vectors, _BLOCKS)
     for number, sums in zip(totals["block"].to_pylist(), totals["sums"]):

@@ -23,9 +23,11 @@ from viewledger.llm.words import Characters, bounds_of, is_first, span_hashes, w
 # A posting is 64 bits: the bucket, 32 further bits of the term, and the document's number in its shard.
 _OWNER_BITS = 12
 _OWNER_MASK = (1 << _OWNER_BITS) - 1
+_BUCKET_SHIFT = 32 + _OWNER_BITS
 _MAX_BUCKET_BITS = 32 - _OWNER_BITS
 _SHARD_BYTES = 8 << 20
 _TEXT_BYTES_PER_BUCKET = 4 << 20
+_POSTINGS_AT_ONCE = 1 << 16
 
 # A negative bucket marks a shard's roster, which is carried past the count to meet the replies.
 _MESSAGES = "bucket long, shard long, parts array<binary>"
@@ -71,25 +73,40 @@ def rarest_shared_terms(corpus: DataFrame, text_bytes: int, width: int, percent:
 def _report_terms(batches: Batches, width: int, bucket_bits: int) -> Iterator[Columns]:
     """Tell each bucket a shard's terms, with the first holder and the number of holders of each."""
     for shard in slices(batches, _SHARD_BYTES, 1 << _OWNER_BITS):
-        doc_ids = shard["doc_id"].to_numpy()
-        sets = [found for part in slices([shard]) for found in shingle_sets(part["text"].to_pylist(), width)]
-        sizes = np.array([len(found) for found in sets], np.int64)
-        postings = np.concatenate(sets) >> (32 - bucket_bits) << _OWNER_BITS
-        postings |= np.repeat(np.arange(len(sets), dtype=np.uint16), sizes)
-        postings.sort()
+        yield from _report_shard(shard, width, bucket_bits)
 
+
+def _report_shard(shard: pa.RecordBatch, width: int, bucket_bits: int) -> Iterator[Columns]:
+    """A shard's reports, a few buckets at a time so that only its postings are ever held whole, and its roster."""
+    doc_ids, further = shard["doc_id"].to_numpy(), []
+    name = int(doc_ids[0])
+    sizes, everything = _sorted_postings(shard, width, bucket_bits)
+    openings = np.unique(everything[::_POSTINGS_AT_ONCE] >> _BUCKET_SHIFT) << _BUCKET_SHIFT
+    for postings in np.split(everything, np.searchsorted(everything, openings[1:])):
         leading = is_first(postings >> _OWNER_BITS)
         holders = np.diff(np.flatnonzero(leading), append=len(postings))
-        roster = _pack((doc_ids, sizes, postings[~leading]), _ROSTER)
+        further.append(postings[~leading])
         postings = postings[leading]
-        buckets = postings >> (32 + _OWNER_BITS)
+        buckets = postings >> _BUCKET_SHIFT
         firsts = np.flatnonzero(is_first(buckets))
         reports = [
             _pack((postings[first:end] >> _OWNER_BITS, postings[first:end] & _OWNER_MASK, holders[first:end]), _REPORT)
             for first, end in pairwise([*firsts, len(postings)])
         ]
-        name = int(doc_ids[0])
-        yield [min(name, ~name), *buckets[firsts].tolist()], [name] * (1 + len(reports)), [roster, *reports]
+        yield buckets[firsts].tolist(), [name] * len(reports), reports
+    yield [min(name, ~name)], [name], [_pack((doc_ids, sizes, np.concatenate(further)), _ROSTER)]
+
+
+def _sorted_postings(shard: pa.RecordBatch, width: int, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The size of each document's set, and the postings of them all in ascending order."""
+    sets = [found for part in slices([shard]) for found in shingle_sets(part["text"].to_pylist(), width)]
+    sizes = np.array([len(found) for found in sets], np.int64)
+    postings = np.concatenate(sets)
+    postings >>= 32 - bucket_bits
+    postings <<= _OWNER_BITS
+    postings |= np.repeat(np.arange(len(sets), dtype=np.uint16), sizes)
+    postings.sort()
+    return sizes, postings
 
 
 def _count_holders(messages: pa.Table) -> Columns:

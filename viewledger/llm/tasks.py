@@ -1,9 +1,12 @@
 """Running this package's array code inside Spark tasks, on Arrow batches of bounded size."""
 
+import ctypes
 import io
+import sys
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from importlib import resources
 from importlib.resources.abc import Traversable
 
@@ -14,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from viewledger.scratch import scratch_folder
+from viewledger.session import session_settings, where_unset
 from viewledger.sources.folders import Folder
 
 Batches = Iterable[pa.RecordBatch]
@@ -22,6 +26,10 @@ Columns = Sequence[Sequence | np.ndarray | pa.Array | pa.ChunkedArray]
 # So much text keeps the arrays that are derived from it in the processor's cache.
 SLICE_BYTES = 1 << 17
 
+_BATCH_BYTES = 8 << 20
+# Smaller groups leave too little memory behind to be worth a release each.
+_LARGE_GROUP_BYTES = 1 << 20
+
 _PACKAGE = __name__.partition(".")[0]
 _supplied_contexts = weakref.WeakSet()
 
@@ -30,14 +38,23 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], s
     """Run ``work`` over each partition. It yields columns in the order of ``schema``."""
     _supply_package(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: (_as_batch(columns, arrow_schema) for columns in work(batches)), schema)
+    return rows.mapInArrow(lambda batches: _run_partition(batches, work, arrow_schema), schema)
 
 
 def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Run ``work`` on the rows of each ``key``. The caller bounds the size of a group."""
     _supply_package(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.groupBy(key).applyInArrow(lambda group: pa.table(_as_batch(work(group), arrow_schema)), schema)
+    return rows.groupBy(key).applyInArrow(lambda group: _run_group(group, work, arrow_schema), schema)
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """The session settings for an action that hands whole texts to Python, unless the session has its own limit.
+
+    A batch is held outside the JVM's heap as it is built and as it is sent, and once more by the Python worker.
+    """
+    limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)}
+    return session_settings(spark, where_unset(spark, limit))
 
 
 def slices(batches: Batches, max_bytes: int = SLICE_BYTES, max_rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
@@ -68,6 +85,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _run_partition(batches: Batches, work: Callable[[Batches], Iterable[Columns]], schema: pa.Schema) -> Batches:
+    yield from (_as_batch(columns, schema) for columns in work(batches))
+    _release_freed_memory()
+
+
+def _run_group(group: pa.Table, work: Callable[[pa.Table], Columns], schema: pa.Schema) -> pa.Table:
+    result = pa.table(_as_batch(work(group), schema))
+    if group.get_total_buffer_size() >= _LARGE_GROUP_BYTES:
+        _release_freed_memory()
+    return result
+
+
+def _release_freed_memory() -> None:
+    """Give the system back what Arrow and the C library hold in reserve.
+
+    Spark reuses its Python workers, so each would otherwise stay as large as its hungriest tasks have made it.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     def as_array(column, kind: pa.DataType) -> pa.Array:
         if isinstance(column, pa.ChunkedArray):

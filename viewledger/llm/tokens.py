@@ -88,11 +88,15 @@ class _Encoder:
         return _cut(ids.values.to_numpy(), ids.offsets.to_numpy() * self._id_bytes, pa.binary())
 
     def _encode_words(self, values: pa.Array) -> pa.Array:
-        data, bounds = raw_bytes(values)
-        cuts = _word_ends(data, bounds)
-        words = _cut(data, cuts, pa.string()).dictionary_encode()
-        ids, word_bounds = raw_bytes(self._recall(words.dictionary).take(words.indices))
-        return _cut(ids, word_bounds[np.searchsorted(cuts, bounds)], pa.binary())
+        """Texts are cut and put together in small slices, but the words of all slices are looked up at once."""
+        pieces, firsts = zip(*(_split(part["text"]) for part in slices([pa.record_batch({"text": values})])))
+        words = pa.concat_arrays(pieces).dictionary_encode()
+        known, encoded, done = self._recall(words.dictionary), [], 0
+        for piece, first_words in zip(pieces, firsts):
+            ids, word_bounds = raw_bytes(known.take(words.indices.slice(done, len(piece))))
+            encoded.append(_cut(ids, word_bounds[first_words], pa.binary()))
+            done += len(piece)
+        return pa.concat_arrays(encoded)
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. A full memory keeps the half that was met first, which has the common words."""
@@ -110,6 +114,13 @@ class _Encoder:
 _encoder = lru_cache(maxsize=1)(_Encoder)
 
 
+def _split(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of several texts, and the number of each text's first word, followed by the count of all."""
+    data, bounds = raw_bytes(values)
+    cuts = _word_ends(data, bounds)
+    return _cut(data, cuts, pa.string()), np.searchsorted(cuts, bounds)
+
+
 def _word_ends(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Where texts are cut into words.
 
